@@ -6,6 +6,7 @@ Titles are compared exactly, and a null title is the empty one.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,8 @@ MAX_TITLE_COLUMNS = 10_000
 class Vocabulary:
     """The titles that get a feature each, fixed at training time and reused for scoring."""
 
-    titles: tuple[str, ...]
-    slugs: tuple[str, ...]
+    titles: Sequence[str]
+    slugs: Sequence[str]
 
     @classmethod
     def of(cls, web: DataFrame) -> Vocabulary:
@@ -34,7 +35,7 @@ class Vocabulary:
         titles = _member_visits(web).select("title").distinct()
         slugs = titles.selectExpr("title", f"{title_slug('title')} AS slug")
         rows = sorted(collect_bounded(slugs, MAX_TITLE_COLUMNS, "titles to turn into columns"))
-        return cls(tuple(row.title for row in rows), tuple(row.slug for row in rows))
+        return cls([row.title for row in rows], [row.slug for row in rows])
 
     def column_names(self, kind: str) -> list[str]:
         """One name per title, such as `web_title_cnt__Sleep`, unique even ignoring case."""

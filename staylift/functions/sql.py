@@ -40,6 +40,11 @@ def rows_of(rows: Iterable[dict[str, str]]) -> str:
     return f"inline({array_of(structs)})"
 
 
+def metric_rows(columns: Iterable[str]) -> str:
+    """A generator that turns numeric columns into rows of `metric` (the name) and `value`."""
+    return rows_of({"metric": literal(name), "value": f"double({quote(name)})"} for name in columns)
+
+
 def any_of(conditions: Iterable[str]) -> str:
     """True if any condition holds; false if there are none."""
     return "(" + (" OR ".join(conditions) or "false") + ")"

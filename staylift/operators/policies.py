@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from staylift.errors import InputError
 from staylift.frames import join_on, lookup_table
 from staylift.functions.scores import Variant, doubly_robust_saving
 from staylift.functions.sql import exprs, literal, partition_by, quote, rows_of
@@ -90,6 +91,19 @@ def leaderboard(curves: DataFrame, settings: PolicySettings) -> DataFrame:
     )
 
 
+def leaders(board: DataFrame, count: int) -> list[Row]:
+    """The first rows of a leaderboard."""
+    best = board.orderBy("position").take(count)
+    if not best:
+        raise InputError("There is no policy to choose, because there are no predictions.")
+    return best
+
+
+def matching(policy: Row, columns: Sequence[str]) -> str:
+    """The condition that picks the rows that agree with a leaderboard row in `columns`."""
+    return " AND ".join(f"{column} = {literal(policy[column])}" for column in columns)
+
+
 def best_per_model(board: DataFrame) -> DataFrame:
     """Each model's policy of highest AUQC, baselines included."""
     return _best_per(board, ["model"]).select("model", "k_features", "variant", "auqc")
@@ -102,9 +116,9 @@ def best_budget_per_alpha(board: DataFrame, variants: Sequence[Variant]) -> Data
     return _best_per(weighted, ["model", "alpha"]).select("model", "alpha", "k_features", "auqc")
 
 
-def leading_thresholds(board: DataFrame, counts: DataFrame, leaders: int = 6) -> DataFrame:
+def leading_thresholds(board: DataFrame, counts: DataFrame, top: int = 6) -> DataFrame:
     """The `break_even_counts` of the best few policies."""
-    return join_on(board.where(f"position <= {leaders}"), counts, POLICY).select(
+    return join_on(board.where(f"position <= {top}"), counts, POLICY).select(
         "position", "cost_ratio", *POLICY, "auqc", "n_members"
     )
 

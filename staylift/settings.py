@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -88,6 +88,11 @@ class FeatureSettings:
     def late_from(self) -> datetime:
         return self.window_start + timedelta(days=self.early_days)
 
+    def without_dates(self) -> FeatureSettings:
+        """The same definitions on a window of the same length, for comparing across cohorts."""
+        length = self.window_end - self.window_start
+        return replace(self, window_start=datetime.min, window_end=datetime.min + length)
+
 
 @dataclass(frozen=True)
 class PolicySettings:
