@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, is_dataclass, replace
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 # How far probabilities are kept from 0 and 1, by what they are used for.
 PROPENSITY_MARGIN = 1e-3
@@ -205,7 +205,7 @@ class OutreachSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings of a study. Derive variants with `dataclasses.replace`."""
+    """All settings of a study. Derive variants with `with_overrides`."""
 
     features: FeatureSettings = FeatureSettings()
     policies: PolicySettings = PolicySettings()
@@ -214,3 +214,24 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+S = TypeVar("S")
+
+
+def with_overrides(settings: S, overrides: Any) -> S:
+    """Settings with some values replaced by JSON-like ones, as in `{"models": {"folds": 3}}`.
+
+    Times are given in ISO format, and topics and condition groups as lists of their fields.
+    """
+    if is_dataclass(settings):
+        if unknown := sorted(set(overrides) - set(vars(settings))):
+            raise ValueError(f"{type(settings).__name__} has no setting {', '.join(unknown)}.")
+        changes = {name: with_overrides(getattr(settings, name), v) for name, v in overrides.items()}
+        return replace(settings, **changes)
+    if isinstance(settings, Topic | ConditionGroup):
+        return settings._make(map(with_overrides, settings, overrides))
+    if isinstance(settings, tuple):
+        return tuple(with_overrides(next(iter(settings), None), item) for item in overrides)
+    if isinstance(settings, datetime) and isinstance(overrides, str):
+        return datetime.fromisoformat(overrides)
+    return overrides
