@@ -17,7 +17,9 @@ def quote(name: str) -> str:
 def literal(value: str | int | float | date) -> str:
     """A constant of the matching Spark type; floats are doubles and times have no zone."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would substitute a setting or an environment variable for `${name}`.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):

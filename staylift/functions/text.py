@@ -33,10 +33,8 @@ def contains_keyword(lowered_text: str, keywords: Iterable[str]) -> str:
 
 def title_slug(title: str) -> str:
     """The title as part of a column name: its words joined by `_`, in ASCII letters and digits."""
-    outer_spaces = literal(rf"\A{_SPACES}|{_SPACES}\z")
-    trimmed = f"regexp_replace({title}, {outer_spaces}, '')"
-    joined = f"regexp_replace({trimmed}, {literal(_SPACES)}, '_')"
-    return f"regexp_replace({joined}, '[^A-Za-z0-9_]', '')"
+    words = f"trim(regexp_replace({title}, {literal(_SPACES)}, ' '))"
+    return f"regexp_replace(replace({words}, ' ', '_'), '[^A-Za-z0-9_]', '')"
 
 
 def dotless_code(code: str) -> str:

@@ -7,16 +7,18 @@ That is `trees / wave_size + depth` passes, for any number of models.
 
 A split is thus chosen before some earlier trees are finished. Two corrections make up for it:
 
-* Each unfinished tree that splits on a column will take `rate` of that column's signal, so the
-  column's gain is discounted accordingly. Otherwise a whole wave would be copies of one tree.
-* Leaves are fitted in tree order, each block applying its own estimate of one tree before it sums
-  the gradients for the next, so that the learning rate holds per tree and not per wave.
+* A block goes through the unfinished trees in order and applies its own estimate of each, as far as
+  it has grown, before it sums the gradients for those that follow. So the learning rate holds per
+  tree, not per wave.
+* The trees of a wave choose the splits of one level together. Each choice will take `rate` of a
+  column's signal, so that column's gain is discounted for the trees that follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -30,18 +32,22 @@ from staylift.settings import BoostingSettings
 _NO_SPLIT = 255
 
 # Gains below this are rounding noise.
-_MIN_GAIN = 1e-9
+_MIN_GAIN = 1e-6
 
-# What a pass sums.
-_HISTOGRAM, _LEAF_SUMS, _VALIDATION_LOSS = range(3)
+# So many trees' histograms are taken from the same gradients, and travel together.
+_BATCH_TREES = 10
+
+# What a pass sums, and how a sum is looked up by its kind and its first tree.
+_HISTOGRAMS, _LEAF_SUMS, _VALIDATION_LOSS = range(3)
+_Sums = Callable[[int, int], np.ndarray]
 
 
 def train_boosted(
     data: TrainingData, fits: Sequence[Fit], settings: BoostingSettings, need_both: bool = True
 ) -> list[Forest]:
     """One forest per fit. Unless `need_both` classes, a one-class fit gives a constant model."""
-    if not 2 <= settings.max_bins <= _NO_SPLIT:
-        raise ValueError(f"max_bins must lie between 2 and {_NO_SPLIT}.")
+    if not 2 <= settings.max_bins <= _NO_SPLIT or settings.l2 <= 0:
+        raise ValueError(f"Boosting needs 2 to {_NO_SPLIT} bins and a positive l2.")
     with member_blocks(data, fits) as blocks:
         sizes = class_sizes(blocks, fits, need_both)
         splits = _candidate_splits(blocks, fits, settings.max_bins)
@@ -106,13 +112,14 @@ class _Grower:
             to_validate=self._wave(depth + 1) if self._settings.patience else slice(0, 0),
         )
 
-    def advance(self, step: _Step, summed) -> None:
-        """Take in the pass that `step` asked for; `summed(kind, tree)` gives its results."""
+    def advance(self, step: _Step, summed: _Sums) -> None:
+        """Take in the pass that `step` asked for."""
         settings, finished = self._settings, step.to_finish
         if _trees(finished):
             gradients, hessians = summed(_LEAF_SUMS, finished.start)
             self._leaves[finished] = -settings.rate * gradients / (hessians + settings.l2)
-        self._deepen(step, summed)
+        for level, wave in enumerate(step.to_deepen):
+            self._deepen(level, wave, summed)
         if _trees(step.to_validate):
             losses = summed(_VALIDATION_LOSS, step.to_validate.start)
             self._keep_best(_trees(step.to_validate), losses)
@@ -137,21 +144,17 @@ class _Grower:
         start = (self._passes - age) * size
         return slice(min(max(start, 0), trees), min(max(start + size, 0), trees))
 
-    def _deepen(self, step: _Step, summed) -> None:
-        """Give each growing tree its next split, oldest tree first."""
-        unfinished = slice(step.to_finish.start, len(step.columns))
-        claims = np.zeros(len(self._fit.columns))
-        for columns, bins in zip(self._columns[unfinished], self._bins[unfinished]):
-            claims[columns[bins != _NO_SPLIT]] += 1
-        for level in reversed(range(self._settings.depth)):
-            for tree in _trees(step.to_deepen[level]):
-                gains, bins = summed(_HISTOGRAM, tree)
-                gains = gains * self._usable[tree] * (1 - self._settings.rate) ** (2 * claims)
+    def _deepen(self, level: int, wave: slice, summed: _Sums) -> None:
+        """Give each tree of a wave its split at one level."""
+        signal_left = np.ones(len(self._fit.columns))
+        for batch in _batches(wave):
+            for tree, (gains, bins) in zip(_trees(batch), summed(_HISTOGRAMS, batch.start)):
+                gains = gains * self._usable[tree] * signal_left**2
                 column = gains.argmax()
                 if gains[column] > _MIN_GAIN:
-                    claims[column] += column not in self._columns[tree, self._bins[tree] != _NO_SPLIT]
                     self._columns[tree, level], self._bins[tree, level] = column, bins[column]
                     self._gains[tree, level] = gains[column]
+                    signal_left[column] *= 1 - self._settings.rate
 
     def _keep_best(self, trees: range, losses: np.ndarray) -> None:
         for tree, loss in zip(trees, losses):
@@ -166,6 +169,11 @@ def _trees(wave: slice) -> range:
     return range(wave.start, wave.stop)
 
 
+def _batches(wave: slice) -> list[slice]:
+    starts = _trees(wave)[::_BATCH_TREES]
+    return [slice(start, min(start + _BATCH_TREES, wave.stop)) for start in starts]
+
+
 def _candidate_splits(blocks: Blocks, fits: Sequence[Fit], max_bins: int) -> list[Splits]:
     """Thresholds at the quantiles of each fit's training members.
 
@@ -220,31 +228,34 @@ def _measure(
     if piece.fit not in steps:
         return
     step, train = steps[piece.fit], piece.train
-
-    def sampled(wave: slice) -> np.ndarray:
-        draws = np.random.default_rng([step.seed, piece.index, wave.start])
-        return draws.random(len(train.positive)) < settings.row_share
-
     margins = _margins(step, train.binned, len(step.leaves))
-    slopes = _slopes(margins, train.positive)
     histograms = Histograms(train.binned, piece.slot_starts)
-    for level, wave in enumerate(step.to_deepen):
-        if trees := _trees(wave)[(piece.lane + level) % piece.lanes :: piece.lanes]:
-            so_far = step.columns[trees, :level], step.bins[trees, :level]
-            for tree, histogram in zip(trees, histograms.of(slopes * sampled(wave), *so_far)):
-                yield (piece.fit, _HISTOGRAM, tree), histogram
-
-    if _trees(step.to_finish) and piece.lane == 0:
-        sums = _leaf_sums(step, settings, train, margins, sampled(step.to_finish))
-        yield (piece.fit, _LEAF_SUMS, step.to_finish.start), sums
-    if _trees(step.to_validate) and piece.lane == piece.lanes - 1:
+    lanes_in_turn = cycle(range(piece.lanes))
+
+    if _trees(wave := step.to_finish):
+        sample = _sample(step, piece, wave, settings.row_share)
+        sums = _anticipate(margins, step, wave, settings.depth, train, sample, settings)
+        if next(lanes_in_turn) == piece.lane:
+            yield (piece.fit, _LEAF_SUMS, wave.start), sums
+
+    for level, wave in reversed(list(enumerate(step.to_deepen))):
+        sample = _sample(step, piece, wave, settings.row_share)
+        for batch in _batches(wave):
+            if next(lanes_in_turn) == piece.lane:
+                slopes = _slopes(margins, train.positive, sample)
+                so_far = step.columns[batch, :level], step.bins[batch, :level]
+                yield (piece.fit, _HISTOGRAMS, batch.start), histograms.of(*slopes, *so_far)
+            if level > 0:
+                _anticipate(margins, step, batch, level, train, sample, settings)
+
+    if _trees(step.to_validate) and next(lanes_in_turn) == piece.lane:
         losses = _validation_losses(step, piece.validation)
         yield (piece.fit, _VALIDATION_LOSS, step.to_validate.start), losses
 
 
 def _conclude(splits: Sequence[Splits], l2: float, key: Key, total: np.ndarray) -> np.ndarray:
     number, kind, _ = key
-    return splits[number].best_per_column(total, l2) if kind == _HISTOGRAM else total
+    return splits[number].best_per_column(total, l2) if kind == _HISTOGRAMS else total
 
 
 def _margins(step: _Step, binned: np.ndarray, trees: int) -> np.ndarray:
@@ -252,25 +263,40 @@ def _margins(step: _Step, binned: np.ndarray, trees: int) -> np.ndarray:
     return step.base_margin + add_leaves(binned, *first)
 
 
-def _slopes(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """The log-loss's gradient and Hessian per member, as real and imaginary parts."""
+def _sample(step: _Step, piece: Block, wave: slice, share: float) -> np.ndarray:
+    """The training members that a wave's trees learn from; the same in each of its passes."""
+    draws = np.random.default_rng([step.seed, piece.index, wave.start])
+    return draws.random(len(piece.train.positive)) < share
+
+
+def _slopes(
+    margins: np.ndarray, positive: np.ndarray, sample: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's gradient and Hessian of the log-loss; 0 outside the sample."""
     predicted = sigmoid(margins)
-    return (predicted - positive) + 1j * (predicted * (1 - predicted))
+    return (predicted - positive) * sample, predicted * (1 - predicted) * sample
 
 
-def _leaf_sums(
-    step: _Step, settings: BoostingSettings, train: Block, margins: np.ndarray, sampled: np.ndarray
+def _anticipate(
+    margins: np.ndarray,
+    step: _Step,
+    trees: slice,
+    levels: int,
+    train: Block,
+    sample: np.ndarray,
+    settings: BoostingSettings,
 ) -> np.ndarray:
-    """Gradient and Hessian sums per tree and leaf of the wave that is being finished."""
-    wave, leaf_count = step.to_finish, 2**settings.depth
+    """Add the block's own estimate of some unfinished trees to `margins`, one tree after another.
+
+    Returns the gradient and the Hessian sums per tree and node on which the estimates rest.
+    """
     own_l2 = settings.l2 * max(1, len(margins)) / step.members
-    margins, positive = margins[sampled], train.positive[sampled]
-    sums = np.empty((2, len(_trees(wave)), leaf_count))
-    reached = nodes(train.binned[:, sampled], step.columns[wave], step.bins[wave])
-    for tree, leaf in enumerate(reached):
-        slopes = _slopes(margins, positive)
-        sums[:, tree] = [np.bincount(leaf, part, leaf_count) for part in (slopes.real, slopes.imag)]
-        margins -= settings.rate * (sums[0, tree] / (sums[1, tree] + own_l2)).take(leaf)
+    sums = np.empty((2, len(_trees(trees)), 2**levels))
+    reached = nodes(train.binned, step.columns[trees, :levels], step.bins[trees, :levels])
+    for tree, node in enumerate(reached):
+        for part, slopes in enumerate(_slopes(margins, train.positive, sample)):
+            sums[part, tree] = np.bincount(node, slopes, 2**levels)
+        margins -= (settings.rate * sums[0, tree] / (sums[1, tree] + own_l2)).take(node)
     return sums
 
 

@@ -106,9 +106,8 @@ def with_predictions(
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """Log-odds as probabilities, without overflow at either end."""
-    small = np.exp(-np.abs(margins))
-    return np.where(margins >= 0, 1, small) / (1 + small)
+    """Log-odds as probabilities. The floor keeps even single precision from overflowing."""
+    return 1 / (1 + np.exp(-np.maximum(margins, -80)))
 
 
 def log_losses(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:

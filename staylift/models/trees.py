@@ -82,18 +82,22 @@ class Splits:
             binned[column] = np.searchsorted(thresholds, values[column])
         return binned
 
-    def best_per_column(self, histogram: np.ndarray, l2: float) -> np.ndarray:
-        """Two rows: the most that splitting all nodes on each column lowers the loss, and where."""
-        total = histogram[:, -1:]
-        from_the_end = np.cumsum(histogram[:, ::-1], axis=1)[:, ::-1]
-        above = from_the_end[:, :-1] - from_the_end.take(self.starts[self._column + 1], axis=1)
+    def best_per_column(self, histograms: np.ndarray, l2: float) -> np.ndarray:
+        """For each tree two rows: the most that splitting on each column lowers the loss, and where."""
+        total = histograms[..., -1:]
+        before = np.zeros_like(histograms)
+        np.cumsum(histograms[..., :-1], axis=-1, out=before[..., 1:])
+        above = before.take(self.starts[self._column + 1], axis=-1)
+        above -= before[..., :-1]
 
         def explained(sums: np.ndarray) -> np.ndarray:
-            return (sums.real**2 / (sums.imag + l2)).sum(axis=0) / 2
+            return (sums.real**2 / (sums.imag + l2)).sum(axis=1) / 2
 
-        gains = np.zeros((len(self.starts) - 1, self._bin.max(initial=0) + 1))
-        gains[self._column, self._bin] = explained(above) + explained(total - above) - explained(total)
-        return np.stack([gains.max(axis=1), gains.argmax(axis=1)])
+        gains = np.zeros((len(histograms), len(self.starts) - 1, self._bin.max(initial=0) + 1))
+        gains[:, self._column, self._bin] = (
+            explained(above) + explained(total - above) - explained(total)
+        )
+        return np.stack([gains.max(axis=-1), gains.argmax(axis=-1)], axis=1)
 
 
 class Histograms:
@@ -109,22 +113,28 @@ class Histograms:
         self._slots = (bins + (slot_starts - 1))[bins > 0]
         self._slots_per_member = np.count_nonzero(bins, axis=1)
 
-    def of(self, slopes: np.ndarray, columns: np.ndarray, bins: np.ndarray) -> Iterator[np.ndarray]:
-        """One histogram for each tree whose levels so far are given.
+    def of(
+        self, gradients: np.ndarray, hessians: np.ndarray, columns: np.ndarray, bins: np.ndarray
+    ) -> np.ndarray:
+        """The sums by tree, node and slot, for trees whose levels so far are given.
 
         Shallow trees are counted together, as the margins of one deeper tree that asks all of their
         questions.
         """
-        weights = np.repeat(slopes, self._slots_per_member)
+        weights = np.repeat((gradients + 1j * hessians).astype(complex), self._slots_per_member)
         trees, levels = columns.shape
-        together = max(1, _JOINT_LEVELS // levels) if levels else _TREES_AT_ONCE
+        together = max(1, _JOINT_LEVELS // levels) if levels else trees
+        histograms = np.empty((trees, 2**levels, self._width), np.complex64)
         for start in range(0, trees, together):
-            group, size = slice(start, start + together), min(together, trees - start)
-            (reached,) = nodes(self._binned, columns[group].reshape(1, -1), bins[group].reshape(1, -1))
+            group = range(start, min(start + together, trees))
+            questions = columns[group].reshape(1, -1), bins[group].reshape(1, -1)
+            (reached,) = nodes(self._binned, *questions)
             cells = np.repeat(reached * self._width, self._slots_per_member)
             cells += self._slots
-            joint = np.zeros((2**levels,) * size + (self._width,), complex)
-            np.add.at(joint.reshape(-1), cells, weights)
-            for _ in range(size):
-                yield joint.reshape(2**levels, -1, self._width).sum(axis=1).astype(np.complex64)
-                joint = joint.sum(axis=0)
+            joint = np.zeros(2 ** (levels * len(group)) * self._width, complex)
+            np.add.at(joint, cells, weights)
+            for tree in group[:-1]:
+                joint = joint.reshape(2**levels, -1, self._width)
+                histograms[tree], joint = joint.sum(axis=1), joint.sum(axis=0)
+            histograms[group[-1]] = joint.reshape(2**levels, self._width)
+        return histograms

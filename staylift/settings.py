@@ -140,7 +140,7 @@ class BoostingSettings:
     column_share: float = 1.0
     patience: int | None = None
     max_bins: int = 32
-    wave_size: int = 25
+    wave_size: int = 50
 
 
 @dataclass(frozen=True)

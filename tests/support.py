@@ -1,5 +1,6 @@
 """Comparing results, and brute-force versions of what the library computes at scale."""
 
+import csv
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -16,7 +17,8 @@ def duckdb_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in (*TRAINING, *SCORING, PREDICTIONS):
             if (path := Path(data_dir, f"{table.name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(table.name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -41,6 +43,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, rows(expected.select(frame.columns)))
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's CSV files, in order of file name."""
+    files = (path.read_text().splitlines() for path in sorted(folder.glob("part-*.csv")))
+    return [record for lines in files for record in csv.DictReader(lines)]
+
+
 def pairwise_auc(scores, labels) -> float:
     """The ROC AUC from every pair of a positive and a negative."""
     scores, positive = np.asarray(scores), np.asarray(labels) == 1
