@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from staylift.features.titles import Vocabulary, concentration_columns
 from staylift.frames import broadcast_if_small, small_table
 from staylift.functions.numeric import safe_ratio
-from staylift.functions.sql import exprs, literal, quote, sum_of
-from staylift.functions.text import contains_keyword, path_depth, url_domain, url_path
+from staylift.functions.sql import array_of, exprs, literal, quote, sum_of
+from staylift.functions.text import contains_keyword, path_depth, url_domain, url_origin, url_path
 from staylift.functions.times import recency_days
 from staylift.settings import FeatureSettings
 
@@ -84,25 +85,21 @@ def with_url_profile(members: DataFrame, web: DataFrame) -> DataFrame:
 
     A null URL is not a distinct URL, but counts as empty text in the other three.
     """
-    address = "coalesce(url, '')"
     profile = (
         web.groupBy("member_id", "url")
         .agg(*exprs("count(*) AS visits"))
+        .selectExpr("*", "coalesce(url, '') AS address")
+        .selectExpr("*", f"{url_origin('address')} AS origin")
         .selectExpr(
-            "member_id",
-            "visits",
-            "url IS NOT NULL AS has_url",
-            f"length({address}) AS url_length",
-            f"{url_domain(address)} AS domain",
-            f"{url_path(address)} AS path",
+            "*", f"{url_domain('origin')} AS domain", f"{url_path('address', 'origin')} AS path"
         )
         .groupBy("member_id")
         .agg(
             *exprs(
-                "count_if(has_url) AS unique_urls_visited",
+                "count(url) AS unique_urls_visited",
                 "count(DISTINCT domain) AS unique_domains",
                 f"sum(visits * {path_depth('path')}) / sum(visits) AS avg_url_depth",
-                "sum(visits * url_length) / sum(visits) AS avg_url_len",
+                "sum(visits * length(address)) / sum(visits) AS avg_url_len",
             )
         )
     )
@@ -132,30 +129,25 @@ def with_reading_features(
     A visit counts in every topic that it matches. Given a vocabulary, this also adds
     `web_title_counts`, the visits to each of its titles; other titles are left out of that array.
     """
-    visits = _visits_per_title(web, settings)
     topics = topic_columns(settings)
+    interests = {"is_health": settings.health_keywords}
+    interests |= {f"is_{name}": keywords for name, keywords in topics.items()}
     counts = {
         "unique_titles_visited": "count(*)",
         "web_health_visits": "sum(if(is_health, visits, 0))",
         "web_other_visits": "sum(if(is_health, 0, visits))",
         "web_health_early": "sum(if(is_health, early_visits, 0))",
         "web_health_late": "sum(if(is_health, late_visits, 0))",
-        **{
-            name: f"sum(if({contains_keyword('lowered', keywords)}, visits, 0))"
-            for name, keywords in topics.items()
-        },
+        **{name: f"sum(if(is_{name}, visits, 0))" for name in topics},
     }
     aggregates = [f"{sql} AS {name}" for name, sql in counts.items()]
     filled = [f"coalesce({name}, 0) AS {name}" for name in counts]
-    if vocabulary is not None:
-        visits = visits.join(_title_slots(web, vocabulary), "title", "left")
-        entries = "collect_list(struct(slot, visits)) FILTER (WHERE slot IS NOT NULL)"
-        aggregates.append(f"map_from_entries({entries}) AS _visits_by_slot")
-        filled.append(
-            f"transform(array_repeat(0L, {len(vocabulary.titles)}), "
-            "(none, slot) -> coalesce(try_element_at(_visits_by_slot, slot), none)) "
-            "AS web_title_counts"
-        )
+    titles = vocabulary.titles if vocabulary else ()
+    if vocabulary:
+        per_title = array_of(f"max(if(slot = {slot}, visits, 0))" for slot in range(len(titles)))
+        aggregates.append(f"{per_title} AS _per_title")
+        filled.append(f"coalesce(_per_title, array_repeat(0L, {len(titles)})) AS web_title_counts")
+    visits = _with_interests(_visits_per_title(web, settings), interests, titles)
     all_visits = "web_health_visits + web_other_visits"
     return (
         members.join(visits.groupBy("member_id").agg(*exprs(*aggregates)), "member_id", "left")
@@ -205,24 +197,33 @@ def spread_titles(frame: DataFrame, vocabulary: Vocabulary, mode: WebMode) -> Da
 
 
 def _visits_per_title(web: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """One row per member and title, so that a title is searched once however often it was read."""
-    return (
-        web.groupBy("member_id", *exprs("coalesce(title, '') AS title"))
-        .agg(
-            *exprs(
-                "count(*) AS visits",
-                f"count_if(event_ts < {literal(settings.late_from)}) AS early_visits",
-                f"count_if(event_ts >= {literal(settings.late_from)}) AS late_visits",
-            )
+    return web.groupBy("member_id", *exprs("coalesce(title, '') AS title")).agg(
+        *exprs(
+            "count(*) AS visits",
+            f"count_if(event_ts < {literal(settings.late_from)}) AS early_visits",
+            f"count_if(event_ts >= {literal(settings.late_from)}) AS late_visits",
         )
-        .selectExpr("*", "lower(title) AS lowered")
-        .selectExpr("*", f"{contains_keyword('lowered', settings.health_keywords)} AS is_health")
     )
 
 
-def _title_slots(web: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    slots = small_table(web.sparkSession, enumerate(vocabulary.titles), "slot int, title string")
-    return broadcast_if_small(slots, len(vocabulary.titles))
+def _with_interests(
+    visits: DataFrame, interests: Mapping[str, Sequence[str]], known_titles: Sequence[str]
+) -> DataFrame:
+    """Add a flag per list of keywords, and the `slot` of each known title.
+
+    Known titles are searched once in all; only the others are searched row by row.
+    """
+    searches = {name: contains_keyword("lowered", words) for name, words in interests.items()}
+    known = (
+        small_table(visits.sparkSession, enumerate(known_titles), "slot int, title string")
+        .selectExpr("*", "lower(title) AS lowered")
+        .selectExpr("slot", "title", *(f"{sql} AS known_{name}" for name, sql in searches.items()))
+    )
+    return (
+        visits.join(broadcast_if_small(known, len(known_titles)), "title", "left")
+        .selectExpr("*", "if(slot IS NULL, lower(title), NULL) AS lowered")
+        .selectExpr("*", *(f"coalesce(known_{n}, {sql}) AS {n}" for n, sql in searches.items()))
+    )
 
 
 def _with_title_total(frame: DataFrame) -> DataFrame:

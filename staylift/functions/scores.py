@@ -31,7 +31,8 @@ class Variant(NamedTuple):
 
 def risk_weighted_uplift(alpha: float) -> str:
     """Uplift times churn risk to the power `alpha`, which favours members likely to leave."""
-    return f"((p0 - p1) * pow({_RISK}, {literal(float(alpha))}))"
+    weight = _RISK if alpha == 1 else f"pow({_RISK}, {literal(float(alpha))})"
+    return f"((p0 - p1) * {weight})"
 
 
 def random_score(seed: int) -> str:

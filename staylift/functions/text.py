@@ -6,19 +6,25 @@ from collections.abc import Iterable
 
 from staylift.functions.sql import any_of, literal
 
-# Scheme, authority and path of RFC 3986. Unlike `parse_url` this accepts any text.
-_URL = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://([^/?#]*))?([^?#]*)"
+# Scheme and authority of RFC 3986. Unlike `parse_url` this accepts any text.
+_ORIGIN = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?"
 _SPACES = r"\p{IsWhite_Space}+"
 
 
-def url_domain(url: str) -> str:
-    """The lower-cased authority, user and port included; empty if the URL has none."""
-    return f"lower(regexp_extract({url}, {literal(_URL)}, 1))"
+def url_origin(url: str) -> str:
+    """All that comes before the path, such as `https://example.org:8080`; possibly nothing."""
+    return f"regexp_extract({url}, {literal(_ORIGIN)}, 0)"
 
 
-def url_path(url: str) -> str:
+def url_domain(origin: str) -> str:
+    """The lower-cased authority, user and port included; empty if there is none."""
+    return f"if(contains({origin}, '/'), lower(substring_index({origin}, '/', -1)), '')"
+
+
+def url_path(url: str, origin: str) -> str:
     """The path without its outer slashes."""
-    return f"btrim(regexp_extract({url}, {literal(_URL)}, 2), '/')"
+    rest = f"substr({url}, length({origin}) + 1)"
+    return f"btrim(substring_index(substring_index({rest}, '#', 1), '?', 1), '/')"
 
 
 def path_depth(path: str) -> str:

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staylift.errors import InputError
 from staylift.functions.sql import array_of
@@ -35,13 +36,14 @@ _FEW_BLOCKS = 8
 # The most partial sums of one key that a task adds up; more are added in further stages.
 FAN_IN = 128
 
-_SCHEMA = "key string, block int, payload binary"
+_LAYOUT = pa.schema({"key": pa.list_(pa.int32()), "block": pa.int32(), "payload": pa.binary()})
+_SCHEMA = from_arrow_schema(_LAYOUT)
 
 # A block's named arrays. Those of `member_blocks` are `index`, `design`, `arm` and `where`, which
 # maps each SQL condition of the fits to a mask over the block's members.
 Block = SimpleNamespace
 Key = tuple[int, ...]
-_Record = tuple[str, int, Any]
+_Record = tuple[Key, int, Any]
 
 
 class Blocks:
@@ -65,11 +67,11 @@ class Blocks:
         def measured(records: Iterator[_Record]) -> Iterator[_Record]:
             for _, index, block in records:
                 for key, values in measure(block):
-                    yield " ".join(map(str, key)), index, values
+                    yield key, index, values
 
         def concluded(records: Iterator[_Record]) -> Iterator[_Record]:
             for key, group, values in _add_up(records, fan_in):
-                yield key, group, conclude(_parse(key), values)
+                yield key, group, conclude(key, values)
 
         fan_in, parts = FAN_IN, self.count
         sums = _map_records(self._frame, measured)
@@ -81,7 +83,7 @@ class Blocks:
         else:
             partial_sums = sorted(_unpack(sums.toArrow()), key=lambda record: record[:2])
             records = _add_up(partial_sums, fan_in)
-        return {_parse(key): values for key, _, values in records}
+        return {key: values for key, _, values in records}
 
     @contextmanager
     def derive(self, prepare: Callable[[Block], Iterable[Block]]) -> Iterator[Blocks]:
@@ -90,11 +92,11 @@ class Blocks:
         def prepared(records: Iterator[_Record]) -> Iterator[_Record]:
             for _, index, block in records:
                 for number, piece in enumerate(prepare(block)):
-                    yield str(number), index, piece
+                    yield (number,), index, piece
 
         pieces = _map_records(self._frame, prepared)
         if self.count < self.cores:
-            in_turn = F.expr(f"(int(key) * {self.count} + block) % {self.cores}")
+            in_turn = F.expr(f"(key[0] * {self.count} + block) % {self.cores}")
             pieces = pieces.repartitionById(self.cores, in_turn)
         with _cached(pieces):
             yield Blocks(pieces, self.count)
@@ -102,8 +104,10 @@ class Blocks:
     def _gather(self, sums: DataFrame, parts: int) -> DataFrame:
         """Bring each key's partial sums together in groups of `FAN_IN`, in block order."""
         tasks = max(self.cores, parts // _FEW_BLOCKS)
-        grouped = sums.repartition(tasks, "key", F.expr(f"block DIV {FAN_IN}"))
-        return grouped.sortWithinPartitions("key", "block")
+        # Neighbouring keys have sums of like size, so dealing them in turn is fairer than a hash.
+        place = f"aggregate(key, 1009 * (block DIV {FAN_IN}), (place, part) -> 5 * place + part)"
+        dealt = sums.repartitionById(tasks, F.expr(f"int({place} % {tasks})"))
+        return dealt.sortWithinPartitions("key", "block")
 
 
 def block_count(members: int, width: int) -> int:
@@ -129,7 +133,7 @@ def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
                 arm=members.column("outreach").to_numpy(),
                 where=dict(zip(conditions, masks.T.copy())),
             )
-            yield _pack([("", index, block)])
+            yield _pack([((), index, block)])
 
     packed = (
         data.rows.selectExpr(
@@ -202,15 +206,11 @@ def _add_up(records: Iterable[_Record], fan_in: int) -> Iterator[_Record]:
 
 def _pack(records: Sequence[_Record]) -> pa.RecordBatch:
     keys, blocks, values = zip(*records)
-    payloads = pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values])
-    return pa.record_batch({"key": keys, "block": pa.array(blocks, pa.int32()), "payload": payloads})
+    payloads = [pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values]
+    return pa.record_batch([keys, blocks, payloads], schema=_LAYOUT)
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[_Record]:
     keys, blocks, payloads = rows.columns
     for key, block, payload in zip(keys.to_pylist(), blocks.to_pylist(), payloads):
-        yield key, block, pickle.loads(payload.as_buffer())
-
-
-def _parse(key: str) -> Key:
-    return tuple(map(int, key.split()))
+        yield tuple(key), block, pickle.loads(payload.as_buffer())

@@ -37,9 +37,9 @@ _MIN_GAIN = 1e-6
 # So many trees' histograms are taken from the same gradients, and travel together.
 _BATCH_TREES = 10
 
-# What a pass sums, and how a sum is looked up by its kind and its first tree.
+# What a pass sums, and how a sum is looked up by its kind and its trees.
 _HISTOGRAMS, _LEAF_SUMS, _VALIDATION_LOSS = range(3)
-_Sums = Callable[[int, int], np.ndarray]
+_Sums = Callable[[int, slice], np.ndarray]
 
 
 def train_boosted(
@@ -60,7 +60,7 @@ def train_boosted(
                     partial(_measure, steps, settings), partial(_conclude, splits, settings.l2)
                 )
                 for number, step in steps.items():
-                    growers[number].advance(step, lambda *key: sums[number, *key])
+                    growers[number].advance(step, lambda kind, trees: sums[_key(kind, number, trees)])
     return [grower.forest() for grower in growers]
 
 
@@ -116,12 +116,12 @@ class _Grower:
         """Take in the pass that `step` asked for."""
         settings, finished = self._settings, step.to_finish
         if _trees(finished):
-            gradients, hessians = summed(_LEAF_SUMS, finished.start)
+            gradients, hessians = summed(_LEAF_SUMS, finished)
             self._leaves[finished] = -settings.rate * gradients / (hessians + settings.l2)
         for level, wave in enumerate(step.to_deepen):
             self._deepen(level, wave, summed)
         if _trees(step.to_validate):
-            losses = summed(_VALIDATION_LOSS, step.to_validate.start)
+            losses = summed(_VALIDATION_LOSS, step.to_validate)
             self._keep_best(_trees(step.to_validate), losses)
         last = step.to_validate if settings.patience else finished
         self.busy = self.busy and last.stop < settings.trees
@@ -148,7 +148,7 @@ class _Grower:
         """Give each tree of a wave its split at one level."""
         signal_left = np.ones(len(self._fit.columns))
         for batch in _batches(wave):
-            for tree, (gains, bins) in zip(_trees(batch), summed(_HISTOGRAMS, batch.start)):
+            for tree, (gains, bins) in zip(_trees(batch), summed(_HISTOGRAMS, batch)):
                 gains = gains * self._usable[tree] * signal_left**2
                 column = gains.argmax()
                 if gains[column] > _MIN_GAIN:
@@ -174,6 +174,11 @@ def _batches(wave: slice) -> list[slice]:
     return [slice(start, min(start + _BATCH_TREES, wave.stop)) for start in starts]
 
 
+def _key(kind: int, fit: int, trees: slice) -> Key:
+    batch, offset = divmod(trees.start, _BATCH_TREES)
+    return kind, offset, fit, batch
+
+
 def _candidate_splits(blocks: Blocks, fits: Sequence[Fit], max_bins: int) -> list[Splits]:
     """Thresholds at the quantiles of each fit's training members.
 
@@ -236,7 +241,7 @@ def _measure(
         sample = _sample(step, piece, wave, settings.row_share)
         sums = _anticipate(margins, step, wave, settings.depth, train, sample, settings)
         if next(lanes_in_turn) == piece.lane:
-            yield (piece.fit, _LEAF_SUMS, wave.start), sums
+            yield _key(_LEAF_SUMS, piece.fit, wave), sums
 
     for level, wave in reversed(list(enumerate(step.to_deepen))):
         sample = _sample(step, piece, wave, settings.row_share)
@@ -244,17 +249,17 @@ def _measure(
             if next(lanes_in_turn) == piece.lane:
                 slopes = _slopes(margins, train.positive, sample)
                 so_far = step.columns[batch, :level], step.bins[batch, :level]
-                yield (piece.fit, _HISTOGRAMS, batch.start), histograms.of(*slopes, *so_far)
+                yield _key(_HISTOGRAMS, piece.fit, batch), histograms.of(*slopes, *so_far)
             if level > 0:
                 _anticipate(margins, step, batch, level, train, sample, settings)
 
     if _trees(step.to_validate) and next(lanes_in_turn) == piece.lane:
         losses = _validation_losses(step, piece.validation)
-        yield (piece.fit, _VALIDATION_LOSS, step.to_validate.start), losses
+        yield _key(_VALIDATION_LOSS, piece.fit, step.to_validate), losses
 
 
 def _conclude(splits: Sequence[Splits], l2: float, key: Key, total: np.ndarray) -> np.ndarray:
-    number, kind, _ = key
+    kind, _, number, _ = key
     return splits[number].best_per_column(total, l2) if kind == _HISTOGRAMS else total
 
 

@@ -50,17 +50,16 @@ def describe_values(frame: DataFrame, by: Sequence[str], row_key: Sequence[str])
 
     `row_key` tells the rows of a group apart, so that a value shared by many rows can be split.
     """
-    position = "x * (group_rows - 1)"
-    fractions = [percent / 100 for percent in DESCRIBED_PERCENTS]
-    # Each fraction comes twice: for the row just below its position and for the one just above.
-    neighbours = Ordering(frame, by, ["value", *row_key], grid=FINE_GRID).at(
-        fractions * 2, f"1 + if(point < {len(fractions)}, floor({position}), ceil({position}))"
-    )
+    position = "point / 100 * (group_rows - 1)"
+    ascending = Ordering(frame, by, ["value", *row_key], grid=FINE_GRID)
+    neighbours = ascending.locate(100, f"1 + floor({position})", f"1 + ceil({position})")
     beyond = f"max({position} - floor({position}))"
-    quantiles = neighbours.groupBy(*map(quote, by), "x").agg(
-        *exprs(f"min(value) + (max(value) - min(value)) * {beyond} AS quantile")
+    quantiles = (
+        ascending.resolve(neighbours.where(f"point IN {DESCRIBED_PERCENTS}"))
+        .groupBy(*map(quote, by), "point")
+        .agg(*exprs(f"min(value) + (max(value) - min(value)) * {beyond} AS quantile"))
     )
-    # Quantile rows have no `value` and data rows no `x`, so one aggregate serves both.
+    # Quantile rows have no `value` and data rows no `point`, so one aggregate serves both.
     return (
         frame.select(*map(quote, by), "value")
         .unionByName(quantiles, allowMissingColumns=True)
@@ -69,8 +68,8 @@ def describe_values(frame: DataFrame, by: Sequence[str], row_key: Sequence[str])
             *exprs(
                 "count(value) AS n",
                 *(
-                    f"max(quantile) FILTER (WHERE x = {literal(fraction)}) AS q{percent:02d}"
-                    for percent, fraction in zip(DESCRIBED_PERCENTS, fractions)
+                    f"max(quantile) FILTER (WHERE point = {percent}) AS q{percent:02d}"
+                    for percent in DESCRIBED_PERCENTS
                 ),
                 "avg(value) AS mean",
                 "stddev_pop(value) AS std",

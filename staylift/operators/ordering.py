@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from staylift.frames import broadcast_if_small, checkpointed, join_on
-from staylift.functions.sql import any_of, array_of, exprs, literal, partition_by, quote
+from staylift.functions.sql import any_of, array_of, exprs, partition_by, quote
 
 CELL_ROWS = 250_000
 
@@ -41,7 +41,7 @@ class Ordering:
         grid: see `COARSE_GRID` and `FINE_GRID`.
         cell_rows: the number of rows above which a cell is split.
 
-    Every method returns rows with their `rank` (from 1), `group_rows` and the running `sums`, which
+    Rows are returned with their `rank` (from 1), `group_rows` and the running `sums`, which
     include the row itself.
     """
 
@@ -66,7 +66,7 @@ class Ordering:
         splittable = any_of(f"{key}_min < {key}_max" for key in self._keys)
         crowded = f"cell_rows > {cell_rows} AND {splittable}"
         while True:
-            totals = checkpointed(self._cell_totals())
+            totals = self._cell_totals()
             self._cell_count, self._group_count, crowded_count = self._census(totals, crowded)
             if crowded_count == 0 or len(self._cell) == _MAX_DEPTH:
                 break
@@ -75,55 +75,52 @@ class Ordering:
 
     def ranked(self) -> DataFrame:
         """All rows."""
-        return self._sort(self.cells, self._cell_count)
+        return self._whole_cells(self.cells, self._cell_count)
 
     def head(self, n: int) -> DataFrame:
         """The first `n` rows of each group."""
         leading = self.cells.where(f"rows_before < {n}")
         bound = min(self._cell_count, self._group_count * n)
-        return self._sort(leading, bound).where(f"rank <= {n}")
+        return self._whole_cells(leading, bound).where(f"rank <= {n}")
 
-    def at(self, fractions: Sequence[float], rank: str) -> DataFrame:
-        """One row per group and fraction, with the fraction as `x` and its index as `point`.
+    def locate(self, steps: int, *ranks: str) -> DataFrame:
+        """For each group and `point` from 0 to `steps`, the wanted `rank` and its cell.
 
-        `rank` is an expression in `x` and `group_rows` that says which row is meant.
+        `ranks` are expressions in `point` and `group_rows`, each within one row of the share
+        `point / steps` of the group. No row is read. A cell has `cell_rows` rows after `rows_before`
+        others and, for each sum, the totals `<name>_before` and `<name>_within`.
         """
-        return self.resolve(self.locate(fractions, rank), len(fractions))
-
-    def locate(self, fractions: Sequence[float], rank: str) -> DataFrame:
-        """The first half of `at`: for each point its `rank` and cell, without reading any row.
-
-        A cell has `cell_rows` rows after `rows_before` others and, for each sum, the totals
-        `<name>_before` and `<name>_within`.
-        """
-        points = array_of(literal(float(fraction)) for fraction in fractions)
+        first = f"greatest(0, int((rows_before - 1) / group_rows * {steps}))"
+        last = f"least({steps}, int((rows_before + cell_rows + 2) / group_rows * {steps}))"
         return (
-            self.cells.selectExpr("*", f"posexplode({points}) AS (point, x)")
-            .selectExpr("*", f"bigint({rank}) AS rank")
+            self.cells.selectExpr("*", f"explode(sequence({first}, {last})) AS point")
+            .selectExpr("*", f"explode({array_of(f'bigint({rank})' for rank in ranks)}) AS rank")
             .where("rank > rows_before AND rank <= rows_before + cell_rows")
         )
 
-    def resolve(self, located: DataFrame, points_per_group: int) -> DataFrame:
-        """The second half of `at`: the rows at some or all of the points that `locate` found."""
-        cells = located.groupBy(*map(quote, self.cells.columns)).agg(
-            *exprs("collect_list(struct(point, x, rank AS _wanted)) AS _points")
-        )
-        bound = self._group_count * points_per_group
+    def resolve(self, located: DataFrame) -> DataFrame:
+        """The rows at some or all of the points that `locate` found, each with its `point`."""
+        wanted = checkpointed(located)
+        count = wanted.count()
+        cells = wanted.selectExpr(*map(quote, self._by), *self._cell, "_cell_id").distinct()
+        places = wanted.drop(*self._cell).selectExpr("*", "rank - rows_before AS _place")
+        # Whatever is the same for a whole cell stays out of the shuffle and is joined on after it.
         return (
-            self._sort(cells, bound, "_points")
-            .selectExpr("*", "inline(_points)")
-            .where("rank = _wanted")
-            .drop("_points", "_wanted")
+            self._sorted_within(broadcast_if_small(cells, count))
+            .drop(*self._by)
+            .join(broadcast_if_small(places, count), ["_cell_id", "_place"])
+            .selectExpr(*self._results(), "point")
         )
 
     def _cell_totals(self) -> DataFrame:
-        return self._rows.groupBy(*map(quote, self._by), *self._cell).agg(
+        totals = self._rows.groupBy(*map(quote, self._by), *self._cell).agg(
             *exprs(
                 "count(*) AS cell_rows",
                 *(f"{end}({key}) AS {key}_{end}" for key in self._keys for end in ("min", "max")),
                 *(f"sum({value}) AS {name}_within" for name, value in self._sums.items()),
             )
         )
+        return checkpointed(totals.selectExpr("*", "monotonically_increasing_id() AS _cell_id"))
 
     def _census(self, totals: DataFrame, crowded: str) -> tuple[int, int, int]:
         """The numbers of cells, groups and crowded cells."""
@@ -164,6 +161,7 @@ class Ordering:
         return totals.selectExpr(
             *map(quote, self._by),
             *self._cell,
+            "_cell_id",
             "cell_rows",
             f"{before('cell_rows')} AS rows_before",
             f"sum(cell_rows) OVER ({along} UNBOUNDED FOLLOWING) AS group_rows",
@@ -171,21 +169,26 @@ class Ordering:
             *(f"{before(f'{name}_within')} AS {name}_before" for name in self._sums),
         )
 
-    def _sort(self, cells: DataFrame, cells_at_most: int, *carried: str) -> DataFrame:
-        """Sort the rows of the given cells and carry on from the totals before each."""
-        cell = [*self._by, *self._cell]
+    def _whole_cells(self, cells: DataFrame, cells_at_most: int) -> DataFrame:
+        rows = self._sorted_within(broadcast_if_small(cells, cells_at_most))
+        return rows.selectExpr(*self._results())
+
+    def _sorted_within(self, cells: DataFrame) -> DataFrame:
+        """The rows of the given cells, with their place and running sums within their cell."""
         within = (
-            f"OVER (PARTITION BY {', '.join(map(quote, cell))} ORDER BY {', '.join(self._keys)} "
+            f"OVER (PARTITION BY _cell_id ORDER BY {', '.join(self._keys)} "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
         )
-        return join_on(self._rows, broadcast_if_small(cells, cells_at_most), cell).selectExpr(
-            *self._columns,
-            f"rows_before + row_number() {within} AS rank",
-            "group_rows",
-            *(f"{name}_before + sum({sql}) {within} AS {name}" for name, sql in self._sums.items()),
-            *carried,
+        return join_on(self._rows, cells, [*self._by, *self._cell]).selectExpr(
+            "*",
+            f"bigint(row_number() {within}) AS _place",
+            *(f"sum({value}) {within} AS _{name}" for name, value in self._sums.items()),
         )
 
+    def _results(self) -> list[str]:
+        sums = (f"{name}_before + _{name} AS {name}" for name in self._sums)
+        return [*self._columns, "rows_before + _place AS rank", "group_rows", *sums]
+
 
 def _grid_cell(key: str, grid: int) -> str:
     """A non-decreasing step function of the key, finest near 0, where scores crowd."""

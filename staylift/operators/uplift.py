@@ -33,8 +33,6 @@ OUTCOME_COUNTS = {
 # An estimated curve is off by at most this share of the members, at every point.
 CURVE_ERROR = 0.002
 
-_TARGETED = "greatest(1, rint(x * group_rows))"
-
 
 def summed(sums: Mapping[str, str]) -> list[str]:
     return [f"sum({value}) AS {name}" for name, value in sums.items()]
@@ -85,10 +83,11 @@ def uplift_at_percents(
 ) -> DataFrame:
     """Uplift, members saved and the evidence for them among each group's best `k_pct` percent."""
     best_first = Ordering(scored, by, BEST_FIRST, WEIGHT_SUMS | OUTCOME_COUNTS, FINE_GRID)
-    cuts = best_first.at([percent / 100 for percent in percents], _TARGETED)
+    located = best_first.locate(100, _targeted("point / 100"))
+    cuts = best_first.resolve(located.where(f"point IN ({', '.join(map(str, percents))})"))
     return with_uplift(cuts.withColumnRenamed("rank", "n"), min_arm_weight).selectExpr(
         *map(quote, by),
-        "int(rint(x * 100)) AS k_pct",
+        "point AS k_pct",
         *("n", "uplift", "saved", "n0_eff", "n1_eff"),
         *OUTCOME_COUNTS,
     )
@@ -108,7 +107,8 @@ def qini_curves(
     """
     tallies = dict(tallies or {})
     best_first = Ordering(scored, by, BEST_FIRST, WEIGHT_SUMS | tallies, FINE_GRID)
-    return _curves(best_first.at(_shares(bins), _TARGETED), by, min_arm_weight, *tallies)
+    cuts = best_first.resolve(best_first.locate(bins, _targeted(_share(bins))))
+    return _curves(cuts, by, bins, min_arm_weight, *tallies)
 
 
 def estimated_qini_curves(
@@ -122,19 +122,20 @@ def estimated_qini_curves(
     """
     best_first = Ordering(scored, by, BEST_FIRST, WEIGHT_SUMS, FINE_GRID)
     drift = " + ".join(f"try_divide(n{arm}_eff_within, n{arm}_eff_before)" for arm in (0, 1))
-    points = best_first.locate(_shares(bins), _TARGETED).selectExpr(
+    points = best_first.locate(bins, _targeted(_share(bins))).selectExpr(
         "*",
         "(rank - rows_before) / cell_rows AS part",
         f"least(n0_eff_before, n1_eff_before) >= {literal(float(min_arm_weight))} "
         f"AND rank * ({drift}) <= {literal(CURVE_ERROR)} * group_rows AS is_light",
     )
     estimable = "part = 1 OR is_light IS TRUE"
-    located = [*map(quote, by), "point", "x", "rank", "group_rows"]
+    located = [*map(quote, by), "point", "rank", "group_rows"]
     estimated = points.where(estimable).selectExpr(
         *located, *(f"{name}_before + part * {name}_within AS {name}" for name in WEIGHT_SUMS)
     )
-    resolved = best_first.resolve(points.where(f"NOT ({estimable})"), bins + 1)
-    return _curves(estimated.union(resolved.selectExpr(*located, *WEIGHT_SUMS)), by, min_arm_weight)
+    resolved = best_first.resolve(points.where(f"NOT ({estimable})"))
+    cuts = estimated.union(resolved.selectExpr(*located, *WEIGHT_SUMS))
+    return _curves(cuts, by, bins, min_arm_weight)
 
 
 def curve_areas(curves: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
@@ -160,17 +161,24 @@ def curve_areas(curves: DataFrame, by: Sequence[str], *aggregates: str) -> DataF
     )
 
 
-def _shares(bins: int) -> list[float]:
+def _share(bins: int) -> str:
     # Multiplying by the step, not dividing by `bins`, decides which way exact halves are rounded.
-    return [index * (1.0 / bins) for index in range(bins)] + [1.0]
+    return f"if(point = {bins}, 1D, point * {literal(1 / bins)})"
+
 
+def _targeted(share: str) -> str:
+    return f"greatest(1, rint({share} * group_rows))"
 
-def _curves(cuts: DataFrame, by: Sequence[str], min_arm_weight: float, *kept: str) -> DataFrame:
+
+def _curves(
+    cuts: DataFrame, by: Sequence[str], bins: int, min_arm_weight: float, *kept: str
+) -> DataFrame:
     whole_curve = "ORDER BY point ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return with_uplift(cuts.withColumnRenamed("rank", "n"), min_arm_weight).selectExpr(
         *map(quote, by),
         "point AS bin",
-        *("x", "n", "uplift", "saved"),
-        f"last(saved) OVER ({partition_by(by)} {whole_curve}) * x AS saved_random",
+        f"{_share(bins)} AS x",
+        *("n", "uplift", "saved"),
+        f"last(saved) OVER ({partition_by(by)} {whole_curve}) * {_share(bins)} AS saved_random",
         *kept,
     )

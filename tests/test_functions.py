@@ -14,6 +14,9 @@ from staylift.functions.sql import literal, quote
 from staylift.functions.times import whole_days_until
 from tests import cohorts
 
+ORIGIN = text.url_origin("v")
+DEPTH = text.path_depth(text.url_path("v", ORIGIN))
+
 
 @pytest.fixture
 def evaluate(spark):
@@ -65,12 +68,12 @@ def test_only_real_times_in_the_two_forms_are_read(evaluate):
 
 def test_url_parts(evaluate):
     urls = ["https://U:p@Ex.test:80/a//b/?x=1#f", "ex.test/a/b", "//Host", "http://h?p=/a", ""]
-    assert evaluate(text.url_domain("v"), urls) == ["u:p@ex.test:80", "", "host", "h", ""]
-    assert evaluate(text.path_depth(text.url_path("v")), urls) == [3, 3, 0, 0, 0]
+    assert evaluate(text.url_domain(ORIGIN), urls) == ["u:p@ex.test:80", "", "host", "h", ""]
+    assert evaluate(DEPTH, urls) == [3, 3, 0, 0, 0]
 
 
 def test_long_texts_are_read_to_the_end(evaluate):
-    assert evaluate(text.path_depth(text.url_path("v")), ["//h" + "/a" * 100_000]) == [100_000]
+    assert evaluate(DEPTH, ["//h" + "/a" * 100_000]) == [100_000]
     assert evaluate(text.title_slug("v"), ["a" + " " * 200_000 + "b"]) == ["a_b"]
 
 

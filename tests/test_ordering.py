@@ -56,15 +56,16 @@ def test_head(ordering, expected):
     assert_rows(ordering.head(200), [row for row in expected if row[4] <= 200])
 
 
-def test_rows_at_fractions(ordering, expected):
-    fractions = [0.0, 0.0001, 0.5, 1.0]
+@pytest.mark.parametrize("steps", [3, 1000])
+def test_rows_at_evenly_spaced_points(ordering, expected, steps):
     wanted = [
-        (*row, point, x)
+        (*row, point)
         for row in expected
-        for point, x in enumerate(fractions)
-        if row[4] == max(1, int(x * row[5]))
+        for point in range(steps + 1)
+        if row[4] == max(1, point * row[5] // steps)
     ]
-    assert_rows(ordering.at(fractions, "greatest(1, floor(x * group_rows))"), wanted)
+    located = ordering.locate(steps, f"greatest(1, point * group_rows DIV {steps})")
+    assert_rows(ordering.resolve(located), wanted)
 
 
 def test_result_is_the_same_when_cells_are_too_many_to_broadcast(table, expected, monkeypatch):
