@@ -11,7 +11,7 @@ from staylift.settings import FeatureSettings
 
 
 def session_counts(settings: FeatureSettings) -> dict[str, str]:
-    """The aggregates that count sessions, by name. A session without a time is only in the total."""
+    """The aggregates that count sessions, by name. One without a time is only in the total."""
     night = f"array_contains({array_of(map(str, settings.night_hours))}, hour(event_ts))"
     return {
         "total_app_sessions": "count(*)",

@@ -23,6 +23,22 @@ def distinct_claims(claims: DataFrame) -> DataFrame:
     return claims.select(*CLAIM_IDENTITY).distinct()
 
 
+def code_catalogue(claims: DataFrame) -> DataFrame:
+    """Each non-null code with its dotless form, its two families and its distinct claims."""
+    return (
+        distinct_claims(claims.where("icd_code IS NOT NULL"))
+        .groupBy("icd_code")
+        .agg(*exprs("count(*) AS n_claims"))
+        .selectExpr(
+            "icd_code",
+            f"{dotless_code('icd_code')} AS dotless_code",
+            f"{broad_code_family('icd_code')} AS broad_family",
+            f"{narrow_code_family('icd_code')} AS narrow_family",
+            "n_claims",
+        )
+    )
+
+
 def priority_flags(settings: FeatureSettings) -> dict[str, str]:
     """The priority codes by the name of their flag, such as `has_e11_9` for `E11.9`."""
     return {"has_" + re.sub(r"\W", "_", code.lower()): code for code in settings.priority_codes}

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from staylift.frames import collect_bounded
@@ -57,7 +58,7 @@ class FeatureSpace:
     def align(self, table: DataFrame, *kept: str) -> DataFrame:
         """The `kept` columns followed by exactly this space's features; absent ones are null."""
         present = set(table.columns)
-        types = {**dict.fromkeys(self.numeric, "double"), **dict.fromkeys(self.categories, "string")}
+        types = dict.fromkeys(self.numeric, "double") | dict.fromkeys(self.categories, "string")
         return table.selectExpr(
             *map(quote, kept),
             *(
@@ -69,7 +70,7 @@ class FeatureSpace:
     def numeric_row(self) -> str:
         """The numeric features of an aligned table as one array."""
         values = (f"nanvl(coalesce(double({quote(name)}), 0D), 0D)" for name in self.numeric)
-        return f"cast({array_of(values)} AS array<double>)"
+        return array_of(values, "double")
 
     def design_row(self) -> str:
         """`numeric_row` followed by the indicators of each text feature."""
@@ -83,7 +84,7 @@ def category(column: str) -> str:
 
 def indicators(value: str, known: Sequence[str]) -> str:
     """One 0/1 entry per known category; all are 0 for a category that is not among them."""
-    return f"cast({array_of(f'int({value} = {literal(item)})' for item in known)} AS array<int>)"
+    return array_of((f"int({value} = {literal(item)})" for item in known), "int")
 
 
 def known_categories(table: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
@@ -128,7 +129,7 @@ class Scaler:
             f"(numeric_values[{position}] - {literal(mean)}) / {literal(scale)}"
             for position, (mean, scale) in enumerate(zip(self.means, self.scales))
         )
-        return rows.withColumn("numeric_values", *exprs(f"cast({array_of(scaled)} AS array<double>)"))
+        return rows.withColumn("numeric_values", F.expr(array_of(scaled, "double")))
 
 
 def per_position(rows: DataFrame, *aggregates: str) -> DataFrame:

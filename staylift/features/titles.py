@@ -49,7 +49,7 @@ class Vocabulary:
 
 
 def vocabulary_table(web: DataFrame) -> DataFrame:
-    """Each title with its position, slug, count column's name and visits, for any number of titles."""
+    """Each title with its position, slug, column name and visits, for any number of titles."""
     visits = _member_visits(web).groupBy("title").agg(*exprs("count(*) AS visits"))
     # Ids rise along a distributed sort, which turns the order of texts into one of numbers.
     ordered = checkpointed(
@@ -132,4 +132,5 @@ def concentration_columns(runs: str, total: str, vocabulary_size: int) -> list[s
 
 
 def _member_visits(web: DataFrame) -> DataFrame:
-    return web.where("member_id IS NOT NULL").selectExpr("member_id", "coalesce(title, '') AS title")
+    visits = web.where("member_id IS NOT NULL")
+    return visits.selectExpr("member_id", "coalesce(title, '') AS title")

@@ -80,26 +80,35 @@ def with_web_activity(members: DataFrame, web: DataFrame, settings: FeatureSetti
     )
 
 
+def with_url_structure(visits: DataFrame) -> DataFrame:
+    """Add each `url`'s domain, path depth and length; a null URL is read as empty text."""
+    return (
+        visits.selectExpr("*", "coalesce(url, '') AS _address")
+        .selectExpr("*", f"{url_origin('_address')} AS _origin")
+        .selectExpr("*", f"{url_path('_address', '_origin')} AS _path")
+        .selectExpr(
+            *map(quote, visits.columns),
+            f"{url_domain('_origin')} AS url_domain",
+            f"{path_depth('_path')} AS url_depth",
+            "length(_address) AS url_len",
+        )
+    )
+
+
 def with_url_profile(members: DataFrame, web: DataFrame) -> DataFrame:
     """Add distinct URLs and domains and the mean path depth and URL length.
 
     A null URL is not a distinct URL, but counts as empty text in the other three.
     """
     profile = (
-        web.groupBy("member_id", "url")
-        .agg(*exprs("count(*) AS visits"))
-        .selectExpr("*", "coalesce(url, '') AS address")
-        .selectExpr("*", f"{url_origin('address')} AS origin")
-        .selectExpr(
-            "*", f"{url_domain('origin')} AS domain", f"{url_path('address', 'origin')} AS path"
-        )
+        with_url_structure(web.groupBy("member_id", "url").agg(*exprs("count(*) AS visits")))
         .groupBy("member_id")
         .agg(
             *exprs(
                 "count(url) AS unique_urls_visited",
-                "count(DISTINCT domain) AS unique_domains",
-                f"sum(visits * {path_depth('path')}) / sum(visits) AS avg_url_depth",
-                "sum(visits * length(address)) / sum(visits) AS avg_url_len",
+                "count(DISTINCT url_domain) AS unique_domains",
+                "sum(visits * url_depth) / sum(visits) AS avg_url_depth",
+                "sum(visits * url_len) / sum(visits) AS avg_url_len",
             )
         )
     )

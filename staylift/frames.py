@@ -39,7 +39,9 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on one or more same-named columns, with null matching null as it does in `groupBy`."""
     others = {key: f"_right_{index}" for index, key in enumerate(keys)}
     condition = " AND ".join(f"{quote(key)} <=> {other}" for key, other in others.items())

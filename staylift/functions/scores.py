@@ -42,7 +42,10 @@ def random_score(seed: int) -> str:
 
 def uplift_variants(alphas: Iterable[float]) -> list[Variant]:
     """Plain uplift, followed by uplift weighted with each power of churn risk."""
-    weighted = (Variant(f"CHURN_INTENSITY={a}", a, risk_weighted_uplift(a)) for a in map(float, alphas))
+    weighted = (
+        Variant(f"CHURN_INTENSITY={alpha}", alpha, risk_weighted_uplift(alpha))
+        for alpha in map(float, alphas)
+    )
     return [Variant("BASE", 0.0, "(p0 - p1)"), *weighted]
 
 

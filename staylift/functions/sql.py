@@ -29,8 +29,10 @@ def literal(value: str | int | float | date) -> str:
     return str(value)
 
 
-def array_of(expressions: Iterable[str]) -> str:
-    return f"array({', '.join(expressions)})"
+def array_of(expressions: Iterable[str], kind: str | None = None) -> str:
+    """An array of the expressions. Giving their `kind` keeps it typed even if there are none."""
+    array = f"array({', '.join(expressions)})"
+    return f"cast({array} AS array<{kind}>)" if kind else array
 
 
 def rows_of(rows: Iterable[dict[str, str]]) -> str:

@@ -43,6 +43,7 @@ _SCHEMA = from_arrow_schema(_LAYOUT)
 # maps each SQL condition of the fits to a mask over the block's members.
 Block = SimpleNamespace
 Key = tuple[int, ...]
+Sums = dict[Key, np.ndarray]
 _Record = tuple[Key, int, Any]
 
 
@@ -58,7 +59,7 @@ class Blocks:
         self,
         measure: Callable[[Block], Iterable[tuple[Key, np.ndarray]]],
         conclude: Callable[[Key, np.ndarray], np.ndarray] | None = None,
-    ) -> dict[Key, np.ndarray]:
+    ) -> Sums:
         """In one pass, add up by key the arrays that `measure` yields for each block.
 
         `conclude` runs on the executors, to boil a large sum down before it is fetched.
@@ -152,7 +153,7 @@ def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
 
 
 def class_sizes(blocks: Blocks, fits: Sequence[Fit], need_both: bool = True) -> list[np.ndarray]:
-    """Each fit's negative and positive training members. Fails if there is nothing to learn from."""
+    """Each fit's negative and positive training members. Fails if there is nothing to learn."""
 
     def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
         for number, fit in enumerate(fits):

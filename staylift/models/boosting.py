@@ -16,14 +16,14 @@ A split is thus chosen before some earlier trees are finished. Two corrections m
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 
-from staylift.models.blocks import Block, Blocks, Key, class_sizes, member_blocks
+from staylift.models.blocks import Block, Blocks, Key, Sums, class_sizes, member_blocks
 from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
 from staylift.models.trees import Forest, Histograms, Splits, add_leaves, by_column, nodes
 from staylift.settings import BoostingSettings
@@ -37,9 +37,8 @@ _MIN_GAIN = 1e-6
 # So many trees' histograms are taken from the same gradients, and travel together.
 _BATCH_TREES = 10
 
-# What a pass sums, and how a sum is looked up by its kind and its trees.
+# What a pass sums.
 _HISTOGRAMS, _LEAF_SUMS, _VALIDATION_LOSS = range(3)
-_Sums = Callable[[int, slice], np.ndarray]
 
 
 def train_boosted(
@@ -51,7 +50,7 @@ def train_boosted(
     with member_blocks(data, fits) as blocks:
         sizes = class_sizes(blocks, fits, need_both)
         splits = _candidate_splits(blocks, fits, settings.max_bins)
-        growers = [_Grower(*parts, settings) for parts in zip(fits, sizes, splits)]
+        growers = [_Grower(n, fit, sizes[n], splits[n], settings) for n, fit in enumerate(fits)]
         # With cores to spare, several tasks share the work on one block.
         lanes = max(1, min(settings.depth, blocks.cores // (len(fits) * blocks.count)))
         with blocks.derive(partial(_bin_members, fits, splits, lanes)) as binned:
@@ -60,7 +59,7 @@ def train_boosted(
                     partial(_measure, steps, settings), partial(_conclude, splits, settings.l2)
                 )
                 for number, step in steps.items():
-                    growers[number].advance(step, lambda kind, trees: sums[_key(kind, number, trees)])
+                    growers[number].advance(step, sums)
     return [grower.forest() for grower in growers]
 
 
@@ -82,12 +81,12 @@ class _Grower:
     """The state of one model's training, which holds trees but no members."""
 
     def __init__(
-        self, fit: Fit, class_size: np.ndarray, splits: Splits, settings: BoostingSettings
+        self, number: int, fit: Fit, classes: np.ndarray, splits: Splits, settings: BoostingSettings
     ) -> None:
         self.busy = True
-        self._fit, self._splits, self._settings = fit, splits, settings
-        self._members = class_size.sum()
-        self._base_margin = float(np.log((class_size[1] + 0.5) / (class_size[0] + 0.5)))
+        self._number, self._fit, self._splits, self._settings = number, fit, splits, settings
+        self._members = classes.sum()
+        self._base_margin = float(np.log((classes[1] + 0.5) / (classes[0] + 0.5)))
         shape = (settings.trees, settings.depth)
         self._columns = np.zeros(shape, np.int32)
         self._bins = np.full(shape, _NO_SPLIT, np.uint8)
@@ -112,16 +111,16 @@ class _Grower:
             to_validate=self._wave(depth + 1) if self._settings.patience else slice(0, 0),
         )
 
-    def advance(self, step: _Step, summed: _Sums) -> None:
+    def advance(self, step: _Step, sums: Sums) -> None:
         """Take in the pass that `step` asked for."""
         settings, finished = self._settings, step.to_finish
         if _trees(finished):
-            gradients, hessians = summed(_LEAF_SUMS, finished)
+            gradients, hessians = sums[_key(_LEAF_SUMS, self._number, finished)]
             self._leaves[finished] = -settings.rate * gradients / (hessians + settings.l2)
         for level, wave in enumerate(step.to_deepen):
-            self._deepen(level, wave, summed)
+            self._deepen(level, wave, sums)
         if _trees(step.to_validate):
-            losses = summed(_VALIDATION_LOSS, step.to_validate)
+            losses = sums[_key(_VALIDATION_LOSS, self._number, step.to_validate)]
             self._keep_best(_trees(step.to_validate), losses)
         last = step.to_validate if settings.patience else finished
         self.busy = self.busy and last.stop < settings.trees
@@ -139,16 +138,17 @@ class _Grower:
         )
 
     def _wave(self, age: int) -> slice:
-        """The trees that were started so many passes ago; none before the first or after the last."""
+        """The trees that were started so many passes ago, if any."""
         size, trees = self._settings.wave_size, self._settings.trees
         start = (self._passes - age) * size
         return slice(min(max(start, 0), trees), min(max(start + size, 0), trees))
 
-    def _deepen(self, level: int, wave: slice, summed: _Sums) -> None:
+    def _deepen(self, level: int, wave: slice, sums: Sums) -> None:
         """Give each tree of a wave its split at one level."""
         signal_left = np.ones(len(self._fit.columns))
         for batch in _batches(wave):
-            for tree, (gains, bins) in zip(_trees(batch), summed(_HISTOGRAMS, batch)):
+            candidates = sums[_key(_HISTOGRAMS, self._number, batch)]
+            for tree, (gains, bins) in zip(_trees(batch), candidates):
                 gains = gains * self._usable[tree] * signal_left**2
                 column = gains.argmax()
                 if gains[column] > _MIN_GAIN:

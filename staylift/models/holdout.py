@@ -16,12 +16,20 @@ from staylift.operators.policies import with_savings
 from staylift.operators.sampling import OUTCOME_STRATUM, with_holdout
 from staylift.settings import OUTCOME_MARGIN, PROPENSITY_MARGIN, ModelSettings
 
-# What can be predicted, by the name of the prediction: the label, and among which members.
+
+class Target(NamedTuple):
+    """A label to predict, and the SQL condition for the members to learn it from."""
+
+    label: str
+    among: str = "true"
+
+
+# What can be predicted, by the name of the prediction.
 TARGETS = {
-    "p_churn": ("churn", "true"),
-    "e_hat": ("outreach", "true"),
-    "mu0": ("churn", "outreach = 0"),
-    "mu1": ("churn", "outreach = 1"),
+    "p_churn": Target("churn"),
+    "e_hat": Target("outreach"),
+    "mu0": Target("churn", among="outreach = 0"),
+    "mu1": Target("churn", among="outreach = 1"),
 }
 
 # The targets that a doubly robust saving is computed from, and how far each is kept from 0 and 1.
@@ -66,7 +74,7 @@ class HoldoutModels(NamedTuple):
         return with_predictions(rows, outputs, keep_design)
 
     def savings(self) -> TrainingData:
-        """The holdout with its predictions, `tau_saved` and `proxy_label`. Needs `SAVING_TARGETS`."""
+        """The holdout with the `SAVING_TARGETS`, and from them `tau_saved` and `proxy_label`."""
         clipped = {
             target: F.expr(clip_probability(target, margin))
             for target, margin in SAVING_TARGETS.items()

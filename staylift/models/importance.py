@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staylift.features.model_input import FeatureSpace
 from staylift.frames import small_table
@@ -22,16 +23,14 @@ from staylift.models.trees import Forest, by_column
 # The feature number under which the scores of the unshuffled members travel.
 _UNSHUFFLED = -1
 
-_TALLIES = pa.schema(
-    {
-        "feature": pa.int32(),
-        "shuffle": pa.int32(),
-        "band": pa.int32(),
-        "scores": pa.list_(pa.float64()),
-        "positives": pa.list_(pa.int32()),
-        "negatives": pa.list_(pa.int32()),
-    }
-)
+# For one band of the score range: its distinct scores, and the members of each class at each.
+_BAND = {"feature": pa.int32(), "shuffle": pa.int32(), "band": pa.int32()}
+_TALLY = {
+    "scores": pa.list_(pa.float64()),
+    "positives": pa.list_(pa.int32()),
+    "negatives": pa.list_(pa.int32()),
+}
+_TALLIES = pa.schema(_BAND | _TALLY)
 
 
 def gain_importance(model: Forest, space: FeatureSpace) -> dict[str, float]:
@@ -51,62 +50,62 @@ def permutation_importance(
 
     One row per `feature`, with the mean and population deviation over the shuffles as `perm_mean`
     and `perm_std`; both are null if the members are of one class.
+    """
+    unshuffled = f"max(if(feature = {_UNSHUFFLED}, auc, NULL)) OVER (PARTITION BY shuffle)"
+    # An exact sum keeps equal importances equal, so that they share a rank on every run.
+    mean = "double(avg(cast(loss AS decimal(16, 14))))"
+    losses = (
+        shuffled_aucs(model, data, label, shuffles, seed)
+        .selectExpr("feature AS number", f"{unshuffled} - auc AS loss")
+        .groupBy("number")
+        .agg(*exprs(f"{mean} AS perm_mean", "stddev_pop(loss) AS perm_std"))
+    )
+    names = enumerate(data.space.names)
+    features = small_table(data.rows.sparkSession, names, "number int, feature string")
+    return features.join(losses, "number", "left").drop("number")
+
+
+def shuffled_aucs(
+    model: Forest, data: TrainingData, label: str, shuffles: int, seed: int
+) -> DataFrame:
+    """The exact `auc` per `shuffle` and number of the shuffled `feature`, or -1 for none.
 
     Each shuffle deals the members into new random blocks and permutes the values within those, so
-    anyone may get anyone's value. The exact AUCs are then assembled from bands of the score range.
+    anyone may get anyone's value. Scores then meet in bands of the score range, each about a block
+    in size, where pairs are counted by sorting. Pairs across bands follow from the bands' totals.
     """
-    spark, names = data.rows.sparkSession, data.space.names
     blocks = block_count(data.rows.count(), len(data.space.column_features))
-    baseline = with_predictions(data.rows.select("design"), {("score",): model})
-    band_edges = baseline.approxQuantile("score", [i / blocks for i in range(1, blocks)], 0.1 / blocks)
-    columns = [data.columns([name]) for name in names]
-    tasks = max(blocks * shuffles, spark.sparkContext.defaultParallelism)
-
+    columns = [data.columns([name]) for name in data.space.names]
+    tally = partial(_tally_shuffled_scores, model, columns, _band_edges(model, data, blocks), seed)
     draw = keyed_uniform(seed, "shuffle", "shuffle", "bigint(member_id)")
     bands = (
-        data.rows.selectExpr(
-            "member_id", "design", f"{label} = 1 AS positive", f"explode(sequence(1, {shuffles})) AS shuffle"
-        )
+        data.rows.selectExpr("member_id", "design", f"{label} = 1 AS positive")
+        .selectExpr("*", f"explode(sequence(0, {shuffles - 1})) AS shuffle")
         .selectExpr("*", f"int({draw} * {blocks}) AS block")
-        .repartitionById(blocks * shuffles, F.expr(f"(shuffle - 1) * {blocks} + block"))
+        .repartitionById(shuffles * blocks, F.expr(f"shuffle * {blocks} + block"))
         .sortWithinPartitions("member_id")
-        .mapInArrow(
-            partial(_tally_shuffled_scores, model, columns, np.array(band_edges), seed),
-            "feature int, shuffle int, band int, "
-            "scores array<double>, positives array<int>, negatives array<int>",
-        )
-        .repartition(tasks, "feature", "shuffle", "band")
-        .groupBy("feature", "shuffle", "band")
+        .mapInArrow(tally, from_arrow_schema(_TALLIES))
+        .repartition(shuffles * blocks, *_BAND)
+        .groupBy(*_BAND)
         .applyInArrow(
             _count_band_pairs,
             "feature int, shuffle int, band int, positives double, negatives double, pairs double",
         )
     )
-    earlier_bands = "ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    unshuffled_auc = f"max(if(feature = {_UNSHUFFLED}, auc, NULL)) OVER (PARTITION BY shuffle)"
-    losses = (
-        bands.selectExpr(
-            "*", f"sum(negatives) OVER (PARTITION BY feature, shuffle {earlier_bands}) AS below"
-        )
+    below = "sum(negatives) OVER (PARTITION BY feature, shuffle ORDER BY band) - negatives"
+    auc = "try_divide(sum(pairs + positives * below), sum(positives) * sum(negatives))"
+    return (
+        bands.selectExpr("*", f"{below} AS below")
         .groupBy("feature", "shuffle")
-        .agg(
-            *exprs(
-                "try_divide(sum(pairs + positives * coalesce(below, 0)), "
-                "sum(positives) * sum(negatives)) AS auc"
-            )
-        )
-        .selectExpr("feature AS number", f"{unshuffled_auc} - auc AS loss")
-        .groupBy("number")
-        # An exact sum keeps equal importances equal, so that they share a rank on every run.
-        .agg(
-            *exprs(
-                "double(avg(cast(loss AS decimal(16, 14)))) AS perm_mean",
-                "stddev_pop(loss) AS perm_std",
-            )
-        )
+        .agg(*exprs(f"{auc} AS auc"))
     )
-    features = small_table(spark, enumerate(names), "number int, feature string")
-    return features.join(losses, "number", "left").drop("number")
+
+
+def _band_edges(model: Forest, data: TrainingData, bands: int) -> np.ndarray:
+    """Rough quantiles of the scores. They decide how even the bands are, but not the result."""
+    scores = with_predictions(data.rows.select("design"), {("score",): model})
+    shares = [band / bands for band in range(1, bands)]
+    return np.array(scores.approxQuantile("score", shares, 0.25 / bands))
 
 
 def _tally_shuffled_scores(
@@ -116,7 +115,7 @@ def _tally_shuffled_scores(
     seed: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """For one block of one shuffle: per feature and band, the classes at each distinct score."""
+    """The `_TALLIES` of one block of one shuffle."""
     if not (batches := list(batches)):
         return
     members = pa.Table.from_batches(batches)
@@ -126,28 +125,33 @@ def _tally_shuffled_scores(
     random = np.random.default_rng([seed, shuffle, block])
 
     for feature, columns in enumerate([(), *feature_columns], start=_UNSHUFFLED):
-        rows = list(columns)
-        affected = np.isin(model.columns, rows).any(axis=1)
-        unaffected_margins = margins - model.margins(values, affected)
-        own_values = values[rows]
-        values[rows] = own_values[:, random.permutation(len(positive))]
-        shuffled_margins = unaffected_margins + model.margins(values, affected)
-        values[rows] = own_values
-
-        tally = _by_distinct_score(sigmoid(model.base_margin + shuffled_margins), positive, ~positive)
+        change = _margin_change(model, values, list(columns), random.permutation(len(positive)))
+        scores = sigmoid(model.base_margin + (margins + change))
+        tally = _by_distinct_score(scores, positive, ~positive)
         bands, starts = np.unique(np.searchsorted(band_edges, tally[0]), return_index=True)
-        offsets = np.append(starts, len(tally[0]))
         keys = [np.full(len(bands), feature), np.full(len(bands), shuffle), bands]
-        lists = [pa.ListArray.from_arrays(offsets, part) for part in tally]
+        lists = [pa.ListArray.from_arrays(np.append(starts, len(part)), part) for part in tally]
         yield pa.record_batch(keys + lists, names=_TALLIES.names).cast(_TALLIES)
 
 
+def _margin_change(
+    model: Forest, values: np.ndarray, columns: list[int], donors: np.ndarray
+) -> np.ndarray:
+    """How the log-odds move if members take the values of some columns from `donors`."""
+    trees = np.isin(model.columns, columns).any(axis=1)
+    own_values = values[columns]
+    values[columns] = own_values[:, donors]
+    shuffled = model.margins(values, trees)
+    values[columns] = own_values
+    return shuffled - model.margins(values, trees)
+
+
 def _count_band_pairs(tallies: pa.Table) -> pa.Table:
-    """A band's positives and negatives, and its pairs of them that are in order; ties count half."""
-    parts = (pc.list_flatten(tallies.column(name)).to_numpy() for name in _TALLIES.names[3:])
+    """A band's positives and negatives, and the pairs of them in order; ties count half."""
+    parts = (pc.list_flatten(tallies.column(name)).to_numpy() for name in _TALLY)
     _, positives, negatives = _by_distinct_score(*parts)
     pairs = positives @ (np.cumsum(negatives) - negatives / 2)
-    keys = {name: tallies.column(name)[:1] for name in _TALLIES.names[:3]}
+    keys = {name: tallies.column(name)[:1] for name in _BAND}
     counts = {"positives": [positives.sum()], "negatives": [negatives.sum()], "pairs": [pairs]}
     return pa.table(keys | counts)
 

@@ -93,7 +93,8 @@ def fit_on_everyone(data: TrainingData, name: str, settings: ModelSettings) -> M
     train = learner(name)
     if train is two_head_learner:
         share = settings.two_head.validation_share
-        data = data.with_rows(with_holdout(data.rows, OUTCOME_STRATUM, share, settings.seed, "spare"))
+        split = with_holdout(data.rows, OUTCOME_STRATUM, share, settings.seed, "spare")
+        data = data.with_rows(split)
     return train(data, [Assignment(data.columns(), "true", "spare", settings.seed)], settings)[0]
 
 

@@ -62,7 +62,8 @@ def _derivatives(
     for number, (fit, model, class_weights) in trials.items():
         chosen = block.where[fit.train]
         positive = block.where[fit.positive][chosen]
-        inputs = np.column_stack([model.scaling.apply(block.design[chosen]), np.ones(len(positive))])
+        scaled = model.scaling.apply(block.design[chosen])
+        inputs = np.column_stack([scaled, np.ones(len(positive))])
         weights = np.where(positive, class_weights[1], class_weights[0])
         margins = inputs @ model.weights
         predicted = sigmoid(margins)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from staylift.models.blocks import Block, Key, class_sizes, member_blocks
+from staylift.models.blocks import Block, Key, Sums, class_sizes, member_blocks
 from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
 from staylift.models.scaling import Scaling, fit_scalings
 from staylift.settings import NetworkSettings
@@ -58,8 +58,7 @@ def train_two_head(
                     if epoch > 0 and loss < best[number].loss:
                         best[number] = _Best(loss, epoch, state.values[0])
                     if epoch < min(settings.epochs, best[number].epoch + settings.patience):
-                        values, steps = (sums[number, k] / sizes[number].sum() for k in (_STATE, _STEPS))
-                        following[number] = _State(values.astype(np.float32), float(steps[0]))
+                        following[number] = _mean_state(sums, number, sizes[number].sum())
                 if not (states := following):
                     break
     return [TwoHeadNetwork(s, settings.width, kept.parameters) for s, kept in zip(scalings, best)]
@@ -74,7 +73,8 @@ def loss_gradient(
     *layer_inputs, margins = _forward(layers, members.inputs, settings.dropout, random)
     observed = np.arange(len(margins)), members.arm
     errors = np.zeros_like(margins)
-    errors[observed] = members.weight * (sigmoid(margins[observed]) - members.churned) / len(margins)
+    errors[observed] = members.weight * (sigmoid(margins[observed]) - members.churned)
+    errors /= len(errors)
 
     gradient = np.empty_like(parameters)
     for depth, (weight_slopes, bias_slopes) in reversed(list(enumerate(_layers(gradient, *shape)))):
@@ -151,6 +151,11 @@ def _initial_state(fit: Fit, width: int) -> _State:
     return _State(np.outer([1, 0, 0], parameters).astype(np.float32), 0.0)
 
 
+def _mean_state(sums: Sums, fit: int, members: float) -> _State:
+    values = (sums[fit, _STATE] / members).astype(np.float32)
+    return _State(values, float(sums[fit, _STEPS][0] / members))
+
+
 def _scale_members(
     fits: Sequence[Fit], scalings: Sequence[Scaling], boosts: Sequence[float], block: Block
 ) -> Iterator[Block]:
@@ -166,7 +171,7 @@ def _scale_members(
             )
             for chosen in (block.where[fit.train], block.where[fit.validate])
         )
-        yield Block(index=block.index, fit=number, seed=fit.seed, train=train, validation=validation)
+        yield Block(fit=number, seeds=[fit.seed, block.index], train=train, validation=validation)
 
 
 def _run_epoch(
@@ -181,7 +186,7 @@ def _run_epoch(
     if epoch == settings.epochs:
         return
 
-    random = np.random.default_rng([piece.seed, piece.index, epoch + 1])
+    random = np.random.default_rng([*piece.seeds, epoch + 1])
     order = random.permutation(len(piece.train.arm))
     for start in range(0, len(order), settings.batch_size):
         chosen = order[start : start + settings.batch_size]

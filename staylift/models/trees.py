@@ -83,7 +83,7 @@ class Splits:
         return binned
 
     def best_per_column(self, histograms: np.ndarray, l2: float) -> np.ndarray:
-        """For each tree two rows: the most that splitting on each column lowers the loss, and where."""
+        """For each tree two rows: each column's highest gain, and the bin at which it is had."""
         total = histograms[..., -1:]
         before = np.zeros_like(histograms)
         np.cumsum(histograms[..., :-1], axis=-1, out=before[..., 1:])

@@ -1,10 +1,10 @@
 """Exact ranks and running sums within groups of any size.
 
 A window partitioned by group would sort each group in one task. Instead, the order is cut into
-*cells*: consecutive stretches that are small enough for a task. A row's cell depends on its values
-alone, so nothing changes when a task is run again. One map-side aggregate gives the totals of each
-cell, a window over those gives what lies before it, and rows are only ever sorted within a cell.
-Cells that hold no wanted rank are not shuffled at all.
+*cells*: consecutive stretches that are small enough for a task. A row's cell follows from its
+values and from stored cell bounds, so nothing changes when a task is run again. One map-side
+aggregate gives the totals of each cell, a window over those gives what lies before it, and rows are
+only ever sorted within a cell. Cells that hold no wanted rank are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from staylift.frames import broadcast_if_small, checkpointed, join_on
+from staylift.functions.numeric import safe_ratio
 from staylift.functions.sql import any_of, array_of, exprs, partition_by, quote
 
 CELL_ROWS = 250_000
@@ -35,7 +36,7 @@ class Ordering:
         frame: the rows. They are read more than once, so an expensive or non-deterministic frame
             should be stored first.
         by: the columns that form the groups; none for one order over all rows.
-        keys: numeric, non-null expressions; negate one for descending order. Rows equal in all
+        keys: non-null integers or doubles; negate one for descending order. Rows equal in all
             keys come in any order and stay in one cell, so the last key should be unique.
         sums: expressions to accumulate along the order, by the name of the resulting column.
         grid: see `COARSE_GRID` and `FINE_GRID`.
@@ -87,8 +88,8 @@ class Ordering:
         """For each group and `point` from 0 to `steps`, the wanted `rank` and its cell.
 
         `ranks` are expressions in `point` and `group_rows`, each within one row of the share
-        `point / steps` of the group. No row is read. A cell has `cell_rows` rows after `rows_before`
-        others and, for each sum, the totals `<name>_before` and `<name>_within`.
+        `point / steps` of the group. No row is read. A cell has `cell_rows` rows after
+        `rows_before` others and, for each sum, the totals `<name>_before` and `<name>_within`.
         """
         first = f"greatest(0, int((rows_before - 1) / group_rows * {steps}))"
         last = f"least({steps}, int((rows_before + cell_rows + 2) / group_rows * {steps}))"
@@ -112,11 +113,15 @@ class Ordering:
             .selectExpr(*self._results(), "point")
         )
 
+    def _key_summaries(self) -> dict[str, str]:
+        summaries = ("min", "max", "first")
+        return {f"{key}_{name}": f"{name}({key})" for key in self._keys for name in summaries}
+
     def _cell_totals(self) -> DataFrame:
         totals = self._rows.groupBy(*map(quote, self._by), *self._cell).agg(
             *exprs(
                 "count(*) AS cell_rows",
-                *(f"{end}({key}) AS {key}_{end}" for key in self._keys for end in ("min", "max")),
+                *(f"{sql} AS {name}" for name, sql in self._key_summaries().items()),
                 *(f"sum({value}) AS {name}_within" for name, value in self._sums.items()),
             )
         )
@@ -129,24 +134,29 @@ class Ordering:
         return tuple(counts.collect()[0])
 
     def _split(self, crowded: DataFrame, cell_rows: int) -> None:
-        """Cut each crowded cell into equal ranges of the first key that varies within it."""
-        bounds = [f"{key}_{end}" for key in self._keys for end in ("min", "max")]
+        """Cut each crowded cell into equal ranges of the first key that varies within it.
+
+        A cell is often crowded by one tied value, which an arbitrary row then most likely has. Rows
+        with that row's value get ranges of their own, by the next key.
+        """
         cuts = crowded.selectExpr(
             *map(quote, self._by),
             *self._cell,
-            *bounds,
-            f"16 * ceil(cell_rows / {cell_rows}) AS _parts",
+            *self._key_summaries(),
+            f"greatest(16, ceil(4 * cell_rows / {cell_rows})) AS _parts",
         )
         types = dict(self._rows.dtypes)
+        ranges = [_range_of(key, types[key]) for key in self._keys]
         branches = " ".join(
-            f"WHEN {key}_min < {key}_max THEN floor({_position(key, types[key])} * _parts)"
-            for key in self._keys
+            f"WHEN {key}_min < {key}_max THEN {own} + CASE WHEN {key} < {key}_first THEN 0 "
+            f"WHEN {key} = {key}_first THEN 1 + {following} ELSE _parts + 2 END"
+            for key, own, following in zip(self._keys, ranges, [*ranges[1:], "0"])
         )
         part = f"_cell{len(self._cell)}"
         self._rows = (
             join_on(self._rows, cuts, [*self._by, *self._cell], "left")
             .selectExpr("*", f"CASE {branches} ELSE 0L END AS {part}")
-            .drop("_parts", *bounds)
+            .drop("_parts", *self._key_summaries())
         )
         self._cell.append(part)
 
@@ -195,8 +205,10 @@ def _grid_cell(key: str, grid: int) -> str:
     return f"floor(signum({key}) * sqrt(least(abs(double({key})), 16D)) * {grid})"
 
 
-def _position(key: str, kind: str) -> str:
-    """Where the key lies between its cell's extremes, from 0 to 1, without losing digits."""
-    wide = "double" if kind in ("float", "double") else "decimal(38, 18)"
-    low = f"cast({key}_min AS {wide})"
-    return f"double(cast({key} AS {wide}) - {low}) / double(cast({key}_max AS {wide}) - {low})"
+def _range_of(key: str, kind: str) -> str:
+    """Which of `_parts` equal ranges between its cell's extremes a key is in, to the last digit."""
+    wide = "decimal(20, 0)" if kind == "bigint" else "double"
+    offset, span = (
+        f"double(cast({end} AS {wide}) - cast({key}_min AS {wide}))" for end in (key, f"{key}_max")
+    )
+    return f"floor({safe_ratio(offset, span)} * _parts)"

@@ -52,14 +52,12 @@ def break_even_counts(scored: DataFrame, by: Sequence[str], ratios: Sequence[flo
     Class-balanced models overstate probabilities, so for them these counts are a guide only; fit
     with `balanced=False` for scores that are calibrated differences in churn.
     """
-    thresholds = [literal(float(ratio)) for ratio in ratios]
+    thresholds = {f"above{index}": literal(float(ratio)) for index, ratio in enumerate(ratios)}
     counts = scored.groupBy(*map(quote, by)).agg(
-        *exprs(*(f"count_if(score > {ratio}) AS above{i}" for i, ratio in enumerate(thresholds)))
-    )
-    return counts.selectExpr(
-        *map(quote, by),
-        rows_of({"cost_ratio": ratio, "n_members": f"above{i}"} for i, ratio in enumerate(thresholds)),
+        *exprs(*(f"count_if(score > {ratio}) AS {name}" for name, ratio in thresholds.items()))
     )
+    per_ratio = ({"cost_ratio": ratio, "n_members": name} for name, ratio in thresholds.items())
+    return counts.selectExpr(*map(quote, by), rows_of(per_ratio))
 
 
 def policy_curves(scored: DataFrame, settings: PolicySettings) -> DataFrame:
@@ -112,8 +110,9 @@ def best_per_model(board: DataFrame) -> DataFrame:
 def best_budget_per_alpha(board: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     """For each model and power of churn risk, the feature budget of highest AUQC."""
     cases = " ".join(f"WHEN {literal(variant.name)} THEN {_alpha(variant)}" for variant in variants)
-    weighted = board.selectExpr("*", f"CASE variant {cases} END AS alpha").where("alpha IS NOT NULL")
-    return _best_per(weighted, ["model", "alpha"]).select("model", "alpha", "k_features", "auqc")
+    weighted = board.selectExpr("*", f"CASE variant {cases} END AS alpha")
+    best = _best_per(weighted.where("alpha IS NOT NULL"), ["model", "alpha"])
+    return best.select("model", "alpha", "k_features", "auqc")
 
 
 def leading_thresholds(board: DataFrame, counts: DataFrame, top: int = 6) -> DataFrame:
@@ -142,7 +141,9 @@ def risk_uplift_quadrants(predictions: DataFrame, by: Sequence[str]) -> DataFram
     )
 
 
-def risk_uplift_sample(predictions: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
+def risk_uplift_sample(
+    predictions: DataFrame, by: Sequence[str], size: int, seed: int
+) -> DataFrame:
     """The points of a risk-versus-uplift scatter chart, with the mean risk of the whole group."""
     sample = sample_per_group(predictions, by, size, seed)
     return _with_risk_cutoff(sample, predictions, by).selectExpr(

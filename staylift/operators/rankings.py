@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from staylift.frames import union_all
-from staylift.functions.sql import array_of, exprs, literal, sum_of
+from staylift.functions.sql import array_of, literal, sum_of
 
 
 def average_rank(importance: str) -> str:
@@ -24,20 +24,18 @@ def ordinal_rank(importance: str) -> str:
 def side_by_side(views: Mapping[str, DataFrame], column: str) -> DataFrame:
     """One row per `feature` of any view, with each view's `column` under the view's name."""
     stacked = union_all(
-        view.selectExpr("feature", f"{literal(name)} AS view", column) for name, view in views.items()
-    )
-    return stacked.groupBy("feature").agg(
-        *exprs(*(f"max({column}) FILTER (WHERE view = {literal(name)}) AS {name}" for name in views))
+        view.selectExpr("feature", f"{literal(name)} AS view", column)
+        for name, view in views.items()
     )
+    return stacked.groupBy("feature").pivot("view", list(views)).max(column)
 
 
 def with_consensus(importances: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     """Add the rank expressions under their names, and `rank_mean` over those that are not null."""
     total = sum_of(f"coalesce({name}, 0)" for name in ranks)
     defined = sum_of(f"int({name} IS NOT NULL)" for name in ranks)
-    return importances.selectExpr("*", *(f"{sql} AS {name}" for name, sql in ranks.items())).selectExpr(
-        "*", f"try_divide({total}, {defined}) AS rank_mean"
-    )
+    ranked = importances.selectExpr("*", *(f"{sql} AS {name}" for name, sql in ranks.items()))
+    return ranked.selectExpr("*", f"try_divide({total}, {defined}) AS rank_mean")
 
 
 def leading(ranking: DataFrame, count: int, by: str = "rank_mean") -> DataFrame:

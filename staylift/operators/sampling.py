@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from staylift.frames import collect_bounded
 from staylift.functions.randomness import keyed_uniform
-from staylift.functions.sql import exprs, literal, rows_of
+from staylift.functions.sql import array_of, exprs, literal, rows_of
 from staylift.operators.ordering import FINE_GRID, Ordering
 
 # The four combinations of the two labels.
@@ -114,10 +114,8 @@ def with_class_weights(members: DataFrame) -> DataFrame:
         "arm_weight": lambda t, y: count([t], both) / (2 * count([t], [y])),
         "net_weight": lambda t, y: count(both, [0]) / count(both, [1]) if y else 1.0,
     }
-    by_stratum = {
-        name: ", ".join(literal(weight(t, y)) for y in both for t in both)
-        for name, weight in weights.items()
-    }
-    return members.selectExpr(
-        "*", *(f"array({values})[{OUTCOME_STRATUM}] AS {name}" for name, values in by_stratum.items())
+    lookups = (
+        f"{array_of(literal(weigh(t, y)) for y in both for t in both)}[{OUTCOME_STRATUM}] AS {name}"
+        for name, weigh in weights.items()
     )
+    return members.selectExpr("*", *lookups)

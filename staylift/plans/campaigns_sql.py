@@ -13,7 +13,9 @@ _RANK = "row_number() OVER (PARTITION BY k_features, model ORDER BY score DESC,
 
 def _smoothed(scores: str) -> str:
     return f"""(
-    WITH net AS MATERIALIZED (SELECT *, saved - saved_random AS net_saved FROM {curves(scores, 200)}),
+    WITH net AS MATERIALIZED (
+        SELECT *, saved - saved_random AS net_saved FROM {curves(scores, 200)}
+    ),
     averaged AS (
         SELECT k_features, model, centre AS bin, avg(net_saved) AS smoothed
         FROM net JOIN (
@@ -37,6 +39,14 @@ def _knees(scores: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY k_features, model ORDER BY y - x DESC, bin) = 1)"""
 
 
+def _returns(scores: str) -> str:
+    return f"""(
+    SELECT ltv, cost, k_features, model, variant, bin, x, n, saved, net_saved,
+        (n * cost)::DOUBLE AS spend, saved * ltv - spend AS profit, profit / spend AS roi
+    FROM {_knees(scores)},
+        (VALUES (50), (100), (150)) AS member_values(ltv), (VALUES (2), (4), (6)) AS costs(cost))"""
+
+
 MARGINAL_SCORE_CURVE = f"""
 SELECT k_features, model, {_RANK} AS n, member_id, score FROM {DEFAULT_SCORES}
 """
@@ -47,6 +57,8 @@ SELECT k_features, model, bin, x, net_saved, smoothed, running_max FROM {_smooth
 
 KNEE_POINT = f"SELECT k_features, model, bin, x, n, saved, net_saved FROM {_knees(DEFAULT_SCORES)}"
 
+ROI_GRID = f"SELECT * EXCLUDE (variant) FROM {_returns(DEFAULT_SCORES)}"
+
 PROFIT_CURVE = f"""
 WITH sizes AS (SELECT k_features, model, {_RANK} AS n_contacted FROM {DEFAULT_SCORES}),
 points AS (
@@ -67,12 +79,7 @@ _WINNER_SCORES = f"""(
     SEMI JOIN (SELECT * FROM ({POLICY_LEADERBOARD}) WHERE position = 1)
     USING (k_features, model, variant))"""
 
-CAMPAIGN_SIZING = f"""
-SELECT ltv, cost, k_features, model, variant, x, n, saved, net_saved,
-    (n * cost)::DOUBLE AS spend, saved * ltv - spend AS profit, profit / spend AS roi
-FROM {_knees(_WINNER_SCORES)},
-    (VALUES (50), (100), (150)) AS member_values(ltv), (VALUES (2), (4), (6)) AS costs(cost)
-"""
+CAMPAIGN_SIZING = f"SELECT * EXCLUDE (bin) FROM {_returns(_WINNER_SCORES)}"
 
 STORED_TOP_N_LIST = f"""
 SELECT k_features, model, {_RANK} AS rank, member_id, score AS prioritization_score

@@ -1,10 +1,12 @@
-"""Jobs that judge stored predictions and the targeting policies built on them, without refitting.
+"""Jobs that assess stored predictions and the policies built on them, without refitting.
 
 They read `past_predictions` and treat each pair of `k_features` and `model` as one stored model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.frames import checkpointed
@@ -68,9 +70,7 @@ def score_variants(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def random_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable random score for each prediction: the policy that real ones must beat."""
-    return read_table(spark, data_dir, PREDICTIONS).selectExpr(
-        "member_id", *CONFIG, f"{scores.random_score(settings.models.seed)} AS score"
-    )
+    return _with_random_score(spark, data_dir, settings).selectExpr("member_id", *CONFIG, "score")
 
 
 def ipw_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,8 +119,7 @@ def uplift_at_k_report(
 
 def auqc_by_policy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each policy's area between its curve of members saved and random targeting."""
-    curves = policies.policy_curves(read_policy_scores(spark, data_dir, settings), settings.policies)
-    areas = uplift.curve_areas(curves, POLICY)
+    areas = _areas(read_policy_scores(spark, data_dir, settings), POLICY, settings)
     return areas.selectExpr(*POLICY, "auqc", "auqc_raw", "overall_uplift")
 
 
@@ -132,6 +131,13 @@ def auqc_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return uplift.curve_areas(curves, POLICY)
 
 
+def random_policy_auqc(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The area of each stored model's random baseline: the noise that a real lead must exceed."""
+    return _areas(_with_random_score(spark, data_dir, settings), CONFIG, settings)
+
+
 def policy_leaderboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -154,7 +160,7 @@ def best_k_per_alpha(
     """How weighting uplift by churn risk changes each model's quality, at its best budget."""
     variants = scores.uplift_variants(settings.policies.alphas)
     scored = policies.with_variant_scores(read_table(spark, data_dir, PREDICTIONS), variants)
-    areas = uplift.curve_areas(policies.policy_curves(scored, settings.policies), POLICY)
+    areas = _areas(scored, POLICY, settings)
     return policies.best_budget_per_alpha(areas, variants)
 
 
@@ -187,11 +193,22 @@ def read_policy_scores(spark: SparkSession, data_dir: str, settings: Settings) -
 
 def read_leaderboard(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     scored = read_policy_scores(spark, data_dir, settings)
-    return policies.leaderboard(policies.policy_curves(scored, settings.policies), settings.policies)
+    curves = policies.policy_curves(scored, settings.policies)
+    return policies.leaderboard(curves, settings.policies)
+
+
+def _areas(scored: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    bins, min_weight = settings.policies.curve_bins, settings.policies.min_arm_weight
+    return uplift.curve_areas(uplift.qini_curves(scored, by, bins, min_weight), by)
+
+
+def _with_random_score(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    score = scores.random_score(settings.models.seed)
+    return read_table(spark, data_dir, PREDICTIONS).selectExpr("*", f"{score} AS score")
 
 
 def _prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A churn prediction can be judged only in its own arm; the other arm's rows stay unlabelled."""
+    """A churn prediction can be checked only in its own arm, so other rows stay unlabelled."""
     outcomes = [
         {
             "prediction": f"'p{arm}'",
@@ -201,5 +218,6 @@ def _prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         for arm in (0, 1)
     ]
     contact = {"prediction": "'e_hat'", "value": "e_hat", "label": "outreach"}
-    pairs = read_table(spark, data_dir, PREDICTIONS).selectExpr(*CONFIG, rows_of([*outcomes, contact]))
+    predictions = read_table(spark, data_dir, PREDICTIONS)
+    pairs = predictions.selectExpr(*CONFIG, rows_of([*outcomes, contact]))
     return metrics.classification_metrics(pairs, [*CONFIG, "prediction"], "value", "label")

@@ -66,7 +66,7 @@ def curves(scores: str, bins: int) -> str:
 
 
 _THRESHOLD_COUNTS = """(
-    WITH judged AS (
+    WITH labelled AS (
         SELECT k_features, model, 'p0' AS prediction, p0 AS value,
             CASE WHEN outreach = 0 THEN churn END AS label FROM past_predictions
         UNION ALL SELECT k_features, model, 'p1', p1, CASE WHEN outreach = 1 THEN churn END
@@ -75,7 +75,7 @@ _THRESHOLD_COUNTS = """(
     )
     SELECT *, count(label) OVER at_or_above AS flagged, sum(label) OVER at_or_above AS hits,
         count(label) OVER (PARTITION BY k_features, model, prediction, value) AS tied
-    FROM judged
+    FROM labelled
     WINDOW at_or_above AS (PARTITION BY k_features, model, prediction ORDER BY value DESC))"""
 
 # By the rank sum of the positives (Mann and Whitney), with ranks counted from the top.
@@ -156,7 +156,7 @@ FROM {_cuts(DEFAULT_SCORES, "SELECT range::INT AS bin, range / 100 AS x FROM ran
 
 _AREAS = f"""(
     SELECT k_features, model, variant,
-        sum((saved - saved_random) * CASE WHEN bin IN (0, 100) THEN 0.005 ELSE 0.01 END) AS auqc_raw,
+        sum((saved - saved_random) * if(bin IN (0, 100), 0.005, 0.01)) AS auqc_raw,
         auqc_raw / greatest(1e-9, abs(arg_max(saved, bin))) AS auqc,
         arg_max(uplift, bin) AS overall_uplift,
         max(uplift) FILTER (bin = 10) AS uplift_10, max(saved) FILTER (bin = 10) AS saved_10,
@@ -182,7 +182,8 @@ QUALIFY row_number() OVER (PARTITION BY model {_BEST_FIRST}) = 1
 """
 
 BEST_K_PER_ALPHA = f"""
-SELECT model, coalesce(try_cast(split_part(variant, '=', 2) AS DOUBLE), 0) AS alpha, k_features, auqc
+SELECT model, coalesce(try_cast(split_part(variant, '=', 2) AS DOUBLE), 0) AS alpha,
+    k_features, auqc
 FROM {_AREAS} WHERE variant != 'RISK_p0'
 QUALIFY row_number() OVER (PARTITION BY model, variant {_BEST_FIRST}) = 1
 """

@@ -71,6 +71,11 @@ def claims_severity(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def code_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diagnosis code in use with its families and claims, which shows up misspelt codes."""
+    return claims.code_catalogue(read_table(spark, data_dir, TRAINING.claims))
+
+
 def code_family_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many broad and narrow diagnosis families each member's claims span."""
     return _claim_features(spark, data_dir, DEFAULTS).select(
@@ -124,6 +129,12 @@ def web_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def url_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address that was visited, with its visits, domain, path depth and length."""
+    visits = read_table(spark, data_dir, TRAINING.web)
+    return web.with_url_structure(visits.groupBy("url").agg(*exprs("count(*) AS visits")))
+
+
 def web_url_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's distinct URLs and domains, and their mean path depth and length."""
     return web.with_url_profile(*_members_and(spark, data_dir, TRAINING.web))
@@ -181,8 +192,8 @@ def title_counts_and_ratios(
     stored = RunFolder(spark, out_dir, "title_counts_and_ratios").table("title_features", wide)
     return stored.selectExpr(
         "member_id",
-        f"cast({array_of(vocabulary.column_names('cnt'))} AS array<bigint>) AS web_title_counts",
-        f"cast({array_of(vocabulary.column_names('ratio'))} AS array<double>) AS web_title_ratios",
+        f"{array_of(vocabulary.column_names('cnt'), 'bigint')} AS web_title_counts",
+        f"{array_of(vocabulary.column_names('ratio'), 'double')} AS web_title_ratios",
     )
 
 
@@ -272,7 +283,7 @@ def risk_uplift_proxy(
 def member_feature_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every labelled member with all features; visits per title are the array `web_title_counts`."""
+    """Every labelled member with all features, the visits per title as one array."""
     cohort = read_training(spark, data_dir)
     vocabulary = Vocabulary.of(cohort.web)
     table = members.compact_features(cohort, settings.features, vocabulary)

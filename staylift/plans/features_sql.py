@@ -17,7 +17,8 @@ def _ratio(numerator: str, denominator: str) -> str:
 
 def _per_member(log: str) -> str:
     """Every member with their rows `e` of a log."""
-    return f"FROM churn_labels m LEFT JOIN {log} e ON m.member_id = e.member_id GROUP BY m.member_id"
+    return f"""FROM churn_labels m LEFT JOIN {log} e ON m.member_id = e.member_id
+GROUP BY m.member_id"""
 
 
 def _title_has(keywords: str) -> str:
@@ -76,6 +77,12 @@ SELECT m.member_id,
 {_per_member(f"({CLAIMS_DEDUP})")}
 """
 
+CODE_FAMILIES = f"""
+SELECT icd_code, replace(icd_code, '.', '') AS dotless_code, icd_code[:1] AS broad_family,
+    dotless_code[:3] AS narrow_family, count(*) AS n_claims
+FROM ({CLAIMS_DEDUP}) WHERE icd_code IS NOT NULL GROUP BY icd_code
+"""
+
 CODE_FAMILY_DIVERSITY = f"""
 SELECT m.member_id,
     count(DISTINCT icd_code[:1]) AS unique_icd_family1,
@@ -117,21 +124,28 @@ SELECT m.member_id,
 {_per_member("web_visits")}
 """
 
-WEB_URL_PROFILE = f"""
-WITH parsed AS (
+_PARSED_VISITS = """(
     SELECT member_id, url, coalesce(url, '') AS address,
         split_part(split_part(address, '#', 1), '?', 1) AS located,
         regexp_replace(located, '^[A-Za-z][A-Za-z0-9+.-]*:', '') AS rest,
-        CASE WHEN rest LIKE '//%' THEN split_part(rest, '/', 3) ELSE '' END AS host,
-        trim(CASE WHEN rest LIKE '//%' THEN substr(rest, 3 + length(host)) ELSE rest END, '/') AS path
-    FROM web_visits
-)
+        if(rest LIKE '//%', split_part(rest, '/', 3), '') AS host,
+        trim(if(rest LIKE '//%', substr(rest, 3 + length(host)), rest), '/') AS path,
+        lower(host) AS url_domain,
+        if(path = '', 0, len(split(path, '/')))::INT AS url_depth,
+        length(address)::INT AS url_len
+    FROM web_visits)"""
+
+URL_STRUCTURE = f"""
+SELECT url, count(*) AS visits, url_domain, url_depth, url_len FROM {_PARSED_VISITS} GROUP BY ALL
+"""
+
+WEB_URL_PROFILE = f"""
 SELECT m.member_id,
     count(DISTINCT url) AS unique_urls_visited,
-    count(DISTINCT lower(host)) AS unique_domains,
-    coalesce(avg(CASE WHEN path = '' THEN 0 ELSE len(split(path, '/')) END), 0) AS avg_url_depth,
-    coalesce(avg(length(address)), 0) AS avg_url_len
-{_per_member("parsed")}
+    count(DISTINCT url_domain) AS unique_domains,
+    coalesce(avg(url_depth), 0) AS avg_url_depth,
+    coalesce(avg(url_len), 0) AS avg_url_len
+{_per_member(_PARSED_VISITS)}
 """
 
 HEALTH_VISIT_SPLIT = f"""

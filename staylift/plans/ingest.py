@@ -102,9 +102,18 @@ def scoring_key_shift(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def read_aligned_scoring(spark: SparkSession, data_dir: str) -> Cohort[DataFrame]:
-    """The cleaned cohort to score, with its logs' keys shifted to match the members best."""
+def read_aligned_scoring(
+    spark: SparkSession, data_dir: str, run: RunFolder | None = None
+) -> Cohort[DataFrame]:
+    """The cleaned cohort to score, with its logs' keys shifted to match the members best.
+
+    The shift is logged and, given a `run`, kept there as `key_shift`.
+    """
     cohort = read_scoring(spark, data_dir)
-    best = candidate_shifts(cohort)[0]
-    log.info("Aligning the scoring logs with their members by %s", best)
-    return shift_log_keys(cohort, best.delta)
+
+    def best_shift() -> dict[str, int]:
+        return candidate_shifts(cohort)[0]._asdict()
+
+    shift = run.document("key_shift", best_shift) if run else best_shift()
+    log.info("Aligning the scoring logs with their members: %s", shift)
+    return shift_log_keys(cohort, shift["delta"])

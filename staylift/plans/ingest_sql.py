@@ -43,7 +43,8 @@ anchors AS (
     SELECT unnest([min(member_id), max(member_id), 1]) AS anchor FROM log_keys GROUP BY table_name
 ),
 deltas AS (
-    SELECT 0::BIGINT AS delta UNION SELECT (SELECT min(member_id) FROM members) - anchor FROM anchors
+    SELECT 0::BIGINT AS delta
+    UNION SELECT (SELECT min(member_id) FROM members) - anchor FROM anchors
 ),
 matches AS (
     SELECT delta, table_name FROM deltas, log_keys

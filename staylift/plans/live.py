@@ -50,7 +50,7 @@ def follow_distinct_claims(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def follow_scoring_visits(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Type the arriving visits of the cohort to score, and quarantine those without a usable key."""
+    """Type the arriving visits of the cohort to score; quarantine those without a usable key."""
     visits = _arrivals(spark, data_dir, SCORING.web)
     return ingest.live_clean_rows(visits, SCORING.web, out_dir).catch_up()
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from dataclasses import asdict
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staylift.features.members import member_features
 from staylift.features.titles import Vocabulary
 from staylift.features.web import vocabulary_for
 from staylift.frames import checkpointed, concurrently, small_table
 from staylift.functions.scores import Variant, all_variants
-from staylift.functions.sql import rows_of
+from staylift.functions.sql import literal, rows_of
 from staylift.models.crossfit import CrossFit
 from staylift.models.data import TrainingData
 from staylift.models.holdout import TARGETS, HoldoutModels, UpliftProxy
 from staylift.models.importance import gain_importance, permutation_importance
+from staylift.models.trees import Forest
 from staylift.operators import policies, rankings
 from staylift.operators.metrics import classification_metrics
 from staylift.operators.quality import label_rates
@@ -35,9 +36,11 @@ class Study:
     and a restarted run, read it.
     """
 
-    def __init__(self, run: RunFolder, data_dir: str, settings: Settings) -> None:
-        self.run = run
-        self.spark = run.spark
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings, out_dir: str | None = None
+    ) -> None:
+        self.spark = spark
+        self.run = RunFolder(spark, out_dir, "study")
         self.data_dir = data_dir
         self.settings = settings
 
@@ -122,31 +125,22 @@ class Study:
         settings = self.settings.models
         fitted = HoldoutModels.fit(self.data, settings, *TARGETS)
 
-        def shuffled(target: str) -> DataFrame:
-            model, label = fitted.models[target], TARGETS[target][0]
-            return checkpointed(
-                permutation_importance(model, fitted.holdout, label, settings.shuffles, settings.seed)
-            )
+        def importance(model: Forest, data: TrainingData, label: str, shuffles: int) -> DataFrame:
+            return checkpointed(permutation_importance(model, data, label, shuffles, settings.seed))
+
+        def holdout_view(target: str) -> DataFrame:
+            label = TARGETS[target].label
+            return importance(fitted.models[target], fitted.holdout, label, settings.shuffles)
 
-        def shuffled_proxy() -> DataFrame:
+        def uplift_view() -> DataFrame:
             proxy = UpliftProxy.fit(fitted.savings(), settings)
-            _, importance = concurrently(
-                self.spark,
-                partial(self._report_validation, fitted, proxy),
-                lambda: checkpointed(
-                    permutation_importance(
-                        proxy.model, proxy.validation, "proxy_label", settings.proxy_shuffles, settings.seed
-                    )
-                ),
-            )
-            return importance
+            arguments = (proxy.model, proxy.validation, "proxy_label", settings.proxy_shuffles)
+            steps = partial(importance, *arguments), partial(self._report_validation, fitted, proxy)
+            return concurrently(self.spark, *steps)[0]
 
-        views = concurrently(
-            self.spark, partial(shuffled, "p_churn"), partial(shuffled, "e_hat"), shuffled_proxy
-        )
-        merged = rankings.side_by_side(
-            {f"perm_{name}": view for name, view in zip(VIEWS, views)}, "perm_mean"
-        )
+        steps = partial(holdout_view, "p_churn"), partial(holdout_view, "e_hat"), uplift_view
+        views = zip(VIEWS, concurrently(self.spark, *steps))
+        merged = rankings.side_by_side({f"perm_{name}": view for name, view in views}, "perm_mean")
         ranks = {f"rank_{view}": rankings.average_rank(f"perm_{view}") for view in VIEWS}
         return rankings.with_consensus(merged, ranks)
 
@@ -167,14 +161,15 @@ class Study:
     def _report_validation(self, fitted: HoldoutModels, proxy: UpliftProxy) -> None:
         """Report whether the split is even, and how good the models behind the ranking are."""
         self.run.report("label_rates", label_rates(fitted.data.rows, "held_out"))
-        judged = rows_of(
-            [
-                {"model": "'churn'", "score": "p_churn", "label": "churn"},
-                {"model": "'outreach'", "score": "e_hat", "label": "outreach"},
-                {"model": "'proxy'", "score": "p_proxy", "label": "if(validates, proxy_label, NULL)"},
-            ]
+        pairs = rows_of(
+            {"model": literal(model), "score": score, "label": label}
+            for model, score, label in (
+                ("churn", "p_churn", "churn"),
+                ("outreach", "e_hat", "outreach"),
+                ("proxy", "p_proxy", "if(validates, proxy_label, NULL)"),
+            )
         )
         quality = classification_metrics(
-            proxy.predictions().selectExpr(judged), ["model"], "score", "label"
+            proxy.predictions().selectExpr(pairs), ["model"], "score", "label"
         )
         self.run.report("validation_metrics", quality)

@@ -11,8 +11,9 @@ DEFAULT_OPTIONS = {
     "spark.app.name": "staylift",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # The feature table has over 100 columns, beyond which Spark stops generating code by default.
-    "spark.sql.codegen.maxFields": "256",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feature table alone needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot key's join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording each DataFrame call's Python line costs more than the call itself.

@@ -112,6 +112,10 @@ class PolicySettings:
     price_scenarios: tuple[tuple[int, int], ...] = ((50, 6), (100, 4), (150, 2))
     scatter_size: int = 5000
 
+    @property
+    def price_grid(self) -> list[tuple[int, int]]:
+        return [(value, cost) for value in self.member_values for cost in self.contact_costs]
+
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -226,7 +230,10 @@ def with_overrides(settings: S, overrides: Any) -> S:
     if is_dataclass(settings):
         if unknown := sorted(set(overrides) - set(vars(settings))):
             raise ValueError(f"{type(settings).__name__} has no setting {', '.join(unknown)}.")
-        changes = {name: with_overrides(getattr(settings, name), v) for name, v in overrides.items()}
+        changes = {
+            name: with_overrides(getattr(settings, name), value)
+            for name, value in overrides.items()
+        }
         return replace(settings, **changes)
     if isinstance(settings, Topic | ConditionGroup):
         return settings._make(map(with_overrides, settings, overrides))

@@ -34,7 +34,9 @@ class ClaimFeatureTable:
         self._settings = settings.features
         self._ledger = AppendTable(spark, filesystem.join(folder, "ledger"), no_claims.schema)
         schema = self._features_of(self._members, no_claims).schema
-        self._features = KeyedTable(spark, filesystem.join(folder, "features"), schema, ["member_id"])
+        self._features = KeyedTable(
+            spark, filesystem.join(folder, "features"), schema, keys=["member_id"]
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         self.record(delivery)
@@ -63,7 +65,8 @@ class ClaimFeatureTable:
         members, claims = self._members, self._ledger.read()
         if applied is not None:
             touched = lookup_table(self._ledger.read(pending).select("member_id").distinct())
-            members, claims = (rows.join(touched, "member_id", "semi") for rows in (members, claims))
+            members = members.join(touched, "member_id", "semi")
+            claims = claims.join(touched, "member_id", "semi")
         self._features.upsert(self._features_of(members, claims), pending[-1])
 
     def read(self) -> DataFrame:

@@ -116,6 +116,9 @@ def _upserted(
     table = KeyedTable(totals.sparkSession, folder, totals.schema, keys)
 
     def store(changed: DataFrame, version: int) -> None:
-        table.upsert(changed if known is None else changed.join(known, list(keys), "semi"), version)
+        if known is not None:
+            # Unlike a semi join, this lets Spark broadcast a batch that it has measured as small.
+            changed = changed.join(known.select(*keys), list(keys))
+        table.upsert(changed, version)
 
     return LiveTable(totals, folder, store, table.read)

@@ -36,7 +36,7 @@ class LiveTable(NamedTuple):
     read: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Run from where the last run stopped. Takes the arguments of `DataStreamWriter.trigger`."""
+        """Run on from the last checkpoint, with the arguments of `DataStreamWriter.trigger`."""
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", filesystem.join(self.folder, "_checkpoint"))

@@ -41,9 +41,11 @@ CODES = [None, "", ".", "E11.9", "E119", "e11.9", " I10", "I10", "I1.0", "Z71.3"
 TIERS = [None, "NA", "basic", "Basic", "sénior", "it's \\ odd", "all"]
 BAD_KEYS = [None, "", " ", "abc", "NaN", "7,000", "1e3", "12.", ".5", "3\n", "\t3", "٣", "9" * 19]
 TEXT_TIMES = [
-    *("2025-07-02", " 2025-07-09 23:59:59 ", "2025-07-16T00:00:00", "2024-02-29", "2025-03-09 02:30:00"),
+    *("2025-07-02", " 2025-07-09 23:59:59 ", "2025-07-16T00:00:00"),
+    *("2024-02-29", "2025-03-09 02:30:00"),
     *(None, "", "2025-02-30", "2025-07-02 24:00:00", "2025-07-02 10:00:60", "2025-07-02 10:00"),
-    *("2025-7-2", "2025", "2025-07-02T10:00:00Z", "2025-07-02 10:00:00.5", "0000-01-01", "2025-07-02\n"),
+    *("2025-7-2", "2025", "2025-07-02T10:00:00Z", "2025-07-02 10:00:00.5"),
+    *("0000-01-01", "2025-07-02\n"),
 ]
 FIRST_MEMBER = 5_000_000_000
 

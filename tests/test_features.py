@@ -79,7 +79,8 @@ def test_web_modes_hold_their_columns_with_the_same_figures(spark, odd_dir, tmp_
     counts = names.column("column_name").to_pylist()
     ratios = [name.replace("cnt", "ratio", 1) for name in counts]
     shares = duckdb_result(odd_dir, features_sql.TITLE_COUNTS_AND_RATIOS).sort_by("member_id")
-    widths = {"agg_only": 0, "counts": len(counts), "ratios": len(counts), "counts+conc": len(counts) + 5}
+    size = len(counts)
+    widths = {"agg_only": 0, "counts": size, "ratios": size, "counts+conc": size + 5}
     for mode, width in widths.items():
         table = spark.read.parquet(f"{tmp_path}/web_features/{mode}.parquet").toPandas()
         table = table.set_index("member_id").sort_index()
@@ -106,12 +107,10 @@ def test_too_many_titles_for_columns_is_an_error_not_a_cut(spark, odd_dir, monke
 
 def test_url_estimates_hold_for_tiny_and_huge_accounts(spark):
     distinct = {1: 200_000, 2: 3_000, 3: 40}
-    visits = spark.range(400_000).selectExpr(
-        f"explode(map{tuple(n for pair in distinct.items() for n in pair)}) AS (member_id, urls)", "id"
-    )
-    visits = visits.selectExpr("member_id", "concat('/page/', id % urls) AS url").union(
-        small_table(spark, [(4, ""), (4, None), (5, None), (None, "/")], "member_id int, url string")
-    )
+    odd_visits = [(4, ""), (4, None), (5, None), (None, "/")]
+    visits = small_table(spark, odd_visits, "member_id int, url string")
+    for member, urls in distinct.items():
+        visits = visits.union(spark.range(400_000).selectExpr(str(member), f"string(id % {urls})"))
     members = spark.range(1, 7).toDF("member_id")
     found = {row[0]: row[1:] for row in web.with_url_estimate(members, visits).collect()}
     assert [found[member] for member in (4, 5, 6)] == [(2, 1), (1, 0), (0, 0)]
@@ -122,7 +121,10 @@ def test_url_estimates_hold_for_tiny_and_huge_accounts(spark):
 def test_any_table_is_brought_into_the_training_space(spark):
     training = small_table(
         spark,
-        [(1, 0, 1, datetime(2025, 1, 1), 2.5, True, "b", "x"), (2, 1, 0, None, None, None, None, "x")],
+        [
+            (1, 0, 1, datetime(2025, 1, 1), 2.5, True, "b", "x"),
+            (2, 1, 0, None, None, None, None, "x"),
+        ],
         "member_id long, churn int, outreach int, seen timestamp_ntz, "
         "`the.size` double, flag boolean, plan string, region string",
     )

@@ -107,7 +107,8 @@ def test_concentration(evaluate, runs, vocabulary_size, expected):
 
 def test_doubly_robust_saving(spark):
     outcomes = [(t, y, 0.4, 0.3, 0.5) for t in (0, 1) for y in (0, 1)]
-    frame = small_table(spark, outcomes, "outreach int, churn int, a double, b double, e_hat double")
+    schema = "outreach int, churn int, a double, b double, e_hat double"
+    frame = small_table(spark, outcomes, schema)
     savings = [row[0] for row in frame.selectExpr(scores.doubly_robust_saving("a", "b")).collect()]
     assert savings == pytest.approx([-0.7, 1.3, 0.7, -1.3])
 
@@ -125,5 +126,6 @@ def test_random_scores_are_standard_normal_and_independent(spark):
     assert np.array_equal(first, draws(20, "a", 42, 7))
     moments = [first.mean(), first.std(), np.mean(np.abs(first) < 1)]
     assert moments == pytest.approx([0, 1, 0.683], abs=tolerance)
-    for other in (draws(40, "a", 42, 1), draws(20, "b", 42, 1), draws(20, "a", 43, 1), range(count)):
+    others = (draws(40, "a", 42, 1), draws(20, "b", 42, 1), draws(20, "a", 43, 1), range(count))
+    for other in others:
         assert abs(np.corrcoef(first, other)[0, 1]) < tolerance

@@ -14,17 +14,18 @@ from staylift.models.boosting import train_boosted
 from staylift.models.crossfit import CrossFit
 from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
 from staylift.models.estimators import EstimatorTLearner, cross_fit_estimator
-from staylift.models.importance import gain_importance, permutation_importance
+from staylift.models.importance import gain_importance, permutation_importance, shuffled_aucs
 from staylift.models.learners import LEARNERS, Assignment, fit_on_everyone
 from staylift.models.scorer import Scorer
 from staylift.models.trees import Forest, by_column
 from staylift.settings import DEFAULTS, BoostingSettings, NetworkSettings, with_overrides
 from tests import cohorts
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, rows
 
 MEMBERS = cohorts.planted_members(3000)
 NUMERIC = MEMBERS[["benefit", "constant", "noise", "risk"]].to_numpy()
-DESIGN = np.column_stack([NUMERIC, *(MEMBERS.plan.fillna("NA") == p for p in ("NA", "basic", "plus"))])
+PLANS = [MEMBERS.plan.fillna("NA") == plan for plan in ("NA", "basic", "plus")]
+DESIGN = np.column_stack([NUMERIC, *PLANS])
 CHURNED = MEMBERS.churn.to_numpy() == 1
 EVEN = MEMBERS.member_id.to_numpy() % 2 == 0
 
@@ -48,15 +49,16 @@ def data(table):
 def test_logistic_learner_finds_the_optimum_that_plain_descent_does(data, balanced):
     settings = with_overrides(SMALL, {"logistic": {"balanced": balanced}})
     predicted = fit_on_everyone(data, "logistic", settings).predict(DESIGN)
-    scaled = (NUMERIC - NUMERIC.mean(axis=0)) / np.where(np.ptp(NUMERIC, axis=0), NUMERIC.std(axis=0), 1)
+    scales = np.where(np.ptp(NUMERIC, axis=0), NUMERIC.std(axis=0), 1)
+    scaled = (NUMERIC - NUMERIC.mean(axis=0)) / scales
     inputs = np.column_stack([scaled, DESIGN[:, 4:], np.ones(len(DESIGN))])
     for arm in (0, 1):
         x, y = inputs[MEMBERS.outreach == arm], CHURNED[MEMBERS.outreach == arm]
         row_weights = 0.5 / np.where(y, y.mean(), 1 - y.mean()) if balanced else 1
         weights = np.zeros(x.shape[1])
         for _ in range(5000):
-            slope = 0.7 * (row_weights * (sigmoid(x @ weights) - y)) @ x + np.append(weights[:-1], 0)
-            weights -= 4 * slope / len(y)
+            errors = 0.7 * row_weights * (sigmoid(x @ weights) - y)
+            weights -= 4 * (errors @ x + np.append(weights[:-1], 0)) / len(y)
         assert predicted[:, arm] == pytest.approx(sigmoid(inputs @ weights), rel=1e-5)
 
 
@@ -71,12 +73,17 @@ def test_first_tree_is_the_best_symmetric_tree(spark):
     prior = sigmoid(np.float64(forest.base_margin))
 
     def sums(node):
-        return np.bincount(node, prior - CHURNED, 4), np.bincount(node, None, 4) * prior * (1 - prior) + 2
+        hessians = np.bincount(node, None, 4) * prior * (1 - prior)
+        return np.bincount(node, prior - CHURNED, 4), hessians + settings.l2
+
+    def gain(node):
+        gradients, hessians = sums(node)
+        return np.sum(gradients**2 / hessians)
 
     node = np.zeros(len(values), int)
     for level in range(2):
         deeper = {(c, t): 2 * node + (values[:, c] > t) for c in (0, 1) for t in (-1, 0)}
-        best = max(deeper, key=lambda split: np.sum(sums(deeper[split])[0] ** 2 / sums(deeper[split])[1]))
+        best = max(deeper, key=lambda split: gain(deeper[split]))
         assert (forest.columns[0, level], forest.thresholds[0, level]) == best
         node = deeper[best]
     assert forest.leaves[0] == pytest.approx(-0.001 * np.divide(*sums(node)), rel=1e-5)
@@ -85,7 +92,8 @@ def test_first_tree_is_the_best_symmetric_tree(spark):
 def test_boosting_in_waves_predicts_as_well_as_mllib(data):
     assignment = Assignment(data.columns(), "member_id % 2 = 0", "false", 1)
     ours = LEARNERS["boosted"](data, [assignment], SMALL)[0].predict(DESIGN[~EVEN])
-    mllib = EstimatorTLearner.fit(GBTClassifier(maxIter=15, maxDepth=3), data.rows.where("member_id % 2 = 0"))
+    training = data.rows.where(assignment.members)
+    mllib = EstimatorTLearner.fit(GBTClassifier(maxIter=15, maxDepth=3), training)
     theirs = mllib.transform(data.rows.where("member_id % 2 = 1")).orderBy("member_id").toPandas()
     observed = np.arange(len(theirs)), theirs.outreach
     own_auc = pairwise_auc(ours[observed], theirs.churn)
@@ -94,16 +102,18 @@ def test_boosting_in_waves_predicts_as_well_as_mllib(data):
 
 def test_early_stopping_keeps_the_best_prefix(data):
     fit = Fit("churn", data.columns(), "churn = 1", "member_id % 2 = 0", "member_id % 2 = 1")
-    settings = BoostingSettings(trees=60, depth=3, rate=0.3, l2=1.0, wave_size=10)
+    settings = BoostingSettings(trees=80, depth=3, rate=0.3, l2=1.0, wave_size=10)
     (whole,) = train_boosted(data, [fit], settings)
-    (stopped,) = train_boosted(data, [fit], replace(settings, trees=3000, patience=20))
     values = by_column(DESIGN[~EVEN])
     losses = [
         log_losses(whole.base_margin + whole.margins(values, slice(size)), CHURNED[~EVEN]).sum()
-        for size in range(1, 61)
+        for size in range(1, 81)
     ]
-    assert stopped.size == np.argmin(losses) + 1 < 40
-    assert np.array_equal(stopped.leaves, whole.leaves[: stopped.size])
+    for patience in (20, 30):
+        (stopped,) = train_boosted(data, [fit], replace(settings, trees=3000, patience=patience))
+        grown = next(n for n in range(1, 81) if n - 1 - np.argmin(losses[:n]) == patience)
+        assert stopped.size == grown - patience
+        assert np.array_equal(stopped.leaves, whole.leaves[: stopped.size])
 
 
 def test_network_gradient_matches_finite_differences():
@@ -116,7 +126,8 @@ def test_network_gradient_matches_finite_differences():
     )
     parameters = draw.normal(size=4 * 4 + 5 * 4 + 5 * 2)
     slopes = [
-        np.subtract(*(network.summed_loss(parameters + sign * nudge, members, 4) for sign in (1, -1)))
+        network.summed_loss(parameters + nudge, members, 4)
+        - network.summed_loss(parameters - nudge, members, 4)
         for nudge in 1e-6 * np.eye(len(parameters))
     ]
     gradient = network.loss_gradient(parameters, members, settings, draw)
@@ -151,8 +162,8 @@ def test_a_model_depends_on_its_own_members_only_and_not_on_their_layout(data, t
     settings = with_overrides(SMALL, {"boosted": {"trees": 25}, "two_head": {"epochs": 2}})
     assignment = Assignment(data.columns(), f"NOT {outsider}", "member_id % 7 = 0", 1)
     first, second = (
-        LEARNERS[name](rows, [assignment], settings)[0].predict(DESIGN)
-        for rows in (data, TrainingData.of(tampered))
+        LEARNERS[name](members, [assignment], settings)[0].predict(DESIGN)
+        for members in (data, TrainingData.of(tampered))
     )
     assert np.array_equal(first, second)
 
@@ -184,8 +195,8 @@ def test_an_empty_or_one_class_arm_is_an_error(data, name, kept, complaint):
 
 @pytest.mark.parametrize("name", LEARNERS)
 def test_a_saved_scorer_scores_alike_and_tolerates_another_layout(table, name):
-    settings = with_overrides(SMALL, {"boosted": {"trees": 10, "depth": 2}, "two_head": {"epochs": 1}})
-    scorer = Scorer.fit(table, ["risk", "noise", "plan"], name, settings)
+    tiny = {"boosted": {"trees": 10, "depth": 2}, "two_head": {"epochs": 1}}
+    scorer = Scorer.fit(table, ["risk", "noise", "plan"], name, with_overrides(SMALL, tiny))
     reloaded = Scorer.from_document(json.loads(json.dumps(scorer.to_document(), allow_nan=False)))
     newcomers = table.selectExpr("member_id", "'unseen' AS plan", "risk", "1 AS extra")
     scores = reloaded.predict(newcomers, "member_id").orderBy("member_id").toPandas()
@@ -198,14 +209,17 @@ def test_any_mllib_classifier_can_be_cross_fitted(data):
     assert np.corrcoef(found.sort_values("member_id").tau, MEMBERS.benefit)[0, 1] > 0.7
 
 
-def test_importances_of_a_known_model(data):
-    def stumps(*splits):
-        columns, thresholds, gains = (np.array(part)[:, None] for part in zip(*splits))
-        return Forest(columns, thresholds.astype("f4"), gains, gains * np.float32([0, 1]), 0.0)
+def stumps(*splits: tuple[int, float, float]) -> Forest:
+    """A forest in which each column adds its gain to the log-odds above its threshold."""
+    columns, thresholds, gains = (np.array(part)[:, None] for part in zip(*splits))
+    return Forest(columns, thresholds.astype("f4"), gains, gains * np.float32([0, 1]), 0.0)
+
 
+def test_importances_of_a_known_model(data):
     model = stumps((3, -0.5, 2.0), (3, 0.5, 2.0), (6, 0.5, 1.0))
-    assert gain_importance(model, data.space) == dict(benefit=0, constant=0, noise=0, risk=0.8, plan=0.2)
-    found = {row[0]: row[1:] for row in permutation_importance(model, data, "churn", 6, 1).collect()}
+    gains = gain_importance(model, data.space)
+    assert gains == {"benefit": 0, "constant": 0, "noise": 0, "risk": 0.8, "plan": 0.2}
+    found = {row[0]: row[1:] for row in rows(permutation_importance(model, data, "churn", 6, 1))}
     assert [found[name] for name in ("benefit", "constant", "noise")] == [(0, 0)] * 3
 
     draw, baseline = np.random.default_rng(0), pairwise_auc(model.predict(DESIGN)[:, 0], CHURNED)
@@ -218,4 +232,13 @@ def test_importances_of_a_known_model(data):
         assert 0 < found[name][1] < 3 * np.std(aucs)
 
     stayers = replace(data, rows=data.rows.where("churn = 0"))
-    assert {row[1:] for row in permutation_importance(model, stayers, "churn", 1, 1).collect()} == {(None, None)}
+    undefined = permutation_importance(model, stayers, "churn", 1, 1).drop("feature")
+    assert set(rows(undefined)) == {(None, None)}
+
+
+def test_aucs_assembled_from_bands_are_exact(data, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 3000)
+    model = stumps(*((column, at, 0.25) for column in (2, 3) for at in np.linspace(-2, 2, 9)))
+    unshuffled = shuffled_aucs(model, data, "churn", 1, 1).where("feature = -1").first()
+    expected = pairwise_auc(model.predict(DESIGN)[:, 0], CHURNED)
+    assert unshuffled.auc == pytest.approx(expected, rel=1e-12)

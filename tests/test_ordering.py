@@ -40,7 +40,8 @@ def expected(values):
     for label in {row[0] for row in values}:
         group = sorted((row for row in values if row[0] == label), key=lambda r: (-r[1], r[2]))
         totals = accumulate(row[3] for row in group)
-        ranked += [(*row, n, len(group), total) for n, (row, total) in enumerate(zip(group, totals), 1)]
+        for rank, (row, total) in enumerate(zip(group, totals), start=1):
+            ranked.append((*row, rank, len(group), total))
     return ranked
 
 

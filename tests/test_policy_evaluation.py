@@ -6,10 +6,13 @@ import pytest
 from staylift.errors import InputError
 from staylift.frames import small_table
 from staylift.operators import metrics, rankings, sizing, targeting, uplift
+from staylift.operators.policies import CONFIG
 from staylift.plans import campaigns, evaluation, evaluation_sql
 from tests import cohorts
 from tests.support import assert_rows, csv_rows, duckdb_result
 
+SHARES = np.arange(101) * 0.01
+
 
 @pytest.fixture(scope="module")
 def eight_members(spark):
@@ -97,6 +100,22 @@ def test_estimated_areas_on_odd_rows(spark, odd_dir):
     assert list(both.overall_uplift_y) == pytest.approx(list(both.overall_uplift_x))
 
 
+def test_random_policy_areas_match_a_plain_sort(spark, odd_dir):
+    members = duckdb_result(odd_dir, f"FROM {evaluation_sql.WEIGHTED}").to_pandas()
+    scored = members.merge(evaluation.random_baseline(spark, odd_dir).toPandas())
+    expected = []
+    for config, best_first in scored.sort_values("score", ascending=False).groupby([*CONFIG]):
+        saved = []
+        for x in SHARES:
+            top = best_first.head(max(1, round(x * len(best_first))))
+            enough = min(top.w0.sum(), top.w1.sum()) >= 30
+            rates = [np.average(top.churn, weights=w) if enough else 0 for w in (top.w0, top.w1)]
+            saved.append((rates[0] - rates[1]) * len(top))
+        area = np.trapezoid(saved - saved[-1] * SHARES, SHARES)
+        expected.append((int(config[0]), config[1], float(area)))
+    assert_rows(evaluation.random_policy_auqc(spark, odd_dir).select(*CONFIG, "auqc_raw"), expected)
+
+
 @pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
 def test_estimated_quantiles_are_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -115,7 +134,8 @@ def test_estimated_quantiles_are_near_their_rank(spark, request, folder):
 
 def test_list_audit_finds_repeats_gaps_and_disorder(spark):
     entries = [(1, 0.9, 1), (2, 0.5, 2), (1, 0.7, 3), (4, 0.7, 4), (5, 0.1, 6)]
-    contact_list = small_table(spark, entries, "member_id long, prioritization_score double, rank long")
+    schema = "member_id long, prioritization_score double, rank long"
+    contact_list = small_table(spark, entries, schema)
     assert_rows(targeting.audit_lists(contact_list), [(5, 1, 6, 1, 1)])
     assert [row.rank for row in targeting.list_ends(contact_list, 2).collect()] == [1, 2, 4, 6]
     with pytest.raises(InputError, match="rank"):
@@ -130,7 +150,8 @@ def test_written_lists_and_leaderboard_are_in_order(spark, sample_dir, tmp_path)
         (row.member_id, row.uplift_score) for row in expected
     ]
     evaluation.policy_leaderboard(spark, sample_dir, out_dir=tmp_path)
-    assert [int(row["position"]) for row in csv_rows(tmp_path / "leaderboard.csv")] == [*range(1, 106)]
+    positions = [int(row["position"]) for row in csv_rows(tmp_path / "leaderboard.csv")]
+    assert positions == list(range(1, 106))
 
 
 def test_campaign_sizing_stores_curves_and_needs_predictions(spark, sample_dir, tmp_path):

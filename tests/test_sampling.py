@@ -27,7 +27,8 @@ def test_holdout_takes_a_fifth_of_each_stratum(spark, request, folder):
 def test_folds_are_level_in_each_stratum(spark, request, folder):
     folds = preparation.stratified_folds(spark, request.getfixturevalue(folder)).toPandas()
     assert folds.member_id.is_unique
-    for column, strata in (("propensity_fold", ["outreach"]), ("outcome_fold", ["churn", "outreach"])):
+    schemes = {"propensity_fold": ["outreach"], "outcome_fold": ["churn", "outreach"]}
+    for column, strata in schemes.items():
         for _, stratum in folds.groupby(strata):
             sizes = np.bincount(stratum[column] - 1, minlength=5)
             assert len(sizes) == 5 and np.ptp(sizes) <= 1

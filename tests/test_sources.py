@@ -42,10 +42,12 @@ def test_training_files_survive_the_round_trip(spark, odd_dir, tmp_path):
 
 def test_scoring_files_are_cleaned_and_accounted_for(spark, odd_dir, tmp_path):
     exported = export(spark, odd_dir, SCORING, tmp_path)
-    report = {row[0]: row for row in ingest.ingest_scoring_files(spark, tmp_path, tmp_path / "typed").collect()}
+    loaded = ingest.ingest_scoring_files(spark, tmp_path, tmp_path / "typed")
+    report = {row.table_name: row for row in loaded.collect()}
     for table in SCORING:
         stored = spark.read.parquet(f"{tmp_path}/typed/{table.name}.parquet")
-        kept = f"SELECT member_id, {table.time_column} FROM {ingest_sql.cleaned(table.name, table.time_column)}"
+        cleaned = ingest_sql.cleaned(table.name, table.time_column)
+        kept = f"SELECT member_id, {table.time_column} FROM {cleaned}"
         assert_matches_sql(stored.select("member_id", table.time_column), odd_dir, kept)
         figures = report[table.name]
         assert figures.rows_read == len(exported[table.name])
@@ -55,9 +57,11 @@ def test_scoring_files_are_cleaned_and_accounted_for(spark, odd_dir, tmp_path):
 def test_files_with_other_common_names_and_fewer_columns_are_read(spark, tmp_path):
     (tmp_path / "test_members.csv").write_text("signup_date,member_id,region\n2025-01-01,7,north\n")
     (tmp_path / "web_visits.csv").write_bytes(
-        b'\xef\xbb\xbfmember_id,timestamp,title\r\n7,2025-07-01 10:00:00,"a, ""b"""\r\n8,2025-07-02,\r\n'
+        b'\xef\xbb\xbfmember_id,timestamp,title\r\n'
+        b'7,2025-07-01 10:00:00,"a, ""b"""\r\n8,2025-07-02,\r\n'
     )
-    assert rows(read_table(spark, tmp_path, SCORING.members)) == [("7", "2025-01-01", None, None, "north")]
+    members = read_table(spark, tmp_path, SCORING.members)
+    assert rows(members) == [("7", "2025-01-01", None, None, "north")]
     assert rows(read_table(spark, tmp_path, TRAINING.web)) == [
         (7, datetime(2025, 7, 1, 10), 'a, "b"', None),
         (8, datetime(2025, 7, 2), None, None),

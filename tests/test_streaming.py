@@ -29,6 +29,10 @@ def follow(spark, job, folder, *names):
     return stored
 
 
+def joined(left: str, right: str) -> str:
+    return f"({left}) JOIN ({right}) USING (member_id)"
+
+
 def columns_of(frame, source: str) -> str:
     return f"SELECT {', '.join(frame.columns)} FROM {source}"
 
@@ -36,24 +40,24 @@ def columns_of(frame, source: str) -> str:
 def test_app_engagement(spark, odd_dir, tmp_path):
     stored = follow(spark, live.follow_app_engagement, tmp_path, "app_usage")
     last = "SELECT member_id, max(event_ts) AS last_session_ts FROM app_usage GROUP BY 1"
-    assert_matches_sql(
-        stored.select("member_id", "last_session_ts"), odd_dir, f"{last} HAVING member_id IS NOT NULL"
-    )
+    times = stored.select("member_id", "last_session_ts")
+    assert_matches_sql(times, odd_dir, f"{last} HAVING member_id IS NOT NULL")
     known = stored.where("member_id > 0").drop("last_session_ts")
-    batch = f"({features_sql.APP_ENGAGEMENT}) JOIN ({features_sql.APP_PERIOD_SHIFT}) USING (member_id)"
+    batch = joined(features_sql.APP_ENGAGEMENT, features_sql.APP_PERIOD_SHIFT)
     assert_matches_sql(known, odd_dir, columns_of(known, f"{batch} WHERE has_app_usage = 1"))
 
 
 def test_health_visits(spark, odd_dir, tmp_path):
     stored = follow(spark, live.follow_health_visits, tmp_path, "web_visits")
-    batch = f"({features_sql.WEB_ENGAGEMENT}) JOIN ({features_sql.HEALTH_VISIT_SPLIT}) USING (member_id)"
+    batch = joined(features_sql.WEB_ENGAGEMENT, features_sql.HEALTH_VISIT_SPLIT)
     assert_matches_sql(stored, odd_dir, columns_of(stored, f"{batch} WHERE has_web_usage = 1"))
 
 
 def test_disengagement(spark, odd_dir, tmp_path):
     stored = follow(spark, live.follow_disengagement, tmp_path, "app_usage", "web_visits")
     flags = stored.drop("last_digital_ts")
-    assert_matches_sql(flags, odd_dir, columns_of(flags, f"({features_sql.CROSS_CHANNEL_ENGAGEMENT})"))
+    batch = f"({features_sql.CROSS_CHANNEL_ENGAGEMENT})"
+    assert_matches_sql(flags, odd_dir, columns_of(flags, batch))
 
 
 def test_distinct_claims(spark, odd_dir, tmp_path):
@@ -63,7 +67,8 @@ def test_distinct_claims(spark, odd_dir, tmp_path):
 
 def test_clean_and_quarantined_visits_add_up(spark, odd_dir, tmp_path):
     stored = follow(spark, live.follow_scoring_visits, tmp_path, "scoring_web_visits")
-    assert_matches_sql(stored, odd_dir, f"FROM {ingest_sql.cleaned('scoring_web_visits', 'event_ts')}")
+    cleaned = ingest_sql.cleaned("scoring_web_visits", "event_ts")
+    assert_matches_sql(stored, odd_dir, f"FROM {cleaned}")
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").drop("version")
     unusable = f"FROM scoring_web_visits WHERE {ingest_sql.usable_key()} IS NULL"
     assert_matches_sql(rejected, odd_dir, unusable)
@@ -115,7 +120,7 @@ def test_claim_features_survive_redelivery_and_an_interrupted_merge(spark, odd_d
     assert table.read().count() == len(TABLES["churn_labels"])
     table.record(second)
     table.merge(third)
-    batch = f"({features_sql.CLAIMS_SUMMARY}) JOIN ({features_sql.PRIORITY_CONDITIONS}) USING (member_id)"
+    batch = joined(features_sql.CLAIMS_SUMMARY, features_sql.PRIORITY_CONDITIONS)
     assert_matches_sql(table.read(), odd_dir, columns_of(table.read(), batch))
 
     before = rows(table.read())
