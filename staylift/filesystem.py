@@ -24,11 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
+        system, location = _locate(spark, named)
+        if not (in_use or "").startswith(system.makeQualified(location).toString()):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="staylift-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staylift-"))
     return context.getCheckpointDir()
 
 

@@ -28,6 +28,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table over all cores if it has fewer splits, ahead of costly work per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def broadcast_if_small(frame: DataFrame, rows_at_most: int) -> DataFrame:
     """Mark a frame of known size for broadcast; a larger one is left to a skew-aware shuffle."""
     return F.broadcast(frame) if rows_at_most <= BROADCAST_ROWS else frame

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylift.frames import checkpointed
+from staylift.frames import checkpointed, spread
 from staylift.functions import scores
 from staylift.functions.sql import rows_of
 from staylift.operators import metrics, policies, targeting, uplift
@@ -159,7 +159,8 @@ def best_k_per_alpha(
 ) -> DataFrame:
     """How weighting uplift by churn risk changes each model's quality, at its best budget."""
     variants = scores.uplift_variants(settings.policies.alphas)
-    scored = policies.with_variant_scores(read_table(spark, data_dir, PREDICTIONS), variants)
+    predictions = spread(read_table(spark, data_dir, PREDICTIONS), "member_id")
+    scored = policies.with_variant_scores(predictions, variants)
     areas = _areas(scored, POLICY, settings)
     return policies.best_budget_per_alpha(areas, variants)
 
@@ -187,8 +188,8 @@ def read_priority_scores(spark: SparkSession, data_dir: str, settings: Settings)
 
 def read_policy_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The stored predictions, once per score variant."""
-    variants = scores.all_variants(settings.policies.alphas)
-    return policies.with_variant_scores(read_table(spark, data_dir, PREDICTIONS), variants)
+    predictions = spread(read_table(spark, data_dir, PREDICTIONS), "member_id")
+    return policies.with_variant_scores(predictions, scores.all_variants(settings.policies.alphas))
 
 
 def read_leaderboard(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -210,9 +210,9 @@ def _title_matrix(vocabulary: str) -> str:
 
 def _title_counts(vocabulary: str) -> str:
     return f"""
-SELECT member_id, list(c ORDER BY title) AS web_title_counts,
-    list({_ratio("c", "s")} ORDER BY title) AS web_title_ratios
-FROM {_title_matrix(vocabulary)} GROUP BY member_id
+SELECT member_id, list(c ORDER BY title)[:count(title)] AS web_title_counts,
+    list({_ratio("c", "s")} ORDER BY title)[:count(title)] AS web_title_ratios
+FROM churn_labels LEFT JOIN {_title_matrix(vocabulary)} USING (member_id) GROUP BY member_id
 """
 
 
@@ -224,7 +224,7 @@ SELECT member_id,
     {_ratio("max(c)", "max(s)")} AS web_title_top1_share,
     {_ratio("sum(c) FILTER (j = v OR v >= 3 AND j > v - 3)", "max(s)")} AS web_title_top3_share,
     {_ratio("2 * sum(j * c) - max((v + 1) * s)", "max(v * s)")} AS web_title_gini
-FROM {_title_matrix(vocabulary)} GROUP BY member_id
+FROM churn_labels LEFT JOIN {_title_matrix(vocabulary)} USING (member_id) GROUP BY member_id
 """
 
 
