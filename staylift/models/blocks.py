@@ -36,6 +36,9 @@ _FEW_BLOCKS = 8
 # The most partial sums of one key that a task adds up; more are added in further stages.
 FAN_IN = 128
 
+# The most pieces of one model that a task works through and adds up before the shuffle.
+_BUNDLE_PIECES = 16
+
 _LAYOUT = pa.schema({"key": pa.list_(pa.int32()), "block": pa.int32(), "payload": pa.binary()})
 _SCHEMA = from_arrow_schema(_LAYOUT)
 
@@ -66,9 +69,11 @@ class Blocks:
         """
 
         def measured(records: Iterator[_Record]) -> Iterator[_Record]:
-            for _, index, block in records:
-                for key, values in measure(block):
-                    yield key, index, values
+            for (_, index), bundle in groupby(records, lambda record: record[:2]):
+                totals: Sums = {}
+                for key, values in (term for _, _, block in bundle for term in measure(block)):
+                    totals[key] = totals[key] + values if key in totals else values
+                yield from ((key, index, values) for key, values in totals.items())
 
         def concluded(records: Iterator[_Record]) -> Iterator[_Record]:
             for key, group, values in _add_up(records, fan_in):
@@ -80,27 +85,37 @@ class Blocks:
             sums = _map_records(self._gather(sums, parts), lambda rows: _add_up(rows, fan_in))
             parts = math.ceil(parts / fan_in)
         if conclude:
-            records = _unpack(_map_records(self._gather(sums, parts), concluded).toArrow())
-        else:
-            partial_sums = sorted(_unpack(sums.toArrow()), key=lambda record: record[:2])
-            records = _add_up(partial_sums, fan_in)
-        return {key: values for key, _, values in records}
+            sums = _map_records(self._gather(sums, parts), concluded)
+        last_terms = sorted(_unpack(sums.toArrow()), key=lambda record: record[:2])
+        if conclude or parts < self.count:
+            # Left to the garbage collector, the shuffle files of many passes would pile up on disk.
+            sums.rdd.cleanShuffleDependencies()
+        return {key: values for key, _, values in _add_up(last_terms, fan_in)}
 
     @contextmanager
-    def derive(self, prepare: Callable[[Block], Iterable[Block]]) -> Iterator[Blocks]:
-        """Cache the pieces that `prepare` makes of each block, such as one per model."""
+    def derive(self, prepare: Callable[[Block], Iterable[Block]], models: int) -> Iterator[Blocks]:
+        """Cache the pieces that `prepare` makes of each block for so many models.
+
+        In a large cohort a task gets one model's pieces of several blocks, rather than several
+        models' pieces of one block. That is as much work, but leaves far fewer sums to shuffle.
+        """
 
         def prepared(records: Iterator[_Record]) -> Iterator[_Record]:
             for _, index, block in records:
                 for number, piece in enumerate(prepare(block)):
                     yield (number,), index, piece
 
-        pieces = _map_records(self._frame, prepared)
-        if self.count < self.cores:
-            in_turn = F.expr(f"(key[0] * {self.count} + block) % {self.cores}")
-            pieces = pieces.repartitionById(self.cores, in_turn)
+        bundle_size = max(1, min(models, self.count // _FEW_BLOCKS, _BUNDLE_PIECES))
+        bundle, bundles = f"int(block DIV {bundle_size})", math.ceil(self.count / bundle_size)
+        tasks = max(self.cores, self.count)
+        pieces = (
+            _map_records(self._frame, prepared)
+            .repartitionById(tasks, F.expr(f"(key[0] * {bundles} + {bundle}) % {tasks}"))
+            .sortWithinPartitions("key", "block")
+            .selectExpr("key", f"{bundle} AS block", "payload")
+        )
         with _cached(pieces):
-            yield Blocks(pieces, self.count)
+            yield Blocks(pieces, bundles)
 
     def _gather(self, sums: DataFrame, parts: int) -> DataFrame:
         """Bring each key's partial sums together in groups of `FAN_IN`, in block order."""

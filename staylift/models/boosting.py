@@ -53,7 +53,7 @@ def train_boosted(
         growers = [_Grower(n, fit, sizes[n], splits[n], settings) for n, fit in enumerate(fits)]
         # With cores to spare, several tasks share the work on one block.
         lanes = max(1, min(settings.depth, blocks.cores // (len(fits) * blocks.count)))
-        with blocks.derive(partial(_bin_members, fits, splits, lanes)) as binned:
+        with blocks.derive(partial(_bin_members, fits, splits, lanes), len(fits)) as binned:
             while steps := {n: grower.step() for n, grower in enumerate(growers) if grower.busy}:
                 sums = binned.total(
                     partial(_measure, steps, settings), partial(_conclude, splits, settings.l2)
@@ -175,6 +175,7 @@ def _batches(wave: slice) -> list[slice]:
 
 
 def _key(kind: int, fit: int, trees: slice) -> Key:
+    """A sum's key, in which a wave's batches are neighbours and so go to different tasks."""
     batch, offset = divmod(trees.start, _BATCH_TREES)
     return kind, offset, fit, batch
 

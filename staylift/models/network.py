@@ -49,7 +49,7 @@ def train_two_head(
         boosts = [max(1, no) / max(1, yes) if settings.balanced else 1.0 for no, yes in sizes]
         states = {n: _initial_state(fit, settings.width) for n, fit in enumerate(fits)}
         best = [_Best(np.inf, 0, state.values[0]) for state in states.values()]
-        with blocks.derive(partial(_scale_members, fits, scalings, boosts)) as scaled:
+        with blocks.derive(partial(_scale_members, fits, scalings, boosts), len(fits)) as scaled:
             for epoch in range(settings.epochs + 1):
                 sums = scaled.total(partial(_run_epoch, states, epoch, settings))
                 following = {}

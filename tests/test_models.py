@@ -183,6 +183,22 @@ def test_sums_over_many_blocks_go_through_several_stages(data, monkeypatch):
     assert len(plain) == 11 and max(plain.values()) < 1.2 * 2000
 
 
+def test_bundled_pieces_are_each_counted_once(data, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 1250)
+
+    def by_arm(block):
+        return [blocks.Block(arm=arm, design=block.design[block.arm == arm]) for arm in (0, 1)]
+
+    with (
+        blocks.member_blocks(data, [Fit("sums", (), "true", "true")]) as packed,
+        packed.derive(by_arm, models=2) as pieces,
+    ):
+        sums = pieces.total(lambda piece: [((piece.arm,), piece.design.sum(axis=0))])
+    assert (packed.count, pieces.count) == (17, 9)
+    for arm in (0, 1):
+        assert sums[(arm,)] == pytest.approx(DESIGN[MEMBERS.outreach == arm].sum(axis=0))
+
+
 @pytest.mark.parametrize("name", ["logistic", "boosted"])
 @pytest.mark.parametrize(
     ("kept", "complaint"),
