@@ -55,6 +55,11 @@ class FeatureSpace:
             {name: known for name, known in self.categories.items() if name in names},
         )
 
+    def mismatch(self, table: DataFrame) -> dict[str, list[str]]:
+        """The features that a table is `missing`, and its `extra` columns."""
+        names, columns = set(self.names), set(table.columns)
+        return {"missing": sorted(names - columns), "extra": sorted(columns - names)}
+
     def align(self, table: DataFrame, *kept: str) -> DataFrame:
         """The `kept` columns followed by exactly this space's features; absent ones are null."""
         present = set(table.columns)
@@ -69,7 +74,8 @@ class FeatureSpace:
 
     def numeric_row(self) -> str:
         """The numeric features of an aligned table as one array."""
-        values = (f"nanvl(coalesce(double({quote(name)}), 0D), 0D)" for name in self.numeric)
+        numbers = (f"try_cast({quote(name)} AS double)" for name in self.numeric)
+        values = (f"nanvl(coalesce({number}, 0D), 0D)" for number in numbers)
         return array_of(values, "double")
 
     def design_row(self) -> str:
@@ -79,7 +85,7 @@ class FeatureSpace:
 
 
 def category(column: str) -> str:
-    return f"coalesce({quote(column)}, {literal(MISSING_CATEGORY)})"
+    return f"coalesce(string({quote(column)}), {literal(MISSING_CATEGORY)})"
 
 
 def indicators(value: str, known: Sequence[str]) -> str:

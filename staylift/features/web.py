@@ -171,12 +171,6 @@ def with_reading_features(
     )
 
 
-def with_title_ratios(frame: DataFrame) -> DataFrame:
-    """Add `web_title_ratios`: `web_title_counts` as shares, all 0 without visits."""
-    ratios = f"transform(web_title_counts, visits -> {safe_ratio('visits', '_total')})"
-    return _with_title_total(frame).withColumn("web_title_ratios", F.expr(ratios)).drop("_total")
-
-
 def with_vocabulary_concentration(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add entropy, top shares and Gini of `web_title_counts`."""
     visited = "sort_array(array_remove(web_title_counts, 0L))"
@@ -200,8 +194,11 @@ def spread_titles(frame: DataFrame, vocabulary: Vocabulary, mode: WebMode) -> Da
         names = vocabulary.column_names("cnt")
         columns += [f"web_title_counts[{slot}] AS {name}" for slot, name in enumerate(names)]
     if mode.ratios:
-        frame, names = with_title_ratios(frame), vocabulary.column_names("ratio")
-        columns += [f"web_title_ratios[{slot}] AS {name}" for slot, name in enumerate(names)]
+        frame = _with_title_total(frame)
+        columns += [
+            f"web_title_counts[{slot}] / greatest(_total, 1) AS {name}"
+            for slot, name in enumerate(vocabulary.column_names("ratio"))
+        ]
     return frame.selectExpr(*columns)
 
 

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.features import app, claims, members, titles, web
+from staylift.features.model_input import FeatureSpace, model_rows, per_position
 from staylift.features.titles import Vocabulary
-from staylift.frames import concurrently
-from staylift.functions.sql import array_of, exprs, literal
+from staylift.frames import concurrently, small_table
+from staylift.functions.sql import array_of, exprs
 from staylift.plans.ingest import read_aligned_scoring
 from staylift.settings import DEFAULTS, Settings
 from staylift.sources.run_folder import RunFolder
@@ -231,21 +232,19 @@ def web_feature_modes(
     concurrently(spark, *(partial(run.table, f"web_features/{n}", t) for n, t in tables.items()))
 
     everything = web.spread_titles(shared, vocabulary, web.WebMode(True, True, True))
-    features = everything.drop("member_id").columns
-    held = {mode: set(table.columns) for mode, table in tables.items()}
-    holders = (array_of(literal(mode) for mode in held if name in held[mode]) for name in features)
-    values = array_of(f"double({name})" for name in features)
-    return (
-        everything.selectExpr(f"posexplode({values}) AS (position, value)")
-        .groupBy("position")
-        .agg(*exprs("count_if(value != 0) AS n_nonzero", "avg(value) AS mean_value"))
-        .selectExpr(
-            f"explode({array_of(holders)}[position]) AS web_mode",
-            f"{array_of(map(literal, features))}[position] AS feature",
-            "n_nonzero",
-            "mean_value",
-        )
+    space = FeatureSpace.of(everything)
+    figures = per_position(
+        model_rows(everything, space),
+        "count_if(value != 0) AS n_nonzero",
+        "avg(value) AS mean_value",
     )
+    positions = {feature: position for position, feature in enumerate(space.numeric)}
+    contents = small_table(
+        spark,
+        [(mode, f, positions[f]) for mode, table in tables.items() for f in table.columns[1:]],
+        "web_mode string, feature string, position int",
+    )
+    return contents.join(figures, "position", "left").drop("position").fillna(0, ["n_nonzero"])
 
 
 def cross_channel_engagement(

@@ -17,20 +17,29 @@ _DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    infer_others: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a file or folder, giving each column the type that `types` declares for its name.
 
-    Columns may come in any order; undeclared ones are text. A value that does not fit a declared
-    type fails the job, as do files of one folder whose headers differ. Quoted line breaks keep
-    Spark from splitting a file that has text columns, so such a table should come as many files or,
-    if it holds no line breaks, be read with `multi_line=False`.
+    Columns may come in any order. Undeclared ones are text, unless `infer_others` spends a pass on
+    finding their types. A value that does not fit a declared type fails the job, as do files of one
+    folder whose headers differ.
+
+    Quoted line breaks keep Spark from splitting a file that has text columns, so such a table
+    should come as many files or, if it holds no line breaks, be read with `multi_line=False`.
     """
     options = {**_DIALECT, "multiLine": multi_line}
     header = spark.read.options(**options).csv(path).columns
     if not header:
         return spark.range(0).select()
-    declared = {name: types.get(name, "string") for name in header}
+    others = dict.fromkeys(header, "string")
+    if infer_others and not set(header) <= set(types):
+        others = dict(spark.read.options(**options, inferSchema=True).csv(path).dtypes)
+    declared = {name: types.get(name, others[name]) for name in header}
     options["multiLine"] = multi_line and "string" in declared.values()
     schema = ", ".join(f"{quote(name)} {kind}" for name, kind in declared.items())
     return spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, schema)

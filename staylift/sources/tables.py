@@ -131,7 +131,9 @@ def read_as_stored(spark: SparkSession, folder: PathLike, table: Table) -> DataF
     aliases = {alias: name for alias, name in COLUMN_ALIASES.items() if name in table.types}
     if path.endswith(".csv"):
         alias_types = {alias: table.types[name] for alias, name in aliases.items()}
-        frame = read_csv(spark, path, {**alias_types, **table.types})
+        # Further member columns become features, so it matters whether they are numbers.
+        is_member_table = table in (TRAINING.members, SCORING.members)
+        frame = read_csv(spark, path, {**alias_types, **table.types}, infer_others=is_member_table)
     else:
         frame = spark.read.parquet(path)
     present = frame.columns

@@ -55,13 +55,13 @@ def test_scoring_files_are_cleaned_and_accounted_for(spark, odd_dir, tmp_path):
 
 
 def test_files_with_other_common_names_and_fewer_columns_are_read(spark, tmp_path):
-    (tmp_path / "test_members.csv").write_text("signup_date,member_id,region\n2025-01-01,7,north\n")
+    (tmp_path / "test_members.csv").write_text("signup_date,member_id,age\n2025-01-01,7,40\n")
     (tmp_path / "web_visits.csv").write_bytes(
         b'\xef\xbb\xbfmember_id,timestamp,title\r\n'
         b'7,2025-07-01 10:00:00,"a, ""b"""\r\n8,2025-07-02,\r\n'
     )
     members = read_table(spark, tmp_path, SCORING.members)
-    assert rows(members) == [("7", "2025-01-01", None, None, "north")]
+    assert rows(members) == [("7", "2025-01-01", None, None, 40)]
     assert rows(read_table(spark, tmp_path, TRAINING.web)) == [
         (7, datetime(2025, 7, 1, 10), 'a, "b"', None),
         (8, datetime(2025, 7, 2), None, None),
