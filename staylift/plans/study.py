@@ -6,6 +6,7 @@ from dataclasses import asdict
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylift.features.members import member_features
 from staylift.features.titles import Vocabulary
@@ -21,7 +22,7 @@ from staylift.models.trees import Forest
 from staylift.operators import policies, rankings
 from staylift.operators.metrics import classification_metrics
 from staylift.operators.quality import label_rates
-from staylift.settings import Settings
+from staylift.settings import PolicySettings, Settings
 from staylift.sources.run_folder import RunFolder
 from staylift.sources.tables import Cohort, read_training
 
@@ -110,12 +111,7 @@ class Study:
             partial(run.stage, "policy_curves", lambda: policies.policy_curves(scored, rules)),
             partial(run.table, "break_even_counts", counts),
         )
-        board = policies.leaderboard(curves, rules).selectExpr(
-            *policies.POLICY,
-            f"least(k_features, {len(best)}) AS n_used",
-            f"* EXCEPT ({', '.join(policies.POLICY)})",
-        )
-        board = run.table("leaderboard", board)
+        board = run.table("leaderboard", _search_board(curves, rules, len(best)))
         run.csv("leaderboard", board, ["position"])
         run.report("winner", board.where("position = 1"))
         run.report("best_per_model", policies.best_per_model(board))
@@ -173,3 +169,12 @@ class Study:
             proxy.predictions().selectExpr(pairs), ["model"], "score", "label"
         )
         self.run.report("validation_metrics", quality)
+
+
+def _search_board(curves: DataFrame, settings: PolicySettings, available: int) -> DataFrame:
+    """The leaderboard with `n_used`, how many of the available features each budget took."""
+    # A budget's policies share their weights, so only the order of summing tells these apart.
+    overall = F.expr("max(overall_uplift) OVER (PARTITION BY k_features)")
+    board = policies.leaderboard(curves, settings).withColumn("overall_uplift", overall)
+    figures = board.drop(*policies.POLICY).columns
+    return board.selectExpr(*policies.POLICY, f"least(k_features, {available}) AS n_used", *figures)
