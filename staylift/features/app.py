@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from staylift.features.activity import activity_per_member
 from staylift.functions.numeric import safe_ratio
-from staylift.functions.sql import array_of, exprs, literal, quote
+from staylift.functions.sql import array_of, literal, quote
 from staylift.functions.times import recency_days
 from staylift.settings import FeatureSettings
 
@@ -23,16 +24,14 @@ def session_counts(settings: FeatureSettings) -> dict[str, str]:
 
 def with_app_features(members: DataFrame, app: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Add app volume, intensity and recency, and the shift from early to late in the window."""
-    counts = {**session_counts(settings), "app_active_days": "count(DISTINCT date(event_ts))"}
-    totals = app.groupBy("member_id").agg(
-        *exprs(*(f"{sql} AS {name}" for name, sql in counts.items()), "max(event_ts) AS _last")
-    )
+    counts = session_counts(settings)
+    totals = activity_per_member(app, counts, "app_active_days")
     return (
         members.join(totals, "member_id", "left")
         .selectExpr(
             *map(quote, members.columns),
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            f"{recency_days('_last', settings)} AS days_since_last_app_session",
+            *(f"coalesce({name}, 0) AS {name}" for name in (*counts, "app_active_days")),
+            f"{recency_days('last_event', settings)} AS days_since_last_app_session",
         )
         .selectExpr(
             "*",

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylift.features.activity import activity_per_member
 from staylift.features.titles import Vocabulary, concentration_columns
 from staylift.frames import broadcast_if_small, small_table
 from staylift.functions.numeric import safe_ratio
@@ -62,19 +63,13 @@ def with_web_aggregates(
 
 def with_web_activity(members: DataFrame, web: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Add the number of visits and of active days, their daily rates, and recency."""
-    activity = web.groupBy("member_id").agg(
-        *exprs(
-            "count(*) AS _visits",
-            "count(DISTINCT date(event_ts)) AS _days",
-            "max(event_ts) AS _last",
-        )
-    )
+    activity = activity_per_member(web, {"_visits": "count(*)"}, "_days")
     return members.join(activity, "member_id", "left").selectExpr(
         *map(quote, members.columns),
         "coalesce(_visits, 0) AS total_web_visits",
         "coalesce(_days, 0) AS web_active_days",
         "int(_visits IS NOT NULL) AS has_web_usage",
-        f"{recency_days('_last', settings)} AS days_since_last_web_visit",
+        f"{recency_days('last_event', settings)} AS days_since_last_web_visit",
         f"coalesce(_days, 0) / {settings.window_days} AS web_visits_per_day",
         f"coalesce(_visits, 0) / {settings.window_days} AS web_sessions_per_day",
     )

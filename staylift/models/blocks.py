@@ -107,7 +107,7 @@ class Blocks:
 
         bundle_size = max(1, min(models, self.count // _FEW_BLOCKS, _BUNDLE_PIECES))
         bundle, bundles = f"int(block DIV {bundle_size})", math.ceil(self.count / bundle_size)
-        tasks = max(self.cores, self.count)
+        tasks = self.cores * math.ceil(self.count / self.cores)
         pieces = (
             _map_records(self._frame, prepared)
             .repartitionById(tasks, F.expr(f"(key[0] * {bundles} + {bundle}) % {tasks}"))

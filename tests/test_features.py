@@ -8,6 +8,7 @@ import pytest
 
 from staylift.errors import InputError
 from staylift.features import titles, web
+from staylift.features.activity import activity_per_member
 from staylift.features.members import member_features
 from staylift.features.model_input import FeatureSpace, model_rows
 from staylift.features.titles import Vocabulary
@@ -73,6 +74,14 @@ def test_settings_change_windows_codes_and_columns(one_member):
     assert not [name for name in row.asDict() if name.startswith("web_title")]
 
 
+def test_active_days_are_exact_over_any_span(spark):
+    twice_a_day = spark.range(-700, 700).selectExpr(
+        "1 AS member_id", "TIMESTAMP_NTZ '1970-01-01' + id * INTERVAL 12 HOURS AS event_ts"
+    )
+    activity = activity_per_member(twice_a_day, {"events": "count(*)"}, "days")
+    assert_rows(activity, [(1, 1400, 700, datetime(1970, 12, 16, 12))])
+
+
 def test_web_modes_hold_their_columns_with_the_same_figures(spark, odd_dir, tmp_path):
     summary = features.web_feature_modes(spark, odd_dir, out_dir=tmp_path).toPandas()
     names = duckdb_result(odd_dir, f"FROM ({features_sql.TITLE_VOCABULARY}) ORDER BY position")
