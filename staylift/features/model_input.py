@@ -85,6 +85,7 @@ class FeatureSpace:
 
 
 def category(column: str) -> str:
+    """A column's value as a category, with null as `MISSING_CATEGORY`."""
     return f"coalesce(string({quote(column)}), {literal(MISSING_CATEGORY)})"
 
 

@@ -38,6 +38,7 @@ WEB_MODES = {
 
 
 def web_mode(name: str) -> WebMode:
+    """The mode of that name; an unknown name is an error."""
     if name not in WEB_MODES:
         raise ValueError(f"Unknown web mode {name!r}; choose one of {', '.join(WEB_MODES)}.")
     return WEB_MODES[name]

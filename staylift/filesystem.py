@@ -15,6 +15,7 @@ PathLike = str | os.PathLike[str]
 
 
 def join(folder: PathLike, *names: str) -> str:
+    """A path below `folder`, which may be a URI."""
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
@@ -42,6 +43,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def exists(spark: SparkSession, path: PathLike) -> bool:
+    """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
     return system.exists(location)
 

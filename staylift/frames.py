@@ -56,6 +56,7 @@ def join_on(
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 

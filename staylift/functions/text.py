@@ -44,6 +44,7 @@ def title_slug(title: str) -> str:
 
 
 def dotless_code(code: str) -> str:
+    """A diagnosis code without its dots, such as `E119` for `E11.9`."""
     return f"replace({code}, '.')"
 
 

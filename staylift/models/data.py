@@ -57,6 +57,8 @@ class Fit(NamedTuple):
 
 
 class Model(Protocol):
+    """A trained model, small enough to be sent to every task."""
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         """Probabilities with a row per row of `design` and a column per output."""
 
@@ -111,4 +113,5 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def log_losses(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Each member's log-loss, from log-odds and whether their label is 1."""
     return np.logaddexp(0, np.where(positive, -margins, margins))

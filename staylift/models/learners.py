@@ -83,6 +83,7 @@ LEARNERS: dict[str, Learner] = {
 
 
 def learner(name: str) -> Learner:
+    """The learner of that name; an unknown name is an error."""
     if name not in LEARNERS:
         raise ValueError(f"Unknown learner {name!r}; choose from {', '.join(LEARNERS)}.")
     return LEARNERS[name]

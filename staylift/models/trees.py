@@ -57,6 +57,7 @@ def nodes(values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> It
 def add_leaves(
     values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
+    """For each member, the sum of the leaves that they reach in the given trees."""
     total = np.zeros(values.shape[1])
     for leaf_values, reached in zip(leaves, nodes(values, columns, thresholds)):
         total += leaf_values.take(reached)

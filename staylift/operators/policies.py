@@ -41,6 +41,7 @@ def with_savings(
 
 
 def savings_summary(savings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The mean of `tau_saved` in each group, and the share of members for whom it is positive."""
     return savings.groupBy(*map(quote, by)).agg(
         *exprs("avg(tau_saved) AS mean_tau_saved", "avg(proxy_label) AS positive_share")
     )

@@ -35,6 +35,7 @@ CURVE_ERROR = 0.002
 
 
 def summed(sums: Mapping[str, str]) -> list[str]:
+    """The aggregates that add up each expression under its name."""
     return [f"sum({value}) AS {name}" for name, value in sums.items()]
 
 

@@ -193,6 +193,7 @@ def read_policy_scores(spark: SparkSession, data_dir: str, settings: Settings) -
 
 
 def read_leaderboard(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The leaderboard of the stored predictions, without storing it."""
     scored = read_policy_scores(spark, data_dir, settings)
     curves = policies.policy_curves(scored, settings.policies)
     return policies.leaderboard(curves, settings.policies)

@@ -4,6 +4,7 @@ from staylift.plans.quality_sql import OUTCOME_COUNTS
 
 
 def clipped(probability: str, margin: str) -> str:
+    """A probability held within [margin, 1 - margin]."""
     return f"least(greatest({probability}, {margin}::DOUBLE), 1 - {margin}::DOUBLE)"
 
 

@@ -4,10 +4,12 @@ from staylift.plans.ingest_sql import SCORING_KEY_SHIFT, cleaned
 
 
 def days_until(moment: str, day: str = "2025-07-16") -> str:
+    """Elapsed 24-hour periods from `moment` to the start of `day`, rounded down."""
     return f"floor(date_diff('microsecond', {moment}, TIMESTAMP '{day}') / 86400e6)::BIGINT"
 
 
 def recency(moment: str) -> str:
+    """Whole days from `moment` to the window's end, or 999 if it is null."""
     return f"coalesce({days_until(moment)}, 999)"
 
 

@@ -177,6 +177,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def read_clean_table(spark: SparkSession, folder: PathLike, table: Table) -> DataFrame:
+    """One scoring table, read and cleaned."""
     return clean_table(read_table(spark, folder, table), table)
 
 
