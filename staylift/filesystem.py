@@ -71,6 +71,16 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise OSError(f"Could not publish {path}; is another job writing there?")
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the ending of their real format."""
+    system, _ = _locate(spark, folder)
+    for name in children(spark, folder):
+        if name.endswith(old):
+            names = (name, name.removesuffix(old) + new)
+            if not system.rename(*(_locate(spark, join(folder, each))[1] for each in names)):
+                raise OSError(f"Could not rename {name} in {folder}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 file."""
 
