@@ -195,23 +195,28 @@ _FORMATS = (
 KINDS = tuple(dict.fromkeys(entry.kind for entry in _FORMATS))
 
 
-def pseudonymise(documents: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
+def pseudonymise(
+    documents: DataFrame, key: str, kinds: Collection[str] = KINDS, found_as: str | None = None
+) -> DataFrame:
     """Replace the personal data of these `kinds` in each whole `text` by pseudonyms under `key`.
 
-    Adds or replaces `pii_kinds`, the kind of each replaced value in order; other columns pass
-    through. Candidates that fail their check stay as they are, and of overlapping candidates the
-    leftmost counts. A null text stays null and an empty one empty, both with no kinds. Rows do not
-    affect each other. A value keeps its length unless it is a date that spells its month.
+    Other columns pass through. `found_as` names one to add or replace with the kind of each
+    replaced value. Candidates that fail their check stay as they are, and of overlapping candidates
+    the leftmost counts. A null text stays null and an empty one empty, and rows do not affect each
+    other. A value keeps its length unless it is a date that spells its month.
     """
-    return _replace(documents, key, kinds, backwards=False)
+    replaced = documents.withColumn("text", F.expr(_replaced(key, kinds, backwards=False)))
+    found = {found_as: F.col("text.kinds")} if found_as else {}
+    return replaced.withColumns({"text": F.col("text.text"), **found})
 
 
 def restore(documents: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo `pseudonymise`, given the same key and kinds."""
-    return _replace(documents, key, kinds, backwards=True)
+    return documents.withColumn("text", F.expr(_replaced(key, kinds, backwards=True))["text"])
 
 
-def _replace(documents: DataFrame, key: str, kinds: Collection[str], backwards: bool) -> DataFrame:
+def _replaced(key: str, kinds: Collection[str], backwards: bool) -> str:
+    """The new `text`, and the `kinds` of the values that were replaced in it."""
     if not key or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"Need a key and some of the kinds {', '.join(KINDS)}.")
     formats = [entry for entry in _FORMATS if entry.kind in kinds]
@@ -223,9 +228,7 @@ def _replace(documents: DataFrame, key: str, kinds: Collection[str], backwards:
     text = _interleave(f"split(text, {pattern})", "found.text")
     replaced = _let("found", found, f"struct({text} AS text, array_compact(found.kind) AS kinds)")
     untouched = "struct(text, cast(array() AS array<string>) AS kinds)"
-    return documents.withColumn(
-        "pii_kinds", F.expr(f"if(text RLIKE '[0-9@]', {replaced}, {untouched})")
-    ).withColumns({"text": F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")})
+    return f"if(text RLIKE '[0-9@]', {replaced}, {untouched})"
 
 
 def _any_candidate(formats: Sequence[_Format]) -> str:

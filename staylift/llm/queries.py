@@ -23,6 +23,7 @@ from staylift.llm.packing import cut_pieces, pack_pieces
 from staylift.llm.pseudonyms import pseudonymise
 from staylift.llm.sharding import shuffle_into_shards, write_shards
 from staylift.llm.simhash import near_duplicate_groups
+from staylift.llm.toxicity import ToxicityModel, score_documents, train_toxicity
 from staylift.llm.vocabulary import Vocabulary
 from staylift.llm.warc import read_archives, write_archives
 
@@ -32,6 +33,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 16
 
+_HELD_OUT = "(crc32(string(doc_id)) % 5 <=> 0)"
+
 # The session setting that holds the key of the pseudonyms.
 KEY_SETTING = "spark.staylift.pseudonyms.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -80,6 +83,20 @@ def chat_digests(records: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it is in the fifth whose labels are never learnt."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    return score_documents(documents.select("doc_id", "text"), model).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted"
+    )
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the labels of four fifths of the ids, which leaves the rest to measure accuracy."""
+    return train_toxicity(documents, labels.where(f"NOT {_HELD_OUT}"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = Vocabulary.load(tokenizer)
@@ -120,20 +137,19 @@ def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents with pseudonyms in place of personal data, and the kinds that were found."""
-    return with_pseudonyms(read_table(spark, data_dir, "documents"))
+    """The documents with pseudonyms in place of personal data, and the `pii_kinds` replaced."""
+    return with_pseudonyms(read_table(spark, data_dir, "documents"), found_as="pii_kinds")
 
 
-def with_pseudonyms(documents: DataFrame) -> DataFrame:
-    """Pseudonymise under the session's `KEY_SETTING`, and renew `n_chars` where a text changed."""
+def with_pseudonyms(documents: DataFrame, found_as: str | None = None) -> DataFrame:
+    """Pseudonymise under the key in the session's `KEY_SETTING`, keeping any `n_chars` true."""
     key = documents.sparkSession.conf.get(KEY_SETTING, None)
     if not key:
         _log.warning("%s is not set, so anyone can undo these pseudonyms.", KEY_SETTING)
-    changed = pseudonymise(documents, key or _TRIAL_KEY)
-    if (kind := dict(documents.dtypes).get("n_chars")) is None:
+    changed = pseudonymise(documents, key or _TRIAL_KEY, found_as=found_as)
+    if (kind := dict(documents.dtypes).get("n_chars")) not in ("int", "bigint"):
         return changed
-    renewed = f"if(size(pii_kinds) > 0, cast(length(text) AS {kind}), n_chars)"
-    return changed.withColumn("n_chars", F.expr(renewed))
+    return changed.withColumn("n_chars", F.expr(f"coalesce({kind}(length(text)), n_chars)"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ _NOT_A_LETTER = r"[^\pL\pN\pM]+"
 class Sentences:
     """The sentences of some texts, as runs of positions in the list of their distinct `forms`.
 
-    A sentence ends at a line break, at `.`, `!` or `?`, or after `max_words` words. Every text has
-    at least one, which may be empty. `starts` are the sentences' offsets in `words`, and `firsts`
+    A sentence ends at a line break, at `.`, `!` or `?`, or after `max_words` words, and holds each
+    word once, so that repeating a harmless word cannot add up to an insult. Every text has at least
+    one sentence, which may be empty. `starts` are the sentences' offsets in `words`, and `firsts`
     the texts' offsets among the sentences.
     """
 
@@ -31,11 +32,13 @@ class Sentences:
         opens = np.concatenate([[True], closing[token_at]])
         opens[text_starts] = True
         self._join_spaced_letters(opens)
-        starts = np.flatnonzero(opens)
-        parts = -(-np.diff(starts) // max_words)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        self.starts = np.append(np.repeat(starts[:-1], parts) + within * max_words, starts[-1])
-        self.firsts = np.searchsorted(self.starts, text_starts)
+        places = np.arange(len(opens))
+        opens |= (places - np.maximum.accumulate(places * opens)) % max_words == 0
+        sentence_at = np.cumsum(opens) - 1
+        self.firsts = sentence_at[text_starts]
+        novel = _first_occurrences(sentence_at[:-1] * len(self.forms) + self.words)
+        self.words = self.words[novel]
+        self.starts = np.flatnonzero(np.append(opens[:-1][novel], True))
 
     def texts(self, numbers: np.ndarray) -> pa.Array:
         """The sentences with these numbers, as words between blanks."""
@@ -43,6 +46,14 @@ class Sentences:
         words = pa.ListArray.from_arrays(chosen.offsets, self.forms.take(chosen.flatten()))
         return pc.binary_join(words, " ")
 
+    def distinct_words(self) -> pa.ListArray:
+        """For each text, the forms that occur in it."""
+        numbers = np.arange(len(self.firsts))
+        owners = np.repeat(numbers[:-1], np.diff(self.starts[self.firsts]))
+        novel = _first_occurrences(owners * len(self.forms) + self.words)
+        offsets = np.searchsorted(owners[novel], numbers)
+        return pa.ListArray.from_arrays(offsets, self.forms.take(self.words[novel]))
+
     def _join_spaced_letters(self, opens: np.ndarray) -> None:
         """Read four or more single letters in a row as a word, in place of the first of them."""
         single = (pc.utf8_length(self.forms).to_numpy() == 1)[self.words]
@@ -54,6 +65,12 @@ class Sentences:
         self.forms = pa.concat_arrays([self.forms, pa.array(joined, pa.string())])
 
 
+def _first_occurrences(keys: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
+
+
 def _forms(tokens: pa.Array) -> pa.Array:
     """Tokens in lower case with only their letters and digits.
 

@@ -29,9 +29,9 @@ _PLACES_AT_ONCE = 1 << 14
 class SubsequenceKernel:
     """Subsequences have `length` characters and skip up to `max_gaps`, each at a factor `decay`."""
 
-    length: int = 4
-    max_gaps: int = 3
-    decay: float = 0.7
+    length: int = 5
+    max_gaps: int = 2
+    decay: float = 0.9
 
     def norms(self, sizes: np.ndarray) -> np.ndarray:
         """The norm of a word of each size in which no subsequence repeats."""
@@ -83,10 +83,11 @@ class Landmarks:
             above = prefixes
 
         # For each subsequence, numbered from 1, the landmarks that have it.
-        features = np.searchsorted(above, codes) + 1
-        order = np.argsort(features, kind="stable")
-        self._features, self._owners, self._weights = features[order], owners[order], weights[order]
-        self._first_owner = offsets_of(np.bincount(features, minlength=len(above) + 1))
+        entries = (np.searchsorted(above, codes) + 1) * len(words) + owners
+        entries, same = np.unique(entries, return_inverse=True)
+        self._features, self._owners = np.divmod(entries, len(words))
+        self._weights = np.bincount(same, weights)
+        self._first_owner = offsets_of(np.bincount(self._features, minlength=len(above) + 1))
 
     def kernel_rows(self, sentences: pa.Array) -> np.ndarray:
         """The kernel of each sentence with each landmark."""
