@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def configured(spark, options: dict[str, str]):
+    """Change some of the session's settings for a while."""
+    before = {key: spark.conf.get(key) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _ordered(unordered: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple[str, list[float]]:
         exact = [value for value in row if not isinstance(value, float | list)]

@@ -1,7 +1,6 @@
 """What keeps jobs sound on a cluster: pruned scans, split hot keys and surviving lost caches."""
 
 import re
-from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -17,19 +16,7 @@ from staylift.plans import features
 from staylift.settings import DEFAULTS, BoostingSettings
 from staylift.sources.tables import read_training
 from tests import cohorts
-from tests.support import physical_plan
-
-
-@contextmanager
-def configured(spark, options: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+from tests.support import configured, physical_plan
 
 
 @pytest.mark.parametrize(
