@@ -64,14 +64,16 @@ def physical_plan(frame: DataFrame) -> str:
 @contextmanager
 def configured(spark, options: dict[str, str]):
     """Change some of the session's settings for a while."""
-    before = {key: spark.conf.get(key) for key in options}
+    before = {key: spark.conf.get(key, None) for key in options}
     for key, value in options.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def _ordered(unordered: Iterable[tuple]) -> list[tuple]:
