@@ -32,11 +32,13 @@ def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFr
 
     The root is the smallest node, and the component id the smallest row id, that links reach.
     """
-    rooted = checkpointed(
-        rows.join(component_roots(links), "node", "left").withColumn(
-            "root", F.coalesce("root", "node")
-        )
-    )
+    roots = component_roots(links)
+    # Spark would drop a join with an empty table, and with it the splitting of a hot node.
+    if roots.isEmpty():
+        rooted = rows.withColumn("root", F.col("node"))
+    else:
+        rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = checkpointed(rooted)
     shared = (
         rooted.groupBy("root")
         .agg(F.min(id_column).alias("component_id"), F.count("*").alias("members"))

@@ -61,6 +61,7 @@ def salvage(content: bytes, compressed: bool, member_limit: int) -> Iterator[Rec
 
     After a failed check the scan tries each later gzip member, or version line if the archive is
     not compressed, until one passes all checks. It never trusts the length of a damaged record.
+    Only compression gives a header a checksum, so without it a well-formed header is believed.
     """
     candidate = _MEMBER_START if compressed else _VERSION_LINE
     offset, gap = 0, None
@@ -130,6 +131,8 @@ def _parse_fields(header: str) -> dict[str, str]:
         raise _Damage("mandatory field missing")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("malformed length")
+    if not re.fullmatch(r"\d{4}(-\d\d){0,2}(T[\d:.]+Z?)?", fields["warc-date"]):
+        raise _Damage("malformed date")
     return fields
 
 
