@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 
 from staylift.functions.sql import exprs
 
+# Days are bits in one word per 64-day period. Unlike a distinct count, which shuffles a row per
+# member and day twice, grouping by period leaves about one row per member after the first shuffle.
+_DAY = "unix_date(date(event_ts))"
+PERIOD = f"shiftright({_DAY}, 6)"
+DAYS_IN_PERIOD = f"bit_count(bit_or(shiftleft(1L, {_DAY} & 63)))"
 
-def activity_per_member(log: DataFrame, counts: Mapping[str, str], active_days: str) -> DataFrame:
-    """The `counts` by name, the distinct days as `active_days` and the latest time as `last_event`.
 
-    Days are bits in one word per 64-day period. Unlike a distinct count, which shuffles a row per
-    member and day twice, this leaves about one row per member after the first shuffle.
-    """
-    day = "unix_date(date(event_ts))"
-    periods = log.groupBy("member_id", *exprs(f"shiftright({day}, 6)")).agg(
+def activity_per_member(log: DataFrame, counts: Mapping[str, str], active_days: str) -> DataFrame:
+    """The `counts` by name, the distinct days as `active_days` and the time of the `last_event`."""
+    periods = log.groupBy("member_id", *exprs(PERIOD)).agg(
         *exprs(
             *(f"{count} AS {name}" for name, count in counts.items()),
-            f"bit_count(bit_or(shiftleft(1L, {day} & 63))) AS {active_days}",
+            f"{DAYS_IN_PERIOD} AS {active_days}",
             "max(event_ts) AS last_event",
         )
     )

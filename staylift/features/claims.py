@@ -57,22 +57,17 @@ def with_claim_features(
     totals = distinct_claims(claims).groupBy("member_id").agg(
         *exprs(
             *(f"{sql} AS {name}" for name, sql in volume.items()),
+            *(f"count(DISTINCT {sql}) AS {name}" for name, sql in variety.items()),
             "min(diagnosis_date) AS first_claim_date",
             "max(diagnosis_date) AS last_claim_date",
         )
     )
-    # Spark copies each row once per distinct count. Kept apart, those copies stay narrow and need
-    # not wait for the deduplication.
-    distinct_counts = claims.groupBy("member_id").agg(
-        *exprs(*(f"count(DISTINCT {sql}) AS {name}" for name, sql in variety.items()))
-    )
     conditions = sum_of(priority_flags(settings))
     severity = sum_of(
         f"{literal(float(group.weight))} * {group.column}" for group in settings.condition_groups
     )
     return (
         members.join(totals, "member_id", "left")
-        .join(distinct_counts, "member_id", "left")
         .selectExpr(
             *map(quote, members.columns),
             *(f"coalesce({name}, 0) AS {name}" for name in (*volume, *variety)),

@@ -14,9 +14,6 @@ from staylift.functions.sql import array_of, exprs, literal, quote, rows_of
 from staylift.settings import MISSING_CATEGORY
 from staylift.sources.tables import LABELS
 
-# Each category becomes a model column, so a free-text attribute must be dropped beforehand.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -91,15 +88,21 @@ def category(column: str) -> str:
 
 def indicators(value: str, known: Sequence[str]) -> str:
     """One 0/1 entry per known category; all are 0 for a category that is not among them."""
-    return array_of((f"int({value} = {literal(item)})" for item in known), "int")
+    # The row's window on a fixed array with a single 1; position 0 selects the zeros after it.
+    zeros = f"array_repeat(0, {len(known)})"
+    position = f"int(array_position({array_of(map(literal, known), 'string')}, {value}))"
+    return f"slice(concat({zeros}, array(1), {zeros}), {len(known) + 2} - {position}, {len(known)})"
 
 
 def known_categories(table: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The categories of each text column, in code point order."""
+    """The categories of each text column, in code point order.
+
+    Each becomes a model column, so a free-text attribute should be dropped beforehand.
+    """
     if not columns:
         return {}
     pairs = rows_of({"feature": literal(name), "category": category(name)} for name in columns)
-    rows = collect_bounded(table.selectExpr(pairs).distinct(), MAX_CATEGORIES, "categories")
+    rows = table.selectExpr(pairs).distinct().collect()
     return {name: sorted(row.category for row in rows if row.feature == name) for name in columns}
 
 

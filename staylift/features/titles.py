@@ -11,16 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from staylift.frames import checkpointed, collect_bounded
+from staylift.frames import checkpointed
 from staylift.functions.concentration import concentration_measures
 from staylift.functions.sql import exprs, quote
 from staylift.functions.text import title_slug
 from staylift.operators.ordering import Ordering
 
-# Each title of a `Vocabulary` becomes a column. Logs with more titles than this need a chosen
-# vocabulary or the `agg_only` web mode; the long-form tables of this module have no such limit.
-MAX_TITLE_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -31,10 +27,18 @@ class Vocabulary:
 
     @classmethod
     def of(cls, web: DataFrame) -> Vocabulary:
-        """All titles that any member visited, in code point order."""
-        titles = _member_visits(web).select("title").distinct()
-        slugs = titles.selectExpr("title", f"{title_slug('title')} AS slug")
-        rows = sorted(collect_bounded(slugs, MAX_TITLE_COLUMNS, "titles to turn into columns"))
+        """All titles that any member visited, in code point order.
+
+        Each becomes a column. Where there are too many for a table, choose some with the setting
+        `titles`, or use the `agg_only` web mode or the long-form tables of this module.
+        """
+        return cls.chosen(_member_visits(web))
+
+    @classmethod
+    def chosen(cls, titles: DataFrame) -> Vocabulary:
+        """The distinct values of the column `title`, in code point order."""
+        slugs = titles.select("title").distinct().selectExpr("*", f"{title_slug('title')} AS slug")
+        rows = sorted(slugs.collect())
         return cls([row.title for row in rows], [row.slug for row in rows])
 
     def column_names(self, kind: str) -> list[str]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.features.activity import activity_per_member
+from staylift.features.activity import DAYS_IN_PERIOD, PERIOD, activity_per_member
 from staylift.features.titles import Vocabulary, concentration_columns
 from staylift.frames import broadcast_if_small, small_table
 from staylift.functions.numeric import safe_ratio
@@ -45,8 +45,12 @@ def web_mode(name: str) -> WebMode:
 
 
 def vocabulary_for(web: DataFrame, settings: FeatureSettings) -> Vocabulary:
-    """The titles that the web mode turns into features; none, at no cost, for `agg_only`."""
-    return Vocabulary.of(web) if any(web_mode(settings.web_mode)) else Vocabulary((), ())
+    """The titles that become features: none in `agg_only` mode, else the chosen ones, or all."""
+    if not any(web_mode(settings.web_mode)):
+        return Vocabulary((), ())
+    if settings.titles:
+        return Vocabulary.chosen(small_table(web.sparkSession, zip(settings.titles), "title string"))
+    return Vocabulary.of(web)
 
 
 def topic_columns(settings: FeatureSettings) -> dict[str, tuple[str, ...]]:
@@ -58,21 +62,15 @@ def with_web_aggregates(
     members: DataFrame, web: DataFrame, settings: FeatureSettings, vocabulary: Vocabulary
 ) -> DataFrame:
     """Add the features that all modes share, and `web_title_counts` for `spread_titles`."""
-    members = with_url_profile(with_web_activity(members, web, settings), web)
-    return with_reading_features(members, web, settings, vocabulary)
+    members = with_url_profile(members, web)
+    return with_reading_features(members, web, settings, vocabulary, and_activity=True)
 
 
 def with_web_activity(members: DataFrame, web: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Add the number of visits and of active days, their daily rates, and recency."""
     activity = activity_per_member(web, {"_visits": "count(*)"}, "_days")
     return members.join(activity, "member_id", "left").selectExpr(
-        *map(quote, members.columns),
-        "coalesce(_visits, 0) AS total_web_visits",
-        "coalesce(_days, 0) AS web_active_days",
-        "int(_visits IS NOT NULL) AS has_web_usage",
-        f"{recency_days('last_event', settings)} AS days_since_last_web_visit",
-        f"coalesce(_days, 0) / {settings.window_days} AS web_visits_per_day",
-        f"coalesce(_visits, 0) / {settings.window_days} AS web_sessions_per_day",
+        *map(quote, members.columns), *_activity_columns(settings)
     )
 
 
@@ -128,11 +126,13 @@ def with_reading_features(
     web: DataFrame,
     settings: FeatureSettings,
     vocabulary: Vocabulary | None = None,
+    and_activity: bool = False,
 ) -> DataFrame:
     """Add what the page titles tell: variety, health reading and its trend, and topics.
 
     A visit counts in every topic that it matches. Given a vocabulary, this also adds
     `web_title_counts`, the visits to each of its titles; other titles are left out of that array.
+    `and_activity` adds the columns of `with_web_activity` from the same scan and shuffles.
     """
     topics = topic_columns(settings)
     interests = {"is_health": settings.health_keywords}
@@ -145,14 +145,23 @@ def with_reading_features(
         "web_health_late": "sum(if(is_health, late_visits, 0))",
         **{name: f"sum(if(is_{name}, visits, 0))" for name in topics},
     }
-    aggregates = [f"{sql} AS {name}" for name, sql in counts.items()]
+    of_titles = "FILTER (WHERE title IS NOT NULL)"
+    aggregates = [f"{sql} {of_titles} AS {name}" for name, sql in counts.items()]
     filled = [f"coalesce({name}, 0) AS {name}" for name in counts]
     titles = vocabulary.titles if vocabulary else ()
     if vocabulary:
-        per_title = array_of(f"max(if(slot = {slot}, visits, 0))" for slot in range(len(titles)))
-        aggregates.append(f"{per_title} AS _per_title")
-        filled.append(f"coalesce(_per_title, array_repeat(0L, {len(titles)})) AS web_title_counts")
-    visits = _with_interests(_visits_per_title(web, settings), interests, titles)
+        # A member has at most one entry per title of the vocabulary.
+        entries = "collect_list(struct(slot, visits)) FILTER (WHERE slot IS NOT NULL)"
+        aggregates.append(f"sort_array({entries}) AS _visited")
+        filled.append(f"{_dense('_visited', len(titles))} AS web_title_counts")
+    if and_activity:
+        aggregates += [
+            f"sum(visits) {of_titles} AS _visits",
+            "sum(days) FILTER (WHERE title IS NULL) AS _days",
+            "max(last_event) AS last_event",
+        ]
+        filled = _activity_columns(settings) + filled
+    visits = _with_interests(_visits_per_title(web, settings, and_activity), interests, titles)
     all_visits = "web_health_visits + web_other_visits"
     return (
         members.join(visits.groupBy("member_id").agg(*exprs(*aggregates)), "member_id", "left")
@@ -181,6 +190,12 @@ def with_vocabulary_concentration(frame: DataFrame, vocabulary: Vocabulary) -> D
     )
 
 
+def with_title_ratios(frame: DataFrame) -> DataFrame:
+    """Add `web_title_ratios`, each title's share of the visits in `web_title_counts`."""
+    ratios = "transform(web_title_counts, n -> n / greatest(_total, 1)) AS web_title_ratios"
+    return _with_title_total(frame).selectExpr("* EXCEPT (_total)", ratios)
+
+
 def spread_titles(frame: DataFrame, vocabulary: Vocabulary, mode: WebMode) -> DataFrame:
     """Replace `web_title_counts` by the per-title features of a mode, one column each."""
     if mode.concentration:
@@ -198,16 +213,43 @@ def spread_titles(frame: DataFrame, vocabulary: Vocabulary, mode: WebMode) -> Da
     return frame.selectExpr(*columns)
 
 
-def _visits_per_title(web: DataFrame, settings: FeatureSettings) -> DataFrame:
-    return web.groupBy("member_id", *exprs("coalesce(title, '') AS title")).agg(
+def _activity_columns(settings: FeatureSettings) -> list[str]:
+    return [
+        "coalesce(_visits, 0) AS total_web_visits",
+        "coalesce(_days, 0) AS web_active_days",
+        "int(_visits IS NOT NULL) AS has_web_usage",
+        f"{recency_days('last_event', settings)} AS days_since_last_web_visit",
+        f"coalesce(_days, 0) / {settings.window_days} AS web_visits_per_day",
+        f"coalesce(_visits, 0) / {settings.window_days} AS web_sessions_per_day",
+    ]
+
+
+def _visits_per_title(web: DataFrame, settings: FeatureSettings, and_periods: bool) -> DataFrame:
+    """A row per member and title and, if wanted, one without a title per member and period."""
+    visits = web.selectExpr(
+        "member_id", "event_ts", "coalesce(title, '') AS title", f"{PERIOD} AS period"
+    )
+    keys = ["member_id", "title"]
+    both = visits.groupingSets([keys, ["member_id", "period"]], *keys, "period")
+    return (both if and_periods else visits.groupBy(*keys)).agg(
         *exprs(
             "count(*) AS visits",
             f"count_if(event_ts < {literal(settings.late_from)}) AS early_visits",
             f"count_if(event_ts >= {literal(settings.late_from)}) AS late_visits",
+            f"{DAYS_IN_PERIOD} AS days",
+            "max(event_ts) AS last_event",
         )
     )
 
 
+def _dense(entries: str, size: int) -> str:
+    """An array of `size` counts, from sorted entries of `slot` and `visits` or from null."""
+    gap = f"entry.slot - coalesce(get({entries}, place - 1).slot, -1) - 1"
+    runs = f"(entry, place) -> concat(array_repeat(0L, {gap}), array(entry.visits))"
+    up_to_the_last = f"coalesce(flatten(transform({entries}, {runs})), array())"
+    return f"slice(concat({up_to_the_last}, array_repeat(0L, {size})), 1, {size})"
+
+
 def _with_interests(
     visits: DataFrame, interests: Mapping[str, Sequence[str]], known_titles: Sequence[str]
 ) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.features import app, claims, members, titles, web
 from staylift.features.model_input import FeatureSpace, model_rows, per_position
-from staylift.features.titles import Vocabulary
-from staylift.frames import concurrently, small_table
-from staylift.functions.sql import array_of, exprs
+from staylift.frames import checkpointed, concurrently, small_table
+from staylift.functions.sql import exprs
 from staylift.plans.ingest import read_aligned_scoring
 from staylift.settings import DEFAULTS, Settings
 from staylift.sources.run_folder import RunFolder
@@ -117,8 +117,8 @@ def app_period_shift(
 def web_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each member's web use: volume, active days, variety of titles and recency."""
     labelled, visits = _members_and(spark, data_dir, TRAINING.web)
-    active = web.with_web_activity(labelled, visits, settings.features)
-    return web.with_reading_features(active, visits, settings.features).selectExpr(
+    engagement = web.with_reading_features(labelled, visits, settings.features, and_activity=True)
+    return engagement.selectExpr(
         "member_id",
         "total_web_visits",
         "web_active_days",
@@ -179,23 +179,19 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_counts_and_ratios(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Each member's visits to every title, as counts and as shares.
 
     Stores `title_features` with one column per count and share, and returns them as two arrays.
     """
     labelled, visits = _members_and(spark, data_dir, TRAINING.web)
-    vocabulary = Vocabulary.of(visits)
-    reading = web.with_reading_features(labelled, visits, DEFAULTS.features, vocabulary)
-    both = web.WebMode(counts=True, ratios=True)
-    wide = web.spread_titles(reading.select("member_id", "web_title_counts"), vocabulary, both)
-    stored = RunFolder(spark, out_dir, "title_counts_and_ratios").table("title_features", wide)
-    return stored.selectExpr(
-        "member_id",
-        f"{array_of(vocabulary.column_names('cnt'), 'bigint')} AS web_title_counts",
-        f"{array_of(vocabulary.column_names('ratio'), 'double')} AS web_title_ratios",
-    )
+    vocabulary = web.vocabulary_for(visits, replace(settings.features, web_mode="counts"))
+    reading = web.with_reading_features(labelled, visits, settings.features, vocabulary)
+    counts = checkpointed(reading.select("member_id", "web_title_counts"))
+    wide = web.spread_titles(counts, vocabulary, web.WebMode(counts=True, ratios=True))
+    RunFolder(spark, out_dir, "title_counts_and_ratios").table("title_features", wide)
+    return web.with_title_ratios(counts)
 
 
 def title_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +220,8 @@ def web_feature_modes(
     chosen = {name: web.web_mode(name) for name in modes}
     run = RunFolder(spark, out_dir, "web_feature_modes")
     labelled, visits = _members_and(spark, data_dir, TRAINING.web)
-    vocabulary = Vocabulary.of(visits)
+    richest = max(chosen, key=chosen.get)
+    vocabulary = web.vocabulary_for(visits, replace(settings.features, web_mode=richest))
     shared = run.table(
         "web_aggregates", web.with_web_aggregates(labelled, visits, settings.features, vocabulary)
     )
@@ -284,7 +281,7 @@ def member_feature_table(
 ) -> DataFrame:
     """Every labelled member with all features, the visits per title as one array."""
     cohort = read_training(spark, data_dir)
-    vocabulary = Vocabulary.of(cohort.web)
+    vocabulary = web.vocabulary_for(cohort.web, settings.features)
     table = members.compact_features(cohort, settings.features, vocabulary)
     return web.with_vocabulary_concentration(table, vocabulary)
 
@@ -296,7 +293,7 @@ def scoring_feature_table(
 
     There is a row for each member row with a usable key, so repeated members stay repeated.
     """
-    vocabulary = Vocabulary.of(read_table(spark, data_dir, TRAINING.web))
+    vocabulary = web.vocabulary_for(read_table(spark, data_dir, TRAINING.web), settings.features)
     cohort = read_aligned_scoring(spark, data_dir)
     table = members.compact_features(cohort, settings.features, vocabulary, repeated_keys=True)
     return web.with_vocabulary_concentration(table, vocabulary)

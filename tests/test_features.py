@@ -6,8 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from staylift.errors import InputError
-from staylift.features import titles, web
+from staylift.features import web
 from staylift.features.activity import activity_per_member
 from staylift.features.members import member_features
 from staylift.features.model_input import FeatureSpace, model_rows
@@ -108,10 +107,15 @@ def test_unknown_web_mode_is_rejected(spark, odd_dir, one_member):
         features.web_feature_modes(spark, odd_dir, modes=["all"])
 
 
-def test_too_many_titles_for_columns_is_an_error_not_a_cut(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(titles, "MAX_TITLE_COLUMNS", 3)
-    with pytest.raises(InputError, match="titles"):
-        Vocabulary.of(read_table(spark, odd_dir, TRAINING.web))
+def test_the_settings_choose_which_titles_become_features(spark, odd_dir):
+    def title_counts(**changes) -> np.ndarray:
+        settings = replace(DEFAULTS, features=replace(DEFAULTS.features, **changes))
+        table = features.member_feature_table(spark, odd_dir, settings).orderBy("member_id")
+        return np.array([row[0] for row in table.select("web_title_counts").collect()])
+
+    known = Vocabulary.of(read_table(spark, odd_dir, TRAINING.web)).titles
+    assert np.array_equal(title_counts(titles=(known[4], known[2])), title_counts()[:, [2, 4]])
+    assert title_counts(web_mode="agg_only").size == 0
 
 
 def test_url_estimates_hold_for_tiny_and_huge_accounts(spark):
