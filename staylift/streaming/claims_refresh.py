@@ -57,14 +57,16 @@ class ClaimFeatureTable:
         self._ledger.append(unseen, max(self._ledger.versions(), default=0) + 1)
 
     def refresh(self) -> None:
-        """Bring the features up to the ledger: for all members at first, then for those touched."""
+        """Bring the features up to the ledger, for members who have new claims or are new."""
         applied = self._features.last_version()
         pending = [version for version in self._ledger.versions() if version > (applied or 0)]
         if not pending:
             return
         members, claims = self._members, self._ledger.read()
         if applied is not None:
-            touched = lookup_table(self._ledger.read(pending).select("member_id").distinct())
+            joined = members.join(self.read(), "member_id", "anti")
+            claimants = self._ledger.read(pending).select("member_id")
+            touched = lookup_table(claimants.union(joined).distinct())
             members = members.join(touched, "member_id", "semi")
             claims = claims.join(touched, "member_id", "semi")
         self._features.upsert(self._features_of(members, claims), pending[-1])

@@ -64,7 +64,8 @@ def live_health_visits(
         .agg(*exprs("count(*) AS total_web_visits", f"count_if({is_health}) AS web_health_visits"))
         .selectExpr("*", "web_health_visits / total_web_visits AS web_health_ratio")
     )
-    return _upserted(totals, folder, ["member_id"], known=members)
+    live = _upserted(totals, folder, ["member_id"])
+    return live._replace(read=lambda: live.read().join(members, "member_id", "semi"))
 
 
 def live_disengagement(
@@ -76,7 +77,8 @@ def live_disengagement(
 ) -> LiveTable:
     """Which of the static `members` have gone quiet in both the app and the web stream.
 
-    A new table starts out with every member as a non-user.
+    Totals are stored for every key and meet the members only when read. So a member without
+    events is a non-user, and one who joins later still gets the events that came before.
     """
 
     def with_flags(totals: DataFrame) -> DataFrame:
@@ -91,14 +93,13 @@ def live_disengagement(
         .groupBy("member_id")
         .agg(*exprs("count(*) AS total_digital_interactions", "max(event_ts) AS last_digital_ts"))
     )
-    live = _upserted(with_flags(totals), folder, ["member_id"], known=members)
-    unseen = members.selectExpr(
-        "member_id",
-        "0L AS total_digital_interactions",
-        "cast(NULL AS timestamp_ntz) AS last_digital_ts",
-    )
-    live.store(with_flags(unseen), 0)
-    return live
+    live = _upserted(totals, folder, ["member_id"])
+
+    def read() -> DataFrame:
+        everyone = members.select("member_id").join(live.read(), "member_id", "left")
+        return with_flags(everyone.fillna(0, ["total_digital_interactions"]))
+
+    return live._replace(read=read)
 
 
 def live_ipw_uplift(
@@ -109,16 +110,7 @@ def live_ipw_uplift(
     return _upserted(estimates.drop(*OUTCOME_COUNTS), folder, CONFIG)
 
 
-def _upserted(
-    totals: DataFrame, folder: PathLike, keys: Sequence[str], known: DataFrame | None = None
-) -> LiveTable:
-    """Upsert each batch's changed totals, optionally only those whose keys are in `known`."""
+def _upserted(totals: DataFrame, folder: PathLike, keys: Sequence[str]) -> LiveTable:
+    """Upsert each batch's changed totals."""
     table = KeyedTable(totals.sparkSession, folder, totals.schema, keys)
-
-    def store(changed: DataFrame, version: int) -> None:
-        if known is not None:
-            # Unlike a semi join, this lets Spark broadcast a batch that it has measured as small.
-            changed = changed.join(known.select(*keys), list(keys))
-        table.upsert(changed, version)
-
-    return LiveTable(totals, folder, store, table.read)
+    return LiveTable(totals, folder, table.upsert, table.read)

@@ -126,3 +126,21 @@ def test_claim_features_survive_redelivery_and_an_interrupted_merge(spark, odd_d
     before = rows(table.read())
     assert rows(live.merge_claims_delivery(spark, odd_dir, tmp_path)) == before
     assert spark.read.parquet(f"{tmp_path}/features/changes").where("version > 3").isEmpty()
+
+
+def test_members_who_join_between_deliveries_get_their_earlier_claims(spark, odd_dir, tmp_path):
+    members, claims = (read_table(spark, odd_dir, t) for t in (TRAINING.members, TRAINING.claims))
+    ClaimFeatureTable(members.where("member_id % 2 = 0"), tmp_path).merge(claims)
+    table = ClaimFeatureTable(members, tmp_path)
+    table.merge(claims.limit(0))
+    batch = joined(features_sql.CLAIMS_SUMMARY, features_sql.PRIORITY_CONDITIONS)
+    assert_matches_sql(table.read(), odd_dir, columns_of(table.read(), batch))
+
+
+def test_members_who_join_later_get_their_earlier_events(spark, odd_dir, tmp_path):
+    deliver(tmp_path, ["app_usage", "web_visits"], 0, deliveries=1)
+    for members in (TABLES["churn_labels"][::2], TABLES["churn_labels"]):
+        cohorts.write_tables(tmp_path, {"churn_labels": members})
+        stored = live.follow_disengagement(spark, str(tmp_path), str(tmp_path / "out"))
+    flags, batch = stored.drop("last_digital_ts"), f"({features_sql.CROSS_CHANNEL_ENGAGEMENT})"
+    assert_matches_sql(flags, odd_dir, columns_of(flags, batch))
