@@ -17,6 +17,7 @@ from staylift.errors import InputError
 from staylift.plans import (
     audit,
     campaigns,
+    classifiers,
     evaluation,
     features,
     ingest,
@@ -32,7 +33,7 @@ from staylift.session import build_session
 from staylift.settings import DEFAULTS, Settings, with_overrides
 
 _JOB_MODULES = (
-    *(outreach, audit, search, ranking, training, campaigns, evaluation),
+    *(outreach, audit, search, ranking, training, classifiers, campaigns, evaluation),
     *(preparation, features, quality, ingest, live),
 )
 
@@ -80,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter, purpose in (
             ("data_dir", "the folder of the input tables"),
             ("run_dir", "the output folder of an earlier run"),
+            ("ranking_dir", "a stored feature ranking, to use instead of making one"),
             ("out_dir", "the folder for what the job stores"),
         ):
             if parameter in parameters:

@@ -1,8 +1,8 @@
 """Training members as a cached DataFrame of NumPy blocks, and sums over those blocks.
 
-Members are hashed into blocks of bounded size and sorted within them, and sums are added in block
-order. A model therefore depends on the members and the seed alone: not on the input's layout, the
-size of the cluster or a task having been run twice.
+Members are hashed into blocks of bounded size and sorted within them, so a block is the same
+whatever the input's layout and however often a task is run. Blocks are only the unit of work: the
+trainers' sums are over all members.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing
+from functools import reduce
 from itertools import groupby
 from types import SimpleNamespace
 from typing import Any
@@ -29,21 +30,20 @@ from staylift.models.data import Fit, TrainingData, design_matrix
 # A block holds about this many feature values (32 MB), however many members there are.
 BLOCK_VALUES = 4_000_000
 
-# Cohorts too small to fill many blocks are still cut into a few, to keep several cores busy.
-_SMALL_BLOCK_MEMBERS = 10_000
-_FEW_BLOCKS = 8
+# So few partial sums of a key are fetched as they are, which saves a stage.
+_FEW_PARTS = 8
 
 # The most partial sums of one key that a task adds up; more are added in further stages.
 FAN_IN = 128
 
 # The most pieces of one model that a task works through and adds up before the shuffle.
-_BUNDLE_PIECES = 16
+_BUNDLE_PIECES = 64
 
 _LAYOUT = pa.schema({"key": pa.list_(pa.int32()), "block": pa.int32(), "payload": pa.binary()})
 _SCHEMA = from_arrow_schema(_LAYOUT)
 
-# A block's named arrays. Those of `member_blocks` are `index`, `design`, `arm` and `where`, which
-# maps each SQL condition of the fits to a mask over the block's members.
+# A block's named arrays. Those of `member_blocks` are `index`, `design`, `arm`, `draw` (a hash of
+# each member's key) and `where`, which maps each SQL condition of the fits to a mask.
 Block = SimpleNamespace
 Key = tuple[int, ...]
 Sums = dict[Key, np.ndarray]
@@ -54,7 +54,7 @@ class Blocks:
     """Cached blocks. After the loss of an executor Spark rebuilds them from the stored rows."""
 
     def __init__(self, frame: DataFrame, count: int) -> None:
-        self._frame = frame
+        self._frame = frame.persist()
         self.count = count
         self.cores = frame.sparkSession.sparkContext.defaultParallelism
 
@@ -72,7 +72,7 @@ class Blocks:
             for (_, index), bundle in groupby(records, lambda record: record[:2]):
                 totals: Sums = {}
                 for key, values in (term for _, _, block in bundle for term in measure(block)):
-                    totals[key] = totals[key] + values if key in totals else values
+                    totals[key] = _wide_sum(totals[key], values) if key in totals else values
                 yield from ((key, index, values) for key, values in totals.items())
 
         def concluded(records: Iterator[_Record]) -> Iterator[_Record]:
@@ -80,8 +80,13 @@ class Blocks:
                 yield key, group, conclude(key, values)
 
         fan_in, parts = FAN_IN, self.count
+        if parts == 1:
+            # Each task has complete sums, so there is nothing to shuffle.
+            whole = (lambda records: concluded(measured(records))) if conclude else measured
+            fetched = _unpack(_map_records(self._frame, whole).toArrow())
+            return {key: values for key, _, values in fetched}
         sums = _map_records(self._frame, measured)
-        while parts > (fan_in if conclude else min(fan_in, _FEW_BLOCKS)):
+        while parts > (fan_in if conclude else min(fan_in, _FEW_PARTS)):
             sums = _map_records(self._gather(sums, parts), lambda rows: _add_up(rows, fan_in))
             parts = math.ceil(parts / fan_in)
         if conclude:
@@ -92,12 +97,13 @@ class Blocks:
             sums.rdd.cleanShuffleDependencies()
         return {key: values for key, _, values in _add_up(last_terms, fan_in)}
 
-    @contextmanager
-    def derive(self, prepare: Callable[[Block], Iterable[Block]], models: int) -> Iterator[Blocks]:
-        """Cache the pieces that `prepare` makes of each block for so many models.
+    def derive(
+        self, prepare: Callable[[Block], Iterable[Block]], per_block: int
+    ) -> AbstractContextManager[Blocks]:
+        """Cache the pieces, such as one per model, that `prepare` makes of each block.
 
-        In a large cohort a task gets one model's pieces of several blocks, rather than several
-        models' pieces of one block. That is as much work, but leaves far fewer sums to shuffle.
+        A task gets one model's pieces of many blocks, rather than many models' pieces of one block.
+        It adds up their sums, so what is shuffled follows the tasks and not the blocks.
         """
 
         def prepared(records: Iterator[_Record]) -> Iterator[_Record]:
@@ -105,38 +111,53 @@ class Blocks:
                 for number, piece in enumerate(prepare(block)):
                     yield (number,), index, piece
 
-        bundle_size = max(1, min(models, self.count // _FEW_BLOCKS, _BUNDLE_PIECES))
-        bundle, bundles = f"int(block DIV {bundle_size})", math.ceil(self.count / bundle_size)
-        tasks = self.cores * math.ceil(self.count / self.cores)
+        for_the_cores = min(self.count, self.cores // per_block)
+        bundles = max(for_the_cores, math.ceil(self.count / _BUNDLE_PIECES))
+        rounds = math.ceil(self.count * per_block / (_BUNDLE_PIECES * self.cores))
+        tasks = min(bundles * per_block, 2 * rounds * self.cores)
         pieces = (
             _map_records(self._frame, prepared)
-            .repartitionById(tasks, F.expr(f"(key[0] * {bundles} + {bundle}) % {tasks}"))
-            .sortWithinPartitions("key", "block")
-            .selectExpr("key", f"{bundle} AS block", "payload")
+            .selectExpr("*", f"block % {bundles} AS bundle")
+            .repartitionById(tasks, F.expr(f"(key[0] * {bundles} + bundle) % {tasks}"))
+            .sortWithinPartitions("key", "bundle", "block")
+            .selectExpr("key", "bundle AS block", "payload")
         )
-        with _cached(pieces):
-            yield Blocks(pieces, bundles)
+        return closing(Blocks(pieces, bundles))
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every cached block by what `change` makes of it."""
+
+        def changed(records: Iterator[_Record]) -> Iterator[_Record]:
+            return ((key, index, change(block)) for key, index, block in records)
+
+        outdated, self._frame = self._frame, _map_records(self._frame, changed).persist()
+        try:
+            self._frame.count()
+        finally:
+            outdated.unpersist()
+
+    def close(self) -> None:
+        self._frame.unpersist()
 
     def _gather(self, sums: DataFrame, parts: int) -> DataFrame:
         """Bring each key's partial sums together in groups of `FAN_IN`, in block order."""
-        tasks = max(self.cores, parts // _FEW_BLOCKS)
+        tasks = max(self.cores, parts // _FEW_PARTS)
         # Neighbouring keys have sums of like size, so dealing them in turn is fairer than a hash.
         place = f"aggregate(key, 1009 * (block DIV {FAN_IN}), (place, part) -> 5 * place + part)"
         dealt = sums.repartitionById(tasks, F.expr(f"int({place} % {tasks})"))
         return dealt.sortWithinPartitions("key", "block")
 
 
-def block_count(members: int, width: int) -> int:
-    """The number of blocks for so many members with `width` values each; never just one."""
-    for_memory = math.ceil(members * width / BLOCK_VALUES)
-    return max(2, for_memory, min(_FEW_BLOCKS, math.ceil(members / _SMALL_BLOCK_MEMBERS)))
-
+def member_blocks(
+    data: TrainingData, fits: Sequence[Fit], block_members: int | None = None
+) -> AbstractContextManager[Blocks]:
+    """The training members in blocks, cached for the duration of a `with` statement.
 
-@contextmanager
-def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
-    """The training members in blocks, cached for the duration of the `with` statement."""
+    A block has about `block_members`, by default as many as make `BLOCK_VALUES`.
+    """
     conditions = list(dict.fromkeys(text for fit in fits for text in fit.conditions))
-    count = block_count(data.rows.count(), len(data.space.column_features))
+    block_members = block_members or BLOCK_VALUES / max(1, len(data.space.column_features))
+    count = max(1, math.ceil(data.rows.count() / block_members))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -147,6 +168,7 @@ def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
                 index=index,
                 design=design_matrix(members),
                 arm=members.column("outreach").to_numpy(),
+                draw=members.column("draw").to_numpy().view(np.uint64),
                 where=dict(zip(conditions, masks.T.copy())),
             )
             yield _pack([((), index, block)])
@@ -154,6 +176,7 @@ def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
     packed = (
         data.rows.selectExpr(
             f"int(pmod(xxhash64(bigint(member_id)), {count})) AS block",
+            "xxhash64('draw', bigint(member_id)) AS draw",
             "member_id",
             "outreach",
             "design",
@@ -163,8 +186,7 @@ def member_blocks(data: TrainingData, fits: Sequence[Fit]) -> Iterator[Blocks]:
         .sortWithinPartitions("member_id")
         .mapInArrow(pack, _SCHEMA)
     )
-    with _cached(packed):
-        yield Blocks(packed, count)
+    return closing(Blocks(packed, count))
 
 
 def class_sizes(blocks: Blocks, fits: Sequence[Fit], need_both: bool = True) -> list[np.ndarray]:
@@ -185,15 +207,6 @@ def class_sizes(blocks: Blocks, fits: Sequence[Fit], need_both: bool = True) ->
     return sizes
 
 
-@contextmanager
-def _cached(frame: DataFrame) -> Iterator[None]:
-    frame.persist()
-    try:
-        yield
-    finally:
-        frame.unpersist()
-
-
 def _map_records(
     frame: DataFrame, change: Callable[[Iterator[_Record]], Iterator[_Record]]
 ) -> DataFrame:
@@ -214,10 +227,11 @@ def _map_records(
 def _add_up(records: Iterable[_Record], fan_in: int) -> Iterator[_Record]:
     """Sum sorted records in double precision, by key and by group of `fan_in` blocks."""
     for (key, group), terms in groupby(records, lambda record: (record[0], record[1] // fan_in)):
-        total = next(terms)[2] + np.float64(0)
-        for _, _, values in terms:
-            total += values
-        yield key, group, total
+        yield key, group, reduce(_wide_sum, (values for _, _, values in terms))
+
+
+def _wide_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.add(left, right, dtype=np.result_type(left, right, np.float64))
 
 
 def _pack(records: Sequence[_Record]) -> pa.RecordBatch:

@@ -1,44 +1,54 @@
-"""Gradient boosting of symmetric trees from histograms that Spark sums over all members.
+"""Gradient boosting from histograms that Spark sums over all members.
 
 Growing one tree after another takes a pass over the data per level, some 18,000 for 3,000 trees of
 depth 6. Here trees grow in overlapping *waves*. Each pass starts a wave, adds a level to every wave
 under way, gives leaf values to the oldest and measures the one before it on the validation members.
 That is `trees / wave_size + depth` passes, for any number of models.
 
-A split is thus chosen before some earlier trees are finished. Two corrections make up for it:
+The trees of a wave still get their leaf values one after another: the pass also sums how their
+leaves overlap, which tells how each tree changes the gradients of the next. Splits, though, are
+chosen before some earlier trees are finished, and two corrections make up for that:
 
-* A block goes through the unfinished trees in order and applies its own estimate of each, as far as
-  it has grown, before it sums the gradients for those that follow. So the learning rate holds per
-  tree, not per wave.
-* The trees of a wave choose the splits of one level together. Each choice will take `rate` of a
-  column's signal, so that column's gain is discounted for the trees that follow.
+* Every unfinished tree has provisional node values from the splits that it has so far, and a
+  tree's gradients are taken after applying all trees before it.
+* Each split will take `rate` of a column's signal, so the trees that follow in the same pass see
+  that column discounted.
+
+A forest does not depend on how the members are cut into blocks or tasks. Thresholds are exact
+quantiles, row samples are keyed by tree and member, and what a member adds to a sum is rounded to
+a fixed binary place, which makes the sums exact in any order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 
-from staylift.models.blocks import Block, Blocks, Key, Sums, class_sizes, member_blocks
+from staylift.models.blocks import Block, Blocks, Key, class_sizes, member_blocks
 from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
-from staylift.models.trees import Forest, Histograms, Splits, add_leaves, by_column, nodes
+from staylift.models.quantiles import exact_quantiles
+from staylift.models.trees import Forest, Histograms, Splits, by_column, nodes, questions
 from staylift.settings import BoostingSettings
 
-# No bin exceeds this one, so a level that asks for it splits nobody off.
+# No bin exceeds this one, so a question that asks for it splits nobody off.
 _NO_SPLIT = 255
 
 # Gains below this are rounding noise.
 _MIN_GAIN = 1e-6
 
-# So many trees' histograms are taken from the same gradients, and travel together.
-_BATCH_TREES = 10
+# Doubles add multiples of this without rounding, for cohorts of up to some billions.
+_QUANTUM = 2.0**-22
+
+# Finished trees are added to the members' cached margins once there are so many of them.
+_REPLAYED_TREES = 400
 
-# What a pass sums.
-_HISTOGRAMS, _LEAF_SUMS, _VALIDATION_LOSS = range(3)
+# A node's split, how it moves the two children's values, and the node's share of all weight.
+_CHOICE = np.dtype(
+    [("column", "i4"), ("bin", "u1"), ("gain", "f8"), ("moves", "f8", 2), ("share", "f8")]
+)
 
 
 def train_boosted(
@@ -48,81 +58,96 @@ def train_boosted(
     if not 2 <= settings.max_bins <= _NO_SPLIT or settings.l2 <= 0:
         raise ValueError(f"Boosting needs 2 to {_NO_SPLIT} bins and a positive l2.")
     with member_blocks(data, fits) as blocks:
-        sizes = class_sizes(blocks, fits, need_both)
-        splits = _candidate_splits(blocks, fits, settings.max_bins)
-        growers = [_Grower(n, fit, sizes[n], splits[n], settings) for n, fit in enumerate(fits)]
-        # With cores to spare, several tasks share the work on one block.
-        lanes = max(1, min(settings.depth, blocks.cores // (len(fits) * blocks.count)))
-        with blocks.derive(partial(_bin_members, fits, splits, lanes), len(fits)) as binned:
-            while steps := {n: grower.step() for n, grower in enumerate(growers) if grower.busy}:
-                sums = binned.total(
-                    partial(_measure, steps, settings), partial(_conclude, splits, settings.l2)
-                )
-                for number, step in steps.items():
-                    growers[number].advance(step, sums)
+        return grow_forests(blocks, fits, class_sizes(blocks, fits, need_both), settings)
+
+
+def grow_forests(
+    blocks: Blocks, fits: Sequence[Fit], sizes: Sequence[np.ndarray], settings: BoostingSettings
+) -> list[Forest]:
+    """`train_boosted` on blocks of members, given each fit's class sizes."""
+    splits = _candidate_splits(blocks, fits, sizes, settings.max_bins)
+    growers = [_Grower(fit.seed, *own, settings) for fit, *own in zip(fits, sizes, splits)]
+    # With cores to spare, several tasks share the levels of one model.
+    lanes = max(1, min(settings.depth, blocks.cores // len(fits)))
+    bin_members = partial(_bin_members, fits, splits, [g.base_margin for g in growers], lanes)
+    with blocks.derive(bin_members, len(fits) * lanes) as binned:
+        while steps := {n: grower.step() for n, grower in enumerate(growers) if grower.busy}:
+            usable = {number: growers[number].usable_columns() for number in steps}
+            sums = binned.total(
+                partial(_measure, steps, settings), partial(_conclude, splits, usable, settings)
+            )
+            settled = max(step.waves[-1].start for step in steps.values())
+            if settled >= _REPLAYED_TREES:
+                binned.update(partial(_settle, steps, settings))
+            for number in steps:
+                growers[number].advance({age: sums[n, age] for n, age in sums if n == number})
+                growers[number].cached += settled if settled >= _REPLAYED_TREES else 0
     return [grower.forest() for grower in growers]
 
 
 class _Step(NamedTuple):
-    """One model's trees so far, and which of them are due for what in the coming pass."""
+    """One model's trees that the cached margins lack, and among them the wave of each age.
+
+    A wave younger than `depth` passes is due for that level's splits, the next for its leaf values
+    and the last for validation.
+    """
 
     columns: np.ndarray
     bins: np.ndarray
-    leaves: np.ndarray
-    base_margin: float
-    members: float
-    seed: int
-    to_deepen: list[slice]
-    to_finish: slice
-    to_validate: slice
+    values: np.ndarray
+    salts: np.ndarray
+    waves: list[slice]
 
 
 class _Grower:
     """The state of one model's training, which holds trees but no members."""
 
     def __init__(
-        self, number: int, fit: Fit, classes: np.ndarray, splits: Splits, settings: BoostingSettings
+        self, seed: int, classes: np.ndarray, splits: Splits, settings: BoostingSettings
     ) -> None:
-        self.busy = True
-        self._number, self._fit, self._splits, self._settings = number, fit, splits, settings
-        self._members = classes.sum()
-        self._base_margin = float(np.log((classes[1] + 0.5) / (classes[0] + 0.5)))
-        shape = (settings.trees, settings.depth)
+        self.busy, self.cached = True, 0
+        self.base_margin = float(np.log((classes[1] + 0.5) / (classes[0] + 0.5)))
+        self._seed, self._splits, self._settings = seed, splits, settings
+        shape = (settings.trees, questions(settings.depth, settings.symmetric).start)
         self._columns = np.zeros(shape, np.int32)
         self._bins = np.full(shape, _NO_SPLIT, np.uint8)
         self._gains = np.zeros(shape)
-        self._leaves = np.zeros((settings.trees, 2**settings.depth), np.float32)
-        draws = np.random.default_rng(fit.seed).random((settings.trees, len(fit.columns)))
-        self._usable = draws.argsort(axis=1) < max(1, round(settings.column_share * draws.shape[1]))
+        self._values = np.zeros((settings.trees, 2**settings.depth), np.float32)
+        self._salts = np.random.default_rng(seed).integers(0, 2**64, settings.trees, np.uint64) | 1
         self._passes = 0
         self._kept, self._best_loss = settings.trees, np.inf
 
     def step(self) -> _Step:
-        depth, started = self._settings.depth, self._wave(0).stop
+        waves = [self._wave(age) for age in range(self._settings.depth + 2)]
+        lacking = slice(self.cached, waves[0].stop)
         return _Step(
-            self._columns[:started],
-            self._bins[:started],
-            self._leaves[: self._wave(depth).start],
-            self._base_margin,
-            self._members,
-            self._fit.seed,
-            to_deepen=[self._wave(level) for level in range(depth)],
-            to_finish=self._wave(depth),
-            to_validate=self._wave(depth + 1) if self._settings.patience else slice(0, 0),
+            *(part[lacking] for part in (self._columns, self._bins, self._values, self._salts)),
+            [slice(wave.start - self.cached, wave.stop - self.cached) for wave in waves],
         )
 
-    def advance(self, step: _Step, sums: Sums) -> None:
-        """Take in the pass that `step` asked for."""
-        settings, finished = self._settings, step.to_finish
-        if _trees(finished):
-            gradients, hessians = sums[_key(_LEAF_SUMS, self._number, finished)]
-            self._leaves[finished] = -settings.rate * gradients / (hessians + settings.l2)
-        for level, wave in enumerate(step.to_deepen):
-            self._deepen(level, wave, sums)
-        if _trees(step.to_validate):
-            losses = sums[_key(_VALIDATION_LOSS, self._number, step.to_validate)]
-            self._keep_best(_trees(step.to_validate), losses)
-        last = step.to_validate if settings.patience else finished
+    def usable_columns(self) -> list[np.ndarray]:
+        """For each growing wave, by age, the columns that each of its trees may ask about."""
+        width = len(self._splits.columns)
+        masks = []
+        for wave in map(self._wave, range(self._settings.depth)):
+            random = np.random.default_rng([self._seed, wave.start, 1])
+            draws = random.random((wave.stop - wave.start, width))
+            masks.append(draws.argsort(axis=1) < max(1, round(self._settings.column_share * width)))
+        return masks
+
+    def advance(self, found: dict[int, np.ndarray]) -> None:
+        """Take in what a pass found for the wave of each age."""
+        settings, signal_left = self._settings, np.ones(len(self._splits.columns))
+        for age in sorted(found, reverse=True):
+            wave = self._wave(age)
+            if age > settings.depth:
+                self._keep_best(range(wave.start, wave.stop), found[age])
+            elif age == settings.depth:
+                self._values[wave] = found[age]
+            else:
+                for tree, choices in enumerate(found[age], wave.start):
+                    self._deepen(tree, age, choices, signal_left)
+        last = self._wave(settings.depth + bool(settings.patience))
         self.busy = self.busy and last.stop < settings.trees
         self._passes += 1
 
@@ -130,11 +155,12 @@ class _Grower:
         columns, bins = self._columns[: self._kept], self._bins[: self._kept]
         slots = np.where(bins == _NO_SPLIT, -1, self._splits.starts[columns] + bins)
         return Forest(
-            np.array(self._fit.columns)[columns],
+            self._splits.columns[columns],
             np.append(self._splits.thresholds, np.float32(np.inf))[slots],
             self._gains[: self._kept],
-            self._leaves[: self._kept],
-            self._base_margin,
+            self._values[: self._kept],
+            self.base_margin,
+            self._settings.symmetric,
         )
 
     def _wave(self, age: int) -> slice:
@@ -143,18 +169,14 @@ class _Grower:
         start = (self._passes - age) * size
         return slice(min(max(start, 0), trees), min(max(start + size, 0), trees))
 
-    def _deepen(self, level: int, wave: slice, sums: Sums) -> None:
-        """Give each tree of a wave its split at one level."""
-        signal_left = np.ones(len(self._fit.columns))
-        for batch in _batches(wave):
-            candidates = sums[_key(_HISTOGRAMS, self._number, batch)]
-            for tree, (gains, bins) in zip(_trees(batch), candidates):
-                gains = gains * self._usable[tree] * signal_left**2
-                column = gains.argmax()
-                if gains[column] > _MIN_GAIN:
-                    self._columns[tree, level], self._bins[tree, level] = column, bins[column]
-                    self._gains[tree, level] = gains[column]
-                    signal_left[column] *= 1 - self._settings.rate
+    def _deepen(self, tree: int, level: int, choices: np.ndarray, signal_left: np.ndarray) -> None:
+        """Give a tree the `_CHOICE` of each node of a level, and its children provisional values."""
+        asked, columns = questions(level, self._settings.symmetric), choices["column"]
+        for table, field in (self._columns, "column"), (self._bins, "bin"), (self._gains, "gain"):
+            table[tree, asked] = choices[field][: asked.stop - asked.start]
+        moves = choices["moves"] * signal_left[columns, None]
+        self._values[tree, : moves.size] = (self._values[tree, : len(moves), None] + moves).ravel()
+        np.multiply.at(signal_left, columns, 1 - self._settings.rate * choices["share"])
 
     def _keep_best(self, trees: range, losses: np.ndarray) -> None:
         for tree, loss in zip(trees, losses):
@@ -165,154 +187,177 @@ class _Grower:
                 return
 
 
-def _trees(wave: slice) -> range:
-    return range(wave.start, wave.stop)
-
-
-def _batches(wave: slice) -> list[slice]:
-    starts = _trees(wave)[::_BATCH_TREES]
-    return [slice(start, min(start + _BATCH_TREES, wave.stop)) for start in starts]
-
-
-def _key(kind: int, fit: int, trees: slice) -> Key:
-    """A sum's key, in which a wave's batches are neighbours and so go to different tasks."""
-    batch, offset = divmod(trees.start, _BATCH_TREES)
-    return kind, offset, fit, batch
-
-
-def _candidate_splits(blocks: Blocks, fits: Sequence[Fit], max_bins: int) -> list[Splits]:
+def _candidate_splits(
+    blocks: Blocks, fits: Sequence[Fit], sizes: Sequence[np.ndarray], max_bins: int
+) -> list[Splits]:
     """Thresholds at the quantiles of each fit's training members.
 
-    Blocks are random parts of the cohort, so the mean of their quantiles estimates the cohort's.
+    A column that is constant among them, such as a category that only others have, is left out,
+    and so does not even shift the draws of the column sample.
     """
-    conditions = list(dict.fromkeys(fit.train for fit in fits))
-
-    def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
-        for number, condition in enumerate(conditions):
-            if members := block.where[condition].sum():
-                values = np.sort(by_column(block.design[block.where[condition]]))
-                quantiles = values[:, np.linspace(0, members - 1, max_bins).astype(int)]
-                yield (number,), members * np.vstack([quantiles, np.ones(max_bins)])
-
-    totals = blocks.total(measure)
-    thresholds = {}
-    for number, condition in enumerate(conditions):
-        quantiles = (totals[(number,)][:-1] / totals[(number,)][-1]).astype(np.float32)
-        thresholds[condition] = [np.unique(column[column < column[-1]]) for column in quantiles]
-    return [Splits([thresholds[fit.train][column] for column in fit.columns]) for fit in fits]
+    members = {fit.train: int(size.sum()) for fit, size in zip(fits, sizes)}
+    width = 1 + max(column for fit in fits for column in fit.columns)
+    quantiles, splits = exact_quantiles(blocks, members, width, max_bins), []
+    for fit in fits:
+        varying = {
+            column: np.unique(values[values < values[-1]])
+            for column, values in zip(fit.columns, quantiles[fit.train][list(fit.columns)])
+            if values[0] < values[-1]
+        } or {fit.columns[0]: np.float32([np.inf])}
+        splits.append(Splits(list(varying), list(varying.values())))
+    return splits
 
 
 def _bin_members(
-    fits: Sequence[Fit], splits: Sequence[Splits], lanes: int, block: Block
+    fits: Sequence[Fit], splits: Sequence[Splits], bases: Sequence[float], lanes: int, block: Block
 ) -> Iterator[Block]:
     """For each fit, its own members and columns of the block, at one byte per value."""
     values = by_column(block.design)
-    for number, fit in enumerate(fits):
+    for number, (fit, own) in enumerate(zip(fits, splits)):
         train, validation = (
             Block(
-                binned=splits[number].bins(values[np.ix_(fit.columns, block.where[condition])]),
-                positive=block.where[fit.positive][block.where[condition]],
+                binned=own.bins(values[np.ix_(own.columns, chosen)]),
+                positive=block.where[fit.positive][chosen],
+                draw=block.draw[chosen],
+                margins=np.full(chosen.sum(), bases[number]),
             )
-            for condition in (fit.train, fit.validate)
+            for chosen in (block.where[fit.train], block.where[fit.validate])
         )
         for lane in range(lanes):
-            yield Block(
-                index=block.index,
-                fit=number,
-                slot_starts=splits[number].starts,
-                train=train,
-                validation=validation,
-                lane=lane,
-                lanes=lanes,
-            )
+            shares = {"slot_starts": own.starts, "lane": lane, "lanes": lanes}
+            yield Block(fit=number, train=train, validation=validation, **shares)
+
+
+def _settle(steps: dict[int, _Step], settings: BoostingSettings, piece: Block) -> Block:
+    """Add the trees before the oldest wave to a piece's margins."""
+    if step := steps.get(piece.fit):
+        for members in (piece.train, piece.validation):
+            for _ in _apply(step, slice(step.waves[-1].start), settings.depth, members, settings):
+                pass
+    return piece
 
 
 def _measure(
     steps: dict[int, _Step], settings: BoostingSettings, piece: Block
 ) -> Iterator[tuple[Key, np.ndarray]]:
-    """Everything that one model needs from one block in one pass."""
-    if piece.fit not in steps:
+    """What one model needs from one block in one pass, for the waves of the piece's lane."""
+    if not (step := steps.get(piece.fit)):
         return
-    step, train = steps[piece.fit], piece.train
-    margins = _margins(step, train.binned, len(step.leaves))
+    depth, train, validation = settings.depth, piece.train, piece.validation
+    _settle(steps, settings, piece)
     histograms = Histograms(train.binned, piece.slot_starts)
-    lanes_in_turn = cycle(range(piece.lanes))
-
-    if _trees(wave := step.to_finish):
-        sample = _sample(step, piece, wave, settings.row_share)
-        sums = _anticipate(margins, step, wave, settings.depth, train, sample, settings)
-        if next(lanes_in_turn) == piece.lane:
-            yield _key(_LEAF_SUMS, piece.fit, wave), sums
+    for age in range(depth + 1, piece.lane - 1, -1):
+        wave, key = step.waves[age], (piece.fit, age)
+        is_own = age % piece.lanes == piece.lane and wave.start < wave.stop
+        reached = _apply(step, wave, min(age, depth), train, settings)
+        slopes = (_slopes(train, salt, settings.row_share) for salt in step.salts[wave])
+        if is_own and age < depth:
+            yield key, np.array([histograms.of(*tree, 2**age) for tree in zip(slopes, reached)])
+        elif is_own and age == depth:
+            yield key, _leaf_sums(list(slopes), list(reached), 2**depth)
+        elif is_own and settings.patience:
+            losses = [
+                _rounded(log_losses(validation.margins, validation.positive)).sum()
+                for _ in _apply(step, wave, depth, validation, settings)
+            ]
+            yield key, np.array(losses)
+        # The waves of other lanes still move the margins.
+        for _ in reached:
+            pass
+
+
+def _apply(
+    step: _Step, trees: slice, levels: int, members: Block, settings: BoostingSettings
+) -> Iterator[np.ndarray]:
+    """Add one tree after another to the members' margins, yielding the nodes that they reach."""
+    asked = step.columns[trees], step.bins[trees]
+    reached = nodes(members.binned, *asked, levels, settings.symmetric)
+    for node, values in zip(reached, step.values[trees]):
+        members.margins += values.take(node)
+        yield node
+
+
+def _slopes(members: Block, salt: np.uint64, row_share: float) -> np.ndarray:
+    """Each member's gradient and Hessian of the log-loss, or 0 outside the tree's row sample.
+
+    The two are the real and imaginary parts of one number, so one addition sums both. The sample
+    comes from a multiply-shift hash of the member's draw and the tree's odd salt.
+    """
+    predicted = sigmoid(members.margins)
+    parts = np.column_stack([predicted - members.positive, predicted * (1 - predicted)])
+    return _rounded(parts).view(complex)[:, 0] * (members.draw * salt >> 32 < row_share * 2**32)
 
-    for level, wave in reversed(list(enumerate(step.to_deepen))):
-        sample = _sample(step, piece, wave, settings.row_share)
-        for batch in _batches(wave):
-            if next(lanes_in_turn) == piece.lane:
-                slopes = _slopes(margins, train.positive, sample)
-                so_far = step.columns[batch, :level], step.bins[batch, :level]
-                yield _key(_HISTOGRAMS, piece.fit, batch), histograms.of(*slopes, *so_far)
-            if level > 0:
-                _anticipate(margins, step, batch, level, train, sample, settings)
 
-    if _trees(step.to_validate) and next(lanes_in_turn) == piece.lane:
-        losses = _validation_losses(step, piece.validation)
-        yield _key(_VALIDATION_LOSS, piece.fit, step.to_validate), losses
+def _rounded(terms: np.ndarray) -> np.ndarray:
+    return np.rint(terms / _QUANTUM) * _QUANTUM
 
 
-def _conclude(splits: Sequence[Splits], l2: float, key: Key, total: np.ndarray) -> np.ndarray:
-    kind, _, number, _ = key
-    return splits[number].best_per_column(total, l2) if kind == _HISTOGRAMS else total
+def _leaf_sums(slopes: list[np.ndarray], reached: list[np.ndarray], leaves: int) -> np.ndarray:
+    """Rows of sums per leaf: for each tree its gradients, its Hessians, and the part of those
+    Hessians that lies in each leaf of each earlier tree of the wave."""
+    rows = []
+    for tree, (own, leaf) in enumerate(zip(slopes, reached)):
+        hessians, leaf = own.imag.copy(), leaf.astype(np.int64)
+        rows += [np.bincount(leaf, own.real, leaves), np.bincount(leaf, hessians, leaves)]
+        for earlier in reached[:tree]:
+            rows.append(np.bincount(earlier * np.int64(leaves) + leaf, hessians, leaves**2))
+    return np.concatenate(rows, dtype=float).reshape(-1, leaves)
 
 
-def _margins(step: _Step, binned: np.ndarray, trees: int) -> np.ndarray:
-    first = (step.columns[:trees], step.bins[:trees], step.leaves[:trees])
-    return step.base_margin + add_leaves(binned, *first)
+def _conclude(
+    splits: Sequence[Splits],
+    usable: dict[int, list[np.ndarray]],
+    settings: BoostingSettings,
+    key: Key,
+    total: np.ndarray,
+) -> np.ndarray:
+    number, age = key
+    if age < settings.depth:
+        return _choose_splits(total, splits[number], usable[number][age], settings)
+    return _values_in_turn(total, settings) if age == settings.depth else total
 
 
-def _sample(step: _Step, piece: Block, wave: slice, share: float) -> np.ndarray:
-    """The training members that a wave's trees learn from; the same in each of its passes."""
-    draws = np.random.default_rng([step.seed, piece.index, wave.start])
-    return draws.random(len(piece.train.positive)) < share
+def _values_in_turn(rows: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """The leaf values of each tree, from `_leaf_sums` and the values of the trees before it."""
+    values = np.empty(0)
+    while len(rows):
+        (gradients, hessians), overlaps, rows = np.split(rows, [2, 2 + len(values)])
+        gradients = gradients + (values[:, None] * overlaps).sum(axis=0)
+        values = np.append(values, _leaf_values(gradients + 1j * hessians, settings))
+    return values.reshape(-1, 2**settings.depth)
 
 
-def _slopes(
-    margins: np.ndarray, positive: np.ndarray, sample: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each member's gradient and Hessian of the log-loss; 0 outside the sample."""
-    predicted = sigmoid(margins)
-    return (predicted - positive) * sample, predicted * (1 - predicted) * sample
+def _leaf_values(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    return -settings.rate * sums.real / (sums.imag + settings.l2)
 
 
-def _anticipate(
-    margins: np.ndarray,
-    step: _Step,
-    trees: slice,
-    levels: int,
-    train: Block,
-    sample: np.ndarray,
-    settings: BoostingSettings,
+def _choose_splits(
+    histograms: np.ndarray, splits: Splits, usable: np.ndarray, settings: BoostingSettings
 ) -> np.ndarray:
-    """Add the block's own estimate of some unfinished trees to `margins`, one tree after another.
-
-    Returns the gradient and the Hessian sums per tree and node on which the estimates rest.
-    """
-    own_l2 = settings.l2 * max(1, len(margins)) / step.members
-    sums = np.empty((2, len(_trees(trees)), 2**levels))
-    reached = nodes(train.binned, step.columns[trees, :levels], step.bins[trees, :levels])
-    for tree, node in enumerate(reached):
-        for part, slopes in enumerate(_slopes(margins, train.positive, sample)):
-            sums[part, tree] = np.bincount(node, slopes, 2**levels)
-        margins -= (settings.rate * sums[0, tree] / (sums[1, tree] + own_l2)).take(node)
-    return sums
-
-
-def _validation_losses(step: _Step, validation: Block) -> np.ndarray:
-    """The summed validation loss after each tree of the wave that was finished last."""
-    wave = step.to_validate
-    margins = _margins(step, validation.binned, wave.start)
-    reached = nodes(validation.binned, step.columns[wave], step.bins[wave])
-    losses = []
-    for leaf_values, leaf in zip(step.leaves[wave], reached):
-        margins += leaf_values.take(leaf)
-        losses.append(log_losses(margins, validation.positive).sum())
-    return np.array(losses)
+    """The `_CHOICE` of each node of one level, for each tree of a wave."""
+
+    def explained(sums: np.ndarray) -> np.ndarray:
+        by_node = sums.real**2 / (sums.imag + settings.l2)
+        return by_node.sum(axis=0, keepdims=True) if settings.symmetric else by_node
+
+    node = np.arange(histograms.shape[1])
+    asker = node * (not settings.symmetric)
+    signal_left = np.ones((asker[-1] + 1, len(splits.columns)))
+    chosen = np.empty(histograms.shape[:2], _CHOICE)
+    for histogram, allowed, choices in zip(histograms, usable, chosen):
+        whole, sides = histogram[:, -1:], splits.sides(histogram)
+        gains = (explained(sides[0]) + explained(sides[1]) - explained(whole)) / 2
+        gains *= (allowed * signal_left**2).take(splits.slot_columns, axis=1)
+        if not settings.symmetric:
+            gains *= np.minimum(sides[0].imag, sides[1].imag) >= settings.min_leaf_weight
+        slot = gains.argmax(axis=1)[asker]
+        gain, column = gains[asker, slot], splits.slot_columns[slot]
+        made = gain > _MIN_GAIN
+        signal_left[asker[made], column[made]] *= 1 - settings.rate
+
+        children = _leaf_values(np.column_stack([side[node, slot] for side in sides]), settings)
+        choices["column"], choices["gain"] = column * made, gain * made
+        choices["bin"] = np.where(made, slot - splits.starts[column], _NO_SPLIT)
+        choices["moves"] = (children - _leaf_values(whole, settings)) * made[:, None]
+        choices["share"] = whole.imag[:, 0] / (whole.imag.sum() or 1) * made
+    return chosen

@@ -23,14 +23,14 @@ class CrossFit:
     """Members dealt into stratified folds, which all learners share."""
 
     def __init__(self, data: TrainingData, settings: ModelSettings) -> None:
-        self._data = data.with_rows(with_folds(data.rows, settings.folds, settings.seed))
+        self.data = data.with_rows(with_folds(data.rows, settings.folds, settings.seed))
         self._settings = settings
         self._folds = range(1, settings.folds + 1)
 
     def propensity(self) -> DataFrame:
         """Each member's `fold` and `e_hat`, their probability of contact, from all features."""
-        (models,) = self._propensity_models([self._data.columns()])
-        return with_predictions(self._data.rows, {("e_hat",): models}).selectExpr(
+        (models,) = self._propensity_models([self.data.columns()])
+        return with_predictions(self.data.rows, {("e_hat",): models}).selectExpr(
             "member_id",
             "outreach",
             "propensity_fold AS fold",
@@ -39,8 +39,8 @@ class CrossFit:
 
     def uplift(self, name: str) -> DataFrame:
         """Each member's `fold`, `p0`, `p1` and `tau` under one learner, from all features."""
-        (models,) = self._outcome_models(learner(name), [self._data.columns()])
-        return with_predictions(self._data.rows, {("p0", "p1"): models}).selectExpr(
+        (models,) = self._outcome_models(learner(name), [self.data.columns()])
+        return with_predictions(self.data.rows, {("p0", "p1"): models}).selectExpr(
             "member_id", "churn", "outreach", "outcome_fold AS fold", "p0", "p1", "p0 - p1 AS tau"
         )
 
@@ -50,9 +50,9 @@ class CrossFit:
         `budgets` gives the features for each value of `k_features`. The learners train side by
         side, each on all budgets and folds at once, and a single pass scores every model.
         """
-        column_sets = [self._data.columns(features) for features in budgets.values()]
+        column_sets = [self.data.columns(features) for features in budgets.values()]
         propensities, *outcomes = concurrently(
-            self._data.rows.sparkSession,
+            self.data.rows.sparkSession,
             partial(self._propensity_models, column_sets),
             *(partial(self._outcome_models, learner(name), column_sets) for name in learners),
         )
@@ -66,7 +66,7 @@ class CrossFit:
                 config = {"k_features": str(budget), "model": literal(name)}
                 pairs.append({**config, "e_hat": e_hat, "p0": p0, "p1": p1})
         return (
-            with_predictions(self._data.rows, models)
+            with_predictions(self.data.rows, models)
             .selectExpr("*", rows_of(pairs))
             .selectExpr(
                 *("member_id", "k_features", "model", "churn", "outreach", "outcome_fold AS fold"),
@@ -81,7 +81,7 @@ class CrossFit:
             for columns in column_sets
             for members in others
         ]
-        models = train_logistic(self._data, fits, self._settings.propensity)
+        models = train_logistic(self.data, fits, self._settings.propensity)
         return self._by_column_set("propensity_fold", models)
 
     def _outcome_models(self, train: Learner, column_sets: _ColumnSets) -> list[OutOfFold]:
@@ -96,7 +96,7 @@ class CrossFit:
             for columns in column_sets
             for fold in self._folds
         ]
-        return self._by_column_set("outcome_fold", train(self._data, assignments, settings))
+        return self._by_column_set("outcome_fold", train(self.data, assignments, settings))
 
     def _by_column_set(self, fold_column: str, models: Sequence[Model]) -> list[OutOfFold]:
         folds = len(self._folds)

@@ -59,6 +59,10 @@ class Fit(NamedTuple):
 class Model(Protocol):
     """A trained model, small enough to be sent to every task."""
 
+    @property
+    def used_columns(self) -> set[int]:
+        """The entries of `design` that can affect a prediction."""
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         """Probabilities with a row per row of `design` and a column per output."""
 

@@ -1,9 +1,11 @@
-"""How much a boosted classifier depends on each feature."""
+"""How much a fitted model depends on each feature."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,24 +15,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staylift.features.model_input import FeatureSpace
-from staylift.frames import small_table
 from staylift.functions.randomness import keyed_uniform
-from staylift.functions.sql import exprs
-from staylift.models.blocks import block_count
-from staylift.models.data import TrainingData, design_matrix, sigmoid, with_predictions
+from staylift.functions.sql import array_of, exprs, literal
+from staylift.models.data import Model, TrainingData, design_matrix, sigmoid
+from staylift.models.learners import ArmModels
 from staylift.models.trees import Forest, by_column
 
+# A shuffle deals the members at random into groups of about this size, and permutes within those.
+GROUP_MEMBERS = 20_000
+
+# The scores of about so many members are sorted together. This does not affect the result.
+BAND_MEMBERS = 2_000_000
+
 # The feature number under which the scores of the unshuffled members travel.
 _UNSHUFFLED = -1
 
-# For one band of the score range: its distinct scores, and the members of each class at each.
+# For one band of the score range: its distinct scores, the members of each class at each of them,
+# and the members of each class in the higher bands.
 _BAND = {"feature": pa.int32(), "shuffle": pa.int32(), "band": pa.int32()}
 _TALLY = {
     "scores": pa.list_(pa.float64()),
     "positives": pa.list_(pa.int32()),
     "negatives": pa.list_(pa.int32()),
 }
-_TALLIES = pa.schema(_BAND | _TALLY)
+_ABOVE = {"positives_above": pa.int64(), "negatives_above": pa.int64()}
+_TALLIES = pa.schema(_BAND | _TALLY | _ABOVE)
+
+
+class Metric(NamedTuple):
+    """A metric that is a sum over the distinct scores, divided by a function of the class sizes.
+
+    `terms` gets the positives and the negatives at each score, and then those at or above it.
+    `divisor` is SQL in the totals `positives` and `negatives`; where it is 0 the metric is null.
+    """
+
+    name: str
+    terms: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    divisor: str
+
+
+ROC_AUC = Metric("roc_auc", lambda yes, no, hits, _: no * (hits - yes / 2), "positives * negatives")
+AVERAGE_PRECISION = Metric(
+    "average_precision", lambda yes, _, hits, misses: yes * hits / (hits + misses), "positives"
+)
 
 
 def gain_importance(model: Forest, space: FeatureSpace) -> dict[str, float]:
@@ -43,117 +70,156 @@ def gain_importance(model: Forest, space: FeatureSpace) -> dict[str, float]:
     return shares
 
 
-def permutation_importance(
-    model: Forest, data: TrainingData, label: str, shuffles: int, seed: int
+def shuffle_losses(
+    model: Model,
+    data: TrainingData,
+    label: str,
+    shuffles: int,
+    seed: int,
+    metrics: Sequence[Metric] = (ROC_AUC,),
 ) -> DataFrame:
-    """The ROC AUC that the model loses when one feature is shuffled among the members of `data`.
+    """What a model loses when one feature is shuffled among the members of `data`.
 
-    One row per `feature`, with the mean and population deviation over the shuffles as `perm_mean`
-    and `perm_std`; both are null if the members are of one class.
+    One row per `metric` and `feature`, with the unshuffled `baseline` and the mean and population
+    deviation of the loss as `perm_mean` and `perm_std`; all are null if the metric is undefined.
+    An uplift model is judged by its output for each member's own arm. Features that the model does
+    not use lose exactly 0, and are not shuffled at all.
     """
-    unshuffled = f"max(if(feature = {_UNSHUFFLED}, auc, NULL)) OVER (PARTITION BY shuffle)"
     # An exact sum keeps equal importances equal, so that they share a rank on every run.
     mean = "double(avg(cast(loss AS decimal(16, 14))))"
-    losses = (
-        shuffled_aucs(model, data, label, shuffles, seed)
-        .selectExpr("feature AS number", f"{unshuffled} - auc AS loss")
-        .groupBy("number")
-        .agg(*exprs(f"{mean} AS perm_mean", "stddev_pop(loss) AS perm_std"))
+    names = array_of(map(literal, data.space.names))
+    return (
+        shuffled_metrics(model, data, label, shuffles, seed, metrics)
+        .groupBy("metric", "shuffle")
+        .agg(*exprs("map_from_entries(collect_list(struct(feature, value))) AS by_feature"))
+        .selectExpr("*", f"by_feature[{_UNSHUFFLED}] AS baseline")
+        .selectExpr("*", f"posexplode({names}) AS (number, feature)")
+        .selectExpr("*", "baseline - coalesce(by_feature[number], baseline) AS loss")
+        .groupBy("metric", "feature")
+        .agg(
+            *exprs(
+                "max(baseline) AS baseline", f"{mean} AS perm_mean", "stddev_pop(loss) AS perm_std"
+            )
+        )
     )
-    names = enumerate(data.space.names)
-    features = small_table(data.rows.sparkSession, names, "number int, feature string")
-    return features.join(losses, "number", "left").drop("number")
 
 
-def shuffled_aucs(
-    model: Forest, data: TrainingData, label: str, shuffles: int, seed: int
+def shuffled_metrics(
+    model: Model, data: TrainingData, label: str, shuffles: int, seed: int, metrics: Sequence[Metric]
 ) -> DataFrame:
-    """The exact `auc` per `shuffle` and number of the shuffled `feature`, or -1 for none.
+    """The exact `value` per `metric`, `shuffle` and number of the shuffled `feature` (-1: none).
 
-    Each shuffle deals the members into new random blocks and permutes the values within those, so
-    anyone may get anyone's value. Scores then meet in bands of the score range, each about a block
-    in size, where pairs are counted by sorting. Pairs across bands follow from the bands' totals.
+    Each shuffle deals the members into new groups, so anyone may get anyone's value. The scores of
+    all groups then meet in bands of the score range, over which the metrics add up.
     """
-    blocks = block_count(data.rows.count(), len(data.space.column_features))
-    columns = [data.columns([name]) for name in data.space.names]
-    tally = partial(_tally_shuffled_scores, model, columns, _band_edges(model, data, blocks), seed)
+    members, used = data.rows.count(), model.used_columns
+    groups, bands = (max(1, math.ceil(members / size)) for size in (GROUP_MEMBERS, BAND_MEMBERS))
+    numbers = {name: number for number, name in enumerate(data.space.names)}
+    columns: dict[int, list[int]] = {_UNSHUFFLED: []}
+    for column, name in enumerate(data.space.column_features):
+        if column in used:
+            columns.setdefault(numbers[name], []).append(column)
+    tally = partial(_tally_shuffled_scores, model, columns, _band_edges(model, data, bands), seed)
     draw = keyed_uniform(seed, "shuffle", "shuffle", "bigint(member_id)")
-    bands = (
-        data.rows.selectExpr("member_id", "design", f"{label} = 1 AS positive")
+    divisor = " ".join(f"WHEN {literal(metric.name)} THEN {metric.divisor}" for metric in metrics)
+    return (
+        data.rows.selectExpr("member_id", "outreach", "design", f"{label} = 1 AS positive")
         .selectExpr("*", f"explode(sequence(0, {shuffles - 1})) AS shuffle")
-        .selectExpr("*", f"int({draw} * {blocks}) AS block")
-        .repartitionById(shuffles * blocks, F.expr(f"shuffle * {blocks} + block"))
+        .selectExpr("*", f"int({draw} * {groups}) AS group")
+        .repartitionById(shuffles * groups, F.expr(f"shuffle * {groups} + group"))
         .sortWithinPartitions("member_id")
         .mapInArrow(tally, from_arrow_schema(_TALLIES))
-        .repartition(shuffles * blocks, *_BAND)
         .groupBy(*_BAND)
         .applyInArrow(
-            _count_band_pairs,
-            "feature int, shuffle int, band int, positives double, negatives double, pairs double",
+            lambda tallies: _sum_band(tallies, metrics),
+            "feature int, shuffle int, metric string, part double, positives double, negatives double",
         )
-    )
-    below = "sum(negatives) OVER (PARTITION BY feature, shuffle ORDER BY band) - negatives"
-    auc = "try_divide(sum(pairs + positives * below), sum(positives) * sum(negatives))"
-    return (
-        bands.selectExpr("*", f"{below} AS below")
-        .groupBy("feature", "shuffle")
-        .agg(*exprs(f"{auc} AS auc"))
+        .groupBy("metric", "feature", "shuffle")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in ("part", "positives", "negatives"))))
+        .selectExpr("*", f"try_divide(part, CASE metric {divisor} END) AS value")
     )
 
 
-def _band_edges(model: Forest, data: TrainingData, bands: int) -> np.ndarray:
+def _band_edges(model: Model, data: TrainingData, bands: int) -> np.ndarray:
     """Rough quantiles of the scores. They decide how even the bands are, but not the result."""
-    scores = with_predictions(data.rows.select("design"), {("score",): model})
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield pa.record_batch({"score": _own_arm(model.predict(design_matrix(rows)), rows)})
+
     shares = [band / bands for band in range(1, bands)]
-    return np.array(scores.approxQuantile("score", shares, 0.25 / bands))
+    scores = data.rows.select("outreach", "design").mapInArrow(scored, "score double")
+    return np.array(scores.approxQuantile("score", shares, 0.25 / bands) if shares else [])
+
+
+def _own_arm(outputs: np.ndarray, members: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Each member's output for their outreach arm, or the model's only one."""
+    return np.where(members.column("outreach").to_numpy(), outputs[:, -1], outputs[:, 0])
 
 
 def _tally_shuffled_scores(
-    model: Forest,
-    feature_columns: list[tuple[int, ...]],
+    model: Model,
+    feature_columns: dict[int, list[int]],
     band_edges: np.ndarray,
     seed: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The `_TALLIES` of one block of one shuffle."""
+    """The `_TALLIES` of one group of one shuffle."""
     if not (batches := list(batches)):
         return
     members = pa.Table.from_batches(batches)
-    shuffle, block = members.column("shuffle")[0].as_py(), members.column("block")[0].as_py()
-    values, positive = by_column(design_matrix(members)), members.column("positive").to_numpy()
-    margins = model.margins(values)
-    random = np.random.default_rng([seed, shuffle, block])
-
-    for feature, columns in enumerate([(), *feature_columns], start=_UNSHUFFLED):
-        change = _margin_change(model, values, list(columns), random.permutation(len(positive)))
-        scores = sigmoid(model.base_margin + (margins + change))
-        tally = _by_distinct_score(scores, positive, ~positive)
-        bands, starts = np.unique(np.searchsorted(band_edges, tally[0]), return_index=True)
+    shuffle, group = members.column("shuffle")[0].as_py(), members.column("group")[0].as_py()
+    positive, rescore = members.column("positive").to_numpy(), _rescorer(model, design_matrix(members))
+    bands = np.arange(len(band_edges) + 1)
+
+    for feature, columns in feature_columns.items():
+        donors = np.random.default_rng([seed, shuffle, group, feature + 1]).permutation(len(members))
+        tally = _by_distinct_score(_own_arm(rescore(columns, donors), members), positive, ~positive)
+        bounds = np.array([0, *np.searchsorted(tally[0], band_edges), len(tally[0])])
         keys = [np.full(len(bands), feature), np.full(len(bands), shuffle), bands]
-        lists = [pa.ListArray.from_arrays(np.append(starts, len(part)), part) for part in tally]
-        yield pa.record_batch(keys + lists, names=_TALLIES.names).cast(_TALLIES)
+        lists = [pa.ListArray.from_arrays(bounds, part) for part in tally]
+        above = [part.sum() - np.append(0, np.cumsum(part))[bounds[1:]] for part in tally[1:]]
+        yield pa.record_batch(keys + lists + above, names=_TALLIES.names).cast(_TALLIES)
+
+
+def _rescorer(model: Model, design: np.ndarray) -> Callable[[list[int], np.ndarray], np.ndarray]:
+    """A function that predicts as if members had taken some columns' values from their donors."""
+    if isinstance(model, ArmModels):
+        arms = [_rescorer(arm, design) for arm in model]
+        return lambda *change: np.hstack([arm(*change) for arm in arms])
 
+    is_forest = isinstance(model, Forest)
+    values = by_column(design) if is_forest else design.T
+    margins = model.margins(values) if is_forest else None
 
-def _margin_change(
-    model: Forest, values: np.ndarray, columns: list[int], donors: np.ndarray
-) -> np.ndarray:
-    """How the log-odds move if members take the values of some columns from `donors`."""
-    trees = np.isin(model.columns, columns).any(axis=1)
-    own_values = values[columns]
-    values[columns] = own_values[:, donors]
-    shuffled = model.margins(values, trees)
-    values[columns] = own_values
-    return shuffled - model.margins(values, trees)
+    def rescore(columns: list[int], donors: np.ndarray) -> np.ndarray:
+        shuffled = values.copy(order="K")
+        shuffled[columns] = values[columns][:, donors]
+        if not is_forest:
+            return model.predict(shuffled.T)
+        # Only the trees that ask about these columns can answer differently.
+        trees = (np.isin(model.columns, columns) & np.isfinite(model.thresholds)).any(axis=1)
+        change = model.margins(shuffled, trees) - model.margins(values, trees)
+        return sigmoid(model.base_margin + (margins + change))[:, None]
 
+    return rescore
 
-def _count_band_pairs(tallies: pa.Table) -> pa.Table:
-    """A band's positives and negatives, and the pairs of them in order; ties count half."""
+
+def _sum_band(tallies: pa.Table, metrics: Sequence[Metric]) -> pa.Table:
+    """For each metric, a band's `part` of its sum, and the band's positives and negatives."""
     parts = (pc.list_flatten(tallies.column(name)).to_numpy() for name in _TALLY)
-    _, positives, negatives = _by_distinct_score(*parts)
-    pairs = positives @ (np.cumsum(negatives) - negatives / 2)
-    keys = {name: tallies.column(name)[:1] for name in _BAND}
-    counts = {"positives": [positives.sum()], "negatives": [negatives.sum()], "pairs": [pairs]}
-    return pa.table(keys | counts)
+    classes = [counts[::-1].astype(float) for counts in _by_distinct_score(*parts)[1:]]
+    reached = [pc.sum(tallies[name]).as_py() + np.cumsum(own) for name, own in zip(_ABOVE, classes)]
+    band = {name: tallies[name][0].as_py() for name in ("feature", "shuffle")}
+    return pa.table(
+        {name: pa.array([value] * len(metrics), pa.int32()) for name, value in band.items()}
+        | {
+            "metric": [metric.name for metric in metrics],
+            "part": [metric.terms(*classes, *reached).sum() for metric in metrics],
+            "positives": [classes[0].sum()] * len(metrics),
+            "negatives": [classes[1].sum()] * len(metrics),
+        }
+    )
 
 
 def _by_distinct_score(

@@ -35,6 +35,10 @@ class ArmModels(NamedTuple):
     uncontacted: Model
     contacted: Model
 
+    @property
+    def used_columns(self) -> set[int]:
+        return self.uncontacted.used_columns | self.contacted.used_columns
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         return np.hstack([model.predict(design) for model in self])
 

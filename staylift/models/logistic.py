@@ -24,6 +24,10 @@ class LogisticModel(NamedTuple):
     scaling: Scaling
     weights: np.ndarray
 
+    @property
+    def used_columns(self) -> set[int]:
+        return set(self.scaling.columns.tolist())
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, a plain sum gives equal rows equal results to the last digit.
         margins = (self.scaling.apply(design) * self.weights[:-1]).sum(axis=1) + self.weights[-1]
@@ -41,7 +45,7 @@ def train_logistic(
             settings.loss_weight * (size.sum() / (2 * size) if settings.balanced else np.ones(2))
             for size in sizes
         ]
-        searches = [_NewtonSearch(len(fit.columns), settings.tolerance) for fit in fits]
+        searches = [_NewtonSearch(len(own.columns), settings.tolerance) for own in scalings]
         for _ in range(settings.max_steps):
             trials = {
                 number: (fits[number], LogisticModel(scalings[number], search.trial), weights)

@@ -1,8 +1,10 @@
 """A neural network with a shared two-layer trunk and one churn head per outreach arm.
 
-It is trained by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each epoch every
-block runs AdamW over its own members, starting from the common state, and Spark averages the
-resulting states by block size. The same pass measures the previous epoch's validation loss.
+It is trained by iterative parameter mixing (McDonald, Hall and Mann, 2010). There is one replica
+for every `replica_members` members or part thereof, whatever the cohort, its features or the
+cluster. In each epoch every replica runs AdamW over its own members, starting from the common
+state, and Spark averages the resulting states by their members. The same pass measures the
+previous epoch's validation loss.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ class TwoHeadNetwork(NamedTuple):
     width: int
     parameters: np.ndarray
 
+    @property
+    def used_columns(self) -> set[int]:
+        return set(self.scaling.columns.tolist())
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         inputs = self.scaling.apply(design)
         layers = _layers(self.parameters.astype(float), inputs.shape[1], self.width)
@@ -43,11 +49,14 @@ def train_two_head(
     data: TrainingData, fits: Sequence[Fit], settings: NetworkSettings
 ) -> list[TwoHeadNetwork]:
     """One network per fit, as it was after its best epoch on the fit's validation members."""
-    with member_blocks(data, fits) as blocks:
+    with member_blocks(data, fits, settings.replica_members) as blocks:
         sizes = class_sizes(blocks, fits, need_both=False)
         scalings = fit_scalings(blocks, fits, len(data.space.numeric))
         boosts = [max(1, no) / max(1, yes) if settings.balanced else 1.0 for no, yes in sizes]
-        states = {n: _initial_state(fit, settings.width) for n, fit in enumerate(fits)}
+        states = {
+            number: _initial_state(fit.seed, len(scalings[number].columns), settings.width)
+            for number, fit in enumerate(fits)
+        }
         best = [_Best(np.inf, 0, state.values[0]) for state in states.values()]
         with blocks.derive(partial(_scale_members, fits, scalings, boosts), len(fits)) as scaled:
             for epoch in range(settings.epochs + 1):
@@ -140,19 +149,19 @@ def _forward(
     return [*values, values[-1] @ layers[-1][0] + layers[-1][1]]
 
 
-def _initial_state(fit: Fit, width: int) -> _State:
-    random = np.random.default_rng(fit.seed)
+def _initial_state(seed: int, inputs: int, width: int) -> _State:
+    random = np.random.default_rng(seed)
     parameters = np.concatenate(
         [
-            random.uniform(-1, 1, (fan_in + 1) * fan_out) / np.sqrt(fan_in)
-            for fan_in, fan_out in _shapes(len(fit.columns), width)
+            random.uniform(-1, 1, (fan_in + 1) * fan_out) / np.sqrt(max(1, fan_in))
+            for fan_in, fan_out in _shapes(inputs, width)
         ]
     )
     return _State(np.outer([1, 0, 0], parameters).astype(np.float32), 0.0)
 
 
 def _mean_state(sums: Sums, fit: int, members: float) -> _State:
-    values = (sums[fit, _STATE] / members).astype(np.float32)
+    values = (sums[fit, _STATE].astype(float) / members).astype(np.float32)
     return _State(values, float(sums[fit, _STEPS][0] / members))
 
 

@@ -29,8 +29,8 @@ def fit_scalings(blocks: Blocks, fits: Sequence[Fit], numeric_columns: int) -> l
     """Each fit's scaling, from the members of its `scale_by` condition.
 
     The first `numeric_columns` entries of `design` become z-scores by the population deviation, or
-    are only centred if constant. Category indicators stay 0 and 1, but one that these members never
-    set is switched off, as if the category were unknown.
+    are only centred if constant. Category indicators stay 0 and 1. A column that is 0 for all of
+    these members, such as a category or a title that only others have, is left out altogether.
     """
     conditions = list(dict.fromkeys(fit.scale_by for fit in fits))
 
@@ -48,11 +48,12 @@ def fit_scalings(blocks: Blocks, fits: Sequence[Fit], numeric_columns: int) -> l
     scalings = []
     for fit in fits:
         columns, number = np.array(fit.columns, dtype=int), conditions.index(fit.scale_by)
+        columns = columns[(means[number][columns] != 0) | (variances[number][columns] > 0)]
         mean, deviation = means[number][columns], np.sqrt(variances[number][columns])
         # Rounding in the mean leaves a constant column with a tiny deviation instead of none.
         scale = np.where(deviation > 1e-11 * np.abs(mean), deviation, 1.0)
         numeric = columns < numeric_columns
         scalings.append(
-            Scaling(columns, np.where(numeric, mean, 0.0), np.where(numeric, 1 / scale, mean > 0))
+            Scaling(columns, np.where(numeric, mean, 0.0), np.where(numeric, 1 / scale, 1.0))
         )
     return scalings

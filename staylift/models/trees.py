@@ -1,7 +1,7 @@
-"""Symmetric decision trees: each level asks all of its nodes the same question.
+"""Decision trees as flat arrays, and the histograms from which their splits are chosen.
 
-A tree of depth d is just d questions and 2^d leaf values, so a whole forest is three arrays and a
-member's leaf is read off as d bits.
+A tree is a row of questions, level by level, and 2^depth leaf values. In a *symmetric* tree all
+nodes of a level share one question; in an ordinary tree each node has its own.
 """
 
 from __future__ import annotations
@@ -14,28 +14,43 @@ import numpy as np
 from staylift.models.data import sigmoid
 
 _TREES_AT_ONCE = 32
-_JOINT_LEVELS = 6
 
 
 class Forest(NamedTuple):
-    """A boosted classifier. The first three arrays have a row per tree and a column per level."""
+    """A boosted classifier. The first three arrays have a row per tree and a column per question.
+
+    A question with an infinite threshold splits nobody off.
+    """
 
     columns: np.ndarray
     thresholds: np.ndarray
     gains: np.ndarray
     leaves: np.ndarray
     base_margin: float
+    symmetric: bool = True
 
     @property
     def size(self) -> int:
         return len(self.leaves)
 
+    @property
+    def depth(self) -> int:
+        return self.leaves.shape[1].bit_length() - 1
+
+    @property
+    def used_columns(self) -> set[int]:
+        return set(self.columns[np.isfinite(self.thresholds)].tolist())
+
     def predict(self, design: np.ndarray) -> np.ndarray:
         return sigmoid(self.base_margin + self.margins(by_column(design)))[:, None]
 
     def margins(self, values: np.ndarray, trees: np.ndarray | slice = slice(None)) -> np.ndarray:
         """What all or some of the trees add to the log-odds of members given `by_column`."""
-        return add_leaves(values, self.columns[trees], self.thresholds[trees], self.leaves[trees])
+        total, asked = np.zeros(values.shape[1]), (self.columns[trees], self.thresholds[trees])
+        reached = nodes(values, *asked, self.depth, self.symmetric)
+        for leaf_values, leaf in zip(self.leaves[trees], reached):
+            total += leaf_values.take(leaf)
+        return total
 
 
 def by_column(design: np.ndarray) -> np.ndarray:
@@ -43,39 +58,40 @@ def by_column(design: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(design.T, dtype=np.float32)
 
 
-def nodes(values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree in turn, the node that each member reaches after the given levels."""
+def questions(level: int, symmetric: bool) -> slice:
+    """Where a level's questions lie in a tree's row."""
+    return slice(level, level + 1) if symmetric else slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
+def nodes(
+    values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, levels: int, symmetric: bool
+) -> Iterator[np.ndarray]:
+    """For each tree in turn, the node that each member reaches after so many levels."""
     for start in range(0, len(columns), _TREES_AT_ONCE):
         trees = slice(start, start + _TREES_AT_ONCE)
         reached = np.zeros((len(columns[trees]), values.shape[1]), np.uint16)
-        for level in range(columns.shape[1]):
+        for level in range(levels):
+            above = np.zeros(reached.shape, bool)
+            for node, asked in enumerate(range(columns.shape[1])[questions(level, symmetric)]):
+                answers = values[columns[trees, asked]] > thresholds[trees, asked, None]
+                above |= answers if symmetric else answers & (reached == node)
             reached += reached
-            reached += values[columns[trees, level]] > thresholds[trees, level, None]
+            reached += above
         yield from reached
 
 
-def add_leaves(
-    values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """For each member, the sum of the leaves that they reach in the given trees."""
-    total = np.zeros(values.shape[1])
-    for leaf_values, reached in zip(leaves, nodes(values, columns, thresholds)):
-        total += leaf_values.take(reached)
-    return total
-
-
 class Splits:
-    """The candidate thresholds of a fit's columns, numbered end to end as *slots*.
+    """The candidate thresholds of some `columns` of the design, numbered end to end as *slots*.
 
     A value's bin is the number of its column's thresholds that it exceeds. Histograms leave out
     bin 0, where most counts fall, and recover it from one extra slot that holds the node's total.
     """
 
-    def __init__(self, thresholds: Sequence[np.ndarray]) -> None:
-        self.thresholds = np.concatenate([*thresholds, np.empty(0, np.float32)])
+    def __init__(self, columns: Sequence[int], thresholds: Sequence[np.ndarray]) -> None:
+        self.columns = np.array(columns)
+        self.thresholds = np.concatenate(thresholds)
         self.starts = np.cumsum([0, *map(len, thresholds)])
-        self._column = np.repeat(np.arange(len(thresholds)), np.diff(self.starts))
-        self._bin = np.arange(len(self.thresholds)) - self.starts[self._column]
+        self.slot_columns = np.repeat(np.arange(len(thresholds)), np.diff(self.starts))
 
     def bins(self, values: np.ndarray) -> np.ndarray:
         binned = np.empty(values.shape, np.uint8)
@@ -83,59 +99,27 @@ class Splits:
             binned[column] = np.searchsorted(thresholds, values[column])
         return binned
 
-    def best_per_column(self, histograms: np.ndarray, l2: float) -> np.ndarray:
-        """For each tree two rows: each column's highest gain, and the bin at which it is had."""
-        total = histograms[..., -1:]
-        before = np.zeros_like(histograms)
-        np.cumsum(histograms[..., :-1], axis=-1, out=before[..., 1:])
-        above = before.take(self.starts[self._column + 1], axis=-1)
-        above -= before[..., :-1]
-
-        def explained(sums: np.ndarray) -> np.ndarray:
-            return (sums.real**2 / (sums.imag + l2)).sum(axis=1) / 2
-
-        gains = np.zeros((len(histograms), len(self.starts) - 1, self._bin.max(initial=0) + 1))
-        gains[:, self._column, self._bin] = (
-            explained(above) + explained(total - above) - explained(total)
-        )
-        return np.stack([gains.max(axis=-1), gains.argmax(axis=-1)], axis=1)
+    def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node and slot, the sums of the members up to and above that threshold."""
+        before = np.zeros_like(histogram)
+        np.cumsum(histogram[:, :-1], axis=1, out=before[:, 1:])
+        above = before.take(self.starts[self.slot_columns + 1], axis=1) - before[:, :-1]
+        return histogram[:, -1:] - above, above
 
 
 class Histograms:
-    """Sums of gradients and Hessians per node and slot, for one block of binned members.
-
-    The two travel as the real and imaginary parts of one number, so one addition does both.
-    """
+    """Sums per node and slot, for one block of binned members."""
 
     def __init__(self, binned: np.ndarray, slot_starts: np.ndarray) -> None:
         bins = np.column_stack([binned.T, np.ones(binned.shape[1], np.uint8)])
-        self._binned = binned
         self._width = slot_starts[-1] + 1
         self._slots = (bins + (slot_starts - 1))[bins > 0]
         self._slots_per_member = np.count_nonzero(bins, axis=1)
 
-    def of(
-        self, gradients: np.ndarray, hessians: np.ndarray, columns: np.ndarray, bins: np.ndarray
-    ) -> np.ndarray:
-        """The sums by tree, node and slot, for trees whose levels so far are given.
-
-        Shallow trees are counted together, as the margins of one deeper tree that asks all of their
-        questions.
-        """
-        weights = np.repeat((gradients + 1j * hessians).astype(complex), self._slots_per_member)
-        trees, levels = columns.shape
-        together = max(1, _JOINT_LEVELS // levels) if levels else trees
-        histograms = np.empty((trees, 2**levels, self._width), np.complex64)
-        for start in range(0, trees, together):
-            group = range(start, min(start + together, trees))
-            questions = columns[group].reshape(1, -1), bins[group].reshape(1, -1)
-            (reached,) = nodes(self._binned, *questions)
-            cells = np.repeat(reached * self._width, self._slots_per_member)
-            cells += self._slots
-            joint = np.zeros(2 ** (levels * len(group)) * self._width, complex)
-            np.add.at(joint, cells, weights)
-            for tree in group[:-1]:
-                joint = joint.reshape(2**levels, -1, self._width)
-                histograms[tree], joint = joint.sum(axis=1), joint.sum(axis=0)
-            histograms[group[-1]] = joint.reshape(2**levels, self._width)
-        return histograms
+    def of(self, slopes: np.ndarray, reached: np.ndarray, level_size: int) -> np.ndarray:
+        """The members' complex `slopes` summed by the node that they have `reached` and by slot."""
+        cells = np.repeat(reached * self._width, self._slots_per_member)
+        cells += self._slots
+        sums = np.zeros(level_size * self._width, complex)
+        np.add.at(sums, cells, np.repeat(slopes, self._slots_per_member))
+        return sums.reshape(level_size, self._width)

@@ -84,6 +84,24 @@ class Ordering:
         bound = min(self._cell_count, self._group_count * n)
         return self._whole_cells(leading, bound).where(f"rank <= {n}")
 
+    def slices(self, count: int) -> DataFrame:
+        """Each group cut into `count` equal runs: the rows `n` and the `sums` of each `slice`.
+
+        Slices count from 0, and empty ones are left out. Only cells that a cut crosses are sorted.
+        """
+
+        def slice_at(place: str) -> str:
+            return f"int((rows_before + {place} - 1) * {count} DIV group_rows)"
+
+        by, crossed = list(map(quote, self._by)), f"{slice_at('1')} != {slice_at('cell_rows')}"
+        whole = self.cells.where(f"NOT ({crossed})").selectExpr(
+            *by, f"{slice_at('1')} AS slice", "cell_rows", *(f"{n}_within" for n in self._sums)
+        )
+        cut = broadcast_if_small(self.cells.where(crossed), self._group_count * count)
+        rows = self._sorted_within(cut).selectExpr(*by, slice_at("_place"), "1L", *self._sums.values())
+        totals = (f"sum({name}_within) AS {name}" for name in self._sums)
+        return whole.union(rows).groupBy(*by, "slice").agg(*exprs("sum(cell_rows) AS n", *totals))
+
     def locate(self, steps: int, *ranks: str) -> DataFrame:
         """For each group and `point` from 0 to `steps`, the wanted `rank` and its cell.
 
@@ -103,6 +121,9 @@ class Ordering:
         """The rows at some or all of the points that `locate` found, each with its `point`."""
         wanted = checkpointed(located)
         count = wanted.count()
+        if count == 0:
+            # Known to be empty, the plan below is dropped with its scan of the rows.
+            wanted = wanted.limit(0)
         cells = wanted.selectExpr(*map(quote, self._by), *self._cell, "_cell_id").distinct()
         places = wanted.drop(*self._cell).selectExpr("*", "rank - rows_before AS _place")
         # Whatever is the same for a whole cell stays out of the shuffle and is joined on after it.

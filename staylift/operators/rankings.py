@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from staylift.frames import union_all
-from staylift.functions.sql import array_of, literal, sum_of
+from staylift.functions.sql import array_of, literal, partition_by, sum_of
 
 
-def average_rank(importance: str) -> str:
+def average_rank(importance: str, by: Sequence[str] = ()) -> str:
     """The descending rank from 1, in which ties share their mean position; null stays null."""
-    order = f"OVER (ORDER BY {importance} DESC NULLS LAST)"
+    order = f"OVER ({partition_by(by)} ORDER BY {importance} DESC NULLS LAST)"
     return f"if({importance} IS NULL, NULL, (rank() {order} + count({importance}) {order}) / 2)"
 
 

@@ -94,6 +94,26 @@ def uplift_at_percents(
     )
 
 
+def uplift_by_decile(predictions: DataFrame, by: Sequence[str], min_arm_weight: float) -> DataFrame:
+    """Mean `p0`, `p1` and uplift beside the weighted outcomes, per tenth by predicted uplift.
+
+    Tenths are not cumulative. An arm without members has a null churn rate.
+    """
+    predicted = {"predicted_p0": "p0", "predicted_p1": "p1", "predicted_uplift": "p0 - p1"}
+    scored = predictions.withColumn("score", *exprs("p0 - p1"))
+    tenths = Ordering(scored, by, BEST_FIRST, predicted | WEIGHT_SUMS, FINE_GRID).slices(10)
+    measured = tenths.selectExpr(
+        *map(quote, by),
+        "slice + 1 AS decile",
+        "n",
+        *(f"{name} / n AS {name}" for name in predicted),
+        *WEIGHT_SUMS,
+        *(f"try_divide(churned{arm}, n{arm}_eff) AS observed_p{arm}" for arm in (0, 1)),
+    )
+    observed = with_uplift(measured, min_arm_weight).drop("saved")
+    return observed.withColumnRenamed("uplift", "observed_uplift")
+
+
 def qini_curves(
     scored: DataFrame,
     by: Sequence[str],

@@ -58,7 +58,7 @@ def doubly_robust_savings(
     """
     savings = policies.with_savings(read_table(spark, data_dir, PREDICTIONS))
     summary = policies.savings_summary(savings, CONFIG).orderBy(*CONFIG)
-    RunFolder(spark, out_dir, "doubly_robust_savings").report("savings", summary)
+    RunFolder(spark, out_dir, "doubly_robust_savings").report_table("savings", summary)
     return savings.selectExpr("member_id", *CONFIG, "tau_saved", "proxy_label")
 
 
@@ -79,6 +79,14 @@ def ipw_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return uplift.overall_uplift(predictions, CONFIG, settings.policies.min_arm_weight)
 
 
+def campaign_outcome_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each stored model's predicted beside its observed churn and uplift, by tenths of members."""
+    predictions = read_table(spark, data_dir, PREDICTIONS)
+    return uplift.uplift_by_decile(predictions, CONFIG, settings.policies.min_arm_weight)
+
+
 def break_even_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

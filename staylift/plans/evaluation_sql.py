@@ -194,3 +194,17 @@ SELECT position, cost_ratio, k_features, model, variant, auqc, n_members
 FROM ({POLICY_LEADERBOARD}) JOIN ({BREAK_EVEN_COUNTS}) USING (k_features, model, variant)
 WHERE position <= 6
 """
+
+CAMPAIGN_OUTCOME_VALIDATION = f"""
+WITH ranked AS (
+    SELECT *, (1 + 10 * (row_number() OVER (config ORDER BY p0 - p1 DESC, member_id) - 1)
+        // count(*) OVER config)::INT AS decile
+    FROM {WEIGHTED} WINDOW config AS (PARTITION BY k_features, model)
+)
+SELECT k_features, model, decile, count(*) AS n, avg(p0) AS predicted_p0, avg(p1) AS predicted_p1,
+    avg(p0 - p1) AS predicted_uplift, sum(w0) AS n0_eff, sum(w1) AS n1_eff,
+    sum(w0 * churn) / nullif(n0_eff, 0) AS observed_p0,
+    sum(w1 * churn) / nullif(n1_eff, 0) AS observed_p1,
+    if(least(n0_eff, n1_eff) < 30, 0, observed_p0 - observed_p1) AS observed_uplift
+FROM ranked GROUP BY k_features, model, decile
+"""

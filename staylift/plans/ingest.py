@@ -17,11 +17,12 @@ from staylift.sources.tables import (
     TRAINING,
     Cohort,
     Table,
+    clean_table,
+    csv_only,
     parse_text_columns,
     read_clean_table,
     read_cohort,
     read_scoring,
-    read_training,
 )
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def ingest_training_files(
 
     Every row is kept. The output folder can serve as the data folder of other jobs.
     """
-    cohort = read_training(spark, data_dir)
+    cohort = read_cohort(spark, data_dir, csv_only(TRAINING))
     run = RunFolder(spark, out_dir, "ingest_training_files")
 
     def load(table: Table, rows: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def ingest_scoring_files(
 
     Rows without a usable key are dropped and unreadable times become null. Keys are not shifted.
     """
-    cohort = read_cohort(spark, data_dir, SCORING)
+    cohort = read_cohort(spark, data_dir, csv_only(SCORING))
     run = RunFolder(spark, out_dir, "ingest_scoring_files")
 
     def load(table: Table, raw: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def read_aligned_scoring(
 
     The shift is logged and, given a `run`, kept there as `key_shift`.
     """
-    cohort = read_scoring(spark, data_dir)
+    raw = run.inputs(data_dir, SCORING) if run else read_cohort(spark, data_dir, SCORING)
+    cohort = Cohort(*map(clean_table, raw, SCORING))
 
     def best_shift() -> dict[str, int]:
         return candidate_shifts(cohort)[0]._asdict()

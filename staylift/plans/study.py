@@ -8,6 +8,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylift import filesystem
+from staylift.errors import InputError, MissingInputError
 from staylift.features.members import member_features
 from staylift.features.titles import Vocabulary
 from staylift.features.web import vocabulary_for
@@ -17,14 +19,15 @@ from staylift.functions.sql import literal, rows_of
 from staylift.models.crossfit import CrossFit
 from staylift.models.data import TrainingData
 from staylift.models.holdout import TARGETS, HoldoutModels, UpliftProxy
-from staylift.models.importance import gain_importance, permutation_importance
+from staylift.models.importance import gain_importance, shuffle_losses
 from staylift.models.trees import Forest
 from staylift.operators import policies, rankings
 from staylift.operators.metrics import classification_metrics
 from staylift.operators.quality import label_rates
+from staylift.plans.ingest import read_aligned_scoring
 from staylift.settings import PolicySettings, Settings
 from staylift.sources.run_folder import RunFolder
-from staylift.sources.tables import Cohort, read_training
+from staylift.sources.tables import TRAINING, Cohort
 
 # What features are ranked by: their bearing on churn, on outreach and on benefit from outreach.
 VIEWS = ("churn", "prop", "uplift")
@@ -34,20 +37,27 @@ class Study:
     """The labelled cohort on its way from raw tables to a leaderboard.
 
     A stage is computed when first needed and stored in the run's folder, from where later stages,
-    and a restarted run, read it.
+    and a restarted run, read it. Given `ranking_dir`, a Parquet table of `feature` and `rank_mean`,
+    the study uses that ranking and fits no model to make its own.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, settings: Settings, out_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings,
+        out_dir: str | None = None,
+        ranking_dir: str | None = None,
     ) -> None:
         self.spark = spark
+        self._given_ranking = None if ranking_dir is None else _read_ranking(spark, ranking_dir)
         self.run = RunFolder(spark, out_dir, "study")
         self.data_dir = data_dir
         self.settings = settings
 
     @cached_property
     def cohort(self) -> Cohort[DataFrame]:
-        return read_training(self.spark, self.data_dir)
+        return self.run.inputs(self.data_dir, TRAINING)
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -63,6 +73,15 @@ class Study:
             lambda: member_features(self.cohort, self.settings.features, self.vocabulary),
         )
 
+    @cached_property
+    def newcomers(self) -> Cohort[DataFrame]:
+        """The cohort to score, cleaned and with its keys aligned."""
+        return read_aligned_scoring(self.spark, self.data_dir, self.run)
+
+    @cached_property
+    def scoring_features(self) -> DataFrame:
+        return store_scoring_features(self.run, self.newcomers, self.settings, self.vocabulary)
+
     @cached_property
     def data(self) -> TrainingData:
         return TrainingData.of(self.features)
@@ -76,6 +95,8 @@ class Study:
     @cached_property
     def ranking(self) -> DataFrame:
         """Features by the ROC AUC that shuffling them costs the models of the three `VIEWS`."""
+        if self._given_ranking is not None:
+            return self._given_ranking
         ranking = self.run.stage("feature_ranking", self._rank_by_shuffling)
         self.run.report("top_features", rankings.leading(ranking, 30))
         for view in VIEWS:
@@ -90,20 +111,27 @@ class Study:
         return ranking
 
     def best_features(self, ranking: DataFrame, count: int) -> list[str]:
-        return rankings.best_features(ranking, self.data.space.names, count)
+        """The best-ranked features, or the table's first ones if the ranking names none."""
+        usable = set(self.data.space.names)
+        in_order = [name for name in self.features.columns if name in usable]
+        return rankings.best_features(ranking, in_order, count)
 
     def search(self, ranking: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Cross-fit every learner on every feature budget and compare all policies.
 
-        Returns the out-of-fold predictions and the leaderboard. Also stores each policy's curve and
-        break-even counts.
+        Returns the out-of-fold predictions and the leaderboard of `compare_policies`.
         """
-        run, models, rules = self.run, self.settings.models, self.settings.policies
+        run, models = self.run, self.settings.models
         best = self.best_features(ranking, max(models.feature_budgets))
         budgets = {budget: best[:budget] for budget in models.feature_budgets}
         predictions = run.stage(
             "past_predictions", lambda: CrossFit(self.data, models).grid(budgets, models.learners)
         )
+        return predictions, self.compare_policies(predictions, len(best))
+
+    def compare_policies(self, predictions: DataFrame, available: int) -> DataFrame:
+        """Store the leaderboard of out-of-fold predictions, with curves and break-even counts."""
+        run, rules = self.run, self.settings.policies
         scored = policies.with_variant_scores(predictions, list(self.variants.values()))
         counts = policies.break_even_counts(scored, policies.POLICY, rules.cost_ratios)
         curves, _ = concurrently(
@@ -111,18 +139,18 @@ class Study:
             partial(run.stage, "policy_curves", lambda: policies.policy_curves(scored, rules)),
             partial(run.table, "break_even_counts", counts),
         )
-        board = run.table("leaderboard", _search_board(curves, rules, len(best)))
+        board = run.table("leaderboard", _search_board(curves, rules, available))
         run.csv("leaderboard", board, ["position"])
         run.report("winner", board.where("position = 1"))
         run.report("best_per_model", policies.best_per_model(board))
-        return predictions, board
+        return board
 
     def _rank_by_shuffling(self) -> DataFrame:
         settings = self.settings.models
         fitted = HoldoutModels.fit(self.data, settings, *TARGETS)
 
         def importance(model: Forest, data: TrainingData, label: str, shuffles: int) -> DataFrame:
-            return checkpointed(permutation_importance(model, data, label, shuffles, settings.seed))
+            return checkpointed(shuffle_losses(model, data, label, shuffles, settings.seed))
 
         def holdout_view(target: str) -> DataFrame:
             label = TARGETS[target].label
@@ -171,6 +199,27 @@ class Study:
         self.run.report("validation_metrics", quality)
 
 
+def store_scoring_features(
+    run: RunFolder, cohort: Cohort[DataFrame], settings: Settings, vocabulary: Vocabulary
+) -> DataFrame:
+    """The stored features of the cohort to score, with a `row_id` for members who come twice."""
+
+    def build() -> DataFrame:
+        table = member_features(cohort, settings.features, vocabulary, repeated_keys=True)
+        return table.selectExpr("monotonically_increasing_id() AS row_id", "*")
+
+    return run.stage("scoring_features", build)
+
+
+def _read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"There is no feature ranking at {path}.")
+    ranking = spark.read.parquet(filesystem.join(path))
+    if missing := sorted({"feature", "rank_mean"} - set(ranking.columns)):
+        raise InputError(f"The feature ranking at {path} has no column {', '.join(missing)}.")
+    return ranking
+
+
 def _search_board(curves: DataFrame, settings: PolicySettings, available: int) -> DataFrame:
     """The leaderboard with `n_used`, how many of the available features each budget took."""
     # A budget's policies share their weights, so only the order of summing tells these apart.

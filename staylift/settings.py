@@ -64,7 +64,8 @@ class FeatureSettings:
     """How logs become features.
 
     The observation window anchors recencies, rates and the early/late split. It does not filter:
-    events outside it count, so callers who want them out remove them first.
+    events outside it count, so callers who want them out remove them first. `titles` names the
+    page titles that get features of their own; by default all do.
     """
 
     window_start: datetime = datetime(2025, 7, 1)
@@ -79,6 +80,7 @@ class FeatureSettings:
     health_keywords: tuple[str, ...] = HEALTH_KEYWORDS
     topics: tuple[Topic, ...] = TOPICS
     web_mode: str = "counts+conc"
+    titles: tuple[str, ...] = ()
 
     @property
     def window_days(self) -> int:
@@ -133,7 +135,9 @@ class BoostingSettings:
 
     With a `patience`, training stops once that many trees in a row have not improved the
     validation loss, and the best prefix is kept. `wave_size` is how many trees start growing in
-    each pass over the data; see `staylift.models.boosting`.
+    each pass over the data; see `staylift.models.boosting`. A `symmetric` tree asks one question
+    per level. In an ordinary one each node chooses its own, among those that leave both children
+    a Hessian sum of `min_leaf_weight`.
     """
 
     trees: int
@@ -145,11 +149,13 @@ class BoostingSettings:
     patience: int | None = None
     max_bins: int = 32
     wave_size: int = 50
+    symmetric: bool = True
+    min_leaf_weight: float = 1.0
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The two-head network and its AdamW training."""
+    """The two-head network and its AdamW training, on a replica per `replica_members` members."""
 
     width: int = 256
     dropout: float = 0.25
@@ -161,6 +167,7 @@ class NetworkSettings:
     patience: int = 8
     validation_share: float = 0.2
     balanced: bool = True
+    replica_members: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -179,11 +186,11 @@ class ModelSettings:
     propensity: LogisticSettings = LogisticSettings(loss_weight=1.0)
     logistic: LogisticSettings = LogisticSettings(loss_weight=0.7)
     boosted: BoostingSettings = BoostingSettings(
-        trees=350, depth=4, rate=0.05, l2=2.0, row_share=0.9, column_share=0.9
+        trees=350, depth=4, rate=0.05, l2=2.0, row_share=0.9, column_share=0.9, symmetric=False
     )
     two_head: NetworkSettings = NetworkSettings()
     classifier: BoostingSettings = BoostingSettings(
-        trees=3000, depth=6, rate=0.03, l2=3.0, patience=200
+        trees=3000, depth=6, rate=0.03, l2=3.0, patience=200, wave_size=25
     )
 
 

@@ -15,6 +15,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A session setting. With "false", the caller vouches that no value of any input holds a line break.
+LINE_BREAKS_SETTING = "spark.staylift.csv.lineBreaks"
+
 
 def read_csv(
     spark: SparkSession,
@@ -30,8 +33,10 @@ def read_csv(
     folder whose headers differ.
 
     Quoted line breaks keep Spark from splitting a file that has text columns, so such a table
-    should come as many files or, if it holds no line breaks, be read with `multi_line=False`.
+    should come as many files or, if it holds no line breaks, be read with `multi_line=False` or
+    under `LINE_BREAKS_SETTING`.
     """
+    multi_line = multi_line and spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
     options = {**_DIALECT, "multiLine": multi_line}
     header = spark.read.options(**options).csv(path).columns
     if not header:

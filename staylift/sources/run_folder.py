@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from staylift import filesystem
 from staylift.errors import InputError, MissingInputError
 from staylift.filesystem import PathLike
-from staylift.frames import collect_bounded
+from staylift.frames import concurrently
 from staylift.sources.csv_files import write_csv
+from staylift.sources.tables import Cohort, Table, locate_table, read_table
 
 log = logging.getLogger(__name__)
 
-MAX_REPORT_ROWS = 100_000
-LOGGED_REPORT_ROWS = 60
+LOGGED_TABLE_ROWS = 60
 
 
 class RunFolder:
@@ -76,12 +77,30 @@ class RunFolder:
         return self.read_document(name)
 
     def report(self, name: str, frame: DataFrame) -> list[Row]:
-        """Log a summary table for the operator and keep it as `reports/<name>.json`."""
-        rows = collect_bounded(frame, MAX_REPORT_ROWS, f"rows in the report {name}")
-        records = self.document(f"reports/{name}", lambda: [row.asDict() for row in rows])
-        log.info("%s:%s", name, "".join(f"\n  {row}" for row in records[:LOGGED_REPORT_ROWS]))
+        """Log all of a summary whose size the job fixes, and keep it as `reports/<name>.json`."""
+        rows = frame.collect()
+        _log_records(name, self.document(f"reports/{name}", lambda: [r.asDict() for r in rows]))
         return rows
 
+    def report_table(self, name: str, frame: DataFrame) -> DataFrame:
+        """Store a report that grows with the data as `reports/<name>.parquet`, and log its start."""
+        stored = self.table(f"reports/{name}", frame)
+        first = [row.asDict() for row in stored.take(LOGGED_TABLE_ROWS)]
+        _log_records(f"{name} ({len(first)} of {stored.count():,} rows)", first)
+        return stored
+
+    def inputs(self, folder: PathLike, tables: Cohort[Table]) -> Cohort[DataFrame]:
+        """A cohort's tables. One that comes as CSV is parsed only once, into `inputs/`."""
+
+        def parsed_once(table: Table) -> DataFrame:
+            if filesystem.exists(self.spark, self.path(f"inputs/{table.name}.parquet")):
+                return self.read_table(f"inputs/{table.name}")
+            rows = read_table(self.spark, folder, table)
+            is_csv = locate_table(self.spark, folder, table).endswith(".csv")
+            return self.table(f"inputs/{table.name}", rows) if is_csv else rows
+
+        return Cohort(*concurrently(self.spark, *(partial(parsed_once, table) for table in tables)))
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.existing(f"{name}.parquet"))
 
@@ -96,3 +115,7 @@ class RunFolder:
 
     def _is_due(self, path: str) -> bool:
         return not (self._resuming and filesystem.exists(self.spark, path))
+
+
+def _log_records(title: str, records: Sequence[dict]) -> None:
+    log.info("%s:%s", title, "".join(f"\n  {record}" for record in records))

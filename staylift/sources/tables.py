@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
@@ -32,6 +32,7 @@ class Table:
     time_column: str | None = None
     optional: tuple[str, ...] = ()
     other_names: tuple[str, ...] = ()
+    formats: tuple[str, ...] = field(default=("parquet", "csv"), compare=False)
 
     @property
     def schema(self) -> str:
@@ -112,11 +113,16 @@ PREDICTIONS = Table(
 )
 
 
+def csv_only(tables: Cohort[Table]) -> Cohort[Table]:
+    """The tables as a delivery of CSV files, whatever Parquet data lies beside them."""
+    return Cohort(*(replace(table, formats=("csv",)) for table in tables))
+
+
 def locate_table(spark: SparkSession, folder: PathLike, table: Table) -> str:
-    """The path of the table's Parquet or, failing that, CSV data in `folder`."""
+    """The path of the table's data in `folder`, in the first of its `formats` that is there."""
     names = [
         f"{name}.{extension}"
-        for extension in ("parquet", "csv")
+        for extension in table.formats
         for name in (table.name, *table.other_names)
     ]
     for name in names:
@@ -125,6 +131,14 @@ def locate_table(spark: SparkSession, folder: PathLike, table: Table) -> str:
     raise MissingInputError(f"Missing input {table.name}: {folder} has no {' or '.join(names)}.")
 
 
+def table_signature(spark: SparkSession, folder: PathLike, table: Table) -> str:
+    """A short text that changes when any file of the table is added, removed or rewritten."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(locate_table(spark, folder, table))
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws(' ', count(*), sum(length), {digest})").first()[0]
+
+
 def read_as_stored(spark: SparkSession, folder: PathLike, table: Table) -> DataFrame:
     """The table with whichever columns it has, for audits that must not fail on its layout."""
     path = locate_table(spark, folder, table)

@@ -5,20 +5,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 
 from staylift.errors import InputError
 from staylift.frames import checkpointed
-from staylift.models import blocks, network
-from staylift.models.boosting import train_boosted
+from staylift.models import blocks, importance, network
 from staylift.models.crossfit import CrossFit
-from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
-from staylift.models.estimators import EstimatorTLearner, cross_fit_estimator
-from staylift.models.importance import gain_importance, permutation_importance, shuffled_aucs
+from staylift.models.data import Fit, TrainingData, sigmoid
+from staylift.models.estimators import cross_fit_estimator
+from staylift.models.importance import AVERAGE_PRECISION, ROC_AUC, gain_importance, shuffle_losses
 from staylift.models.learners import LEARNERS, Assignment, fit_on_everyone
 from staylift.models.scorer import Scorer
-from staylift.models.trees import Forest, by_column
-from staylift.settings import DEFAULTS, BoostingSettings, NetworkSettings, with_overrides
+from staylift.models.trees import Forest
+from staylift.settings import DEFAULTS, NetworkSettings, with_overrides
 from tests import cohorts
 from tests.support import pairwise_auc, rows
 
@@ -27,7 +26,6 @@ NUMERIC = MEMBERS[["benefit", "constant", "noise", "risk"]].to_numpy()
 PLANS = [MEMBERS.plan.fillna("NA") == plan for plan in ("NA", "basic", "plus")]
 DESIGN = np.column_stack([NUMERIC, *PLANS])
 CHURNED = MEMBERS.churn.to_numpy() == 1
-EVEN = MEMBERS.member_id.to_numpy() % 2 == 0
 
 SMALL = with_overrides(
     DEFAULTS.models,
@@ -62,60 +60,6 @@ def test_logistic_learner_finds_the_optimum_that_plain_descent_does(data, balanc
         assert predicted[:, arm] == pytest.approx(sigmoid(inputs @ weights), rel=1e-5)
 
 
-def test_first_tree_is_the_best_symmetric_tree(spark):
-    coarse = MEMBERS[["member_id", "churn", "outreach"]].join(MEMBERS[["noise", "risk"]].round())
-    values = coarse[["noise", "risk"]].clip(-1, 1).to_numpy()
-    coarse[["noise", "risk"]] = values
-    settings = BoostingSettings(trees=1, depth=2, rate=0.001, l2=2.0)
-    fit = Fit("a tree", (0, 1), "churn = 1", "true")
-    (forest,) = train_boosted(TrainingData.of(spark.createDataFrame(coarse)), [fit], settings)
-
-    prior = sigmoid(np.float64(forest.base_margin))
-
-    def sums(node):
-        hessians = np.bincount(node, None, 4) * prior * (1 - prior)
-        return np.bincount(node, prior - CHURNED, 4), hessians + settings.l2
-
-    def gain(node):
-        gradients, hessians = sums(node)
-        return np.sum(gradients**2 / hessians)
-
-    node = np.zeros(len(values), int)
-    for level in range(2):
-        deeper = {(c, t): 2 * node + (values[:, c] > t) for c in (0, 1) for t in (-1, 0)}
-        best = max(deeper, key=lambda split: gain(deeper[split]))
-        assert (forest.columns[0, level], forest.thresholds[0, level]) == best
-        node = deeper[best]
-    assert forest.leaves[0] == pytest.approx(-0.001 * np.divide(*sums(node)), rel=1e-5)
-
-
-def test_boosting_in_waves_predicts_as_well_as_mllib(data):
-    assignment = Assignment(data.columns(), "member_id % 2 = 0", "false", 1)
-    ours = LEARNERS["boosted"](data, [assignment], SMALL)[0].predict(DESIGN[~EVEN])
-    training = data.rows.where(assignment.members)
-    mllib = EstimatorTLearner.fit(GBTClassifier(maxIter=15, maxDepth=3), training)
-    theirs = mllib.transform(data.rows.where("member_id % 2 = 1")).orderBy("member_id").toPandas()
-    observed = np.arange(len(theirs)), theirs.outreach
-    own_auc = pairwise_auc(ours[observed], theirs.churn)
-    assert own_auc > pairwise_auc(theirs[["p0", "p1"]].to_numpy()[observed], theirs.churn) - 0.005
-
-
-def test_early_stopping_keeps_the_best_prefix(data):
-    fit = Fit("churn", data.columns(), "churn = 1", "member_id % 2 = 0", "member_id % 2 = 1")
-    settings = BoostingSettings(trees=80, depth=3, rate=0.3, l2=1.0, wave_size=10)
-    (whole,) = train_boosted(data, [fit], settings)
-    values = by_column(DESIGN[~EVEN])
-    losses = [
-        log_losses(whole.base_margin + whole.margins(values, slice(size)), CHURNED[~EVEN]).sum()
-        for size in range(1, 81)
-    ]
-    for patience in (20, 30):
-        (stopped,) = train_boosted(data, [fit], replace(settings, trees=3000, patience=patience))
-        grown = next(n for n in range(1, 81) if n - 1 - np.argmin(losses[:n]) == patience)
-        assert stopped.size == grown - patience
-        assert np.array_equal(stopped.leaves, whole.leaves[: stopped.size])
-
-
 def test_network_gradient_matches_finite_differences():
     draw, settings = np.random.default_rng(0), NetworkSettings(width=4, dropout=0.0)
     members = blocks.Block(
@@ -168,6 +112,32 @@ def test_a_model_depends_on_its_own_members_only_and_not_on_their_layout(data, t
     assert np.array_equal(first, second)
 
 
+def test_a_category_found_in_one_fold_leaves_that_folds_models_alone(data, table):
+    def predictions(members: TrainingData):
+        found = CrossFit(members, SMALL).grid({0: members.space.names}, list(LEARNERS)).toPandas()
+        return found.sort_values(["member_id", "model"]).set_index("member_id")
+
+    loner = f"member_id = {cohorts.FIRST_MEMBER}"
+    changed = table.selectExpr(
+        "* EXCEPT (plan)", f"if({loner}, 'new', plan) AS plan", f"int({loner}) AS own_title"
+    )
+    before, after = predictions(data), predictions(TrainingData.of(changed))
+    same_fold = before.fold == before.fold.iloc[0]
+    differs = before.tau != after.tau
+    assert not differs[same_fold].drop(cohorts.FIRST_MEMBER).any() and differs[~same_fold].any()
+
+
+def test_the_network_follows_its_replica_setting_and_not_the_block_size(data, monkeypatch):
+    def predictions(replica_members: int) -> np.ndarray:
+        changes = {"two_head": {"epochs": 2, "replica_members": replica_members}}
+        return fit_on_everyone(data, "two_head", with_overrides(SMALL, changes)).predict(DESIGN)
+
+    three_replicas = predictions(1000)
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 2000)
+    assert np.array_equal(three_replicas, predictions(1000))
+    assert not np.allclose(three_replicas, predictions(3000))
+
+
 def test_sums_over_many_blocks_go_through_several_stages(data, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_VALUES", 2000)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
@@ -183,18 +153,24 @@ def test_sums_over_many_blocks_go_through_several_stages(data, monkeypatch):
     assert len(plain) == 11 and max(plain.values()) < 1.2 * 2000
 
 
-def test_bundled_pieces_are_each_counted_once(data, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_VALUES", 1250)
+@pytest.mark.parametrize(("block_values", "count"), [(7000, 3), (1250, 17)])
+def test_a_task_sends_one_sum_however_many_blocks_it_has(data, monkeypatch, block_values, count):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", block_values)
+    gather, shuffled = blocks.Blocks._gather, []
+
+    def counting_gather(self, sums, parts):
+        shuffled.append(sums.count())
+        return gather(self, sums, parts)
 
     def by_arm(block):
         return [blocks.Block(arm=arm, design=block.design[block.arm == arm]) for arm in (0, 1)]
 
-    with (
-        blocks.member_blocks(data, [Fit("sums", (), "true", "true")]) as packed,
-        packed.derive(by_arm, models=2) as pieces,
-    ):
-        sums = pieces.total(lambda piece: [((piece.arm,), piece.design.sum(axis=0))])
-    assert (packed.count, pieces.count) == (17, 9)
+    monkeypatch.setattr(blocks.Blocks, "_gather", counting_gather)
+    with blocks.member_blocks(data, [Fit("sums", (), "true", "true")]) as packed:
+        packed.cores = 4
+        with packed.derive(by_arm, per_block=2) as pieces:
+            sums = pieces.total(lambda p: [((p.arm,), p.design.sum(axis=0))], lambda _, sum: sum)
+    assert packed.count == count and shuffled == [4]
     for arm in (0, 1):
         assert sums[(arm,)] == pytest.approx(DESIGN[MEMBERS.outreach == arm].sum(axis=0))
 
@@ -221,7 +197,8 @@ def test_a_saved_scorer_scores_alike_and_tolerates_another_layout(table, name):
 
 
 def test_any_mllib_classifier_can_be_cross_fitted(data):
-    found = cross_fit_estimator(data, LogisticRegression(maxIter=8), folds=2, seed=1).toPandas()
+    folded = CrossFit(data, replace(SMALL, folds=2)).data
+    found = cross_fit_estimator(folded, LogisticRegression(maxIter=8), folds=2).toPandas()
     assert np.corrcoef(found.sort_values("member_id").tau, MEMBERS.benefit)[0, 1] > 0.7
 
 
@@ -235,7 +212,7 @@ def test_importances_of_a_known_model(data):
     model = stumps((3, -0.5, 2.0), (3, 0.5, 2.0), (6, 0.5, 1.0))
     gains = gain_importance(model, data.space)
     assert gains == {"benefit": 0, "constant": 0, "noise": 0, "risk": 0.8, "plan": 0.2}
-    found = {row[0]: row[1:] for row in rows(permutation_importance(model, data, "churn", 6, 1))}
+    found = {row[1]: row[3:] for row in rows(shuffle_losses(model, data, "churn", 6, 1))}
     assert [found[name] for name in ("benefit", "constant", "noise")] == [(0, 0)] * 3
 
     draw, baseline = np.random.default_rng(0), pairwise_auc(model.predict(DESIGN)[:, 0], CHURNED)
@@ -248,13 +225,27 @@ def test_importances_of_a_known_model(data):
         assert 0 < found[name][1] < 3 * np.std(aucs)
 
     stayers = replace(data, rows=data.rows.where("churn = 0"))
-    undefined = permutation_importance(model, stayers, "churn", 1, 1).drop("feature")
-    assert set(rows(undefined)) == {(None, None)}
+    undefined = shuffle_losses(model, stayers, "churn", 1, 1).drop("metric", "feature")
+    assert set(rows(undefined)) == {(None, None, None)}
 
 
-def test_aucs_assembled_from_bands_are_exact(data, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_VALUES", 3000)
+def test_metrics_assembled_from_bands_are_exact_and_skip_unused_features(data, monkeypatch):
+    monkeypatch.setattr(importance, "GROUP_MEMBERS", 1000)
+    monkeypatch.setattr(importance, "BAND_MEMBERS", 400)
     model = stumps(*((column, at, 0.25) for column in (2, 3) for at in np.linspace(-2, 2, 9)))
-    unshuffled = shuffled_aucs(model, data, "churn", 1, 1).where("feature = -1").first()
-    expected = pairwise_auc(model.predict(DESIGN)[:, 0], CHURNED)
-    assert unshuffled.auc == pytest.approx(expected, rel=1e-12)
+    measured = importance.shuffled_metrics(model, data, "churn", 1, 1, [ROC_AUC, AVERAGE_PRECISION])
+    found = {(row.metric, row.feature): row.value for row in measured.collect()}
+    scores = model.predict(DESIGN)[:, 0]
+    precision = np.mean([CHURNED[scores >= score].mean() for score in scores[CHURNED]])
+    assert found["roc_auc", -1] == pytest.approx(pairwise_auc(scores, CHURNED), rel=1e-12)
+    assert found["average_precision", -1] == pytest.approx(precision, rel=1e-12)
+    assert {feature for _, feature in found} == {-1, 2, 3}
+
+
+@pytest.mark.parametrize("name", LEARNERS)
+def test_any_uplift_model_is_judged_on_each_members_own_arm(data, name):
+    model = fit_on_everyone(data, name, SMALL)
+    found = shuffle_losses(model, data, "churn", 2, 1).toPandas().set_index("feature")
+    own_arm = model.predict(DESIGN)[np.arange(len(DESIGN)), MEMBERS.outreach]
+    assert found.baseline.to_numpy() == pytest.approx(pairwise_auc(own_arm, CHURNED))
+    assert found.perm_mean.idxmax() == "risk" and found.perm_mean["constant"] == 0

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staylift.features.members import compact_features
 from staylift.features.titles import Vocabulary
@@ -33,6 +34,27 @@ def test_a_feature_job_reads_its_log_once_and_only_what_it_needs(spark, odd_dir,
     assert scans == ["member_id:bigint", f"member_id:bigint,{log_columns}"]
 
 
+def test_the_feature_table_reads_claims_once_and_visits_twice_combining_map_side(spark, odd_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(features.member_feature_table(spark, odd_dir))
+    scans = re.findall(r"ReadSchema: struct<(.*)", plan)
+    assert len(scans) == 5 and sum("icd_code" in scan for scan in scans) == 1
+    assert sum("title" in scan or "url" in scan for scan in scans) == 2
+    before_a_log_is_shuffled = [part for part in plan.split("Exchange") if "FileScan" in part][1:]
+    assert [("Aggregate" in part.split("FileScan")[0]) for part in before_a_log_is_shuffled] == [1] * 4
+
+
+def test_slices_of_an_order_add_up_whole_and_cut_cells(spark):
+    rows = spark.range(10_003).selectExpr("id", "if(id % 3 = 0, 0.3D, id / 10003) AS score")
+    ordering = Ordering(rows, [], ["score", "id"], {"ids": "id"}, FINE_GRID, cell_rows=500)
+    by_rank = ordering.ranked().groupBy(F.expr("(rank - 1) * 10 DIV group_rows"))
+    assert sorted(ordering.slices(10).collect()) == sorted(
+        by_rank.agg(F.count("*"), F.sum("id")).collect()
+    )
+    nothing_wanted = ordering.resolve(ordering.locate(1, "1").where("rank < 0"))
+    assert "Range" not in physical_plan(nothing_wanted)
+
+
 def test_a_third_of_the_rows_on_one_score_takes_a_single_extra_scan(spark, monkeypatch):
     scans = []
     totals = Ordering._cell_totals

@@ -14,11 +14,11 @@ from staylift.errors import InputError, MissingInputError
 from staylift.frames import small_table
 from staylift.operators.keys import candidate_shifts
 from staylift.plans import ingest, ingest_sql, quality
-from staylift.sources.csv_files import write_csv
+from staylift.sources.csv_files import LINE_BREAKS_SETTING, write_csv
 from staylift.sources.run_folder import RunFolder
 from staylift.sources.tables import SCORING, TRAINING, Cohort, read_table
 from staylift.sources.versioned import KeyedTable
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.support import assert_matches_sql, assert_rows, configured, physical_plan, rows
 
 
 def export(spark, data_dir, tables, folder) -> dict[str, list[tuple]]:
@@ -40,6 +40,30 @@ def test_training_files_survive_the_round_trip(spark, odd_dir, tmp_path):
         assert_rows(read_table(spark, tmp_path / "typed", table), expected)
 
 
+def test_ingest_takes_the_delivered_files_and_not_older_tables_beside_them(spark, odd_dir, tmp_path):
+    exported = export(spark, odd_dir, TRAINING, tmp_path)
+    read_table(spark, odd_dir, TRAINING.claims).limit(1).write.parquet(f"{tmp_path}/claims.parquet")
+    report = ingest.ingest_training_files(spark, tmp_path).where("table_name = 'claims'")
+    assert report.first().n_rows == len(exported["claims"]) > 1
+
+
+def test_a_run_parses_each_csv_file_once(spark, odd_dir, tmp_path):
+    exported, run = export(spark, odd_dir, TRAINING, tmp_path), RunFolder(spark)
+    for _ in range(2):
+        for table, frame in zip(TRAINING, run.inputs(tmp_path, TRAINING)):
+            assert "FileScan parquet" in physical_plan(frame)
+            assert frame.count() == len(exported[table.name])
+
+
+def test_a_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    lines = (f'{n},2025-07-01,"page, {n}",/{n}\n' for n in range(5000))
+    (tmp_path / "web_visits.csv").write_text("member_id,event_ts,title,url\n" + "".join(lines))
+    whole = rows(read_table(spark, tmp_path, TRAINING.web))
+    with configured(spark, {LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "16k"}):
+        split = read_table(spark, tmp_path, TRAINING.web)
+        assert split.rdd.getNumPartitions() > 8 and rows(split) == whole
+
+
 def test_scoring_files_are_cleaned_and_accounted_for(spark, odd_dir, tmp_path):
     exported = export(spark, odd_dir, SCORING, tmp_path)
     loaded = ingest.ingest_scoring_files(spark, tmp_path, tmp_path / "typed")
