@@ -9,7 +9,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -231,7 +230,6 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(invisible)}
 
 
-@cache
 def _character_classes() -> tuple[np.ndarray, np.ndarray]:
     """The first code point and the class of each run of like characters.
 
