@@ -30,7 +30,15 @@ import numpy as np
 from staylift.models.blocks import Block, Blocks, Key, class_sizes, member_blocks
 from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
 from staylift.models.quantiles import exact_quantiles
-from staylift.models.trees import Forest, Histograms, Splits, by_column, nodes, questions
+from staylift.models.trees import (
+    Forest,
+    Histograms,
+    Splits,
+    by_column,
+    fullest_first,
+    nodes,
+    questions,
+)
 from staylift.settings import BoostingSettings
 
 # No bin exceeds this one, so a question that asks for it splits nobody off.
@@ -213,19 +221,22 @@ def _bin_members(
 ) -> Iterator[Block]:
     """For each fit, its own members and columns of the block, at one byte per value."""
     values = by_column(block.design)
-    for number, (fit, own) in enumerate(zip(fits, splits)):
-        train, validation = (
-            Block(
-                binned=own.bins(values[np.ix_(own.columns, chosen)]),
-                positive=block.where[fit.positive][chosen],
-                draw=block.draw[chosen],
-                margins=np.full(chosen.sum(), bases[number]),
-            )
-            for chosen in (block.where[fit.train], block.where[fit.validate])
+
+    def members(number: int, condition: str) -> Block:
+        chosen = np.flatnonzero(block.where[condition])
+        binned = splits[number].bins(values[np.ix_(splits[number].columns, chosen)])
+        order = fullest_first(binned)
+        return Block(
+            binned=binned.take(order, axis=1),
+            positive=block.where[fits[number].positive][chosen[order]],
+            draw=block.draw[chosen[order]],
+            margins=np.full(len(chosen), bases[number]),
         )
+
+    for number, fit in enumerate(fits):
+        both = {"train": members(number, fit.train), "validation": members(number, fit.validate)}
         for lane in range(lanes):
-            shares = {"slot_starts": own.starts, "lane": lane, "lanes": lanes}
-            yield Block(fit=number, train=train, validation=validation, **shares)
+            yield Block(fit=number, slot_starts=splits[number].starts, lane=lane, lanes=lanes, **both)
 
 
 def _settle(steps: dict[int, _Step], settings: BoostingSettings, piece: Block) -> Block:

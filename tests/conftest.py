@@ -1,6 +1,7 @@
 """One Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,34 +14,41 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.log.level": "ERROR",
-            # A zone with daylight saving exposes anything that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            # Tiny jobs end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-        }
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.log.level": "ERROR",
+        # A zone with daylight saving exposes anything that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(options)
     yield session
     session.stop()
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name).absolute())
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
