@@ -11,21 +11,25 @@ partner there, and a tile pair returns one row per linked vector, never its pair
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.frames import checkpointed, lookup_table
+from staylift.frames import broadcast_if_small, checkpointed
 from staylift.llm.arrays import joined_bytes, matrix_of, offsets_of, split_bytes
 from staylift.llm.components import join_stored, unite, with_components
 
 _TILE_PAIR = ("label", "width", "low", "high")
 
+# Below this size a tile is not worth a task.
+_SMALLEST_TILE = 128
+
 # Tiles are multiplied in squares of this side, and so many pairs are recomputed at a time.
 _SQUARE = 1024
 _PAIRS_AT_ONCE = 8192
@@ -44,6 +48,7 @@ def near_duplicate_vectors(
     nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths do not link. Repeated rows link with each other, a
     null id is never kept, other columns are ignored, and an empty table gives an empty result.
+    `tile_size` bounds the vectors in a tile, and does not affect the result.
     """
     if not -1 <= threshold <= 1 or tile_size < 1:
         raise ValueError("Need a threshold of -1 to 1 and a positive tile size.")
@@ -61,7 +66,7 @@ def near_duplicate_vectors(
         .groupBy("content")
         .agg(*(F.first(name).alias(name) for name in ("label", "embedding")), F.count("*"))
         .toDF("content", "label", "embedding", "copies")
-        .withColumn("quantised", _quantised()(F.col("embedding").cast("array<double>")))
+        .withColumn("quantised", _quantised(F.col("embedding")))
         .withColumns({"width": F.size("embedding"), "node": F.monotonically_increasing_id()})
     )
     linked = checkpointed(_link_tiles(nodes, threshold, tile_size))
@@ -98,20 +103,19 @@ def quantise_to_int8(vectors: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([packed, scales, errors], ["codes", "scale", "error"])
 
 
-def _quantised():
+def _quantised(vector: Column) -> Column:
     @F.arrow_udf("struct<codes: binary, scale: double, error: double>")
     def int8_codes(vectors: pa.Array) -> pa.Array:
         return quantise_to_int8(vectors)
 
-    return int8_codes
+    return int8_codes(vector.cast("array<double>"))
 
 
 def _link_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Per tile pair and linked `node`, its linked rows there and the `root` of what they connect."""
-    tiles = nodes.groupBy("label", "width").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     placed = (
         nodes.select("label", "width", "node", "quantised")
-        .join(lookup_table(tiles), ["label", "width"])
+        .join(_tiles_per_label(nodes, tile_size), ["label", "width"])
         .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS other")
         .selectExpr(
@@ -134,6 +138,16 @@ def _link_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame
     )
 
 
+def _tiles_per_label(nodes: DataFrame, largest_tile: int) -> DataFrame:
+    """How many `tiles` each label gets: enough to give every shuffle partition a pair of them."""
+    sizes = checkpointed(nodes.groupBy("label", "width").count())
+    labels, pairs = sizes.selectExpr("count(*)", "coalesce(sum(pow(count, 2)), 0) / 2").first()
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = min(largest_tile, max(_SMALLEST_TILE, math.isqrt(int(pairs / partitions))))
+    tiles = sizes.selectExpr("label", "width", f"ceil(count / {tile}) AS tiles")
+    return broadcast_if_small(tiles, labels)
+
+
 def _screen(rows: pa.Table, threshold: float) -> pa.Table:
     """The rows of a tile pair that may have a link in it."""
     suspect = np.zeros(len(rows), bool)
