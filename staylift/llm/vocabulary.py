@@ -24,6 +24,9 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # What the byte-level split rule keeps together with a preceding apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# Unicode has no letters, numbers or spaces beyond its first four planes.
+_LAST_SCRIPT_PLANE_END = 0x40000
+
 _NO_MERGE = np.uint32(2**32 - 1)
 
 
@@ -236,9 +239,10 @@ def _character_classes() -> tuple[np.ndarray, np.ndarray]:
     Libraries differ in their Unicode version, so the one that defines the file format is asked.
     """
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    places = {start for _, (start, _) in split(everything)} | {ord(" ") + 1}
-    firsts = [everything[place] for place in sorted(places)]
+    signs = "".join(map(chr, [*range(0xD800), *range(0xE000, _LAST_SCRIPT_PLANE_END)]))
+    pages = (signs[start : start + 4096] for start in range(0, len(signs), 4096))
+    # A blank joins the run after it, whose own start is therefore added.
+    firsts = sorted({page[start] for page in pages for _, (start, _) in split(page)} | {"!"})
     probes = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
     classes = [
         next((kind for kind, probe in probes.items() if len(split(probe + first)) == 1), _SPACE)
