@@ -15,10 +15,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.functions.sql import literal
+from staylift.functions.sql import literal, quote
 
 _TURNS = "array<struct<role: string, text: string>>"
 
+# By default the JSON parser gives up on a string of over twenty million characters.
+_ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -67,10 +70,10 @@ class Messages:
             names = ", ".join(literal(name) for pair in self.roles.items() for name in pair)
             role = f"coalesce(try_element_at(map({names}), {role}), {role})"
         if self.parts:
-            parts = _get("message", self.text, "array<variant>")
+            parts = _get("message", self.text, "array<string>")
             text = f"array_join(transform({parts}, part -> {_get('part', self.parts)}), ''), {text}"
         turn = f"struct(coalesce({role}, '') AS role, coalesce({text}, '') AS text)"
-        return f"transform({_get(record, self.path, 'array<variant>')}, message -> {turn})"
+        return f"transform({_get(record, self.path, 'array<string>')}, message -> {turn})"
 
 
 @dataclass(frozen=True)
@@ -109,34 +112,43 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Turn each row's `conv_id` and JSON `record` into `fingerprint`, `layout` and `turns`.
+    """Replace each row's JSON `record` by its `fingerprint`, `layout` and `turns`.
 
     Of the layouts whose required paths a record has, the one that requires most applies, and the
     earlier on a tie. Null roles and texts become empty. A record that is null, is not JSON or fits
     no layout stays, with null `layout` and `turns`; count those by `fingerprint` to see which
-    layouts are missing. Rows are independent, repeated or not, and other columns are ignored.
+    layouts are missing. Rows are independent, repeated or not. Other columns pass through, unless
+    they have one of the three new names.
     """
     cases = " ".join(
-        f"WHEN {literal(layout.name)} THEN {layout.turns('parsed')}" for layout in layouts
+        f"WHEN {literal(layout.name)} THEN {layout.turns('record')}" for layout in layouts
     )
     return (
-        records.select("conv_id", _recognise(F.col("record"), layouts).alias("shape"), "record")
-        .selectExpr("conv_id", "shape.*", "try_parse_json(record) AS parsed")
-        .selectExpr("* EXCEPT (parsed)", f"cast(CASE layout {cases} END AS {_TURNS}) AS turns")
+        records.drop("fingerprint", "layout", "turns")
+        .withColumn("turns", _recognise(F.col("record"), layouts))
+        .select("*", "turns.*")
+        .withColumn("turns", F.expr(f"cast(CASE layout {cases} END AS {_TURNS})"))
+        .drop("record")
     )
 
 
-def message_lists(turn_rows: DataFrame) -> DataFrame:
-    """Gather rows of `conv_id`, `turn`, `role` and `text` into each conversation's `messages`.
+def message_lists(turn_rows: DataFrame, part_turns: int = 1024) -> DataFrame:
+    """Gather rows of `conv_id`, `turn`, `role` and `text` into lists of `messages`.
 
-    Turns without a number come last, equal numbers go by role and text, and repeated rows all
-    stay. Null roles and texts become empty, and rows without a `conv_id` form one conversation.
-    A conversation becomes one training example, so it must fit into one row.
+    A conversation of over `part_turns` turns goes on in further rows, numbered by `part` from 0, so
+    no row grows without bound. Its formatted parts in order are the formatted whole. Turns without
+    a number come last, equal numbers go by role and text, and repeated rows all stay. Null roles
+    and texts become empty, and rows without a `conv_id` form one conversation.
     """
-    entry = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    ordered = f"sort_array(collect_list({entry}))"
-    return turn_rows.groupBy("conv_id").agg(
-        F.expr(f"transform({ordered}, t -> struct(t.role AS role, t.text AS content)) AS messages")
+    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, content) - 1"
+    message = "struct(t.role AS role, t.content AS content)"
+    ordered = "sort_array(collect_list(struct(place, role, content)))"
+    return (
+        turn_rows.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS content")
+        .withColumn("place", F.expr(place))
+        .groupBy("conv_id", F.expr(f"place DIV {part_turns}").alias("part"))
+        .agg(F.expr(f"transform({ordered}, t -> {message}) AS messages"))
+        .sortWithinPartitions("conv_id", "part")
     )
 
 
@@ -174,5 +186,8 @@ def _recognise(record: Column, layouts: Sequence[Layout]) -> Column:
     return shape(record)
 
 
-def _get(variant: str, path: str, kind: str = "string") -> str:
-    return f"try_variant_get({variant}, {literal('$.' + path)}, '{kind}')"
+def _get(json_text: str, path: str, kind: str = "string") -> str:
+    """The value at a dotted path, or null if it is not of that kind. Objects read as their JSON."""
+    names = list(map(quote, path.split(".")))
+    schema = "".join(f"struct<{name}: " for name in names) + kind + ">" * len(names)
+    return ".".join([f"from_json({json_text}, {literal(schema)}, {_ANY_LENGTH})", *names])

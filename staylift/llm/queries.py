@@ -6,11 +6,17 @@ corpus can be verified or compared with another.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Iterator
+from itertools import groupby, islice, starmap
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from staylift.errors import InputError
 from staylift.filesystem import fresh_folder, join
 from staylift.frames import checkpointed
 from staylift.llm import bpe
@@ -39,6 +45,17 @@ _HELD_OUT = "(crc32(string(doc_id)) % 5 <=> 0)"
 KEY_SETTING = "spark.staylift.pseudonyms.secret"
 _TRIAL_KEY = "public key for trial runs"
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -66,23 +83,52 @@ def sequence_layout(documents: DataFrame, tokenizer: str | None = None) -> DataF
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON chat records, and digest the turns and trained text read back from the result."""
-    formatted = format_chats(canonical_turns(records))
+    """Format JSON chat records, and digest the turns and trained text read back from the result.
+
+    Takes rows of `conv_id`, `part` and `record`, and gives one row per conversation. The parts
+    of a conversation must follow each other in order, as `message_lists` leaves them. If one of
+    them fits no layout, the conversation's figures are null.
+    """
+    formatted = format_chats(canonical_turns(records.select("conv_id", "part", "record")))
     lines = "transform(back.turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return formatted.withColumn(
-        "back", read_back(F.col("formatted"), F.col("loss_spans"))
-    ).selectExpr(
-        "conv_id",
-        "bigint(array_size(back.turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
-        "bigint(length(back.loss_text)) AS loss_chars",
-        "sha2(back.loss_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-        "layout",
-        "fingerprint",
+    return (
+        formatted.withColumn("back", read_back(F.col("formatted"), F.col("loss_spans")))
+        .selectExpr(
+            "conv_id",
+            "part",
+            "array_size(back.turns) AS n_turns",
+            f"binary(array_join({lines}, '')) AS turns",
+            "length(back.loss_text) AS loss_chars",
+            "binary(back.loss_text) AS loss",
+            "length(formatted) AS formatted_chars",
+        )
+        .mapInArrow(_digest_parts, from_arrow_schema(_CHAT_DIGESTS))
     )
 
 
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each conversation's parts, in order, through its counts and its two digests."""
+
+    def summary(conv_id: int | None, parts: Iterator[dict]) -> dict:
+        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        for number, part in enumerate(parts):
+            if part["part"] != number:
+                raise InputError(f"The parts of conversation {conv_id} are out of order.")
+            if part["turns"] is None:
+                return {"conv_id": conv_id}
+            counts = {name: count + part[name] for name, count in counts.items()}
+            for name, digest in digests.items():
+                digest.update(part[name])
+        in_hex = {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
+        return {"conv_id": conv_id, **counts, **in_hex}
+
+    parts = (part for batch in batches for part in batch.to_pylist())
+    summaries = starmap(summary, groupby(parts, lambda part: part["conv_id"]))
+    while some := list(islice(summaries, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _CHAT_DIGESTS)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it is in the fifth whose labels are never learnt."""
     documents = read_table(spark, data_dir, "documents")
