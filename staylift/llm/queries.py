@@ -39,6 +39,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _HELD_OUT = "(crc32(string(doc_id)) % 5 <=> 0)"
 
 # The session setting that holds the key of the pseudonyms.
@@ -59,8 +61,18 @@ _CHAT_DIGESTS = pa.schema(
 _log = logging.getLogger(__name__)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    Spark's own 64 MB, with their token ids, are held several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8000000")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table of that name in a data folder."""
+    """The Parquet table of that name in a data folder, in a session that is fit to work on it."""
+    use_small_batches(spark)
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
@@ -77,6 +89,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 def sequence_layout(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack documents, keeping of each piece's ids only their checksum, as `ids_crc32`."""
+    use_small_batches(documents.sparkSession)
     pieces = cut_pieces(documents, Vocabulary.load(tokenizer), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(digested, SEQUENCE_TOKENS)
