@@ -85,7 +85,8 @@ class StreamEncoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._lookahead = max(vocabulary.lookahead, vocabulary.word_context)
-        self._window = 8 * (self._lookahead + pc.max(pc.binary_length(vocabulary.spellings)).as_py())
+        longest_token = pc.max(pc.binary_length(vocabulary.spellings)).as_py()
+        self._window = 8 * (self._lookahead + longest_token)
         self.held = b""
         # The first bytes of `held` have been emitted, and only serve to tell where words start.
         self._emitted = 0

@@ -101,7 +101,7 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
 
 
 def read_back(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
-    """The `turns` in a formatted text, and as `loss_text` all that lies under its mask, unescaped."""
+    """The `turns` in a formatted text, and as `loss_text` all under its mask, unescaped."""
 
     @F.arrow_udf(from_arrow_type(_READ_BACK))
     def parsed(texts: pa.Array, masks: pa.Array) -> pa.Array:
@@ -109,7 +109,8 @@ def read_back(formatted: Column, loss_spans: Column, template: Template = Templa
             masked = (unescape(text[span["start"] : span["stop"]]) for span in spans or ())
             return template.parse(text), "".join(masked)
 
-        results = (parse(t.as_py(), m.as_py()) if t.is_valid else None for t, m in zip(texts, masks))
+        pairs = ((text.as_py(), spans.as_py()) for text, spans in zip(texts, masks))
+        results = (None if text is None else parse(text, spans) for text, spans in pairs)
         return pa.array(results, _READ_BACK)
 
     return parsed(formatted, loss_spans)

@@ -112,7 +112,7 @@ def _quantised(vector: Column) -> Column:
 
 
 def _link_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Per tile pair and linked `node`, its linked rows there and the `root` of what they connect."""
+    """Per tile pair and linked `node`, its `partners` there and the `root` that they reach."""
     placed = (
         nodes.select("label", "width", "node", "quantised")
         .join(_tiles_per_label(nodes, tile_size), ["label", "width"])
@@ -172,7 +172,8 @@ def _confirm(rows: pa.Table, threshold: float) -> pa.Table:
         np.add.at(partners, left, copies[right])
         np.add.at(partners, right, copies[left])
         unite(roots, left, right)
-    return pa.table({"node": nodes, "root": nodes[roots], "partners": partners}).filter(partners > 0)
+    summary = pa.table({"node": nodes, "root": nodes[roots], "partners": partners})
+    return summary.filter(partners > 0)
 
 
 def _possible_pairs(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -38,7 +38,7 @@ _INDIVIDUALS = pa.schema(
 
 @dataclass(frozen=True)
 class Evolution:
-    """The size of the search. Each island breeds `children` per epoch, then sends its `elite` on."""
+    """The size of the search. Per epoch an island breeds `children` and sends its `elite` on."""
 
     islands: int = 8
     population: int = 6
@@ -133,7 +133,8 @@ def crossover(host: Plan, donor: Plan, capacity: int, draw: random.Random) -> Pl
     for place, lengths in enumerate(sorted(host, key=sum)):
         broken = host[lengths]
         if place >= mutated and draw.random() * len(host) >= mutated:
-            surplus = (-(displaced[n] // lengths.count(n)) for n in set(lengths) if displaced[n] < 0)
+            doubled = (length for length in set(lengths) if displaced[length] < 0)
+            surplus = (-(displaced[length] // lengths.count(length)) for length in doubled)
             broken = min(broken, max(surplus, default=0))
         child[lengths] += host[lengths] - broken
         for length in lengths if broken else ():

@@ -46,7 +46,7 @@ def cut_pieces(
             f"if(piece = 0, head, {capacity}L) AS length",
             "ids",
         )
-        .withColumn("ids", F.expr(f"substring(ids, int(start) * {width} + 1, int(length) * {width})"))
+        .withColumn("ids", F.expr(f"substr(ids, int(start) * {width} + 1, int(length) * {width})"))
     )
 
 

@@ -152,7 +152,7 @@ def _date(pattern: str, layout: str) -> _Format:
 
 
 def _email() -> _Format:
-    """Mail addresses. Digits and Latin, Greek and Cyrillic letters before the @ keep their class."""
+    """Mail addresses. Digits and Latin, Greek and Cyrillic letters before the @ change."""
     letters = [string.ascii_lowercase] + [
         "".join(sign for sign in map(chr, range(ord(first), ord(last) + 1)) if sign not in "÷ς")
         for first, last in ("àþ", "αω", "ая")
@@ -187,7 +187,8 @@ _FORMATS = (
     _date(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
     _date(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
     _phone(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", "length(plain) - 10"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}",
+        "length(plain) - 10",
     ),
     _phone(r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", "2"),
 )
@@ -240,7 +241,7 @@ def _any_candidate(formats: Sequence[_Format]) -> str:
 
 
 def _pseudonym(formats: Sequence[_Format], key: str, backwards: bool) -> str:
-    """A candidate's new `text` and its `kind`, or the candidate itself and null if it is invalid."""
+    """A candidate's new `text` and its `kind`, or itself and null if it is invalid."""
 
     def by_format(part: Callable[[_Format], str]) -> str:
         cases = (f"WHEN {number} THEN {part(entry)}" for number, entry in enumerate(formats))

@@ -125,7 +125,7 @@ class Landmarks:
         return self._trie[level].take(steps)
 
     def _subsequences(self, spelling: _Spelling, descend: Callable) -> tuple[np.ndarray, ...]:
-        """The sentence, the final state and the weight of each subsequence that stays in the trie."""
+        """The sentence, final state and weight of each subsequence that stays in the trie."""
         sizes = np.diff(spelling.word_starts)
         word_at, found = np.repeat(np.arange(len(sizes)), sizes), []
         for places, weights, states in self._walk(spelling, descend):

@@ -34,7 +34,7 @@ from staylift.llm.string_kernel import Landmarks, SubsequenceKernel
 # Texts are read this many bytes at a time. Equal words among them are scored only once.
 _BYTES_AT_ONCE = 1 << 23
 
-# A document is judged by so many of its sentences.
+# A document is scored by so many of its sentences.
 _WORST = 3
 
 # Longer strings are scored like any word, but do not serve as landmarks.
@@ -149,26 +149,26 @@ def train_toxicity(
 
 def _calibration(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
     """A logistic fit of the labels to the evidence, with half the toxic documents disguised too."""
-    judged = _examined(sample, model).toArrow().sort_by("doc_id")
-    doubles = judged.filter(judged["toxic"])[::2]
+    examined = _examined(sample, model).toArrow().sort_by("doc_id")
+    doubles = examined.filter(examined["toxic"])[::2]
     blamed = pa.array(map(_disguised, pc.list_flatten(doubles["sentences"]).to_pylist()))
     margins = model.bias + model.landmarks.expansion(blamed, model.coefficients).reshape(-1, _WORST)
     weakened = matrix_of(doubles["evidence"])
     weakened[:, :_WORST] = np.sort(np.minimum(margins, weakened[:, :_WORST]))[:, ::-1]
-    evidence = np.vstack([matrix_of(judged["evidence"]), weakened])
-    toxic = np.append(judged["toxic"].to_numpy(), np.ones(len(doubles), bool))
+    evidence = np.vstack([matrix_of(examined["evidence"]), weakened])
+    toxic = np.append(examined["toxic"].to_numpy(), np.ones(len(doubles), bool))
     return _minimise(_logistic, evidence, toxic, penalty=1)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    verdicts = (
+    classes = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.expr("max(int(toxic)) = 1 AS toxic"))
     )
     chosen = union_all(
-        verdicts.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        classes.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         for side in ("toxic", "NOT toxic")
     )
     return checkpointed(

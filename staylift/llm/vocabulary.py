@@ -203,7 +203,8 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     reach: dict[str, int] = defaultdict(int)
     made: set[str] = set()
     for left, right in merges:
-        if left + right in made or any(len(part) > 1 and part not in made for part in (left, right)):
+        parts_exist = all(len(part) == 1 or part in made for part in (left, right))
+        if left + right in made or not parts_exist:
             raise InputError("Each merge must make a new token out of tokens that exist before it.")
         made.add(left + right)
         reach[left] = max(reach[left], reach[right] + len(left))

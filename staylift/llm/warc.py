@@ -20,7 +20,9 @@ from staylift.frames import checkpointed, union_all
 from staylift.llm.components import join_stored
 from staylift.llm.warc_records import Gap, Record, record_bytes, salvage
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _COMPRESSION_LEVEL = 3
 
 # The reader hands rows to Spark in batches of about this size.
@@ -73,8 +75,9 @@ def read_archives(spark: SparkSession, path: str, member_limit: int = 256 << 20)
     All rows have the `archive` and the `offset` and `length` of their bytes in it. A record has its
     `record_type`, header `fields` under lower-case names, and `payload`. A gap has only the reason
     why it was `quarantined`: it failed a check of the gzip checksum, version line, header, length
-    or block digest, or inflates to over `member_limit` bytes. Reading goes on at the next sound
-    record, and an empty file gives no rows. A task holds one whole file at a time.
+    or block digest, inflates to over `member_limit` bytes or has a header of over 4 MiB. Reading
+    goes on at the next sound record, and an empty file gives no rows. A task holds one whole file
+    at a time.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return files.select("path", "content").mapInArrow(

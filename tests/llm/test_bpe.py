@@ -34,7 +34,8 @@ def streamed(vocabulary: Vocabulary, content: bytes, step: int) -> tuple[list[in
 @given(TEXTS, st.integers(1, 12))
 def test_ids_do_not_depend_on_where_chunks_end(vocabulary, tokenizer, text, chunks):
     content = text.encode()
-    assert streamed(vocabulary, content, len(content) // chunks + 1)[0] == tokenizer.encode(text).ids
+    ids, _ = streamed(vocabulary, content, len(content) // chunks + 1)
+    assert ids == tokenizer.encode(text).ids
 
 
 @settings(max_examples=120, deadline=None, derandomize=True, database=None)

@@ -58,7 +58,8 @@ def test_islands_beat_best_fit_decreasing_on_a_trillion_items(spark):
 def test_sequences_hold_every_token_once(spark, vocabulary, tokenizer):
     draw = random.Random(0)
     rows = odd_rows() + [(n, prose(draw, draw.randint(1, 200))) for n in range(150)]
-    rows += [(1000 + n, " a" * (254 + n)) for n in range(3)] + [(n, "same") for n in range(200, 300)]
+    rows += [(1000 + n, " a" * (254 + n)) for n in range(3)]
+    rows += [(n, "same") for n in range(200, 300)]
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "").ids, 2], "<u4")

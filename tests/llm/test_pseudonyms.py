@@ -60,7 +60,8 @@ def test_pseudonyms_pass_the_checks_of_their_kind(pseudonyms):
     for account in pseudonyms["iban"]:
         signs = (account[4:] + account[:4]).replace(" ", "")
         assert int("".join(str(int(sign, 36)) for sign in signs)) % 97 == 1
-    assert all(re.fullmatch(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)\d+", n) for n in pseudonyms["ssn"])
+    for number in pseudonyms["ssn"]:
+        assert re.fullmatch(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)\d+", number)
     assert all(map(IPv4Address, pseudonyms["ip_address"]))
 
 

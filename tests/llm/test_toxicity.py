@@ -80,12 +80,12 @@ def test_sentences_undo_disguises_and_hold_each_word_once():
 
 @pytest.mark.parametrize(
     "disguise",
-    [str, str.upper, ".".join, " ".join, lambda word: f"{word[:3]}x{word[3:]}", lambda w: w[:4] + w[3:]],
+    [str, str.upper, ".".join, " ".join, lambda w: f"{w[:3]}x{w[3:]}", lambda w: w[:4] + w[3:]],
     ids=["plain", "shouted", "dotted", "spaced", "inserted", "doubled"],
 )
 def test_held_out_insults_are_caught_in_disguise(spark, model, disguise):
     draw = random.Random(1)
-    rows = [(n % 2, text_with(draw, *[disguise(draw.choice(INSULTS))] * (n % 2))) for n in range(200)]
+    rows = [(k, text_with(draw, *[disguise(draw.choice(INSULTS))] * k)) for k in (0, 1) * 100]
     found = score_documents(documents(spark, rows), model).select("doc_id", "predicted").toPandas()
     assert (found.doc_id == found.predicted).mean() >= 0.97
 

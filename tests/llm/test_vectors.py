@@ -66,7 +66,8 @@ def test_huge_scores_stay_exact_and_then_saturate(spark):
 
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     draw = np.random.default_rng(0)
-    weights = (draw.integers(-60, 60, (8000, 300)) * (draw.random((8000, 300)) < 0.01)).astype(float)
+    weights = draw.integers(-60, 60, (8000, 300)).astype(float)
+    weights *= draw.random(weights.shape) < 0.01
     index = BlockIndex(weights, block_size=16)
     documents, _ = index.search(weights[:50], 10)
     assert np.array_equal(documents, np.argsort(-weights[:50] @ weights.T, kind="stable")[:, :10])

@@ -82,7 +82,7 @@ def test_damage_costs_only_the_records_that_it_hits(compressed, seed):
 
     found = list(salvage(b"".join(parts), compressed, LIMIT))
     recovered = [contents.index(item.block) for item in found if isinstance(item, Record)]
-    # Without a checksum, the halves of two neighbouring headers can pass for one above a sound block.
+    # Without a checksum, halves of two neighbouring headers can pass for one above a sound block.
     spliced = [number for number in hit if number - 1 in hit and not compressed]
     assert [n for n in recovered if n not in spliced] == [n for n in range(12) if n not in hit]
     starts = [0, *accumulate(item.length for item in found)]
@@ -93,7 +93,8 @@ def test_other_writers_conventions_are_read():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     foreign = (
         b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020\r\n"
-        b"Note: folded\r\n\tline\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+        b"Note: folded\r\n\tline\r\nWARC-Block-Digest: sha1:%s\r\n"
+        b"Content-Length: 3\r\n\r\nabc\r\n\r\n"
     ) % digest
     first, second = salvage(gzip.compress(foreign * 2), True, LIMIT)
     assert first == second and first.payload == b"abc" and first.fields["note"] == "folded line"
