@@ -12,7 +12,7 @@ from staylift.features.activity import DAYS_IN_PERIOD, PERIOD, activity_per_memb
 from staylift.features.titles import Vocabulary, concentration_columns
 from staylift.frames import broadcast_if_small, small_table
 from staylift.functions.numeric import safe_ratio
-from staylift.functions.sql import array_of, exprs, literal, quote, sum_of
+from staylift.functions.sql import exprs, literal, quote, sum_of
 from staylift.functions.text import contains_keyword, path_depth, url_domain, url_origin, url_path
 from staylift.functions.times import recency_days
 from staylift.settings import FeatureSettings
@@ -49,7 +49,8 @@ def vocabulary_for(web: DataFrame, settings: FeatureSettings) -> Vocabulary:
     if not any(web_mode(settings.web_mode)):
         return Vocabulary((), ())
     if settings.titles:
-        return Vocabulary.chosen(small_table(web.sparkSession, zip(settings.titles), "title string"))
+        titles = small_table(web.sparkSession, zip(settings.titles), "title string")
+        return Vocabulary.chosen(titles)
     return Vocabulary.of(web)
 
 

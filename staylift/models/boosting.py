@@ -178,7 +178,7 @@ class _Grower:
         return slice(min(max(start, 0), trees), min(max(start + size, 0), trees))
 
     def _deepen(self, tree: int, level: int, choices: np.ndarray, signal_left: np.ndarray) -> None:
-        """Give a tree the `_CHOICE` of each node of a level, and its children provisional values."""
+        """Give a tree one level's `_CHOICE` per node, and the children provisional values."""
         asked, columns = questions(level, self._settings.symmetric), choices["column"]
         for table, field in (self._columns, "column"), (self._bins, "bin"), (self._gains, "gain"):
             table[tree, asked] = choices[field][: asked.stop - asked.start]
@@ -233,10 +233,10 @@ def _bin_members(
             margins=np.full(len(chosen), bases[number]),
         )
 
-    for number, fit in enumerate(fits):
+    for number, (fit, own) in enumerate(zip(fits, splits)):
         both = {"train": members(number, fit.train), "validation": members(number, fit.validate)}
         for lane in range(lanes):
-            yield Block(fit=number, slot_starts=splits[number].starts, lane=lane, lanes=lanes, **both)
+            yield Block(fit=number, slot_starts=own.starts, lane=lane, lanes=lanes, **both)
 
 
 def _settle(steps: dict[int, _Step], settings: BoostingSettings, piece: Block) -> Block:

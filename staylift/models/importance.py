@@ -105,7 +105,12 @@ def shuffle_losses(
 
 
 def shuffled_metrics(
-    model: Model, data: TrainingData, label: str, shuffles: int, seed: int, metrics: Sequence[Metric]
+    model: Model,
+    data: TrainingData,
+    label: str,
+    shuffles: int,
+    seed: int,
+    metrics: Sequence[Metric],
 ) -> DataFrame:
     """The exact `value` per `metric`, `shuffle` and number of the shuffled `feature` (-1: none).
 
@@ -132,7 +137,8 @@ def shuffled_metrics(
         .groupBy(*_BAND)
         .applyInArrow(
             lambda tallies: _sum_band(tallies, metrics),
-            "feature int, shuffle int, metric string, part double, positives double, negatives double",
+            "feature int, shuffle int, metric string, "
+            "part double, positives double, negatives double",
         )
         .groupBy("metric", "feature", "shuffle")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in ("part", "positives", "negatives"))))
@@ -169,11 +175,13 @@ def _tally_shuffled_scores(
         return
     members = pa.Table.from_batches(batches)
     shuffle, group = members.column("shuffle")[0].as_py(), members.column("group")[0].as_py()
-    positive, rescore = members.column("positive").to_numpy(), _rescorer(model, design_matrix(members))
+    positive = members.column("positive").to_numpy()
+    rescore = _rescorer(model, design_matrix(members))
     bands = np.arange(len(band_edges) + 1)
 
     for feature, columns in feature_columns.items():
-        donors = np.random.default_rng([seed, shuffle, group, feature + 1]).permutation(len(members))
+        random = np.random.default_rng([seed, shuffle, group, feature + 1])
+        donors = random.permutation(len(members))
         tally = _by_distinct_score(_own_arm(rescore(columns, donors), members), positive, ~positive)
         bounds = np.array([0, *np.searchsorted(tally[0], band_edges), len(tally[0])])
         keys = [np.full(len(bands), feature), np.full(len(bands), shuffle), bands]

@@ -98,7 +98,9 @@ class Ordering:
             *by, f"{slice_at('1')} AS slice", "cell_rows", *(f"{n}_within" for n in self._sums)
         )
         cut = broadcast_if_small(self.cells.where(crossed), self._group_count * count)
-        rows = self._sorted_within(cut).selectExpr(*by, slice_at("_place"), "1L", *self._sums.values())
+        rows = self._sorted_within(cut).selectExpr(
+            *by, slice_at("_place"), "1L", *self._sums.values()
+        )
         totals = (f"sum({name}_within) AS {name}" for name in self._sums)
         return whole.union(rows).groupBy(*by, "slice").agg(*exprs("sum(cell_rows) AS n", *totals))
 

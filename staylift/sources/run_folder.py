@@ -83,7 +83,7 @@ class RunFolder:
         return rows
 
     def report_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a report that grows with the data as `reports/<name>.parquet`, and log its start."""
+        """Store a report of any size as `reports/<name>.parquet`; log its start and its size."""
         stored = self.table(f"reports/{name}", frame)
         first = [row.asDict() for row in stored.take(LOGGED_TABLE_ROWS)]
         _log_records(f"{name} ({len(first)} of {stored.count():,} rows)", first)

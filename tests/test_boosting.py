@@ -127,7 +127,7 @@ def one_tree_at_a_time(values, positive, train, settings: BoostingSettings) -> n
         predicted, node = sigmoid(margins[sample]), np.zeros(len(values), int)
         slopes = predicted - positive[sample], predicted * (1 - predicted)
         for size in 2 ** np.arange(settings.depth):
-            counts = [sums(node * bins + own, size * bins).reshape(2, size, bins) for own in binned.T]
+            counts = [sums(node * bins + b, size * bins).reshape(2, size, bins) for b in binned.T]
             left = np.stack(counts, axis=2).cumsum(axis=-1)
             best = (explained(left) + explained(left[..., -1:] - left)).reshape(size, -1).argmax(1)
             node = 2 * node + (binned[np.arange(len(node)), best[node] // bins] > best[node] % bins)
@@ -144,7 +144,8 @@ def test_waves_lose_next_to_nothing_against_one_tree_at_a_time(spark, log_odds):
     values, train = draw.uniform(-1, 1, (40_000, 4)), np.arange(40_000) < 20_000
     positive = draw.random(40_000) < sigmoid(log_odds(*values.T[:2]))
     labels = {"member_id": np.arange(40_000), "churn": positive.astype("int32"), "outreach": 0}
-    table = spark.createDataFrame(pd.DataFrame(values, columns=list("abcd")).assign(**labels)[train])
+    members = pd.DataFrame(values, columns=list("abcd")).assign(**labels)
+    table = spark.createDataFrame(members[train])
     fit = Fit("churn", (0, 1, 2, 3), "churn = 1", "true")
     (forest,) = train_boosted(TrainingData.of(checkpointed(table)), [fit], settings)
     in_waves = forest.base_margin + forest.margins(by_column(values))

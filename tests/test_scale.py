@@ -40,8 +40,8 @@ def test_the_feature_table_reads_claims_once_and_visits_twice_combining_map_side
     scans = re.findall(r"ReadSchema: struct<(.*)", plan)
     assert len(scans) == 5 and sum("icd_code" in scan for scan in scans) == 1
     assert sum("title" in scan or "url" in scan for scan in scans) == 2
-    before_a_log_is_shuffled = [part for part in plan.split("Exchange") if "FileScan" in part][1:]
-    assert [("Aggregate" in part.split("FileScan")[0]) for part in before_a_log_is_shuffled] == [1] * 4
+    map_sides = [part.split("FileScan")[0] for part in plan.split("Exchange") if "FileScan" in part]
+    assert ["Aggregate" in steps for steps in map_sides] == [False, True, True, True, True]
 
 
 def test_slices_of_an_order_add_up_whole_and_cut_cells(spark):

@@ -40,7 +40,7 @@ def test_training_files_survive_the_round_trip(spark, odd_dir, tmp_path):
         assert_rows(read_table(spark, tmp_path / "typed", table), expected)
 
 
-def test_ingest_takes_the_delivered_files_and_not_older_tables_beside_them(spark, odd_dir, tmp_path):
+def test_ingest_takes_the_csv_files_and_not_older_tables_beside_them(spark, odd_dir, tmp_path):
     exported = export(spark, odd_dir, TRAINING, tmp_path)
     read_table(spark, odd_dir, TRAINING.claims).limit(1).write.parquet(f"{tmp_path}/claims.parquet")
     report = ingest.ingest_training_files(spark, tmp_path).where("table_name = 'claims'")
@@ -59,7 +59,8 @@ def test_a_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     lines = (f'{n},2025-07-01,"page, {n}",/{n}\n' for n in range(5000))
     (tmp_path / "web_visits.csv").write_text("member_id,event_ts,title,url\n" + "".join(lines))
     whole = rows(read_table(spark, tmp_path, TRAINING.web))
-    with configured(spark, {LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "16k"}):
+    options = {LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "16k"}
+    with configured(spark, options):
         split = read_table(spark, tmp_path, TRAINING.web)
         assert split.rdd.getNumPartitions() > 8 and rows(split) == whole
 
