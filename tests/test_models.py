@@ -6,6 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staylift.errors import InputError
 from staylift.frames import checkpointed
@@ -196,7 +198,8 @@ def test_a_saved_scorer_scores_alike_and_tolerates_another_layout(table, name):
     assert np.array_equal(scores[["p0", "p1"]], expected)
 
 
-def test_any_mllib_classifier_can_be_cross_fitted(data):
+def test_any_mllib_classifier_can_be_cross_fitted_in_a_session_that_has_observed(data):
+    data.rows.observe(Observation(), F.count("*")).count()
     folded = CrossFit(data, replace(SMALL, folds=2)).data
     found = cross_fit_estimator(folded, LogisticRegression(maxIter=8), folds=2).toPandas()
     assert np.corrcoef(found.sort_values("member_id").tau, MEMBERS.benefit)[0, 1] > 0.7
