@@ -16,6 +16,7 @@ import hashlib
 import string
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,22 @@ _ROUNDS = 10
 _BEFORE = r"(?<!\w)(?<!\d[.-])"
 _AFTER = r"(?:(?!\w|[.-]\d)|(?=T\d\d:))"
 
+# How the numbers of the large card networks start.
+_NETWORKS = "^(?:2[2-7]|[3-6])"
+
+# More groups of four digits than a card has. It does not end in the first group of a 4-6-5 card.
+_GROUP_RUN = r"\d{4}(?:[ -]\d{4}){4,}(?![ -]\d{6}[ -]\d)"
+
+# The countries whose account numbers end in a full group of four, by their number of groups. Only
+# that number tells such an account from a word or number after it.
+_FULL_GROUPS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    8: "LC",
+}
+
 # Within the expressions below, `value` is a match, `plain` its digits 0 to 9 as text, and
 # `changed` the digits after the permutation.
 _DIGITS = "transform(split({}, ''), d -> struct(int(d) AS digit, 10 AS radix))"
@@ -63,19 +80,31 @@ def _mixed(*digits: tuple[str, int]) -> str:
     return array_of(f"struct(int({digit}) AS digit, {radix} AS radix)" for digit, radix in digits)
 
 
-def _card() -> _Format:
-    """Payment cards by the Luhn check. The network's digit stays and the check digit is redone."""
+def _luhn_remainder(digits: str) -> str:
+    weighted = "(d, i) -> if(i % 2 = 0, int(d), int(d) * 2 - if(d > '4', 9, 0))"
+    terms = f"transform(split(reverse({digits}), ''), {weighted})"
+    return f"aggregate({terms}, 0, (total, term) -> total + term) % 10"
+
 
-    def remainder(digits: str) -> str:
-        weighted = "(d, i) -> if(i % 2 = 0, int(d), int(d) * 2 - if(d > '4', 9, 0))"
-        terms = f"transform(split(reverse({digits}), ''), {weighted})"
-        return f"aggregate({terms}, 0, (total, term) -> total + term) % 10"
+def _cards_set_apart(run: str) -> str:
+    """A `_GROUP_RUN` in consecutive pieces, of which each card, taken from the left, is one."""
+    four = "translate(array_join(slice(groups, place + 1, 4), ''), ' -', '')"
+    opens = f"(place = 0 OR g RLIKE {literal(_NETWORKS)}) AND {_luhn_remainder(four)} = 0"
+    # One sign per group: `c` where a card could start, and then `+` where a card goes on.
+    starts = f"array_join(transform(groups, (g, place) -> if({opens}, 'c', '.')), '')"
+    signs = f"split(regexp_replace({starts}, 'c...', '+++.'), '')"
+    cut = "(g, s) -> if(s = '+', g, left(g, 4) || '|' || substr(g, 5) || '|')"
+    pieces = f"split(array_join(zip_with(groups, {signs}, {cut}), ''), '[|]')"
+    return _let("groups", f"regexp_extract_all({run}, '[0-9]+.?', 0)", pieces)
 
-    check_digit = f"pmod(-({remainder('concat(body, 0)')}), 10)"
+
+def _card() -> _Format:
+    """Payment cards by the Luhn check. The network's digit stays and the check digit is redone."""
+    check_digit = f"pmod(-({_luhn_remainder('concat(body, 0)')}), 10)"
     return _Format(
         "card",
         r"[1-9]\d{3}(?:[ -]?\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
-        f"{remainder('plain')} = 0",
+        f"{_luhn_remainder('plain')} = 0",
         _DIGITS.format("substr(plain, 2, length(plain) - 2)"),
         _in_layout(_let("body", f"left(plain, 1) || {_CHANGED}", f"body || {check_digit}")),
     )
@@ -90,9 +119,11 @@ def _iban() -> _Format:
         return f"lpad(98 - aggregate({signs}, 0, {step}), 2, '0')"
 
     checked = f"overlay(account PLACING {check_digits('account')} FROM 3)"
+    full = (rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{n - 1}}}" for n, codes in _FULL_GROUPS.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} (?=[A-Z]{0,3}\d)[A-Z\d]{1,4})"
     return _Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} (?=[A-Z]{0,3}\d)[A-Z\d]{1,4})",
+        "|".join([*full, other]),
         f"substr(value, 3, 2) = {check_digits('value')} AND length(plain) > 2",
         _DIGITS.format("substr(plain, 3)"),
         _let("account", _in_layout(f"'00' || {_CHANGED}"), checked),
@@ -127,6 +158,19 @@ def _ip_address() -> _Format:
     )
 
 
+def _ipv6_address() -> _Format:
+    """Global IPv6 addresses. The first digit stays, digits stay digits and letters their case."""
+    group = r"(?::\p{XDigit}{1,4})"
+    read, write = _by_alphabet("substr(value, 2)", [string.digits, "abcdef", "ABCDEF"])
+    return _Format(
+        "ip_address",
+        rf"[23]\p{{XDigit}}{{3}}(?:{group}{{7}}|{group}{{0,5}}:{group}{{1,6}})",
+        "size(split(value, ':')) <= 8",
+        read,
+        f"left(value, 1) || {write}",
+    )
+
+
 def _phone(pattern: str, prefix_digits: str) -> _Format:
     """Telephone numbers of at most 15 digits. The dialling prefix stays."""
     return _Format(
@@ -151,23 +195,59 @@ def _date(pattern: str, layout: str) -> _Format:
     )
 
 
+def _day_first_date() -> _Format:
+    """Days with slashes that cannot be read month first, permuted among themselves.
+
+    All years have the same such days, apart from the leap day.
+    """
+    year = (date(1900, 1, 1) + timedelta(days) for days in range(365))
+    late = [f"{day:%d/%m/}" for day in year if day.day > 12]
+    days = f"split({literal(' '.join(late))}, ' ')"
+    day = f"array_position({days}, left(value, 6)) - 1"
+    return _Format(
+        "date",
+        rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}",
+        f"{day} >= 0",
+        _mixed((day, len(late)), ("int(right(value, 4)) - 1900", 200)),
+        f"get({days}, changed[0]) || (changed[1] + 1900)",
+    )
+
+
+def _day_first_leap_day() -> _Format:
+    """The leap days of 1904 to 2096, of which there are 7 times 7."""
+    leap = "(int(right(value, 4)) - 1904) DIV 4"
+    return _Format(
+        "date",
+        f"29/02/{_YEAR}",
+        "try_to_date(value, 'dd/MM/yyyy') IS NOT NULL",
+        _mixed((f"{leap} DIV 7", 7), (f"{leap} % 7", 7)),
+        "'29/02/' || (1904 + 4 * (7 * changed[0] + changed[1]))",
+    )
+
+
+def _by_alphabet(text: str, alphabets: Sequence[str]) -> tuple[str, str]:
+    """SQL that reads and writes a text whose signs each change within their alphabet, if any."""
+    signs, known = f"split({text}, '')", array_of(map(literal, alphabets))
+    alphabet = f"coalesce(get(filter({known}, signs -> contains(signs, s)), 0), s)"
+    digit = _let("own", alphabet, "struct(instr(own, s) - 1 AS digit, length(own) AS radix)")
+    written = f"zip_with({signs}, changed, (s, digit) -> substr({alphabet}, digit + 1, 1))"
+    return f"transform({signs}, s -> {digit})", f"array_join({written}, '')"
+
+
 def _email() -> _Format:
     """Mail addresses. Digits and Latin, Greek and Cyrillic letters before the @ change."""
     letters = [string.ascii_lowercase] + [
         "".join(sign for sign in map(chr, range(ord(first), ord(last) + 1)) if sign not in "÷ς")
         for first, last in ("àþ", "αω", "ая")
     ]
-    alphabets = array_of(map(literal, [string.digits, *letters, *map(str.upper, letters)]))
-    signs = "split(substring_index(value, '@', 1), '')"
-    alphabet = f"coalesce(get(filter({alphabets}, signs -> contains(signs, s)), 0), s)"
-    digit = _let("own", alphabet, "struct(instr(own, s) - 1 AS digit, length(own) AS radix)")
-    name = f"zip_with({signs}, changed, (s, digit) -> substr({alphabet}, digit + 1, 1))"
+    alphabets = [string.digits, *letters, *map(str.upper, letters)]
+    read, write = _by_alphabet("substring_index(value, '@', 1)", alphabets)
     return _Format(
         "email",
         r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,63}+",
         "true",
-        f"transform({signs}, s -> {digit})",
-        f"array_join({name}, '') || '@' || substring_index(value, '@', -1)",
+        read,
+        f"{write} || '@' || substring_index(value, '@', -1)",
     )
 
 
@@ -180,9 +260,13 @@ _FORMATS = (
     _card(),
     _ssn(),
     _ip_address(),
+    _ipv6_address(),
     _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
     _date(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
     _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
+    _date(rf"\d\d-\d\d-{_YEAR}", "dd-MM-yyyy"),
+    _day_first_leap_day(),
+    _day_first_date(),
     _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
     _date(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
     _date(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
@@ -203,8 +287,10 @@ def pseudonymise(
 
     Other columns pass through. `found_as` names one to add or replace with the kind of each
     replaced value. Candidates that fail their check stay as they are, and of overlapping candidates
-    the leftmost counts. A null text stays null and an empty one empty, and rows do not affect each
-    other. A value keeps its length unless it is a date that spells its month.
+    the leftmost counts, though a card is found anywhere among further groups of four digits. A null
+    text stays null and an empty one empty, and rows do not affect each other. A value keeps its
+    length unless it is a date that spells its month. A date with slashes is read month first if it
+    can be; if not, it stays linked only to the same day in the same layout.
     """
     replaced = documents.withColumn("text", F.expr(_replaced(key, kinds, backwards=False)))
     found = {found_as: F.col("text.kinds")} if found_as else {}
@@ -212,7 +298,11 @@ def pseudonymise(
 
 
 def restore(documents: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo `pseudonymise`, given the same key and kinds."""
+    """Undo `pseudonymise`, given the same key and kinds.
+
+    The exception is a card right after other groups of four digits. With its pseudonym each of up
+    to three such groups may start a valid card, one time in ten, and is then taken for the card.
+    """
     return documents.withColumn("text", F.expr(_replaced(key, kinds, backwards=True))["text"])
 
 
@@ -222,19 +312,24 @@ def _replaced(key: str, kinds: Collection[str], backwards: bool) -> str:
         raise ValueError(f"Need a key and some of the kinds {', '.join(KINDS)}.")
     formats = [entry for entry in _FORMATS if entry.kind in kinds]
     pattern = literal(_any_candidate(formats))
-    found = (
-        f"transform(regexp_extract_all(text, {pattern}, 0),"
-        f" value -> {_pseudonym(formats, key, backwards)})"
+    is_run = f"candidate RLIKE {literal(f'^{_GROUP_RUN}$')}"
+    values = f"if({is_run}, {_cards_set_apart('candidate')}, array(candidate))"
+    outcome = _let(
+        "pieces",
+        f"transform({values}, value -> {_pseudonym(formats, key, backwards)})",
+        "struct(array_join(pieces.text, '') AS text, array_compact(pieces.kind) AS kinds)",
     )
+    found = f"transform(regexp_extract_all(text, {pattern}, 0), candidate -> {outcome})"
     text = _interleave(f"split(text, {pattern})", "found.text")
-    replaced = _let("found", found, f"struct({text} AS text, array_compact(found.kind) AS kinds)")
+    replaced = _let("found", found, f"struct({text} AS text, flatten(found.kinds) AS kinds)")
     untouched = "struct(text, cast(array() AS array<string>) AS kinds)"
     return f"if(text RLIKE '[0-9@]', {replaced}, {untouched})"
 
 
 def _any_candidate(formats: Sequence[_Format]) -> str:
     choices = [rf"(?<![\p{{L}}\d]){entry.pattern}" for entry in formats if entry.kind == "email"]
-    if numbers := "|".join(entry.pattern for entry in formats if entry.kind != "email"):
+    runs = [_GROUP_RUN for entry in formats if entry.kind == "card"]
+    if numbers := "|".join(runs + [entry.pattern for entry in formats if entry.kind != "email"]):
         # The first test spares most places in a text from trying every format.
         choices.append(rf"(?=[\d+(A-Z]){_BEFORE}(?:{numbers}){_AFTER}")
     return "|".join(choices)

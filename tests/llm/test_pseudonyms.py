@@ -2,7 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 
@@ -93,6 +93,40 @@ def test_the_key_restores_every_document(spark):
     assert_rows(restore(hidden, KEY).select("doc_id", "text"), rows)
 
 
+def test_neighbouring_numbers_do_not_hide_a_value(spark):
+    values = [*VALUES["card"][1:], "BE68 5390 0754 7034"]
+    contexts = [
+        "order 2024 {0} paid",
+        "1999 2000 {1} 0427",
+        "{0} {1} {0}",
+        "{0} {2}",
+        "{3} 2024",
+        "2018 2019 2020 2021 2022 2023 2024 2025 2026",
+        "1000 " * 5000 + "{0}",
+    ]
+    found = changed(spark, values + [context.format(*values) for context in contexts])
+    alone, among_others = found[: len(values)], found[len(values) :]
+    assert not set(alone) & set(values)
+    assert among_others == [context.format(*alone) for context in contexts]
+
+
+def test_day_first_dates_and_ipv6_addresses_keep_their_format_and_are_restored(spark):
+    days = (date(1900, 1, 1) + timedelta(days) for days in range(0, 73_049, 97))
+    dates = {f"{day:%d/%m/%Y}" for day in days if day.day > 12}
+    dates = sorted(dates | {f"29/02/{year}" for year in range(1904, 2100, 4)})
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"]
+    invalid = ["29/02/1900", "31/04/2020", "2001:db8:1:2:3::4:5:6:7:8", "12:30:45", "abc::def"]
+    texts = [" ".join(values) for values in (dates, addresses, ["25-12-2020"], invalid)]
+    hidden = changed(spark, texts)
+    new_dates, new_addresses, (dashed,), same = map(str.split, hidden)
+    assert len({datetime.strptime(day, "%d/%m/%Y") for day in new_dates}) == len(dates)
+    assert sum(map(str.__eq__, new_dates, dates)) < 6 and same == invalid
+    assert all(map(IPv6Address, new_addresses)) and not set(new_addresses) & set(addresses)
+    assert datetime.strptime(dashed, "%d-%m-%Y") != datetime(2020, 12, 25)
+    restored = restore(documents(spark, list(enumerate(hidden))), KEY)
+    assert_rows(restored.select("doc_id", "text"), enumerate(texts))
+
+
 def test_invalid_candidates_and_unwanted_kinds_stay(spark):
     assert changed(spark, INVALID) == INVALID
     assert changed(spark, VALUES["card"], kinds=["email"]) == VALUES["card"]
