@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylift.filesystem import publish
-from staylift.frames import checkpointed
+from staylift.frames import broadcast_if_small, checkpointed, lookup_table
 from staylift.llm.arrays import offsets_of
 
 # What a row is taken to need in memory beside its text.
 _ROW_OVERHEAD = 100
 
+# Rows of one key are scattered one by one if together they exceed this share of a bucket.
+_HEAVY_SHARE = 1 / 4
+
 
 def shuffle_into_shards(
     documents: DataFrame,
@@ -35,17 +38,21 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. Each partition of the result is one bucket, in
     its final order. That order depends on the rows and the arguments, not on the input's layout.
     Copies of a text are scattered like any other rows, and null is a key value like any other.
-    Rows that agree in the whole `key` all stay, but share a bucket; to spread deliberate repeats,
-    number them and add that column to the key. Columns named `shard` or `slot` are replaced, and
-    an empty table gives an empty result. The input is read twice and must not change meanwhile.
+    Rows that agree in the whole `key` all stay and take their places in any order. They share a
+    bucket unless they would fill a quarter of it. Columns named `shard` or `slot` are replaced,
+    and an empty table gives an empty result. The input is read twice, or three times if it has
+    such heavy repeats, and must not change meanwhile.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("Need at least one shard and a positive bucket size.")
     documents = documents.drop("shard", "slot")
     draw = F.xxhash64(F.lit(seed), *key).alias("draw")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(_ROW_OVERHEAD)).alias("size")
+    drawn = documents.select(F.struct("*").alias("row"), draw)
     census = checkpointed(documents.select(draw, size))
-    buckets = max(shards, math.ceil((census.agg(F.sum("size")).first()[0] or 0) / bucket_bytes))
+    total = census.agg(F.sum("size")).first()[0] or 0
+    buckets = max(shards, math.ceil(total / bucket_bytes))
+    drawn, census = _scatter_repeats(drawn, census, _HEAVY_SHARE * total / buckets)
     bucket = F.expr(f"int(pmod(draw, {buckets}))").alias("bucket")
     # One number per task of the second pass.
     counted = dict(census.groupBy(bucket).count().collect())
@@ -54,8 +61,7 @@ def shuffle_into_shards(
     arrival = F.expr("row_number() OVER (PARTITION BY bucket ORDER BY draw) - 1")
     rows = max(1, int(starts[-1]))
     return (
-        documents.select(F.struct("*").alias("row"), draw)
-        .select("*", bucket)
+        drawn.select("*", bucket)
         .repartitionById(buckets, "bucket")
         .withColumn("arrival", arrival)
         .select("row", _shuffled_position(starts, seed).alias("position"))
@@ -89,6 +95,39 @@ def fisher_yates(size: int, seed: Sequence[int]) -> np.ndarray:
     return order
 
 
+def _scatter_repeats(
+    drawn: DataFrame, census: DataFrame, heavy_bytes: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and all their draws, with a draw of its own for each row of a heavy key.
+
+    Such rows are numbered lane by lane, a lane being what one task has read of them.
+    """
+    heavy = checkpointed(
+        census.groupBy("draw")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+        .where((F.col("copies") > 1) & (F.col("size") > heavy_bytes))
+        .select("draw")
+    )
+    if not (keys := heavy.count()):
+        return drawn, census
+    heavy = broadcast_if_small(heavy, keys)
+    laned = checkpointed(
+        drawn.join(heavy, "draw", "left_semi").withColumn("lane", F.spark_partition_id())
+    )
+    before = "sum(count) OVER (PARTITION BY draw ORDER BY lane) - count AS before"
+    lane_starts = laned.groupBy("draw", "lane").count().selectExpr("draw", "lane", before)
+    number = "before + row_number() OVER (PARTITION BY draw, lane ORDER BY draw)"
+    # The numbers are used only once they are stored, so a retried task cannot change them.
+    repeats = checkpointed(
+        laned.join(lookup_table(lane_starts), ["draw", "lane"])
+        .selectExpr("row", f"xxhash64(draw, {number}) AS draw")
+    )
+    return (
+        drawn.join(heavy, "draw", "left_anti").unionByName(repeats),
+        census.join(heavy, "draw", "left_anti").select("draw").union(repeats.select("draw")),
+    )
+
+
 def _shuffled_position(starts: np.ndarray, seed: int) -> Column:
     """A row's place among all rows, from its `bucket` and its order of `arrival` there."""
 

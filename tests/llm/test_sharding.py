@@ -34,6 +34,18 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark):
     assert first != rows(shuffle_into_shards(table, 3, seed=-1))
 
 
+def test_a_third_of_the_rows_being_one_row_overfills_no_bucket(spark):
+    repeated = [(None, None) if n % 3 == 0 else (n, f"text {n}") for n in range(3000)]
+    table = documents(spark, repeated)
+    sharded = shuffle_into_shards(table, 8).select("doc_id", "text", "shard", "slot")
+    placed = sharded.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert max(Counter(placed["task"].to_pylist()).values()) < 450
+    assert_rows(placed.select(["doc_id", "text"]), repeated)
+    assert_rows(placed.select(["shard", "slot"]), [divmod(n, 375) for n in range(3000)])
+    relaid = shuffle_into_shards(table.select("doc_id", "text").repartition(5), 8)
+    assert rows(relaid) == rows(placed.drop_columns("task"))
+
+
 def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     few = rows(shuffle_into_shards(documents(spark, ROWS[:3]), 5).select("shard", "slot"))
     assert len(set(few)) == 3 and {slot for _, slot in few} == {0}
