@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.functions.sql import literal, quote
+from staylift.frames import broadcast_if_small, checkpointed, join_on, lookup_table
+from staylift.functions.sql import exprs, literal, quote
 
 _TURNS = "array<struct<role: string, text: string>>"
 
@@ -132,23 +133,30 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     )
 
 
-def message_lists(turn_rows: DataFrame, part_turns: int = 1024) -> DataFrame:
+def message_lists(
+    turn_rows: DataFrame, part_turns: int = 1024, task_turns: int = 20_000
+) -> DataFrame:
     """Gather rows of `conv_id`, `turn`, `role` and `text` into lists of `messages`.
 
     A conversation of over `part_turns` turns goes on in further rows, numbered by `part` from 0, so
     no row grows without bound. Its formatted parts in order are the formatted whole. Turns without
     a number come last, equal numbers go by role and text, and repeated rows all stay. Null roles
     and texts become empty, and rows without a `conv_id` form one conversation.
+
+    A conversation's parts follow each other within one partition, unless it has over `task_turns`
+    turns. Many tasks then share it, and its rows are marked as `spread`.
     """
-    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, content) - 1"
-    message = "struct(t.role AS role, t.content AS content)"
-    ordered = "sort_array(collect_list(struct(place, role, content)))"
-    return (
-        turn_rows.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS content")
-        .withColumn("place", F.expr(place))
-        .groupBy("conv_id", F.expr(f"place DIV {part_turns}").alias("part"))
-        .agg(F.expr(f"transform({ordered}, t -> {message}) AS messages"))
-        .sortWithinPartitions("conv_id", "part")
+    rows = turn_rows.selectExpr(
+        "conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS content"
+    )
+    sizes = rows.groupBy("conv_id").count()
+    oversized = checkpointed(sizes.where(f"count > {task_turns}").select("conv_id"))
+    if not (conversations := oversized.count()):
+        return _in_parts(_placed_in_one_task(rows), part_turns, spread=False)
+    oversized = broadcast_if_small(oversized, conversations)
+    usual, long = (join_on(rows, oversized, ["conv_id"], how) for how in ("anti", "semi"))
+    return _in_parts(_placed_in_one_task(usual), part_turns, spread=False).union(
+        _in_parts(_placed_across_tasks(long), part_turns, spread=True)
     )
 
 
@@ -163,6 +171,39 @@ def field_paths(value: object, prefix: str = "") -> Iterator[str]:
             yield from field_paths(inner, f"{prefix}[]")
 
 
+def _placed_in_one_task(rows: DataFrame) -> DataFrame:
+    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, content) - 1"
+    return rows.withColumn("place", F.expr(place))
+
+
+def _placed_across_tasks(rows: DataFrame) -> DataFrame:
+    """Each turn's `place` from a distributed sort, whose partitions number their own rows."""
+    ordered = checkpointed(
+        rows.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "content").selectExpr(
+            "*", "spark_partition_id() AS lane", "monotonically_increasing_id() AS row"
+        )
+    )
+    before = "sum(turns) OVER (PARTITION BY conv_id ORDER BY lane) - turns"
+    shifts = (
+        ordered.groupBy("conv_id", "lane")
+        .agg(*exprs("count(*) AS turns", "min(row) AS first"))
+        .selectExpr("conv_id", "lane", f"{before} - first AS shift")
+    )
+    shifted = join_on(ordered, lookup_table(shifts), ["conv_id", "lane"])
+    return shifted.withColumn("place", F.expr("row + shift"))
+
+
+def _in_parts(placed: DataFrame, part_turns: int, spread: bool) -> DataFrame:
+    message = "struct(t.role AS role, t.content AS content)"
+    ordered = "sort_array(collect_list(struct(place, role, content)))"
+    return (
+        placed.groupBy("conv_id", F.expr(f"place DIV {part_turns}").alias("part"))
+        .agg(F.expr(f"transform({ordered}, t -> {message}) AS messages"))
+        .sortWithinPartitions("conv_id", "part")
+        .withColumn("spread", F.lit(spread))
+    )
+
+
 def _recognise(record: Column, layouts: Sequence[Layout]) -> Column:
     """A record's fingerprint and layout. Layouts are matched once per fingerprint and batch."""
     needs = [(layout.name, layout.required_paths()) for layout in layouts]

@@ -99,24 +99,30 @@ def chat_digests(records: DataFrame) -> DataFrame:
     """Format JSON chat records, and digest the turns and trained text read back from the result.
 
     Takes rows of `conv_id`, `part` and `record`, and gives one row per conversation. The parts
-    of a conversation must follow each other in order, as `message_lists` leaves them. If one of
-    them fits no layout, the conversation's figures are null.
+    of a conversation must follow each other in order or be marked as `spread`, as `message_lists`
+    leaves them. SHA-256 cannot be split, so spread parts stream through one task once they are
+    formatted and read back. If a part fits no layout, the conversation's figures are null.
     """
-    formatted = format_chats(canonical_turns(records.select("conv_id", "part", "record")))
+    spread = "spread" if ("spread", "boolean") in records.dtypes else "false"
+    records = records.selectExpr("conv_id", "part", "record", f"{spread} IS TRUE AS spread")
+    formatted = format_chats(canonical_turns(records))
     lines = "transform(back.turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return (
+    parts = (
         formatted.withColumn("back", read_back(F.col("formatted"), F.col("loss_spans")))
         .selectExpr(
             "conv_id",
             "part",
+            "spread",
             "array_size(back.turns) AS n_turns",
             f"binary(array_join({lines}, '')) AS turns",
             "length(back.loss_text) AS loss_chars",
             "binary(back.loss_text) AS loss",
             "length(formatted) AS formatted_chars",
         )
-        .mapInArrow(_digest_parts, from_arrow_schema(_CHAT_DIGESTS))
     )
+    gathered = parts.where("spread").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = parts.where("NOT spread").union(gathered)
+    return in_order.mapInArrow(_digest_parts, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
