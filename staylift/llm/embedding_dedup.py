@@ -5,8 +5,8 @@ Cauchy-Schwarz, the product of two such vectors is within e1 + e2 + e1 * e2 of t
 whose product falls short of the threshold by more than that is certainly no link.
 
 The distinct vectors of a label are dealt into bounded tiles, and each pair of tiles is one unit of
-work. Only the codes travel to all of these. Full vectors follow for the rows that may have a
-partner there, and a tile pair returns one row per linked vector, never its pairs.
+work. Only the codes are stored and travel to all of these. Full vectors are read again for the rows
+that may have a partner there, and a tile pair returns one row per linked vector, never its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.frames import broadcast_if_small, checkpointed
+from staylift.frames import broadcast_if_small, checkpointed, lookup_table
 from staylift.llm.arrays import joined_bytes, matrix_of, offsets_of, split_bytes
 from staylift.llm.components import join_stored, unite, with_components
 
@@ -48,7 +48,8 @@ def near_duplicate_vectors(
     nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths do not link. Repeated rows link with each other, a
     null id is never kept, other columns are ignored, and an empty table gives an empty result.
-    `tile_size` bounds the vectors in a tile, and does not affect the result.
+    `tile_size` bounds the vectors in a tile, and does not affect the result. The input is read
+    three times and must not change meanwhile.
     """
     if not -1 <= threshold <= 1 or tile_size < 1:
         raise ValueError("Need a threshold of -1 to 1 and a positive tile size.")
@@ -60,16 +61,16 @@ def near_duplicate_vectors(
     keyed = embeddings.selectExpr(
         "vec_id", "label", "embedding", f"if({usable}, {content}, NULL) AS content"
     )
+    vectors = keyed.where("content IS NOT NULL")
     # Node numbers are used only once they are stored, so a retried task cannot change them.
     nodes = checkpointed(
-        keyed.where("content IS NOT NULL")
-        .groupBy("content")
-        .agg(*(F.first(name).alias(name) for name in ("label", "embedding")), F.count("*"))
-        .toDF("content", "label", "embedding", "copies")
-        .withColumn("quantised", _quantised(F.col("embedding")))
-        .withColumns({"width": F.size("embedding"), "node": F.monotonically_increasing_id()})
+        vectors.withColumn("quantised", _quantised(F.col("embedding")))
+        .groupBy("content", "label", F.size("embedding").alias("width"))
+        .agg(F.first("quantised").alias("quantised"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = checkpointed(_link_tiles(nodes, threshold, tile_size))
+    suspects = checkpointed(_screen_tiles(nodes, threshold, tile_size))
+    linked = checkpointed(_confirm_tiles(suspects, nodes, vectors, threshold))
     partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
     counted = nodes.join(partners, "node", "left").selectExpr(
         "content", "node", "copies - 1 + coalesce(partners, 0) AS n_links"
@@ -111,8 +112,8 @@ def _quantised(vector: Column) -> Column:
     return int8_codes(vector.cast("array<double>"))
 
 
-def _link_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Per tile pair and linked `node`, its `partners` there and the `root` that they reach."""
+def _screen_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each tile pair with each `node` that, by its codes, may have a link there."""
     placed = (
         nodes.select("label", "width", "node", "quantised")
         .join(_tiles_per_label(nodes, tile_size), ["label", "width"])
@@ -128,11 +129,19 @@ def _link_tiles(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame
             "quantised",
         )
     )
-    suspects = placed.groupBy(*_TILE_PAIR).applyInArrow(
+    return placed.groupBy(*_TILE_PAIR).applyInArrow(
         lambda rows: _screen(rows, threshold), placed.drop("quantised").schema
     )
+
+
+def _confirm_tiles(
+    suspects: DataFrame, nodes: DataFrame, vectors: DataFrame, threshold: float
+) -> DataFrame:
+    """Per tile pair and linked `node`, its `partners` there and the `root` that they reach."""
+    wanted = nodes.select("node", "content", "copies").join(suspects, "node", "left_semi")
+    in_full = vectors.select("content", "embedding").join(lookup_table(wanted), "content")
     return (
-        suspects.join(nodes.select("node", "quantised", "embedding", "copies"), "node")
+        suspects.join(in_full.drop("content").dropDuplicates(["node"]), "node")
         .groupBy(*_TILE_PAIR)
         .applyInArrow(lambda rows: _confirm(rows, threshold), "node long, root long, partners long")
     )
@@ -160,7 +169,9 @@ def _confirm(rows: pa.Table, threshold: float) -> pa.Table:
     """Recompute the possible pairs in double precision, and sum up the links among them."""
     rows = rows.sort_by("node")
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    vectors = matrix_of(rows["embedding"]).astype(np.float64)
+    embeddings = rows["embedding"].combine_chunks().cast(pa.list_(pa.float64()))
+    rows = rows.append_column("quantised", quantise_to_int8(embeddings))
+    vectors = matrix_of(embeddings)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     squares = np.einsum("ij,ij->i", vectors, vectors)
