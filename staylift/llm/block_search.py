@@ -24,6 +24,9 @@ from staylift.llm.arrays import matrix_of
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
+# The integer types in which weights can travel, by their bits beside the sign.
+_INTEGERS = {7: "tinyint", 15: "smallint", 31: "int", 63: "bigint"}
+
 # A task holds about this many block bounds, and this many unmerged candidates, at a time.
 _BOUNDS_AT_ONCE = 2_000_000
 _CANDIDATES_AT_ONCE = 1_000_000
@@ -63,9 +66,13 @@ def top_k_search(
         .where("vec_id IS NOT NULL AND forall(weights, weight -> weight IS NOT NULL)")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    total, asking = rows.selectExpr("count(*)", "count_if(asks)").first()
-    shards = max(math.ceil(total / shard_size), 1)
+    magnitude = "coalesce(max(greatest(array_max(weights), ~array_min(weights))), 0)"
+    total, asking, largest = rows.selectExpr("count(*)", "count_if(asks)", magnitude).first()
+    narrowest = next(kind for bits, kind in _INTEGERS.items() if largest < 2**bits)
+    rows = rows.withColumn("weights", F.col("weights").cast(f"array<{narrowest}>"))
+    # Each side is copied once per part of the other, so spare cores go to both.
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(total / shard_size), math.isqrt(cores))
     batches = max(math.ceil(asking / batch_size), math.ceil(cores / shards))
 
     def dealt(side: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
@@ -111,13 +118,14 @@ class BlockIndex:
         Queries advance together, through twice as many blocks at each step, so that all which
         want the same block share one matrix product.
         """
-        bounds = _as_long(_terms(queries) @ self._maxima)
+        bounds = _saturated(_terms(queries) @ self._maxima)
         order = np.argsort(bounds, axis=1)[:, ::-1]
         top, active, visited = _TopLists(len(queries), k), np.arange(len(queries)), 0
         while len(active) and visited < self.blocks:
             blocks = order[active, visited : 2 * visited + 1]
             promised = bounds[active[:, None], blocks]
-            who, which = np.nonzero(top.would_enter(active, promised, self._earliest[blocks]))
+            hopeful = top.would_enter(active[:, None], promised, self._earliest[blocks])
+            who, which = np.nonzero(hopeful)
             self._score(queries, active[who], blocks[who, which], top)
             active = active[promised[:, -1] >= top.scores[active, -1]]
             visited = 2 * visited + 1
@@ -130,7 +138,8 @@ class BlockIndex:
         by_block = np.argsort(blocks)
         wanted, firsts = np.unique(blocks[by_block], return_index=True)
         for block, who in zip(wanted, np.split(askers[by_block], firsts[1:])):
-            top.offer(who, _as_long(queries[who] @ self._forward[block]), self._members[block])
+            scores = _saturated(queries.take(who, axis=0) @ self._forward[block])
+            top.offer(who, scores, self._members[block])
         top.merge()
 
 
@@ -144,12 +153,15 @@ class _TopLists:
         self._waiting = 0
 
     def would_enter(self, who: np.ndarray, scores: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        last_score, last_document = self.scores[who, -1:], self.documents[who, -1:]
+        last_score, last_document = self.scores[who, -1], self.documents[who, -1]
         return (scores > last_score) | (scores == last_score) & (documents < last_document)
 
     def offer(self, who: np.ndarray, scores: np.ndarray, documents: np.ndarray) -> None:
-        rows, columns = np.nonzero(self.would_enter(who, scores, documents))
-        self._offered.append((who[rows], scores[rows, columns], documents[columns]))
+        """Set aside what reaches a list's last score. Ties are left for `merge` to settle."""
+        reaching = np.flatnonzero(scores >= self.scores[who, -1:].astype(scores.dtype))
+        rows, columns = np.divmod(reaching, len(documents))
+        found = who[rows], scores.take(reaching).astype(np.int64), documents[columns]
+        self._offered.append(found)
         self._waiting += len(rows)
         if self._waiting > _CANDIDATES_AT_ONCE:
             self.merge()
@@ -158,6 +170,9 @@ class _TopLists:
         everyone, k = np.arange(len(self.scores)), self.scores.shape[1]
         listed = (np.repeat(everyone, k), self.scores.ravel(), self.documents.ravel())
         who, scores, documents = map(np.concatenate, zip(listed, *self._offered))
+        stays = self.would_enter(who, scores, documents)
+        stays[: self.scores.size] = True
+        who, scores, documents = who[stays], scores[stays], documents[stays]
         order = np.lexsort((documents, ~scores, who))
         best = order[np.searchsorted(who[order], everyone)[:, None] + np.arange(k)]
         self.scores, self.documents = scores[best], documents[best]
@@ -186,11 +201,13 @@ def _search_shard(k: int, block_size: int, table: pa.Table) -> pa.Table:
 
 
 def _exactly(weights: np.ndarray) -> np.ndarray:
-    """The weights as doubles if no sum of products can be rounded, or else as Python integers."""
+    """The weights in the fastest type that rounds no sum of products, at worst Python integers."""
     weights = weights if weights.size else np.zeros((len(weights), 1), np.int64)
-    doubles = weights.astype(np.float64)
-    largest = np.square(np.abs(doubles).max(axis=0)).sum()
-    return doubles if largest < 2**52 else weights.astype(object)
+    extremes = np.array([weights.min(axis=0), weights.max(axis=0)], np.float64)
+    largest = np.square(extremes).max(axis=0).sum()
+    if largest < 2**24:
+        return weights.astype(np.float32)
+    return weights.astype(np.float64 if largest < 2**52 else object)
 
 
 def _terms(weights: np.ndarray) -> np.ndarray:
@@ -198,5 +215,5 @@ def _terms(weights: np.ndarray) -> np.ndarray:
     return np.maximum(np.hstack([weights, -weights]), 0)
 
 
-def _as_long(sums: np.ndarray) -> np.ndarray:
-    return (np.clip(sums, _LOWEST, _HIGHEST) if sums.dtype == object else sums).astype(np.int64)
+def _saturated(sums: np.ndarray) -> np.ndarray:
+    return np.clip(sums, _LOWEST, _HIGHEST).astype(np.int64) if sums.dtype == object else sums

@@ -64,6 +64,12 @@ def test_huge_scores_stay_exact_and_then_saturate(spark):
     assert_rows(search(spark, rows, 5), expected)
 
 
+@pytest.mark.parametrize("weight", [-128, 128, 4097])
+def test_scores_stay_exact_at_the_edges_of_narrow_types(spark, weight):
+    rows = [(0, [weight / 64], 0), (1, [weight / 64], 0), (2, [-1 / 64], 0)]
+    assert_rows(search(spark, rows, 2), [(0, 1, 1, weight**2), (0, 2, 2, -weight)])
+
+
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     draw = np.random.default_rng(0)
     weights = draw.integers(-60, 60, (8000, 300)).astype(float)
