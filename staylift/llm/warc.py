@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from staylift import filesystem
 from staylift.frames import checkpointed, union_all
 from staylift.llm.components import join_stored
-from staylift.llm.warc_records import Gap, Record, record_bytes, salvage
+from staylift.llm.warc_records import Content, FileBytes, Gap, Record, record_bytes, salvage
 
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -40,6 +42,8 @@ _ENTRIES = pa.schema(
     }
 )
 
+_log = logging.getLogger(__name__)
+
 
 def write_archives(
     pages: DataFrame,
@@ -69,20 +73,27 @@ def write_archives(
     filesystem.publish(pages.sparkSession, path, write)
 
 
-def read_archives(spark: SparkSession, path: str, member_limit: int = 256 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, member_limit: int = 256 << 20, whole_bytes: int = 128 << 20
+) -> DataFrame:
     """A row for each record of the `.warc` and `.warc.gz` files at `path`, and for each gap.
 
     All rows have the `archive` and the `offset` and `length` of their bytes in it. A record has its
     `record_type`, header `fields` under lower-case names, and `payload`. A gap has only the reason
     why it was `quarantined`: it failed a check of the gzip checksum, version line, header, length
-    or block digest, inflates to over `member_limit` bytes or has a header of over 4 MiB. Reading
-    goes on at the next sound record, and an empty file gives no rows. A task holds one whole file
-    at a time.
+    or block digest, holds over `member_limit` bytes or has a header of over 4 MiB. Reading goes on
+    at the next sound record, and an empty file gives no rows.
+
+    Spark hands a file of up to `whole_bytes` to a task in one piece. A task opens a larger one
+    itself and scans it through a window, with the same result. Where Arrow cannot open the file
+    system, Spark hands over every file, which it can do up to 2 GB.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("path", "content").mapInArrow(
-        partial(_entries, member_limit), from_arrow_schema(_ENTRIES)
-    )
+    handed = files.select("path", "content")
+    large = files.where(f"length > {whole_bytes}").selectExpr("path", "binary(NULL) AS content")
+    if (example := large.first()) and _can_open(example.path):
+        handed = files.where(f"length <= {whole_bytes}").select("path", "content").union(large)
+    return handed.mapInArrow(partial(_entries, member_limit), from_arrow_schema(_ENTRIES))
 
 
 def salvage_archives(spark: SparkSession, path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -177,6 +188,33 @@ def _record(
     return record_bytes(fields, _HTTP_HEAD % size + payload)
 
 
+def _open(archive: str) -> pa.NativeFile:
+    """Open a path as Hadoop writes it, which is not percent-encoded."""
+    system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", archive), safe=":/@"))
+    return system.open_input_file(location)
+
+
+def _can_open(archive: str) -> bool:
+    try:
+        _open(archive).close()
+    except (pa.ArrowException, OSError) as error:
+        _log.warning("Large archives are read whole, as Arrow cannot open %s: %s", archive, error)
+        return False
+    return True
+
+
+def _scan(archive: str, handed: bytes | None, member_limit: int) -> Iterator[Record | Gap]:
+    def scan(content: Content) -> Iterator[Record | Gap]:
+        compressed = archive.endswith(".gz") and content[:5] != b"WARC/"
+        return salvage(content, compressed, member_limit)
+
+    if handed is not None:
+        yield from scan(handed)
+        return
+    with _open(archive) as file:
+        yield from scan(FileBytes(file))
+
+
 def _entries(member_limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def row(archive: str, item: Record | Gap) -> dict:
         place = {"archive": archive, "offset": item.offset, "length": item.length}
@@ -187,9 +225,8 @@ def _entries(member_limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
     rows, size = [], 0
     for name, content in (file for batch in batches for file in zip(*batch.columns)):
-        archive, content = name.as_py(), content.as_py()
-        compressed = archive.endswith(".gz") and not content.startswith(b"WARC/")
-        for item in salvage(content, compressed, member_limit):
+        archive = name.as_py()
+        for item in _scan(archive, content.as_py(), member_limit):
             rows.append(row(archive, item))
             size += 1024 + len(rows[-1].get("payload", b""))
             if size >= _BATCH_BYTES:

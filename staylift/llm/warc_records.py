@@ -9,13 +9,22 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
+
 _MEMBER_START = re.compile(b"\x1f\x8b\x08")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE + rb"|\r\n" + _VERSION_LINE.pattern)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_URI = r"[A-Za-z][\w+.-]*:[^\s<>]+"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
-_LONGEST_HEADER = 1 << 22
+# The end of a header is sought within each of these lengths in turn.
+_HEADER_LENGTHS = (1 << 11, 1 << 16, 1 << 22)
+
+# After damage the next start is sought in stretches that overlap by more than its length.
+_SEARCH_STEP = 1 << 14
+_SEARCH_OVERLAP = 16
 
 # A member is inflated from this many bytes at a time, which can yield a thousand times as many.
 _INFLATE_STEP = 1 << 14
@@ -44,6 +53,27 @@ class Gap(NamedTuple):
     reason: str
 
 
+class FileBytes:
+    """An open file that can be sliced like bytes, of which one window at a time is in memory."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = 8 << 20) -> None:
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            wanted = min(max(stop - start, self._window_bytes), self._size - start)
+            self._start, self._window = start, self._file.read_at(wanted, start)
+        return self._window[start - self._start : stop - self._start]
+
+
+Content = bytes | FileBytes
+
+
 class _Damage(Exception):
     """What is at some offset is not a sound record or member."""
 
@@ -56,7 +86,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + _BLANK_LINE
 
 
-def salvage(content: bytes, compressed: bool, member_limit: int) -> Iterator[Record | Gap]:
+def salvage(content: Content, compressed: bool, member_limit: int) -> Iterator[Record | Gap]:
     """Every sound record of an archive, and the gaps between them, which together cover it.
 
     After a failed check the scan tries each later gzip member, or version line if the archive is
@@ -70,11 +100,10 @@ def salvage(content: bytes, compressed: bool, member_limit: int) -> Iterator[Rec
             if compressed:
                 found, stop = _read_member(content, offset, member_limit)
             else:
-                found, stop = _read_record(content, offset)
+                found, stop = _read_record(content, offset, member_limit)
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            following = candidate.search(content, offset + 1)
-            offset = following.start() if following else len(content)
+            offset = _next_match(content, candidate, offset + 1)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
@@ -84,7 +113,14 @@ def salvage(content: bytes, compressed: bool, member_limit: int) -> Iterator[Rec
         yield gap._replace(length=offset - gap.offset)
 
 
-def _read_member(content: bytes, start: int, limit: int) -> tuple[Iterator[Record | Gap], int]:
+def _next_match(content: Content, candidate: re.Pattern[bytes], start: int) -> int:
+    for stretch in range(start, len(content), _SEARCH_STEP):
+        if found := candidate.search(content[stretch : stretch + _SEARCH_STEP + _SEARCH_OVERLAP]):
+            return stretch + found.start()
+    return len(content)
+
+
+def _read_member(content: Content, start: int, limit: int) -> tuple[Iterator[Record | Gap], int]:
     """What one gzip member holds, all located at that member, and where it ends."""
     inflater, parts, size, stop = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
@@ -101,23 +137,34 @@ def _read_member(content: bytes, start: int, limit: int) -> tuple[Iterator[Recor
     return (item._replace(offset=start, length=stop - start) for item in inside), stop
 
 
-def _read_record(content: bytes, start: int) -> tuple[list[Record], int]:
+def _read_record(content: Content, start: int, limit: int) -> tuple[list[Record], int]:
     """The record at an offset, and where it ends."""
-    if not (version := _VERSION_LINE.match(content, start)):
-        raise _Damage("no version line")
-    if (header_end := content.find(_BLANK_LINE, start, start + _LONGEST_HEADER)) < 0:
-        raise _Damage("unterminated header")
-    fields = _parse_fields(content[version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(_BLANK_LINE)
+    fields, block_start = _read_header(content, start)
     block_end = block_start + int(fields["content-length"])
-    if not content.startswith(_BLANK_LINE, block_end):
+    if content[block_end : (stop := block_end + len(_BLANK_LINE))] != _BLANK_LINE:
         raise _Damage("block does not end at its stated length")
-    block, stop = content[block_start:block_end], block_end + len(_BLANK_LINE)
+    if block_end - block_start > limit:
+        raise _Damage("block over the size limit")
+    block = content[block_start:block_end]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("block digest differs")
     return [Record(start, stop - start, fields, block)], stop
 
 
+def _read_header(content: Content, start: int) -> tuple[dict[str, str], int]:
+    """The fields of the record at an offset, and where its block starts."""
+    for length in _HEADER_LENGTHS:
+        head = content[start : start + length]
+        if not (version := _VERSION_LINE.match(head)):
+            raise _Damage("no version line")
+        if end := _HEADER_END.search(head):
+            break
+    if not end or end[0] != _BLANK_LINE:
+        raise _Damage("unterminated header")
+    lines = head[version.end() : end.start()].decode(errors="replace")
+    return _parse_fields(lines), start + end.end()
+
+
 def _parse_fields(header: str) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n"):
@@ -133,6 +180,8 @@ def _parse_fields(header: str) -> dict[str, str]:
         raise _Damage("malformed length")
     if not re.fullmatch(r"\d{4}(-\d\d){0,2}(T[\d:.]+Z?)?", fields["warc-date"]):
         raise _Damage("malformed date")
+    if not re.fullmatch(f"<{_URI}>|{_URI}", fields["warc-record-id"]):
+        raise _Damage("malformed record id")
     return fields
 
 

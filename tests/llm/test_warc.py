@@ -9,14 +9,15 @@ import hashlib
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 from staylift.frames import small_table
 from staylift.llm.queries import warc_round_trip
 from staylift.llm.warc import read_archives, salvage_archives
-from staylift.llm.warc_records import Gap, Record, record_bytes, salvage
+from staylift.llm.warc_records import FileBytes, Gap, Record, record_bytes, salvage
 from tests.llm.corpora import prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, rows
 
 PAGES = "page_id long, url string, html string"
 LIMIT = 1 << 20
@@ -87,6 +88,35 @@ def test_damage_costs_only_the_records_that_it_hits(compressed, seed):
     assert [n for n in recovered if n not in spliced] == [n for n in range(12) if n not in hit]
     starts = [0, *accumulate(item.length for item in found)]
     assert [item.offset for item in found] + [sum(map(len, parts))] == starts
+    windowed = FileBytes(pa.BufferReader(b"".join(parts)), window_bytes=100 + 200 * seed)
+    assert list(salvage(windowed, compressed, LIMIT)) == found
+
+
+@pytest.mark.parametrize("junk", range(16_372, 16_390))
+def test_a_record_is_found_wherever_a_long_gap_ends(junk):
+    gap, sound = salvage(bytes(junk) + record(0, b"fine"), False, LIMIT)
+    assert gap == Gap(0, junk, "no version line") and sound.block == b"fine"
+
+
+def test_false_starts_long_headers_and_oversized_blocks():
+    false_starts = b"WARC/1.1\r\n" * 50_000
+    wordy = record(0, b"fine").replace(b"\r\n", b"\r\nNote: %s\r\n" % (b"x" * 100_000), 1)
+    oversized = record(1, bytes(LIMIT + 1))
+    first, sound, last = salvage(false_starts + wordy + oversized, False, LIMIT)
+    assert first == Gap(0, len(false_starts), "unterminated header") and sound.block == b"fine"
+    assert (last.length, last.reason) == (len(oversized), "block over the size limit")
+
+
+def test_archives_too_large_to_hand_over_are_scanned_in_place(spark, tmp_path):
+    records = [record(*numbered) for numbered in enumerate(blocks(40))]
+    for name, pack in {"a b%20é.warc": bytes, "packed.warc.gz": gzip.compress}.items():
+        content = b"".join(map(pack, records))
+        (tmp_path / name).write_bytes(content[:3000] + content[3100:])
+    (tmp_path / "small.warc").write_bytes(records[0])
+    whole = read_archives(spark, str(tmp_path)).toArrow()
+    assert len(whole) - whole["quarantined"].null_count == 2
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+        assert rows(read_archives(spark, str(tmp_path), whole_bytes=5000)) == rows(whole)
 
 
 def test_other_writers_conventions_are_read():
