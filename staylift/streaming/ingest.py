@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylift import filesystem
 from staylift.features.claims import CLAIM_IDENTITY
 from staylift.filesystem import PathLike
-from staylift.functions.sql import exprs
 from staylift.sources.tables import Table, clean_table, rejected_rows
 from staylift.sources.versioned import AppendTable
 from staylift.streaming.runner import LiveTable
@@ -16,16 +18,17 @@ from staylift.streaming.runner import LiveTable
 def live_distinct_claims(claims: DataFrame, folder: PathLike) -> LiveTable:
     """Each claim exactly once, however late its first copy or a resubmission comes.
 
-    On a stream `dropDuplicates` sends every copy of a claim to one task. An aggregate merges copies
-    before the shuffle, and a claim is new if all copies so far bear the time of the same batch.
+    On a stream `dropDuplicates` sends every copy of a claim to one task, so copies that are read
+    together are merged before the shuffle. Only the stored state decides whether a claim is new.
     """
-    first_copies = (
-        claims.selectExpr(*CLAIM_IDENTITY, "current_timestamp() AS batch_time")
-        .groupBy(*CLAIM_IDENTITY)
-        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    claims = claims.select(*CLAIM_IDENTITY)
+    first_copies = claims.mapInArrow(merge_copies, claims.schema).dropDuplicates()
     table = AppendTable(claims.sparkSession, folder, first_copies.schema)
     return LiveTable(first_copies, folder, table.append, lambda: table.read().drop("version"))
 

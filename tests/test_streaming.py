@@ -65,6 +65,20 @@ def test_distinct_claims(spark, odd_dir, tmp_path):
     assert_matches_sql(stored, odd_dir, features_sql.CLAIMS_DEDUP)
 
 
+def test_a_flood_of_resubmissions_is_merged_before_it_meets_the_state(spark, tmp_path):
+    claims = TABLES["claims"]
+    for delivery in range(2):
+        flooded = claims + claims[:1] * 30_000
+        cohorts.write_table(tmp_path / "claims" / f"{delivery}.parquet", "claims", flooded)
+    arrivals = read_stream(spark, tmp_path / "claims", TRAINING.claims, 1)
+    table = ingest.live_distinct_claims(arrivals, tmp_path / "out")
+    (query := table.start(availableNow=True)).awaitTermination()
+    assert table.read().count() == len(set(claims))
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [len(set(claims)), 0]
+    assert states[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_clean_and_quarantined_visits_add_up(spark, odd_dir, tmp_path):
     stored = follow(spark, live.follow_scoring_visits, tmp_path, "scoring_web_visits")
     cleaned = ingest_sql.cleaned("scoring_web_visits", "event_ts")
