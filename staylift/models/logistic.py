@@ -2,10 +2,15 @@
 
 The features are few and strongly collinear, which first-order solvers need hundreds of passes for.
 Newton's method reaches the optimum in about ten, and all models share those passes.
+
+A Hessian grows as the square of the inputs, so only so many of its values are summed: squares along
+its diagonal, of which the first covers all of a model with some hundred inputs. What they leave out
+is learnt from the gradients of earlier passes, as in L-BFGS. The optimum is the same either way.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +22,9 @@ from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
 from staylift.models.scaling import Scaling, fit_scalings
 from staylift.settings import LogisticSettings
 
+# So many earlier steps inform the next one about the curvature outside the squares.
+_REMEMBERED_STEPS = 100
+
 
 class LogisticModel(NamedTuple):
     """`weights` holds a coefficient per scaled input, and then the intercept."""
@@ -45,7 +53,7 @@ def train_logistic(
             settings.loss_weight * (size.sum() / (2 * size) if settings.balanced else np.ones(2))
             for size in sizes
         ]
-        searches = [_NewtonSearch(len(own.columns), settings.tolerance) for own in scalings]
+        searches = [_NewtonSearch(len(own.columns), settings) for own in scalings]
         for _ in range(settings.max_steps):
             trials = {
                 number: (fits[number], LogisticModel(scalings[number], search.trial), weights)
@@ -54,15 +62,23 @@ def train_logistic(
             }
             if not trials:
                 return [LogisticModel(s, search.trial) for s, search in zip(scalings, searches)]
-            for (number,), sums in blocks.total(partial(_derivatives, trials)).items():
+            for (number,), sums in blocks.total(partial(_derivatives, trials, settings)).items():
                 searches[number].advance(sums)
     raise RuntimeError(f"Logistic regression did not converge in {settings.max_steps} steps.")
 
 
+def _squares(inputs: int, settings: LogisticSettings) -> list[slice]:
+    """The runs of inputs within which the Hessian is summed."""
+    side = max(1, settings.hessian_values // inputs)
+    return [slice(start, min(start + side, inputs)) for start in range(0, inputs, side)]
+
+
 def _derivatives(
-    trials: dict[int, tuple[Fit, LogisticModel, np.ndarray]], block: Block
+    trials: dict[int, tuple[Fit, LogisticModel, np.ndarray]],
+    settings: LogisticSettings,
+    block: Block,
 ) -> Iterator[tuple[Key, np.ndarray]]:
-    """The block's weighted log-loss, gradient and Hessian under each trial model, end to end."""
+    """The block's weighted log-loss, gradient and Hessian squares under each trial, end to end."""
     for number, (fit, model, class_weights) in trials.items():
         chosen = block.where[fit.train]
         positive = block.where[fit.positive][chosen]
@@ -74,18 +90,23 @@ def _derivatives(
         loss = weights @ log_losses(margins, positive)
         gradient = (weights * (predicted - positive)) @ inputs
         inputs *= np.sqrt(weights * predicted * (1 - predicted))[:, None]
-        yield (number,), np.concatenate([[loss], gradient, (inputs.T @ inputs).ravel()])
+        runs = (inputs[:, run] for run in _squares(len(gradient), settings))
+        yield (number,), np.concatenate([[loss], gradient, *((x.T @ x).ravel() for x in runs)])
 
 
 class _NewtonSearch:
     """Newton steps for one model, halved for as long as they overshoot."""
 
-    def __init__(self, coefficients: int, tolerance: float) -> None:
+    def __init__(self, coefficients: int, settings: LogisticSettings) -> None:
         self.trial = np.zeros(coefficients + 1)
         self.converged = False
         self._accepted, self._accepted_loss = self.trial, np.inf
         self._penalty = np.append(np.ones(coefficients), 0.0)
-        self._tolerance = tolerance
+        self._tolerance = settings.tolerance
+        self._squares = _squares(coefficients + 1, settings)
+        self._gradient = np.zeros(coefficients + 1)
+        # Each move with its change of the gradient. A whole Hessian leaves nothing to learn.
+        self._moves = deque(maxlen=_REMEMBERED_STEPS if len(self._squares) > 1 else 0)
 
     def advance(self, sums: np.ndarray) -> None:
         """Move `trial` on, given the `_derivatives` of all members at its present value."""
@@ -95,8 +116,24 @@ class _NewtonSearch:
             self.trial = (self.trial + self._accepted) / 2
             return
         gradient = sums[1 : size + 1] + self._penalty * self.trial
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(self._penalty)
-        step = np.linalg.solve(hessian, gradient)
-        self._accepted, self._accepted_loss = self.trial, loss
+        move, change = self.trial - self._accepted, gradient - self._gradient
+        if move @ change > 0:
+            self._moves.append((move, change))
+        step = self._step(gradient, sums[size + 1 :])
+        self._accepted, self._accepted_loss, self._gradient = self.trial, loss, gradient
         self.trial = self.trial - step
         self.converged = np.abs(step).max() < self._tolerance
+
+    def _step(self, gradient: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The two-loop recursion of L-BFGS, with the squares as its first guess of the Hessian."""
+        step, shares = gradient.copy(), []
+        for move, change in reversed(self._moves):
+            shares.append(move @ step / (move @ change))
+            step -= shares[-1] * change
+        for run in self._squares:
+            penalty = np.diag(self._penalty[run])
+            square, squares = np.split(squares, [penalty.size])
+            step[run] = np.linalg.solve(square.reshape(penalty.shape) + penalty, step[run])
+        for move, change in self._moves:
+            step += (shares.pop() - change @ step / (move @ change)) * move
+        return step

@@ -121,12 +121,17 @@ class PolicySettings:
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """Minimises `loss_weight` times the summed log-loss plus half the squared coefficients."""
+    """Minimises `loss_weight` times the summed log-loss plus half the squared coefficients.
+
+    `hessian_values` bounds the second derivatives that a task sums per model. A model whose inputs
+    outnumber its square root reaches the same optimum in more passes.
+    """
 
     loss_weight: float
     balanced: bool = True
     tolerance: float = 1e-6
-    max_steps: int = 200
+    max_steps: int = 1000
+    hessian_values: int = 500_000
 
 
 @dataclass(frozen=True)

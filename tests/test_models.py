@@ -17,6 +17,7 @@ from staylift.models.data import Fit, TrainingData, sigmoid
 from staylift.models.estimators import cross_fit_estimator
 from staylift.models.importance import AVERAGE_PRECISION, ROC_AUC, gain_importance, shuffle_losses
 from staylift.models.learners import LEARNERS, Assignment, fit_on_everyone
+from staylift.models.logistic import train_logistic
 from staylift.models.scorer import Scorer
 from staylift.models.trees import Forest
 from staylift.settings import DEFAULTS, NetworkSettings, with_overrides
@@ -62,6 +63,26 @@ def test_logistic_learner_finds_the_optimum_that_plain_descent_does(data, balanc
         assert predicted[:, arm] == pytest.approx(sigmoid(inputs @ weights), rel=1e-5)
 
 
+def test_a_wide_logistic_model_reaches_the_same_optimum_from_part_of_its_hessian(
+    table, monkeypatch
+):
+    wide = TrainingData.of(table.selectExpr("*", "string(member_id % 60) AS branch"))
+    fits = [Fit("churn", wide.columns(), "churn = 1", "true", scale_by="true")]
+    (whole,) = train_logistic(wide, fits, SMALL.logistic)
+
+    total, sizes = blocks.Blocks.total, []
+
+    def measured_total(self, *arguments):
+        sums = total(self, *arguments)
+        sizes.extend(map(len, sums.values()))
+        return sums
+
+    monkeypatch.setattr(blocks.Blocks, "total", measured_total)
+    (bounded,) = train_logistic(wide, fits, replace(SMALL.logistic, hessian_values=700))
+    assert bounded.weights == pytest.approx(whole.weights, abs=1e-4)
+    assert max(sizes) <= 1 + len(whole.weights) + 700
+
+
 def test_network_gradient_matches_finite_differences():
     draw, settings = np.random.default_rng(0), NetworkSettings(width=4, dropout=0.0)
     members = blocks.Block(
