@@ -20,6 +20,9 @@ from staylift.settings import FeatureSettings
 # 2^14 HyperLogLog registers: about 0.8% standard error, and next to exact for small accounts.
 URL_SKETCH_BITS = 14
 
+# A title's slot and a member's visits to it travel as one long, with this many bits for the visits.
+_VISIT_BITS = 43
+
 
 class WebMode(NamedTuple):
     """Which per-title features come on top of the web aggregates."""
@@ -152,7 +155,7 @@ def with_reading_features(
     titles = vocabulary.titles if vocabulary else ()
     if vocabulary:
         # A member has at most one entry per title of the vocabulary.
-        entries = "collect_list(struct(slot, visits)) FILTER (WHERE slot IS NOT NULL)"
+        entries = f"collect_list(shiftleft(bigint(slot), {_VISIT_BITS}) + visits)"
         aggregates.append(f"sort_array({entries}) AS _visited")
         filled.append(f"{_dense('_visited', len(titles))} AS web_title_counts")
     if and_activity:
@@ -244,9 +247,10 @@ def _visits_per_title(web: DataFrame, settings: FeatureSettings, and_periods: bo
 
 
 def _dense(entries: str, size: int) -> str:
-    """An array of `size` counts, from sorted entries of `slot` and `visits` or from null."""
-    gap = f"entry.slot - coalesce(get({entries}, place - 1).slot, -1) - 1"
-    runs = f"(entry, place) -> concat(array_repeat(0L, {gap}), array(entry.visits))"
+    """An array of `size` counts, from sorted entries of a slot and its visits or from null."""
+    before = f"coalesce(get({entries}, place - 1), -1L)"
+    gap = f"int(shiftright(entry, {_VISIT_BITS}) - shiftright({before}, {_VISIT_BITS})) - 1"
+    runs = f"(entry, place) -> concat(array_repeat(0L, {gap}), array(entry % {1 << _VISIT_BITS}))"
     up_to_the_last = f"coalesce(flatten(transform({entries}, {runs})), array())"
     return f"slice(concat({up_to_the_last}, array_repeat(0L, {size})), 1, {size})"
 
