@@ -56,6 +56,13 @@ def children(spark: SparkSession, folder: PathLike) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A short text that changes when any file at or below `path` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws(' ', count(*), sum(length), {digest})").first()[0]
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Make `path` appear complete or not at all, and never replace what is there.
 

@@ -133,10 +133,7 @@ def locate_table(spark: SparkSession, folder: PathLike, table: Table) -> str:
 
 def table_signature(spark: SparkSession, folder: PathLike, table: Table) -> str:
     """A short text that changes when any file of the table is added, removed or rewritten."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(locate_table(spark, folder, table))
-    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
-    return files.selectExpr(f"concat_ws(' ', count(*), sum(length), {digest})").first()[0]
+    return filesystem.signature(spark, locate_table(spark, folder, table))
 
 
 def read_as_stored(spark: SparkSession, folder: PathLike, table: Table) -> DataFrame:
