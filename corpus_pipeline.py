@@ -6,12 +6,20 @@ folder. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staylift.filesystem import fresh_folder, join, publish
+from staylift.filesystem import exists, join, publish, signature
 from staylift.llm import queries
 from staylift.llm.simhash import drop_near_duplicates
 from staylift.llm.toxicity import drop_toxic
+from staylift.sources.run_folder import RunFolder
+
+_INPUTS = ("documents", "labels")
+
+_log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts are scored like any other, and repeated rows stay or go together.
     """
-    labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    labelled = (queries.read_table(spark, sf_dir, name) for name in _INPUTS)
     return drop_toxic(docs, queries.toxicity_model(*labelled))
 
 
@@ -52,12 +60,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return where each piece was packed.
 
-    Each stage's result is published as Parquet under its name in the new folder `out_dir`, by
-    default one in the shared folder, and read again for the next stage.
+    Each stage's result is published as Parquet under its name in `out_dir`, by default a new folder
+    in the shared one, and read again for the next stage. Called again with the same `out_dir`, the
+    run carries on after the last finished stage. It refuses to if an input file or the key of the
+    pseudonyms has changed meanwhile.
     """
-    out_dir = out_dir or fresh_folder(spark, "corpus")
+    folder = RunFolder(spark, out_dir, "corpus")
+    paths = [folder.path(name) for name, _ in STAGES]
+    if not exists(spark, folder.path("run.json")) and any(exists(spark, path) for path in paths):
+        raise FileExistsError(f"{folder.root} holds stages of an unknown run; choose a new folder.")
+    folder.resume(_identity(spark, sf_dir))
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        publish(spark, join(out_dir, name), stage(spark, docs, sf_dir).write.parquet)
-        docs = spark.read.parquet(join(out_dir, name))
+    for path, (name, stage) in zip(paths, STAGES):
+        if not exists(spark, path):
+            publish(spark, path, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(path)
+        _log.info("%s: %d rows", name, docs.count())
     return docs
+
+
+def _identity(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """What a run's results depend on. Of the key it holds only a slow hash."""
+    files = {name: signature(spark, join(sf_dir, f"{name}.parquet")) for name in _INPUTS}
+    key = spark.conf.get(queries.KEY_SETTING, "").encode()
+    key_hash = hashlib.pbkdf2_hmac("sha256", key, files["documents"].encode(), 600_000)
+    return files | {"key_hash": key_hash.hex()}

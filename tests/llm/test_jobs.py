@@ -10,11 +10,12 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from staylift.errors import InputError
 from staylift.frames import small_table
 from staylift.llm import queries, queries_sql
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_toxicity import INSULTS, LABELS, text_with
-from tests.support import assert_rows, pairwise_auc, rows
+from tests.support import assert_rows, configured, pairwise_auc, rows
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path)
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert all(stage.isEmpty() for stage in run_pipeline(spark, tmp_path, [], []).values())
+
+
+def test_a_stopped_run_carries_on_unless_its_input_or_key_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def shorten(spark, docs, data_dir):
+        started.append(docs.first().text)
+        if len(started) == 2:
+            raise OSError("made-up outage")
+        return docs.selectExpr("doc_id", "substr(text, 2) AS text")
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", shorten)])
+    table = small_table(spark, [(1, "abc")], "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    small_table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(OSError, match="made-up outage"):
+        run()
+    assert run().collect() == [(1, "c")] and started == ["abc", "bc", "bc"]
+
+    with configured(spark, {queries.KEY_SETTING: "made-up key"}), pytest.raises(InputError):
+        run()
+    table.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InputError):
+        run()
+    table.write.parquet(str(tmp_path / "foreign" / "first"))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "foreign"))
