@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 
 _NOT_A_LETTER = r"[^\pL\pN\pM]+"
 
+# Accents and strokes that are characters of their own, and circled, wide and mathematical letters.
+_LOOSE_MARKS = r"\x{0300}-\x{036F}"
+_ORNATE_LETTERS = r"\x{24B6}-\x{24E9}\x{FF01}-\x{FF5E}\x{1D400}-\x{1D7FF}"
+
 
 class Sentences:
     """The sentences of some texts, as runs of positions in the list of their distinct `forms`.
@@ -77,10 +81,18 @@ def _forms(tokens: pa.Array) -> pa.Array:
     Inner punctuation may hide one word or separate two, so a token with at least three letters on
     both sides of it is read both ways.
     """
-    trimmed = pc.utf8_trim(pc.utf8_lower(tokens), string.punctuation)
+    trimmed = pc.utf8_trim(pc.utf8_lower(_unadorned(tokens)), string.punctuation)
     mixed = pc.invert(pc.utf8_is_alnum(trimmed))
     odd = trimmed.filter(mixed)
     whole, parts = (pc.replace_substring_regex(odd, _NOT_A_LETTER, glue) for glue in ("", " "))
     divisible = pc.match_substring_regex(odd, rf"\pL{{3}}{_NOT_A_LETTER}\pL{{3}}")
     read = pc.if_else(divisible, pc.binary_join_element_wise(whole, parts, " "), whole)
     return pc.replace_with_mask(trimmed, mixed, read)
+
+
+def _unadorned(tokens: pa.Array) -> pa.Array:
+    """Respell tokens with loose marks or ornate letters plainly; others keep their accents."""
+    adorned = pc.match_substring_regex(tokens, f"[{_LOOSE_MARKS}{_ORNATE_LETTERS}]")
+    taken_apart = pc.utf8_normalize(tokens.filter(adorned), "NFKD")
+    plain = pc.replace_substring_regex(taken_apart, f"[ {_LOOSE_MARKS}]+", "")
+    return pc.replace_with_mask(tokens, adorned, plain)

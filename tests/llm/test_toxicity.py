@@ -90,6 +90,15 @@ def test_held_out_insults_are_caught_in_disguise(spark, model, disguise):
     assert (found.doc_id == found.predicted).mean() >= 0.97
 
 
+def test_strokes_and_ornate_letters_do_not_change_a_score(spark, model):
+    insult = INSULTS[0]
+    styles = ["".join(chr(ord(a) + ord(sign) - ord("a")) for sign in insult) for a in "aⓐａ𝐚"]
+    styles += [mark.join(insult) for mark in "\N{COMBINING LONG STROKE OVERLAY}\u0301\u200b"]
+    table = documents(spark, [(0, f"bake {style} limo. nu {style}") for style in styles])
+    ((score,),) = score_documents(table, model).select("score").distinct().collect()
+    assert score > 0.5
+
+
 def test_odd_rows_pass_but_an_insult_at_the_end_of_a_long_text_does_not(spark, model):
     toxic = (7, prose(random.Random(2), 100_000) + ". You gronkwit. You clodfry")
     table = documents(spark, [*odd_rows(), toxic])
