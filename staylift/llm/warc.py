@@ -38,6 +38,7 @@ _ENTRIES = pa.schema(
         "quarantined": pa.string(),
         "record_type": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
+        "http_head": pa.binary(),
         "payload": pa.binary(),
     }
 )
@@ -76,10 +77,11 @@ def write_archives(
 def read_archives(
     spark: SparkSession, path: str, member_limit: int = 256 << 20, whole_bytes: int = 128 << 20
 ) -> DataFrame:
-    """A row for each record of the `.warc` and `.warc.gz` files at `path`, and for each gap.
+    """A row for each record of the `.warc` and `.warc.gz` files below `path`, and for each gap.
 
     All rows have the `archive` and the `offset` and `length` of their bytes in it. A record has its
-    `record_type`, header `fields` under lower-case names, and `payload`. A gap has only the reason
+    `record_type`, header `fields` under lower-case names, any `http_head`, and its `payload`, with
+    chunks joined but still in the content encoding that the head names. A gap has only the reason
     why it was `quarantined`: it failed a check of the gzip checksum, version line, header, length
     or block digest, holds over `member_limit` bytes or has a header of over 4 MiB. Reading goes on
     at the next sound record, and an empty file gives no rows.
@@ -88,7 +90,9 @@ def read_archives(
     itself and scans it through a window, with the same result. Where Arrow cannot open the file
     system, Spark hands over every file, which it can do up to 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
     handed = files.select("path", "content")
     large = files.where(f"length > {whole_bytes}").selectExpr("path", "binary(NULL) AS content")
     if (example := large.first()) and _can_open(example.path):
@@ -220,15 +224,15 @@ def _entries(member_limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         place = {"archive": archive, "offset": item.offset, "length": item.length}
         if isinstance(item, Gap):
             return place | {"quarantined": item.reason}
-        kind = item.fields["warc-type"]
-        return place | {"record_type": kind, "fields": item.fields, "payload": item.payload}
+        header = {"record_type": item.fields["warc-type"], "fields": item.fields}
+        return place | header | {"http_head": item.http_head, "payload": item.payload}
 
     rows, size = [], 0
     for name, content in (file for batch in batches for file in zip(*batch.columns)):
         archive = name.as_py()
         for item in _scan(archive, content.as_py(), member_limit):
             rows.append(row(archive, item))
-            size += 1024 + len(rows[-1].get("payload", b""))
+            size += 1024 + (len(item.block) if isinstance(item, Record) else 0)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                 rows, size = [], 0

@@ -15,6 +15,9 @@ _MEMBER_START = re.compile(b"\x1f\x8b\x08")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER_END = re.compile(_BLANK_LINE + rb"|\r\n" + _VERSION_LINE.pattern)
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _URI = r"[A-Za-z][\w+.-]*:[^\s<>]+"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
@@ -38,11 +41,20 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
+    @property
+    def http_head(self) -> bytes | None:
+        """An HTTP message up to its body, whichever line ends the server used; else None."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return None
+        end = _HTTP_HEAD_END.search(self.block)
+        return self.block[: end.end()] if end else self.block
+
     @property
     def payload(self) -> bytes:
-        """The block without the head of an HTTP message."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The block without the head of an HTTP message, and without the framing of its chunks."""
+        head = self.http_head or b""
+        body = self.block[len(head) :]
+        return _joined_chunks(body) if _CHUNKED.search(head) else body
 
 
 class Gap(NamedTuple):
@@ -194,3 +206,14 @@ def _has_digest(block: bytes, labelled: str) -> bool:
     return stated == digest.hex() or (
         stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
     )
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body. One that is cut off, or was joined already, stays as it is."""
+    chunks, offset = [], 0
+    while line := _CHUNK_SIZE.match(body, offset):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        offset = min(line.end() + size, len(body))
+        chunks.append(body[line.end() : offset])
+    return body

@@ -150,3 +150,26 @@ def test_gaps_are_logged_beside_the_records(spark, tmp_path):
             (len(gzip.compress(second)), 40, "truncated gzip member"),
         ],
     )
+
+
+def test_responses_in_nested_folders_give_their_bodies_however_they_were_sent(spark, tmp_path):
+    # These responses are made up for the test.
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    cases = [
+        (b"HTTP/1.0 200 OK\nServer: old\n\n", b"one\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (chunked, b"3\r\none\r\nA;x=y\r\n\r\n0\r\n\r\ntwo\r\n0\r\n\r\n", b"one\r\n0\r\n\r\ntwo"),
+        (chunked, b"<p>joined by the crawler", b"<p>joined by the crawler"),
+        (chunked, b"FFFFFFFFFFFFFFFF\r\ncut off", b"FFFFFFFFFFFFFFFF\r\ncut off"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b"", b""),
+    ]
+    fields = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": "<urn:example:1>",
+        "WARC-Date": "2025-01-01T00:00:00Z",
+        "Content-Type": "Application/HTTP; msgtype=response",
+    }
+    for depth, (head, body, _) in enumerate(cases):
+        (folder := tmp_path.joinpath(*["segment"] * depth)).mkdir(exist_ok=True)
+        (folder / "crawl.warc").write_bytes(record_bytes(fields, head + body))
+    found = read_archives(spark, str(tmp_path)).select("http_head", "payload").collect()
+    assert sorted(found) == sorted((head, payload) for head, _, payload in cases)
