@@ -27,18 +27,23 @@ def join_stored(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(checkpointed(table), key, "left")
 
 
-def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
-    """Give rows that each belong to a `node` the `root` and `component_id` of their component.
-
-    The root is the smallest node, and the component id the smallest row id, that links reach.
-    """
+def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Store rows that each belong to a `node` with their `root`, the smallest node links reach."""
     roots = component_roots(links)
     # Spark would drop a join with an empty table, and with it the splitting of a hot node.
     if roots.isEmpty():
         rooted = rows.withColumn("root", F.col("node"))
     else:
         rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = checkpointed(rooted)
+    return checkpointed(rooted)
+
+
+def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """Give rows that each belong to a `node` the `root` and `component_id` of their component.
+
+    The root is the smallest node, and the component id the smallest row id, that links reach.
+    """
+    rooted = with_roots(rows, links)
     shared = (
         rooted.groupBy("root")
         .agg(F.min(id_column).alias("component_id"), F.count("*").alias("members"))

@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.frames import checkpointed
-from staylift.llm.components import with_components
+from staylift.frames import broadcast_if_small, checkpointed, lookup_table
+from staylift.functions.sql import exprs
+from staylift.llm.components import with_components, with_roots
 from staylift.llm.gray_index import GrayIndex
 
 _SEED = 42
@@ -52,7 +53,7 @@ def near_duplicate_groups(
     ids are passed over, so the latter is null only if the group has no other. Null and blank texts
     share the fingerprint 0 and link like any other. An empty table gives an empty result.
     """
-    return _grouped(documents, shingle_words, max_distance).selectExpr(
+    return with_components(*_linked(documents, shingle_words, max_distance), "doc_id").selectExpr(
         "doc_id", "lower(lpad(hex(node), 16, '0')) AS fingerprint", "component_id"
     )
 
@@ -64,32 +65,47 @@ def drop_near_duplicates(
 
     That is the row with the smallest `doc_id`, null counting as largest. A hash of the text decides
     between equal ids, and of rows that agree in both id and text any one stays.
+
+    The search sees only fingerprints. Texts stay in their tasks if the list of rows to remove is
+    short enough to broadcast, and are shuffled once otherwise. The input is read twice, or three
+    times if a kept row is repeated, and must not change meanwhile.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     ).alias("identity")
-    kept = (
-        _grouped(documents, shingle_words, max_distance, identity)
+    rooted = with_roots(*_linked(documents, shingle_words, max_distance, identity))
+    groups = checkpointed(
+        rooted.groupBy("root", "identity")
+        .agg(F.count("*").alias("repeats"))
         .groupBy("root")
-        .agg(F.min("identity").alias("identity"))
+        .agg(*exprs("min(struct(identity, repeats)) AS kept", "sum(repeats) AS members"))
+        .where("members > 1")
     )
-    return (
-        documents.select(identity, F.struct("*").alias("document"))
-        .dropDuplicates(["identity"])
-        .join(kept, "identity", "left_semi")
-        .select("document.*")
+    surplus = lookup_table(
+        rooted.join(groups, "root")
+        .where("identity != kept.identity OR kept.repeats > 1")
+        .selectExpr("identity", "true AS surplus")
+        .distinct()
     )
+    rows = documents.select(identity, F.struct("*").alias("document"))
+    # Spark would move an anti join below the hashing, and hash again for each comparison of a sort.
+    kept = rows.join(surplus, "identity", "left").where("surplus IS NULL").drop("surplus")
+    repeated = groups.where("kept.repeats > 1").select("kept.identity")
+    if count := repeated.count():
+        repeats = rows.join(broadcast_if_small(repeated, count), "identity")
+        kept = kept.union(repeats.dropDuplicates(["identity"]))
+    return kept.select("document.*")
 
 
-def _grouped(
+def _linked(
     documents: DataFrame, shingle_words: int, max_distance: int, *carried: Column
-) -> DataFrame:
-    """Each document's group. Copies share a fingerprint, which enters the index only once."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's fingerprint as `node`, and the links. Copies enter the index only once."""
     index = GrayIndex(max_distance)
     fingerprint = simhash(F.col("text"), shingle_words).alias("node")
     rows = checkpointed(documents.select("doc_id", fingerprint, *carried))
     distinct = checkpointed(rows.selectExpr("node AS fingerprint").distinct())
-    return with_components(rows, index.links(distinct), "doc_id")
+    return rows, index.links(distinct)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

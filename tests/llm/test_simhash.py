@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from staylift import frames
 from staylift.frames import checkpointed, small_table
 from staylift.llm import components
 from staylift.llm.gray_index import GrayIndex
@@ -52,6 +53,24 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     assert_rows(kept.select("doc_id"), [(group,) for group in [*set(groups), -5]])
 
 
+def test_texts_are_not_shuffled_when_few_rows_go(spark):
+    table = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "string(id % 30) AS text")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(table)
+        assert_rows(kept, [(n, str(n)) for n in range(30)])
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+
+
+def test_the_same_rows_stay_when_too_many_go_for_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    staying = [(1, "a b"), (2, "c"), (2, "d"), (3, None), (None, "e"), (None, "f")]
+    going = [(1, "a b"), (4, "A  b"), (4, "A  b"), (None, "c"), (None, None), (5, ""), (None, "e")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, going + staying)).select("doc_id", "text")
+        assert_rows(kept, staying)
+        assert "Broadcast" not in physical_plan(kept)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
