@@ -41,6 +41,7 @@ _BUNDLE_PIECES = 64
 
 _LAYOUT = pa.schema({"key": pa.list_(pa.int32()), "block": pa.int32(), "payload": pa.binary()})
 _SCHEMA = from_arrow_schema(_LAYOUT)
+_CODEC = "lz4"
 
 # A block's named arrays. Those of `member_blocks` are `index`, `design`, `arm`, `draw` (a hash of
 # each member's key) and `where`, which maps each SQL condition of the fits to a mask.
@@ -236,11 +237,20 @@ def _wide_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _pack(records: Sequence[_Record]) -> pa.RecordBatch:
     keys, blocks, values = zip(*records)
-    payloads = [pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values]
-    return pa.record_batch([keys, blocks, payloads], schema=_LAYOUT)
+    return pa.record_batch([keys, blocks, list(map(_payload, values))], schema=_LAYOUT)
+
+
+def _payload(value: Any) -> bytes:
+    """A value as bytes. Spark caches them as they are and copies them several times in each task
+    that reads them, so they are compressed."""
+    packed = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(packed, _CODEC) as stream:
+        stream.write(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+    return packed.getvalue().to_pybytes()
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[_Record]:
     keys, blocks, payloads = rows.columns
     for key, block, payload in zip(keys.to_pylist(), blocks.to_pylist(), payloads):
-        yield tuple(key), block, pickle.loads(payload.as_buffer())
+        stream = pa.CompressedInputStream(pa.BufferReader(payload.as_buffer()), _CODEC)
+        yield tuple(key), block, pickle.load(stream)

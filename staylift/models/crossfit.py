@@ -23,7 +23,8 @@ class CrossFit:
     """Members dealt into stratified folds, which all learners share."""
 
     def __init__(self, data: TrainingData, settings: ModelSettings) -> None:
-        self.data = data.with_rows(with_folds(data.rows, settings.folds, settings.seed))
+        width = len(data.space.column_features)
+        self.data = data.with_rows(with_folds(data.rows, settings.folds, settings.seed, width))
         self._settings = settings
         self._folds = range(1, settings.folds + 1)
 

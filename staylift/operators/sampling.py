@@ -18,6 +18,9 @@ from staylift.operators.ordering import FINE_GRID, Ordering
 # The four combinations of the two labels.
 OUTCOME_STRATUM = "int(2 * churn + outreach)"
 
+# Members whose arrays hold more values than this in all (32 MB) are never broadcast.
+BROADCAST_VALUES = 4_000_000
+
 
 def random_places(members: DataFrame, strata: Mapping[str, str], seed: int) -> DataFrame:
     """Each member's place in a random order of their stratum, under several stratifications.
@@ -58,11 +61,11 @@ def with_holdout(
     )
 
 
-def with_folds(members: DataFrame, folds: int, seed: int) -> DataFrame:
+def with_folds(members: DataFrame, folds: int, seed: int, array_values: int = 0) -> DataFrame:
     """Deal members into `propensity_fold`, by outreach, and `outcome_fold`, by both labels.
 
     Folds count from 1 and differ in size by at most one member per stratum. `outcome_place` is
-    added for `inner_validation`.
+    added for `inner_validation`. `array_values` is the length of a member's array columns.
     """
     places = random_places(members, {"propensity": "outreach", "outcome": OUTCOME_STRATUM}, seed)
     dealt = places.selectExpr(
@@ -71,6 +74,9 @@ def with_folds(members: DataFrame, folds: int, seed: int) -> DataFrame:
         f"int(outcome_place % {folds}) + 1 AS outcome_fold",
         "outcome_place",
     )
+    if array_values and members.count() * array_values > BROADCAST_VALUES:
+        # Spark sizes an array as one value, and would collect gigabytes of them for a broadcast.
+        dealt = dealt.hint("merge")
     return members.join(dealt, "member_id")
 
 

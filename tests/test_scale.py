@@ -11,6 +11,7 @@ from staylift.features.titles import Vocabulary
 from staylift.frames import checkpointed
 from staylift.models import blocks
 from staylift.models.boosting import train_boosted
+from staylift.models.crossfit import CrossFit
 from staylift.models.data import Fit, TrainingData
 from staylift.operators.ordering import FINE_GRID, Ordering
 from staylift.plans import features
@@ -103,3 +104,31 @@ def test_training_gives_the_same_model_when_cached_blocks_are_lost(spark, monkey
     (disturbed,) = train_boosted(data, fits, settings)
     assert losses and all(map(np.array_equal, disturbed, undisturbed))
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_feature_rows_that_are_small_on_disk_get_their_folds_without_a_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    spark.range(25_000).selectExpr(
+        "id AS member_id",
+        "int(id % 2) AS churn",
+        "int(id % 3 = 0) AS outreach",
+        "string(id % 200) AS branch",
+    ).write.parquet(path := str(tmp_path / "features"))
+    data = TrainingData.of(spark.read.parquet(path))
+    monkeypatch.setattr("staylift.models.data.checkpointed", lambda rows: rows)
+    folded = CrossFit(data, DEFAULTS.models).data.rows
+    assert not re.search(r"BroadcastHashJoin \[member_id", physical_plan(folded))
+    sizes = dict(folded.groupBy("outcome_fold").count().collect())
+    assert sum(sizes.values()) == 25_000
+    assert sizes == pytest.approx(dict.fromkeys(range(1, 6), 5000), abs=4)
+
+
+def test_cached_blocks_take_a_fraction_of_the_room_of_their_values(spark):
+    table = spark.range(2000).selectExpr(
+        "id AS member_id", "0 AS churn", "0 AS outreach", "string(id % 100) AS branch"
+    )
+    with blocks.member_blocks(TrainingData.of(table), [Fit("sums", (), "true", "true")]) as packed:
+        assert packed._frame.selectExpr("sum(length(payload))").first()[0] < 2000 * 100
+        sums = packed.total(lambda block: [((0,), block.design.sum(axis=0))])
+    assert sums[(0,)].tolist() == [20] * 100
