@@ -18,6 +18,9 @@ _DIALECT = {
 # A session setting. With "false", the caller vouches that no value of any input holds a line break.
 LINE_BREAKS_SETTING = "spark.staylift.csv.lineBreaks"
 
+# A file with text is read back whole by one task, so none is written with more rows than this.
+FILE_ROWS = 250_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -54,5 +57,8 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a folder of CSV files from which `read_csv` gets the same values back."""
     has_text = any(kind == "string" and name not in partition_by for name, kind in frame.dtypes)
     frame.write.partitionBy(*partition_by).options(
-        **_DIALECT, quoteAll=has_text, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT,
+        quoteAll=has_text,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=FILE_ROWS,
     ).csv(path)

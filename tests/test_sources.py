@@ -14,7 +14,7 @@ from staylift.errors import InputError, MissingInputError
 from staylift.frames import small_table
 from staylift.operators.keys import candidate_shifts
 from staylift.plans import ingest, ingest_sql, quality
-from staylift.sources.csv_files import LINE_BREAKS_SETTING, write_csv
+from staylift.sources.csv_files import LINE_BREAKS_SETTING, read_csv, write_csv
 from staylift.sources.run_folder import RunFolder
 from staylift.sources.tables import SCORING, TRAINING, Cohort, read_table
 from staylift.sources.versioned import KeyedTable
@@ -167,3 +167,13 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots_and_repeats(spark, tm
     assert_rows(table.read(), [(1, "a"), (2, "b"), (None, "c"), (3, "c")])
     assert_rows(table.read(as_of=1), changes[0][1])
     assert not [path for path in table.read().inputFiles() if "version=1" in path]
+
+
+def test_a_large_partition_of_text_is_read_back_from_csv_by_several_tasks(spark, tmp_path):
+    visits = spark.range(0, 500_001, 1, 1).selectExpr("id", "'two\\nlines' AS title")
+    write_csv(visits, path := str(tmp_path / "visits.csv"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        found = read_csv(spark, path, {"id": "bigint"})
+        assert found.rdd.getNumPartitions() == 3
+        totals = ("count(*)", "bit_xor(xxhash64(id, title))")
+        assert found.selectExpr(*totals).first() == visits.selectExpr(*totals).first()
