@@ -13,7 +13,8 @@ import numpy as np
 
 from staylift.models.data import sigmoid
 
-_TREES_AT_ONCE = 32
+# Trees are walked together while they and the members make no more pairs than this.
+_PAIRS_AT_ONCE = 2**16
 
 
 class Forest(NamedTuple):
@@ -48,8 +49,8 @@ class Forest(NamedTuple):
         """What all or some of the trees add to the log-odds of members given `by_column`."""
         total, asked = np.zeros(values.shape[1]), (self.columns[trees], self.thresholds[trees])
         reached = nodes(values, *asked, self.depth, self.symmetric)
-        for leaf_values, leaf in zip(self.leaves[trees], reached):
-            total += leaf_values.take(leaf)
+        for leaf_values, leaf in zip(self.leaves[trees].astype(float), reached):
+            total += leaf_values.take(leaf, mode="wrap")
         return total
 
 
@@ -67,16 +68,18 @@ def nodes(
     values: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, levels: int, symmetric: bool
 ) -> Iterator[np.ndarray]:
     """For each tree in turn, the node that each member reaches after so many levels."""
-    for start in range(0, len(columns), _TREES_AT_ONCE):
-        trees = slice(start, start + _TREES_AT_ONCE)
-        reached = np.zeros((len(columns[trees]), values.shape[1]), np.uint16)
+    at_once = max(1, _PAIRS_AT_ONCE // max(1, values.shape[1]))
+    narrow = np.min_scalar_type(2**levels - 1)
+    for start in range(0, len(columns), at_once):
+        trees = slice(start, start + at_once)
+        reached = np.zeros((len(columns[trees]), values.shape[1]), narrow)
         for level in range(levels):
             above = np.zeros(reached.shape, bool)
             for node, asked in enumerate(range(columns.shape[1])[questions(level, symmetric)]):
                 answers = values[columns[trees, asked]] > thresholds[trees, asked, None]
                 above |= answers if symmetric else answers & (reached == node)
             reached += reached
-            reached += above
+            reached += above.view(np.uint8)
         yield from reached
 
 
