@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from staylift.models.blocks import Block, Key, class_sizes, member_blocks
-from staylift.models.data import Fit, TrainingData, log_losses, sigmoid
+from staylift.models.data import Fit, TrainingData, in_runs, log_losses, sigmoid
 from staylift.models.scaling import Scaling, fit_scalings
 from staylift.settings import LogisticSettings
 
@@ -80,18 +80,30 @@ def _derivatives(
 ) -> Iterator[tuple[Key, np.ndarray]]:
     """The block's weighted log-loss, gradient and Hessian squares under each trial, end to end."""
     for number, (fit, model, class_weights) in trials.items():
-        chosen = block.where[fit.train]
-        positive = block.where[fit.positive][chosen]
-        scaled = model.scaling.apply(block.design[chosen])
-        inputs = np.column_stack([scaled, np.ones(len(positive))])
-        weights = np.where(positive, class_weights[1], class_weights[0])
-        margins = inputs @ model.weights
-        predicted = sigmoid(margins)
-        loss = weights @ log_losses(margins, positive)
-        gradient = (weights * (predicted - positive)) @ inputs
-        inputs *= np.sqrt(weights * predicted * (1 - predicted))[:, None]
-        runs = (inputs[:, run] for run in _squares(len(gradient), settings))
-        yield (number,), np.concatenate([[loss], gradient, *((x.T @ x).ravel() for x in runs)])
+        positive = block.where[fit.positive]
+        terms = (
+            _run_derivatives(model, class_weights, block.design[run], positive[run], settings)
+            for run in in_runs(np.flatnonzero(block.where[fit.train]))
+        )
+        yield (number,), sum(terms)
+
+
+def _run_derivatives(
+    model: LogisticModel,
+    class_weights: np.ndarray,
+    design: np.ndarray,
+    positive: np.ndarray,
+    settings: LogisticSettings,
+) -> np.ndarray:
+    inputs = np.column_stack([model.scaling.apply(design), np.ones(len(positive))])
+    weights = np.where(positive, class_weights[1], class_weights[0])
+    margins = inputs @ model.weights
+    predicted = sigmoid(margins)
+    loss = weights @ log_losses(margins, positive)
+    gradient = (weights * (predicted - positive)) @ inputs
+    inputs *= np.sqrt(weights * predicted * (1 - predicted))[:, None]
+    runs = (inputs[:, run] for run in _squares(len(gradient), settings))
+    return np.concatenate([[loss], gradient, *((x.T @ x).ravel() for x in runs)])
 
 
 class _NewtonSearch:

@@ -37,7 +37,9 @@ def fit_scalings(blocks: Blocks, fits: Sequence[Fit], numeric_columns: int) -> l
     def averages(centres: Sequence[np.ndarray | float], power: int) -> list[np.ndarray]:
         def measure(block: Block) -> Iterator[tuple[Key, np.ndarray]]:
             for number, condition in enumerate(conditions):
-                values = (block.design[block.where[condition]] - centres[number]) ** power
+                values = block.design[block.where[condition]]
+                values -= centres[number]
+                values **= power
                 yield (number,), np.append(values.sum(axis=0), len(values))
 
         totals = blocks.total(measure)
