@@ -37,6 +37,15 @@ def test_a_member_is_added_once_for_all_columns_that_follow_from_one_another():
     assert sorted(np.concatenate([columns for columns, _, _ in groups])) == list(range(20))
 
 
+@pytest.mark.parametrize("gradient", [-(2**22), 2**22])
+def test_many_equal_members_are_spread_over_cells_that_cannot_overflow(gradient):
+    members, slope = 100 * 1023, complex(gradient, 2**20)
+    groups = column_groups(np.ones((2, members), np.uint8), 1)
+    assert max(np.bincount(codes).max() for _, _, codes in groups) == 1023
+    tree = np.full(members, slope), np.zeros(members, np.uint8)
+    assert Histograms(groups, np.arange(3)).of([tree], 1).tolist() == [[[members * slope] * 3]]
+
+
 @pytest.mark.parametrize("depth", [1, 3, 4, 6, 8])
 def test_shared_tables_give_the_overlap_of_every_two_trees(depth):
     leaves, expected = 2**depth, []
