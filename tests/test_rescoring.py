@@ -7,6 +7,7 @@ import pytest
 
 from staylift.models import importance, network
 from staylift.models.scaling import Scaling
+from staylift.models.trees import Forest
 
 
 def test_a_network_is_rescored_without_a_copy_of_the_whole_group():
@@ -20,3 +21,27 @@ def test_a_network_is_rescored_without_a_copy_of_the_whole_group():
     assert peak < design.nbytes / 2
     design[:, 3:5] = design[donors, 3:5]
     assert found == pytest.approx(model.predict(design))
+
+
+@pytest.mark.parametrize(("symmetric", "questions"), [(True, 3), (False, 7)])
+def test_a_forest_is_walked_again_only_for_members_who_change_bins(
+    monkeypatch, symmetric, questions
+):
+    draw = np.random.default_rng(0)
+    design, donors = draw.random((5000, 3)), draw.permutation(5000)
+    columns = draw.integers(0, 3, (600, questions))
+    thresholds = np.where(columns > 0, 0.99, draw.random(columns.shape)).astype(np.float32)
+    thresholds[::7, -1] = np.inf
+    leaves = draw.normal(0, 0.05, (600, 8)).astype(np.float32)
+    model = Forest(columns, thresholds, thresholds, leaves, -1.0, symmetric)
+    shuffled = np.column_stack([design[:, 0], design[donors, 1:]])
+    expected, rescore = model.predict(shuffled), importance._rescorer(model, design)
+    margins, walked = Forest.margins, []
+
+    def counted_margins(self, values, trees):
+        walked.append(values.shape[1])
+        return margins(self, values, trees)
+
+    monkeypatch.setattr(Forest, "margins", counted_margins)
+    assert rescore([1, 2], donors) == pytest.approx(expected, abs=1e-12)
+    assert 0 < max(walked) < 250
