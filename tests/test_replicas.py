@@ -1,8 +1,9 @@
-"""A network's replicas are averaged on the executors."""
+"""A network's replicas are spread over the cores and averaged on the executors."""
 
 from dataclasses import replace
 
 from staylift.frames import checkpointed
+from staylift.models import blocks
 from staylift.models.data import Fit, TrainingData
 from staylift.models.network import train_two_head
 from staylift.settings import DEFAULTS
@@ -28,3 +29,16 @@ def test_one_state_per_network_is_fetched_however_many_replicas_it_has(spark, mo
     monkeypatch.setattr(frame, "toArrow", recorded)
     (model,) = train(spark, 1)
     assert max(rows.nbytes for rows in fetched) < 1.1 * 3 * model.parameters.nbytes
+
+
+def test_each_of_many_networks_is_trained_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    total, bundles = blocks.Blocks.total, []
+
+    def counted(self, *arguments):
+        bundles.append(self.count)
+        return total(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", counted)
+    train(spark, 3)
+    assert bundles[-1] == 2
