@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from staylift.models.trees import Forest
+from staylift.models.trees import Forest, Splits
 
 
 @pytest.mark.parametrize("depth", [4, 9])
@@ -23,3 +23,15 @@ def test_many_members_are_walked_through_one_tree_at_a_time(depth):
         for own, asked, limits in zip(leaves, columns, thresholds)
     )
     assert np.array_equal(found, expected)
+
+
+def test_members_are_binned_without_an_array_of_longs():
+    values = np.random.default_rng(0).integers(-5, 300, (1, 100_000)).astype(np.float32)
+    values[0, :2] = -np.inf, np.inf
+    splits = Splits([0], [np.arange(254, dtype=np.float32)])
+    tracemalloc.start()
+    found = splits.bins(values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < values.nbytes
+    assert np.array_equal(found, np.searchsorted(splits.thresholds, values))
