@@ -45,3 +45,21 @@ def test_a_forest_is_walked_again_only_for_members_who_change_bins(
     monkeypatch.setattr(Forest, "margins", counted_margins)
     assert rescore([1, 2], donors) == pytest.approx(expected, abs=1e-12)
     assert 0 < max(walked) < 250
+
+
+@pytest.mark.parametrize(("symmetric", "questions"), [(True, 3), (False, 7)])
+def test_a_shuffled_column_takes_one_walk_of_its_trees(monkeypatch, symmetric, questions):
+    draw = np.random.default_rng(0)
+    design, donors = draw.random((500, 6)), draw.permutation(500)
+    columns = draw.integers(0, 5, (40, questions))
+    thresholds = draw.random(columns.shape, np.float32)
+    thresholds[::7, -1] = np.inf
+    leaves = draw.normal(0, 0.05, (40, 8)).astype(np.float32)
+    model = Forest(columns, thresholds, thresholds, leaves, -1.0, symmetric)
+    shuffled = (np.where(np.arange(6) == column, design[donors], design) for column in range(6))
+    expected, rescore = list(map(model.predict, shuffled)), importance._rescorer(model, design)
+    margins, walks = Forest.margins, []
+    monkeypatch.setattr(Forest, "margins", lambda *own: walks.append(1) or margins(*own))
+    for column, scores in enumerate(expected):
+        assert rescore([column], donors) == pytest.approx(scores, abs=1e-12)
+    assert len(walks) == 6
