@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,6 +12,9 @@ from staylift.models.trees import by_column
 
 _SIGN = np.uint32(1 << 31)
 
+# Up to so many counts (4 MB) are fetched as they are, which saves a stage.
+_FETCHED_COUNTS = 500_000
+
 
 def exact_quantiles(
     blocks: Blocks, sizes: Mapping[str, int], width: int, count: int
@@ -20,16 +23,21 @@ def exact_quantiles(
 
     A single-precision value is four bytes that can be made to sort as it does. Each of four passes
     counts the members below every possible next byte of every quantile, which settles that byte.
+    Unless they are few, the counts stay on the executors and only the settled bytes are fetched.
     """
     ranks = [np.tile(np.linspace(0, size - 1, count).astype(int), width) for size in sizes.values()]
     # The column leads each quantile's bytes, so that one sorted array serves all columns.
     known = [np.repeat(np.arange(width), count) << 32 for _ in sizes]
     for shift in (24, 16, 8, 0):
         stems, places = zip(*(np.unique(prefixes, return_inverse=True) for prefixes in known))
-        below = blocks.total(partial(_count_below, dict(zip(sizes, stems)), shift))
+        count_below = partial(_count_below, dict(zip(sizes, stems)), shift)
+        settle = partial(_next_bytes, places, ranks)
+        if 255 * blocks.count * sum(map(len, stems)) > _FETCHED_COUNTS:
+            settled = blocks.total(count_below, settle)
+        else:
+            settled = {key: settle(key, below) for key, below in blocks.total(count_below).items()}
         for number, prefixes in enumerate(known):
-            passed = below[(number,)][places[number]] <= ranks[number][:, None]
-            prefixes += passed.sum(axis=1) << shift
+            prefixes += settled[(number,)].astype(int) << shift
     return {name: _as_floats(keys).reshape(width, count) for name, keys in zip(sizes, known)}
 
 
@@ -46,6 +54,14 @@ def _count_below(
         yield (number,), counts.astype(np.min_scalar_type(own.shape[1]))
 
 
+def _next_bytes(
+    places: Sequence[np.ndarray], ranks: Sequence[np.ndarray], key: Key, below: np.ndarray
+) -> np.ndarray:
+    """For each quantile, the highest next byte that has no more members below it than its rank."""
+    (number,) = key
+    return (below[places[number]] <= ranks[number][:, None]).sum(axis=1, dtype=np.uint8)
+
+
 def _as_floats(keys: np.ndarray) -> np.ndarray:
     keys = keys.astype(np.uint32)
     return np.where(keys & _SIGN, keys ^ _SIGN, ~keys).view(np.float32)
