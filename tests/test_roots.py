@@ -32,7 +32,7 @@ def test_the_slopes_of_a_new_wave_are_worked_out_once(monkeypatch, row_share):
     settings = BoostingSettings(trees=20, depth=2, rate=0.1, l2=1.0, row_share=row_share)
     step = boosting._Grower(0, np.ones(2), splits, settings).step()
     fit = Fit("churn", (0,), "churn", "all", "all")
-    (piece,) = boosting._join_pieces(2, boosting._bin_members([fit], [splits], [0.0], 1, block))
+    (piece,) = boosting._join_pieces(2, boosting._bin_members([fit], [splits], [0.0], 1, 2, block))
     derivatives, calls = boosting._derivatives, []
     monkeypatch.setattr(boosting, "_derivatives", lambda *own: calls.append(1) or derivatives(*own))
     ((_, sums),) = boosting._measure({0: step}, settings, piece)
